@@ -170,6 +170,11 @@ def layout_of(group: str) -> Layout:
     return _LAYOUT_OF_GROUP[group]
 
 
+def layouts_of(groups: Iterable[str]) -> list[Layout]:
+    """The distinct layouts of some file groups."""
+    return list(dict.fromkeys(map(layout_of, groups)))
+
+
 def fields_of(group: str) -> tuple[Field, ...]:
     """The fields of a file group; each code group has its own code width."""
     first, *others = layout_of(group).fields

@@ -47,6 +47,14 @@ def write_table(folder: Path, table: Table, rows: Iterable[dict], part: str = "p
     return str(folder)
 
 
+def write_files(folder: Path, files: dict[str, bytes]) -> str:
+    """Put files below a folder, and return that folder."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def read_rows(folder: str, table: Table) -> list[dict]:
     return pq.read_table(f"{folder}/{table.name}.parquet").to_pylist()
 
