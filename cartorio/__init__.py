@@ -4,8 +4,9 @@ import sys
 
 from pyspark import cloudpickle
 
-from cartorio.jobs.convert import ProcessedFiles, convert_archives
+from cartorio.jobs.convert import convert_archives
 from cartorio.jobs.load import load_records
+from cartorio.jobs.processed_files import ProcessedFiles
 from cartorio.jobs.sync import sync
 from cartorio.registry import Registry
 from cartorio.session import build_session

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartorio.jobs.convert import ProcessedFiles, conversion_report, convert_archives
+from cartorio.jobs.convert import conversion_report, convert_archives
 from cartorio.jobs.extract import extract_archives
 from cartorio.jobs.load import load_records
+from cartorio.jobs.processed_files import ProcessedFiles
 from cartorio.jobs.publish import export_by_state
 from cartorio.jobs.sync import SnapshotNotFoundError, sync
 from cartorio.model.layouts import CODE_GROUPS, GROUPS, layouts_of, resolve_groups

@@ -1,119 +1,27 @@
-"""Converting source records and archives into processed files and rejects, without touching the tables."""
+"""Converting archives into processed files and rejects, without touching the tables."""
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartorio.functions.dates import moment
 from cartorio.functions.names import archive_name
-from cartorio.model.layouts import LAYOUTS, Layout, groups_of
+from cartorio.jobs.processed_files import FILE_REPORT, ROW_COUNTS, ProcessedFiles
+from cartorio.model.layouts import LAYOUTS, Layout
 from cartorio.model.tables import FILE_KEY
 from cartorio.operators.joins import lookup
 from cartorio.operators.merging import last_per_key
-from cartorio.operators.normalizing import normalize, normalized_columns
-from cartorio.operators.parsing import BAD_QUOTING, TOO_LONG, in_groups, is_invalid, is_valid, parse_records, with_group
+from cartorio.operators.parsing import with_group
 from cartorio.operators.rows import conform, union_all
-from cartorio.operators.staging import refused
-from cartorio.session import in_parallel, unique_name, utc_now
+from cartorio.session import utc_now
 from cartorio.sinks.exports import write_edition
-from cartorio.sinks.file_outputs import FileOutputs
-from cartorio.sinks.formats import CSV, JSON, PARQUET, resolve_backend
+from cartorio.sinks.formats import JSON, PARQUET
 from cartorio.sinks.scratch import Scratch
-from cartorio.sinks.versioned import VersionedTable
 from cartorio.sources.archives import unpack_records
 from cartorio.sources.leftovers import inspect_leftovers
 
-_COUNTS = ("rows_written", "rows_invalid", "rows_skipped", "rows_badly_quoted")
-_REPORT = dict(archive_id="bigint", grupo="string", reason="string", actual_bytes="bigint")
-_REPORT |= dict.fromkeys(_COUNTS, "bigint")
-_OUTCOME = dict(snapshot_date="date", file_name="string", **_REPORT, batch="string", reused="boolean")
-
-
-class ProcessedFiles:
-    """A folder of normalised records, in Parquet or CSV, and of their rejects, in CSV.
-
-    Rows keep their place in the source and any ``extra_columns``. ``folder_per_file`` suits people who pick up single
-    files; where only Spark reads them, leaving it off avoids a part file for every small archive.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        backend: str = PARQUET,
-        *,
-        folder_per_file: bool = True,
-        extra_columns: dict[str, str] | None = None,
-    ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._backend = resolve_backend(backend)
-        self._folder_per_file = folder_per_file
-        self._carried = (extra_columns or {}) | dict(snapshot_date="date", file_name="string", line_no="bigint", tidy="boolean")
-        self._outputs = FileOutputs(spark, f"{self.path}/{self._backend}", _REPORT)
-
-    @property
-    def is_empty(self) -> bool:
-        return self._outputs.is_empty
-
-    def files(self) -> DataFrame:
-        """One row per source file: the ``reason`` why it wasn't converted, or how many rows went where."""
-        return self._outputs.index()
-
-    def read(self, layout: Layout, files: DataFrame | None = None) -> DataFrame:
-        """The normalised rows of a layout, from all :meth:`files` or some."""
-        return self._outputs.read(layout.table, self._backend, self._columns(layout), "line_no", files)
-
-    def rejects(self, layout: Layout) -> DataFrame:
-        """The rows of a layout that had no key."""
-        return self._outputs.read(f"{layout.table}_rejects", CSV, self._columns(layout), "line_no")
-
-    def write(
-        self,
-        records: DataFrame,
-        layouts: Sequence[Layout] = LAYOUTS,
-        archives: DataFrame | None = None,
-        quarantine: VersionedTable | None = None,
-    ) -> DataFrame:
-        """Convert records, replacing the earlier output of their files, and return those files' rows of :meth:`files`.
-
-        ``archives`` adds files that gave no records. Records that a load would refuse are also appended to
-        ``quarantine``, while their text is at hand. No record is shuffled.
-        """
-        batch, records = unique_name(), in_groups(records, groups_of(layouts))
-
-        def write_rows(source: DataFrame, layout: Layout, which: Column, output: str, backend: str) -> None:
-            rows = normalize(parse_records(source, layout).where(which), layout, list(self._carried))
-            self._outputs.write(batch, output, backend, rows, self._folder_per_file)
-
-        def set_aside() -> DataFrame:
-            """Note every record's outcome but the text of suspect ones only, so that counts and rejects read little."""
-            parsed = parse_records(records, trim=False).drop("fields")
-            checked = scratch.keep(parsed.withColumn("record_text", F.when(~F.col("tidy"), F.col("record_text"))))
-            suspects = checked.where("NOT tidy").select(*records.columns)
-            writes = [partial(write_rows, suspects, each, is_invalid(), f"{each.table}_rejects", CSV) for each in layouts]
-            if quarantine is not None:
-                writes.append(lambda: quarantine.append(refused(suspects)))
-            in_parallel(self.spark, *writes)
-            return checked
-
-        with Scratch(self.spark) as scratch:
-            conversions = [partial(write_rows, records, each, is_valid(), each.table, self._backend) for each in layouts]
-            files = _count_outcomes(in_parallel(self.spark, set_aside, *conversions)[0])
-            if archives is not None:
-                files = archives.join(files.drop("grupo"), list(FILE_KEY), "left").fillna(0, _COUNTS)
-            return self._outputs.publish(batch, files)
-
-    def _columns(self, layout: Layout) -> dict[str, str]:
-        return self._carried | normalized_columns(layout)
-
-
-def _count_outcomes(checked: DataFrame) -> DataFrame:
-    conditions = (is_valid(), is_invalid(), F.col("outcome") == TOO_LONG, F.col("outcome") == BAD_QUOTING)
-    counts = [F.count_if(condition).alias(name) for name, condition in zip(_COUNTS, conditions)]
-    return checked.groupBy(*FILE_KEY, "grupo").agg(*counts)
+_OUTCOME = dict(snapshot_date="date", file_name="string", **FILE_REPORT, batch="string", reused="boolean")
 
 
 def convert_archives(
@@ -123,12 +31,13 @@ def convert_archives(
     layouts: Sequence[Layout] = LAYOUTS,
     reuse: bool = False,
     leftovers: DataFrame | None = None,
-    quarantine: VersionedTable | None = None,
+    quarantine: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Check, unpack and convert archives, write a JSON report per snapshot, and return one row per archive.
 
     The row's ``status`` is 'done' or 'failed', with a ``reason``. With ``reuse``, an archive isn't even opened if
-    ``processed`` holds its output already or ``leftovers`` has a readable Parquet file for it.
+    ``processed`` holds its output already or ``leftovers`` has a readable Parquet file for it. ``layouts``, which must
+    cover the archives, and ``quarantine`` are as in :meth:`ProcessedFiles.write`.
     """
     started_at = utc_now()
     reused = _reusable(archives, processed, leftovers) if reuse else None
@@ -169,4 +78,4 @@ def _reusable(archives: DataFrame, processed: ProcessedFiles, leftovers: DataFra
         return None
     best = last_per_key(union_all(conform(offer, _OUTCOME) for offer in offers), FILE_KEY, ["batch"])
     found = with_group(archives.select("archive_id", *FILE_KEY)).join(best.drop("archive_id", "grupo"), list(FILE_KEY))
-    return Scratch(processed.spark).keep(found.fillna(0, _COUNTS).withColumn("reused", F.lit(True)))
+    return Scratch(processed.spark).keep(found.fillna(0, ROW_COUNTS).withColumn("reused", F.lit(True)))

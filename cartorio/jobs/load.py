@@ -13,10 +13,12 @@ from cartorio.model.layouts import Layout
 from cartorio.model.tables import QUARANTINE, table_of
 from cartorio.operators.merging import INSERTED, PROTECTED, UPDATED, partners_not_replaced, partners_not_superseded, upsert
 from cartorio.operators.normalizing import as_records
+from cartorio.operators.rows import in_few_files
 from cartorio.operators.staging import refused, stage
 from cartorio.registry import Registry
 from cartorio.session import in_parallel, utc_now
 from cartorio.sinks.scratch import Scratch
+from cartorio.sinks.versioned import StreamBatch
 from cartorio.sources.leftovers import LEFTOVER_KEY, read_leftovers
 
 log = logging.getLogger(__name__)
@@ -39,6 +41,11 @@ def as_stored(staged: DataFrame, loaded_at: datetime) -> DataFrame:
     return stamped.withColumnsRenamed({"file_name": "source_file", "line_no": "source_line"})
 
 
+def quarantine(registry: Registry, records: DataFrame, batch: StreamBatch | None = None) -> None:
+    """Add refused records, with their reason, to the quarantine table. One that is there already stays single."""
+    registry.table(QUARANTINE).append(in_few_files(records), batch)
+
+
 def merge_staged(
     registry: Registry, layout: Layout, staged: DataFrame, *, newest_wins: bool = False, whole_snapshots: bool = True
 ) -> LoadReport:
@@ -68,7 +75,7 @@ def load_records(
     report, _ = in_parallel(
         registry.spark,
         lambda: merge_staged(registry, layout, stage(records, layout), newest_wins=newest_wins, whole_snapshots=whole_snapshots),
-        lambda: registry.table(QUARANTINE).append(refused(records, layout)),
+        lambda: quarantine(registry, refused(records, layout.groups)),
     )
     return report
 

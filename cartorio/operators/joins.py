@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 _SALT = "_salt"
 
+# As shares of an average shuffle partition: from where on a key is hot, and how large its pieces are.
+_HOT_SHARE = 1 / 4
+_PIECE_SHARE = 1 / 32
+
 # Share of the keys that is looked at to find the hot ones. It decides where rows are joined, never which.
 _PROBE_SHARE = 0.02
 
@@ -26,10 +30,11 @@ def broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal a small input of costly rows out to all cores. A large one is split already and is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *key) if input_bytes(rows) < cores * _IDLE_BYTES_PER_CORE else rows
+def use_idle_cores(rows: DataFrame, key: Sequence[str], bytes_per_task: int) -> DataFrame:
+    """Deal a modest input of costly rows out to more cores. A large one is split already and is not shuffled."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    tasks = min(cores, size // bytes_per_task)
+    return rows.repartition(tasks, *key) if tasks > 1 and size < cores * _IDLE_BYTES_PER_CORE else rows
 
 
 def lookup(
@@ -68,16 +73,17 @@ def _salted_join(facts: DataFrame, key: list[str], dimensions: list[DataFrame],
 
 
 def _splits_of_hot_keys(facts: DataFrame, key: list[str]) -> Column | None:
-    """Into how many pieces a row's key is cut, so that none exceeds a quarter of an average shuffle partition.
+    """Into how many pieces a row's key is cut; None if no key is hot.
 
-    Only four keys per partition can be that large, which bounds what is collected. None if there is no such key.
+    Only a few keys per shuffle partition can be large enough to be hot, which bounds what is collected.
     """
-    pieces = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*key)
     counts = facts.select(key_hash.alias("key_hash")).sample(_PROBE_SHARE, seed=0).rollup("key_hash").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(pieces + 1))
-    piece = max(largest.pop(None, 0) / pieces, 1)
-    hot = {value: math.ceil(count / piece) for value, count in largest.items() if count > piece}
+    largest = dict(counts.orderBy(F.desc("count")).take(math.ceil(partitions / _HOT_SHARE) + 1))
+    average = largest.pop(None, 0) / partitions
+    shares = {value: count / average for value, count in largest.items() if count > 1}
+    hot = {value: math.ceil(share / _PIECE_SHARE) for value, share in shares.items() if share > _HOT_SHARE}
     if not hot:
         return None
     splits = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))

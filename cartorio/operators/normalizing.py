@@ -47,6 +47,7 @@ def as_parsed(normalized: DataFrame, layout: Layout) -> DataFrame:
         "grupo": file_group("file_name") if len(layout.groups) > 1 else F.lit(layout.groups[0]),
         "outcome": F.lit(OK),
         "fields": _source_values(layout),
+        "suspect_fields": F.when(~F.col("tidy"), _source_values(layout)),
         "blank_key": ~F.col("tidy") & is_blank(F.col(layout.names[0])),
     }
     return normalized.withColumns(derived).drop(*layout.names)

@@ -1,7 +1,7 @@
 """Step one of the ingest: from record text to fields."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from cartorio.functions.codes import constant_map
 from cartorio.functions.delimited import is_tidy, split_fields, split_tidy_fields
 from cartorio.functions.names import file_group
 from cartorio.functions.text import is_blank, strip
-from cartorio.model.layouts import CODE_GROUPS, GROUPS, Layout, fields_of
+from cartorio.model.layouts import CODE_GROUPS, GROUPS, fields_of
 from cartorio.operators.rows import computed_once
 
 UNKNOWN_GROUP, BLANK, BAD_QUOTING, TOO_LONG, SHORT, OK = "unknown_group blank bad_quoting too_long short ok".split()
@@ -25,48 +25,29 @@ def with_group(rows: DataFrame) -> DataFrame:
 def in_groups(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The rows of some file groups, with their ``grupo``. The test on the name's start lets Parquet skip the others."""
     if "grupo" not in rows.columns:
-        rows = rows.where(reduce(or_, [F.col("file_name").startswith(group) for group in groups]))
-    return with_group(rows).where(F.col("grupo").isin(*groups))
+        rows = rows.where(reduce(or_, map(F.col("file_name").startswith, groups)))
+    rows = with_group(rows).where(F.col("grupo").isin(*groups))
+    return rows.withColumn("grupo", F.lit(*groups)) if len(groups) == 1 else rows
 
 
-def parse_records(records: DataFrame, layout: Layout | None = None, *, trim: bool = True) -> DataFrame:
-    """Split ``record_text`` by the layout of its ``file_name``; with a ``layout``, only that layout's records are kept.
+def parse_records(records: DataFrame, groups: Sequence[str] | None = None, *, trim: bool = True) -> DataFrame:
+    """Split ``record_text`` by the layout of its ``file_name``: of every record, or only of those of some ``groups``.
 
-    Adds these columns:
+    Adds these columns, of which Spark computes only the ones that are used:
 
     - ``grupo``: the file's group, known or not.
     - ``outcome``: the first that applies of unknown_group, blank, bad_quoting, too_long, short and ok.
     - ``fields``: for short and ok records one value per layout column, null where empty or missing.
-    - ``blank_key``: whether the record was parsed but its first field is null or only white space.
     - ``tidy``: whether the record is known to need no cleaning.
+    - ``suspect_fields``: the fields of records that are not tidy. Checks read these, and so never split a tidy record.
+    - ``blank_key``: whether the record was parsed but its first field is null or only white space.
     """
-    groups = layout.groups if layout else GROUPS
-    records = in_groups(records, groups) if layout else with_group(records)
-    if len(groups) == 1:
-        records = records.withColumn("grupo", F.lit(groups[0]))
-    text, group, tidy, found = F.col("record_text"), F.col("grupo"), F.col("tidy"), F.col("_found")
-
-    tidy_by_group = [F.when(group == name, is_tidy(text, fields_of(name))) for name in groups]
-    records = records.withColumn("tidy", F.coalesce(*tidy_by_group, F.lit(False)))
-    values = F.transform(split_fields(text), strip) if trim else split_fields(text)
-    records = computed_once(records, "_found", F.when(~tidy, values))
-
-    missing = constant_map({name: len(fields_of(name)) for name in groups}, "int")[group] - F.array_size(found)
-    outcome = (
-        F.when(tidy, OK)
-        .when(~group.isin(*groups), UNKNOWN_GROUP)
-        .when(is_blank(text), BLANK)
-        .when(found.isNull(), BAD_QUOTING)
-        .when(missing < 0, TOO_LONG)
-        .when(missing > 0, SHORT)
-        .otherwise(OK)
-    )
-    filled_up = F.concat(found, F.array_repeat(F.lit(None).cast("string"), missing))
-    derived = {
-        "fields": F.when(tidy, split_tidy_fields(text)).when(is_parsed(), filled_up),
-        "blank_key": ~tidy & is_parsed() & is_blank(F.get(found, 0)),
-    }
-    return records.withColumn("outcome", outcome).withColumns(derived).drop("_found")
+    records = in_groups(records, groups) if groups else with_group(records)
+    records = records.withColumn("tidy", _tidy(tuple(groups or GROUPS)))
+    records = computed_once(records, "_found", _found_fields(trim))
+    for columns in _derived_columns():
+        records = records.withColumns(columns)
+    return records.drop("_found")
 
 
 def is_parsed() -> Column:
@@ -82,3 +63,44 @@ def is_invalid() -> Column:
 def is_valid() -> Column:
     """Whether a record goes into its processed file."""
     return is_parsed() & ~is_invalid()
+
+
+# Building these expressions takes hundreds of calls into the JVM, and a sync needs them a dozen times: hence the caches.
+
+
+@cache
+def _tidy(groups: tuple[str, ...]) -> Column:
+    text, group = F.col("record_text"), F.col("grupo")
+    return F.coalesce(*[F.when(group == name, is_tidy(text, fields_of(name))) for name in groups], F.lit(False))
+
+
+@cache
+def _found_fields(trim: bool) -> Column:
+    values = split_fields(F.col("record_text"))
+    return F.when(~F.col("tidy"), F.transform(values, strip) if trim else values)
+
+
+@cache
+def _derived_columns() -> list[dict[str, Column]]:
+    """Columns in three steps, each of which builds on the one before."""
+    text, tidy, found, suspect = F.col("record_text"), F.col("tidy"), F.col("_found"), F.col("suspect_fields")
+    expected = constant_map({name: len(fields_of(name)) for name in GROUPS}, "int")[F.col("grupo")]
+    missing = expected - F.array_size(found)
+    outcome = (
+        F.when(tidy, OK)
+        .when(expected.isNull(), UNKNOWN_GROUP)
+        .when(is_blank(text), BLANK)
+        .when(found.isNull(), BAD_QUOTING)
+        .when(missing < 0, TOO_LONG)
+        .when(missing > 0, SHORT)
+        .otherwise(OK)
+    )
+    filled_up = F.concat(found, F.array_repeat(F.lit(None).cast("string"), missing))
+    return [
+        {"outcome": outcome},
+        {"suspect_fields": F.when(~tidy & is_parsed(), filled_up)},
+        {
+            "fields": F.when(tidy, split_tidy_fields(text)).otherwise(suspect),
+            "blank_key": suspect.isNotNull() & is_blank(F.get(suspect, 0)),
+        },
+    ]

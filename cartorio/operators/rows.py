@@ -24,6 +24,11 @@ def conform(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     )
 
 
+def in_few_files(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Gather sparse rows before a write, which would otherwise make a tiny file per task. Spark sizes the pieces."""
+    return rows.hint("rebalance", *partition_by)
+
+
 def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
     """An empty DataFrame that the optimiser knows to be empty."""
     return conform(spark.range(0).select().limit(0), columns)

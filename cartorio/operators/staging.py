@@ -1,13 +1,19 @@
-"""Step two of the ingest: fitting parsed records to their table, or finding why they don't fit."""
+"""Step two of the ingest: fitting parsed records to their table, or finding why they don't fit.
+
+The rules are data: each record's values are zipped with its group's declared fields. One small expression thus serves
+all layouts. Thirty spelled-out columns would make a generated method too large for the JVM to compile.
+"""
 
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartorio.functions.codes import constant_map, registration_number
 from cartorio.functions.dates import compact_date
+from cartorio.functions.delimited import split_tidy_fields
 from cartorio.functions.numbers import amount
 from cartorio.functions.text import empty_to_null, is_null_word, scrub_control_characters, zero_pad
 from cartorio.model.layouts import (
@@ -20,30 +26,73 @@ from cartorio.model.layouts import (
     TEXT,
     Layout,
     fields_of,
-    groups_of,
     layout_of,
 )
 from cartorio.model.tables import SOURCE_POSITION
 from cartorio.operators.normalizing import name_fields
-from cartorio.operators.parsing import BLANK, in_groups, is_parsed, parse_records
+from cartorio.operators.parsing import BLANK, is_parsed, parse_records
 from cartorio.operators.rows import computed_once
 
-_RULE = (
-    "struct<type: string, width: int, required: boolean, zero_padded: boolean, overflow: string, fallback: string,"
-    " null_words_before_cut: boolean>"
-)
+_RULE = """struct<
+    type: string, width: int, required: boolean, zero_padded: boolean, overflow: string, fallback: string,
+    null_words_before_cut: boolean>"""
+
+
+def stage(records: DataFrame, layout: Layout, keep: Sequence[str] = SOURCE_POSITION) -> DataFrame:
+    """The loadable records of one layout as typed rows of its table, after the ``keep`` columns. Repeats stay.
+
+    Text is trimmed, keys are zero-padded, values are cut to their width, null words and empty text become null,
+    and control characters go. Dates and amounts that can't be read become null. No shuffle is involved.
+    """
+    return stage_parsed(parse_records(records, layout.groups), layout, keep)
+
+
+def stage_parsed(parsed: DataFrame, layout: Layout, keep: Sequence[str] = SOURCE_POSITION) -> DataFrame:
+    """Like :func:`stage`, for records of one layout that are parsed and trimmed already."""
+    accepted = _screen(parsed).where("reason IS NULL").withColumn("staged_values", _staged_values())
+    if layout is ESTABLISHMENT_LAYOUT:
+        accepted = accepted.withColumn("cnpj_completo", _establishment_key("fields"))
+    derived_key = [name for name in layout.key if name not in (*keep, *layout.names)]
+    return name_fields(accepted, "staged_values", layout, [*keep, *derived_key], {DATE: compact_date, AMOUNT: amount})
+
+
+def screen_records(records: DataFrame, groups: Sequence[str] | None = None) -> DataFrame:
+    """What staging makes of records of any layouts, in one scan. Adds to the columns of :func:`parse_records`:
+
+    - ``reason``: why the record is not loaded, or null if it is.
+    - ``key_value``: the full registration number, company key or code of a loadable record.
+    - ``digest``: a SHA-256 of its staged values, to compare records without shuffling them.
+    """
+    return _screen(parse_records(records, groups)).withColumn("key_fields", _key_fields()).withColumns(_identity())
+
+
+def is_refused() -> Column:
+    """Whether a screened record belongs in quarantine: it is not loaded, and it is not just a blank line."""
+    return F.col("reason") != BLANK
+
+
+def refused(records: DataFrame, groups: Sequence[str] | None = None) -> DataFrame:
+    """The records, of some groups or of any file, that belong in quarantine, with their ``reason``."""
+    return screen_records(records, groups).where(~F.col("tidy") & is_refused()).selectExpr(*records.columns, "reason")
+
+
+def _screen(parsed: DataFrame) -> DataFrame:
+    return computed_once(parsed, "cleaned", _cleaned()).withColumn("reason", _refusal())
 
 
-def _rules(groups: Sequence[str]) -> Column:
+@cache
+def _rules() -> Column:
     """The declared fields of each record's group, as an array that lines up with its values."""
-    declared = {
-        group: [asdict(field) | {"null_words_before_cut": layout_of(group).null_words_before_cut} for field in fields_of(group)]
-        for group in groups
-    }
-    return constant_map(declared, f"array<{_RULE}>")[F.col("grupo")]
 
+    def rules_of(group: str) -> list[dict]:
+        of_layout = {"null_words_before_cut": layout_of(group).null_words_before_cut}
+        return [asdict(field) | of_layout for field in fields_of(group)]
+
+    return constant_map({group: rules_of(group) for group in GROUPS}, f"array<{_RULE}>")[F.col("grupo")]
 
-def _clean(fields: Column, rules: Column) -> Column:
+
+@cache
+def _cleaned() -> Column:
     def pad(value: Column, rule: Column) -> Column:
         is_null = rule["null_words_before_cut"] & is_null_word(value)
         return F.when(rule["zero_padded"], zero_pad(value, rule["width"])).when(~is_null, value)
@@ -57,84 +106,58 @@ def _clean(fields: Column, rules: Column) -> Column:
     def fill(value: Column, rule: Column) -> Column:
         return F.coalesce(empty_to_null(value), rule["fallback"])
 
-    fitted = F.zip_with(F.zip_with(fields, rules, pad), rules, cut)
-    return F.zip_with(F.transform(fitted, scrub), rules, fill)
+    fitted = F.zip_with(F.zip_with("suspect_fields", _rules(), pad), _rules(), cut)
+    return F.zip_with(F.transform(fitted, scrub), _rules(), fill)
 
 
-def _refusal(fields: Column, cleaned: Column, rules: Column) -> Column:
-    checks = F.arrays_zip(fields.alias("delivered"), cleaned.alias("cleaned"), rules.alias("rule"))
+@cache
+def _refusal() -> Column:
+    checks = F.arrays_zip("suspect_fields", "cleaned", _rules().alias("rule"))
 
     def is_too_wide(check: Column) -> Column:
         rule = check["rule"]
-        measured = F.when(rule["overflow"] == REFUSE_DELIVERED, check["delivered"]).otherwise(check["cleaned"])
+        measured = F.when(rule["overflow"] == REFUSE_DELIVERED, check["suspect_fields"]).otherwise(check["cleaned"])
         return F.length(measured) > rule["width"]
 
     def is_missing(check: Column) -> Column:
         return check["rule"]["required"] & check["cleaned"].isNull()
 
     return (
-        F.when(~is_parsed(), F.col("outcome"))
+        F.when(F.col("tidy"), None)
+        .when(~is_parsed(), F.col("outcome"))
         .when(F.col("blank_key"), "blank_key")
         .when(F.exists(checks, is_too_wide), "over_width")
         .when(F.exists(checks, is_missing), "missing_required")
     )
 
 
-def _screen(parsed: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Add the ``cleaned`` values and the ``reason`` why a record can't be loaded, null if it can."""
-    fields, tidy, rules = F.col("fields"), F.col("tidy"), _rules(groups)
-    cleaned = computed_once(parsed, "cleaned", F.when(tidy, fields).otherwise(_clean(fields, rules)))
-    return cleaned.withColumn("reason", F.when(~tidy, _refusal(fields, F.col("cleaned"), rules)))
-
-
-def _establishment_key() -> Column:
-    number = registration_number(*[F.col("fields")[index] for index in range(3)])
-    return F.when(F.col("tidy"), number).otherwise(scrub_control_characters(number))
-
-
-def stage_parsed(parsed: DataFrame, layout: Layout, keep: Sequence[str] = SOURCE_POSITION) -> DataFrame:
-    """Like :func:`stage`, for records of one layout that are parsed and trimmed already."""
-    accepted = _screen(parsed, layout.groups).where(F.col("reason").isNull())
-    if layout is ESTABLISHMENT_LAYOUT:
-        accepted = accepted.withColumn("cnpj_completo", _establishment_key())
-    derived_key = [name for name in layout.key if name not in (*keep, *layout.names)]
-    return name_fields(accepted, "cleaned", layout, [*keep, *derived_key], {DATE: compact_date, AMOUNT: amount})
-
+def _staged_values() -> Column:
+    return F.coalesce("cleaned", "fields")
 
-def stage(records: DataFrame, layout: Layout, keep: Sequence[str] = SOURCE_POSITION) -> DataFrame:
-    """The loadable records of one layout as typed rows of its table, after the ``keep`` columns. Repeats stay.
 
-    Text is trimmed, keys are zero-padded, values are cut to their width, null words and empty text become null,
-    and control characters go. Dates and amounts that can't be read become null. No shuffle is involved.
-    """
-    return stage_parsed(parse_records(records, layout), layout, keep)
+@cache
+def _key_fields() -> Column:
+    leading = split_tidy_fields(F.substring_index("record_text", ";", 3))
+    return F.when(F.col("tidy"), leading).otherwise(F.col("suspect_fields"))
 
 
-def staged_keys(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """The loadable records of several keyed layouts, read in one scan, with ``grupo``, ``key_value`` and ``digest``.
+@cache
+def _establishment_key(fields: str) -> Column:
+    number = registration_number(*[F.get(fields, index) for index in range(3)])
+    return F.when(F.col("tidy"), number).otherwise(scrub_control_characters(number))
 
-    The digest is a SHA-256 of the staged values, to compare records without shuffling them. It costs nothing if unused.
-    """
-    groups = groups_of(layouts)
-    accepted = _screen(parse_records(in_groups(records, groups)), groups).where(F.col("reason").isNull())
 
-    def as_staged(value: Column, rule: Column) -> Column:
+@cache
+def _identity() -> dict[str, Column]:
+    def as_typed(value: Column, rule: Column) -> Column:
         typed = F.when(rule["type"] == TEXT, value).when(rule["type"] == DATE, compact_date(value).cast(TEXT))
         return typed.otherwise(amount(value).cast(TEXT))
 
-    # Cleaned text holds neither tabs nor line feeds, so they can stand for separator and null.
-    values = F.array_join(F.zip_with("cleaned", _rules(groups), as_staged), "\t", "\n")
     is_establishment = F.col("grupo").isin(*ESTABLISHMENT_LAYOUT.groups)
-    return accepted.select(
-        *records.drop("record_text", "grupo").columns,
-        "grupo",
-        F.when(is_establishment, _establishment_key()).otherwise(F.col("cleaned")[0]).alias("key_value"),
-        F.unhex(F.sha2(values, 256)).alias("digest"),
-    )
-
-
-def refused(records: DataFrame, layout: Layout | None = None) -> DataFrame:
-    """The records, of one layout or of any file, that :func:`stage` drops, with a ``reason``; blank ones aside."""
-    suspects = parse_records(records, layout).where(~F.col("tidy"))
-    screened = _screen(suspects, layout.groups if layout else GROUPS)
-    return screened.where(F.col("reason") != BLANK).selectExpr(*records.columns, "reason")
+    first_value = F.get(F.coalesce("cleaned", "key_fields"), 0)
+    # Cleaned text holds neither tabs nor line feeds, so they can stand for separator and null.
+    values = F.array_join(F.zip_with(_staged_values(), _rules(), as_typed), "\t", "\n")
+    return {
+        "key_value": F.when(is_establishment, _establishment_key("key_fields")).otherwise(first_value),
+        "digest": F.unhex(F.sha2(values, 256)),
+    }

@@ -14,13 +14,12 @@ from cartorio.operators.parsing import (
     BLANK,
     SHORT,
     TOO_LONG,
-    in_groups,
     is_invalid,
     is_parsed,
     is_valid,
     parse_records,
 )
-from cartorio.operators.staging import staged_keys
+from cartorio.operators.staging import screen_records
 from cartorio.sources.archives import inspect_archives
 
 
@@ -41,7 +40,7 @@ def file_quality(records: DataFrame) -> DataFrame:
     """Per file of a known group: its records, and how many are blank, malformed, short, without key and usable."""
     outcome = F.col("outcome")
     return (
-        parse_records(in_groups(records, GROUPS), trim=False)
+        parse_records(records, GROUPS, trim=False)
         .groupBy(*FILE_KEY, "grupo")
         .agg(
             F.count("*").alias("records"),
@@ -88,7 +87,7 @@ def date_rule_audit(records: DataFrame) -> DataFrame:
         group: [index for index, field in enumerate(layout_of(group).fields) if field.type == DATE]
         for group in dated_groups
     }
-    parsed = parse_records(in_groups(records, dated_groups)).where(is_parsed())
+    parsed = parse_records(records, dated_groups).where(is_parsed())
     dates = parsed.select("fields", F.explode(constant_map(positions, "array<int>")[F.col("grupo")]).alias("position"))
     values = dates.groupBy(F.expr("coalesce(fields[position], '') AS raw_value")).agg(F.count("*").alias("occurrences"))
     raw = F.col("raw_value")
@@ -100,7 +99,8 @@ def date_rule_audit(records: DataFrame) -> DataFrame:
 def duplicate_keys(records: DataFrame) -> DataFrame:
     """Keys delivered more than once in a snapshot: in how many records, files and variants, and which record is kept."""
     return (
-        staged_keys(records, [layout for layout in LAYOUTS if layout.key])
+        screen_records(records, groups_of(layout for layout in LAYOUTS if layout.key))
+        .where("reason IS NULL")
         .groupBy("snapshot_date", "grupo", "key_value")
         .agg(
             F.count("*").alias("records"),

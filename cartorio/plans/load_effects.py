@@ -5,18 +5,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartorio.model.layouts import PARTNER_LAYOUT, Layout
+from cartorio.model.layouts import PARTNER_LAYOUT, Layout, groups_of
 from cartorio.model.tables import FILE_KEY, SOURCE_POSITION
 from cartorio.operators.merging import PARTNER_LIST, last_per_key
 from cartorio.operators.parsing import in_groups
 from cartorio.operators.rows import union_all
-from cartorio.operators.staging import stage, staged_keys
+from cartorio.operators.staging import screen_records, stage
 
 
 def merge_tally(records: DataFrame, stored: Mapping[Layout, DataFrame]) -> DataFrame:
     """Per file, as if files were loaded one by one: its ``staged`` rows and the keys it ``inserted`` and ``updated``."""
     key = ["grupo", "key_value"]
-    delivered = staged_keys(records, list(stored)).groupBy(*key, *FILE_KEY).count()
+    delivered = screen_records(records, groups_of(stored)).where("reason IS NULL").groupBy(*key, *FILE_KEY).count()
     known = union_all(rows.select(F.lit(*layout.groups), *layout.key).toDF(*key) for layout, rows in stored.items())
     # A key has at most one row per file here. Its stored row has no snapshot and so comes first.
     is_first = F.row_number().over(Window.partitionBy(*key).orderBy(*FILE_KEY)) == 1
@@ -35,7 +35,8 @@ def merge_tally(records: DataFrame, stored: Mapping[Layout, DataFrame]) -> DataF
 
 def partner_replace_tally(records: DataFrame, partners: DataFrame) -> DataFrame:
     """Per snapshot: the companies whose partners are delivered, and the partner rows deleted, kept and inserted."""
-    incoming = stage(records, PARTNER_LAYOUT).selectExpr(*PARTNER_LIST, "1 AS incoming", "0 AS stored")
+    staged = screen_records(records, PARTNER_LAYOUT.groups).where("reason IS NULL")
+    incoming = staged.selectExpr("snapshot_date", "key_value AS cnpj_basico", "1 AS incoming", "0 AS stored")
     rows = incoming.unionByName(partners.selectExpr(*PARTNER_LIST, "0 AS incoming", "1 AS stored"))
     lists = rows.groupBy(*PARTNER_LIST).agg(F.sum("incoming").alias("incoming"), F.sum("stored").alias("stored"))
     is_delivered = F.col("incoming") > 0

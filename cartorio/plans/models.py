@@ -3,7 +3,8 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,6 +97,7 @@ def _score_fold(examples: DataFrame, counts: DataFrame, fold: int) -> DataFrame:
         return held_out.select("cnpj_completo", "label", F.lit(closed / rows if rows else 0.5).alias("score"))
     regression = GeneralizedLinearRegression(
         family="binomial",
+        featuresCol="varying_features",
         labelCol="share_closed",
         weightCol="rows",
         predictionCol="score",
@@ -104,7 +106,9 @@ def _score_fold(examples: DataFrame, counts: DataFrame, fold: int) -> DataFrame:
     )
     features = _with_features(training.withColumn("share_closed", F.expr("closed / rows")), this_month).cache()
     try:
-        model = regression.fit(features)
+        # Constant features, such as unused hash slots, would make the solver fall back to an inexact method.
+        selector = VarianceThresholdSelector(outputCol="varying_features")
+        model = Pipeline(stages=[selector, regression]).fit(features)
     finally:
         features.unpersist()
     return model.transform(_with_features(held_out, this_month)).select("cnpj_completo", "label", "score")

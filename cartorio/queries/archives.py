@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartorio.jobs import convert, extract
+from cartorio.jobs.processed_files import ProcessedFiles
 from cartorio.model.tables import FILE_KEY, PROCESSED_FILES, ZIP_ARCHIVES
 from cartorio.plans import delivery_quality
 from cartorio.session import fresh_folder
@@ -28,7 +29,7 @@ def read_archived_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def convert_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Turn every archive into normalised Parquet and rejects, and count its rows."""
-    processed = convert.ProcessedFiles(spark, fresh_folder(spark, "processed"))
+    processed = ProcessedFiles(spark, fresh_folder(spark, "processed"))
     outcomes = convert.convert_archives(read_table(spark, folder, ZIP_ARCHIVES), processed)
     return outcomes.select("archive_id", *FILE_KEY, "status", "rows_written", "rows_invalid", "rows_skipped")
 
@@ -36,7 +37,7 @@ def convert_archives(spark: SparkSession, folder: str) -> DataFrame:
 def convert_with_reuse(spark: SparkSession, folder: str, reuse: bool = True) -> DataFrame:
     """Restart a conversion, reusing the files that an earlier run left behind, and report per snapshot."""
     downloaded, leftovers = read_tables(spark, folder, ZIP_ARCHIVES, PROCESSED_FILES)
-    processed = convert.ProcessedFiles(spark, fresh_folder(spark, "processed"))
+    processed = ProcessedFiles(spark, fresh_folder(spark, "processed"))
     return convert.conversion_report(convert.convert_archives(downloaded, processed, reuse=reuse, leftovers=leftovers))
 
 

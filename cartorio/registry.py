@@ -60,10 +60,10 @@ class Registry:
             if table not in self._tables:
                 path = f"{self.path}/{table.name}"
                 self._tables[table] = VersionedTable(self.spark, path, table, partial(_merge_appended, table))
-        seed_name = f"{table.name}.parquet"
-        is_seeded = self._seed is not None and self._seed.exists(seed_name)
-        self._tables[table].create(adopt=self._seed.full_path(seed_name) if is_seeded else None)
-        return self._tables[table]
+        opened, seed_name = self._tables[table], f"{table.name}.parquet"
+        is_seeded = not opened.exists and self._seed is not None and self._seed.exists(seed_name)
+        opened.create(adopt=self._seed.full_path(seed_name) if is_seeded else None)
+        return opened
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows, with its declared columns."""
@@ -87,6 +87,7 @@ class Registry:
 
     def register_views(self) -> dict[str, DataFrame]:
         """Make the data tables, the logs and the wide view, as they are now, known to the session's SQL."""
+        self.create_tables()
         objects = self.data_tables() | {table.name: self.read(table) for table in LOG_TABLES}
         objects[VIEW_NAME] = self.wide_view()
         for name, rows in (objects | {CODES.name: self.read(CODES)}).items():

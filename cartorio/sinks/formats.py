@@ -12,11 +12,12 @@ BACKENDS = (PARQUET, CSV)
 _OPTIONS = {
     PARQUET: {},
     JSON: {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
-    # Standard CSV. Spark's defaults would trim values, escape with backslashes and rewrite line breaks inside values.
+    # Standard CSV. Spark's defaults would trim values, escape with backslashes, drop NUL and alter line breaks.
     CSV: {
         "header": True,
         "encoding": "UTF-8",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "multiLine": True,
         "ignoreLeadingWhiteSpace": False,

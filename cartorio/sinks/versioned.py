@@ -73,20 +73,29 @@ class VersionedTable:
     def path(self) -> str:
         return self._folder.path
 
+    @property
+    def exists(self) -> bool:
+        return self.version.number > 0
+
     def create(self, adopt: str | None = None) -> None:
         """Create the table if it is absent, empty or from Parquet files that stay where they are; check its columns."""
+        if self.exists:
+            self._require_columns(self.version.columns, self.path)
+            return
+        if adopt:
+            self._require_columns(self.spark.read.parquet(adopt).columns, adopt)
         with self._writing:
-            if self.version.number:
-                self._require_columns(self.version.columns, self.path)
-                return
-            if adopt:
-                self._require_columns(self.spark.read.parquet(adopt).columns, adopt)
-            self._publish(replace(self.version, adopted=adopt))
+            if not self.exists:
+                self._publish(replace(self.version, adopted=adopt))
 
     def read(self) -> DataFrame:
         """The rows, bookkeeping columns included."""
         return self._rows_of(self.version)
 
+    def has_seen(self, batch: StreamBatch) -> bool:
+        """Whether a stream's batch has been appended already."""
+        return batch.number <= self.version.last_batches.get(batch.stream, -1)
+
     def update(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows by ``change(rows)``."""
         with self._writing:
@@ -106,11 +115,9 @@ class VersionedTable:
         A stream's batch is recorded with its rows, so one that is replayed after a restart is ignored.
         """
         with self._writing:
-            last_batches = self.version.last_batches
-            if batch:
-                if batch.number <= last_batches.get(batch.stream, -1):
-                    return
-                last_batches = last_batches | {batch.stream: batch.number}
+            if batch and self.has_seen(batch):
+                return
+            last_batches = self.version.last_batches | ({batch.stream: batch.number} if batch else {})
             added, version = self._write(self.version, rows)
             self._publish(replace(version, appended=[*version.appended, *added], last_batches=last_batches))
             if len(self.version.appended) >= _COMPACTION_FOLDERS:

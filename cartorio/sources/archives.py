@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from cartorio.model.layouts import GROUPS
 from cartorio.model.tables import FILE_KEY
-from cartorio.operators.joins import use_all_cores
 from cartorio.operators.numbering import number_within
 from cartorio.operators.parsing import is_parsed, parse_records, with_group
 from cartorio.sinks.scratch import Scratch
@@ -91,7 +90,7 @@ def read_archived_records(archives: DataFrame) -> DataFrame:
 
 
 def _prepared(archives: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    return use_all_cores(archives.select(*keep, *FILE_KEY, "download_status", holder_of(archives)), *FILE_KEY)
+    return archives.select(*keep, *FILE_KEY, "download_status", holder_of(archives))
 
 
 def _verify(archive: dict, open_file: Opener) -> tuple[str | None, list[zipfile.ZipInfo]]:

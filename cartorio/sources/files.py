@@ -16,17 +16,32 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartorio.functions.dates import snapshot_date_of
-from cartorio.functions.names import last_segment
+from cartorio.functions.names import last_segment, percent_decode
+from cartorio.operators.joins import use_idle_cores
 
 Opener = Callable[[], pa.NativeFile]
 
+# A path says nothing about the work behind it, so paths are dealt out finely and idle cores take the next ones.
+_TASKS_PER_CORE = 4
+
+# Below this, starting another Python worker costs more than it saves.
+_CONTENT_BYTES_PER_TASK = 512 << 10
+
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def snapshot_files(spark: SparkSession, folder: str, pattern: str = "*", *, streaming: bool = False) -> DataFrame:
-    """The files in the snapshot folders (``YYYY-MM`` or ``YYYY-MM-DD``) below a folder. Their bytes are not read."""
+    """The files in the snapshot folders (``YYYY-MM`` or ``YYYY-MM-DD``) below a folder. Their bytes are not read.
+
+    As a stream, files must be moved into place whole, and those of zero bytes are passed over.
+    """
     reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_LISTING)
-    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=pattern).select(
+    found = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
+    if not streaming:
+        # A scan would leave out files of zero bytes, which are failed downloads that must be reported.
+        listing = spark.createDataFrame(pa.table({"url": pa.array(found.inputFiles(), pa.string())}))
+        found = listing.withColumn("path", percent_decode(F.col("url")))
+    files = found.select(
         snapshot_date_of(F.split_part("path", F.lit("/"), F.lit(-2))).alias("snapshot_date"),
         last_segment("path").alias("file_name"),
         "path",
@@ -59,6 +74,10 @@ def map_files(files: DataFrame, read: Callable[[dict, Opener], Iterator[dict]],
                     repeated = [pa.repeat(column[index], size) for column in labels.columns]
                     yield pa.record_batch(repeated + found, names=carried_names + schema.names)
 
+    if holder == "path":
+        files = files.repartition(_TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism)
+    else:
+        files = use_idle_cores(files, carried_names, _CONTENT_BYTES_PER_TASK)
     return files.mapInArrow(read_batches, StructType(carried + from_arrow_schema(schema).fields))
 
 

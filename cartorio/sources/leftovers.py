@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from cartorio.functions.codes import constant_map
 from cartorio.functions.names import file_group
 from cartorio.model.layouts import AMOUNT, GROUPS, Layout, layout_of
-from cartorio.operators.joins import use_all_cores
 from cartorio.sinks.formats import CSV, PARQUET
 from cartorio.sources.files import Opener, holder_of, map_files, snapshot_files
 
@@ -44,7 +43,7 @@ def leftover_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def inspect_leftovers(files: DataFrame) -> DataFrame:
     """Add whether each file is ``readable`` and, if so, its ``row_count`` and its layout's ``missing_columns``."""
-    shapes = map_files(use_all_cores(files, *LEFTOVER_KEY), _inspect, _SHAPE)
+    shapes = map_files(files, _inspect, _SHAPE)
     expected = constant_map({group: layout_of(group).names for group in GROUPS}, "array<string>")[file_group("stem")]
     return shapes.select(
         *files.drop(holder_of(files)).columns,
@@ -61,7 +60,7 @@ def read_leftovers(files: DataFrame, layout: Layout) -> DataFrame:
     """
     schema = pa.schema({"reason": pa.string(), "line_no": pa.int64()} | dict.fromkeys(layout.names, pa.string()))
     chosen = files.where(file_group("stem").isin(*layout.groups)).select(*LEFTOVER_KEY, holder_of(files))
-    rows = map_files(use_all_cores(chosen, *LEFTOVER_KEY), partial(_read_rows, names=layout.names), schema)
+    rows = map_files(chosen, partial(_read_rows, names=layout.names), schema)
     return rows.withColumns({name: F.col(name).try_cast(AMOUNT) for name in layout.names_of(AMOUNT)})
 
 

@@ -19,6 +19,9 @@ def stream_download_ledger(
     """Keep the download ledger current from events that come repeated and out of order."""
 
     def handle(entries: DataFrame, batch: StreamBatch) -> None:
+        if registry.table(DOWNLOADS).has_seen(batch):
+            # The ledger has this batch, but the stream's state of counted failures only gets it if it is run.
+            entries.write.format("noop").mode("append").save()
         merge_batch(registry, DOWNLOADS, combine_entries(entries), batch)
 
     return start_stream(registry, ledger_entries(events), name, handle, every)
