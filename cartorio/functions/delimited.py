@@ -4,7 +4,7 @@ Fields are separated by semicolons. One that starts with a double quote runs to
 inside it is one quote. Spark's ``from_csv`` is not used because it repairs bad quoting silently and cannot tell a
 missing field from an empty one, and both decide whether a record is loaded.
 
-All repetitions are possessive, so matching takes linear time and no stack, however long the record.
+No pattern backtracks into a finished field, so matching takes linear time and no stack, however long the record.
 """
 
 import re
@@ -18,6 +18,7 @@ from cartorio.model.layouts import Field
 from cartorio.model.vocabulary import NULL_WORDS
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^;]*+)'
+_PLAIN_FIELD = r'(?:"[^";]*+"|[^";]*+)'
 
 # Printable Latin-1 without quote and separator. Listed one by one, Java tests them with a single table lookup.
 _PLAIN_CHARACTERS = re.escape("".join(c for c in map(chr, range(256)) if c.isprintable() and c not in '";'))
@@ -34,26 +35,29 @@ def split_fields(record: Column) -> Column:
 
     tokens = F.regexp_extract_all(F.concat(record, F.lit(";")), F.lit(f"({_FIELD});"), 1)
     values = F.transform(F.transform(tokens, unquote), empty_to_null)
-    return F.when(matches(record, f"{_FIELD}(?:;{_FIELD})*+"), values)
+    is_plain, is_valid = (matches(record, f"{field}(?:;{field})*+") for field in (_PLAIN_FIELD, _FIELD))
+    return F.when(is_plain, split_plain_fields(record)).when(is_valid, values)
 
 
-def is_tidy(record: Column, fields: Sequence[Field]) -> Column:
-    """Whether a record is complete, plainly quoted and has nothing that cleaning would change or refuse.
+def split_plain_fields(record: Column) -> Column:
+    """The same as :func:`split_fields`, several times faster, where no value holds a quote or a semicolon."""
+    return F.transform(F.split(F.replace(record, F.lit('"')), ";"), empty_to_null)
+
+
+def is_tidy(record: Column, fields: Sequence[Field | None]) -> Column:
+    """Whether a record is complete, quoted throughout, and has only plain values that cleaning would leave as they are.
 
-    Nearly all records are, and this one test spares them a dozen operations on each of their fields. Failing it is
-    harmless: such a record just takes the long way.
+    Most records are, and this one test spares them a dozen operations on each of their fields. Failing it is harmless:
+    such a record just takes the long way. Where a field is given as None, any well-quoted value will do.
     """
 
-    def tidy_field(field: Field) -> str:
+    def pattern_of(field: Field | None) -> str:
+        if field is None:
+            return f'(?>"[^"]*"(?!")|{_FIELD})'
         shortest = field.width if field.zero_padded else int(field.required)
         return f'"(?!{_SPACE_OR_NULL_WORD})[{_PLAIN_CHARACTERS}]{{{shortest},{field.width or ""}}}+(?<! )"'
 
-    return matches(record, ";".join(map(tidy_field, fields)))
-
-
-def split_tidy_fields(record: Column) -> Column:
-    """The same as :func:`split_fields`, several times faster, for a record that :func:`is_tidy`."""
-    return F.transform(F.split(F.replace(record, F.lit('"')), ";"), empty_to_null)
+    return matches(record, ";".join(map(pattern_of, fields)))
 
 
 def join_fields(values: Column) -> Column:

@@ -21,9 +21,14 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def has_outer_white_space(text: Column) -> Column:
+    """Whether :func:`strip` would change text. Asking is several times cheaper than stripping."""
+    return text.rlike(r"(?s)\A(?:\p{IsWhite_Space}|.*+(?<=\p{IsWhite_Space}))")
+
+
 def is_blank(text: Column) -> Column:
     """Whether text is null, empty or only white space."""
-    return text.isNull() | matches(text, f"[{WHITE_SPACE}]*+")
+    return text.isNull() | matches(text, r"\p{IsWhite_Space}*+")
 
 
 def empty_to_null(text: Column) -> Column:

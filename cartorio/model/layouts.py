@@ -25,6 +25,11 @@ class Field:
     overflow: str = CUT
     fallback: str | None = None
 
+    @property
+    def is_decisive(self) -> bool:
+        """Whether a bad value here can keep the record from being loaded."""
+        return (self.required and self.fallback is None) or self.overflow != CUT
+
 
 @dataclass(frozen=True)
 class Layout:

@@ -15,8 +15,8 @@ _PIECE_SHARE = 1 / 32
 # Share of the keys that is looked at to find the hot ones. It decides where rows are joined, never which.
 _PROBE_SHARE = 0.02
 
-# Input per core below which Spark's file splitting may leave cores idle.
-_IDLE_BYTES_PER_CORE = 16 << 20
+# Up to this much input per core Spark plans one split per core at most, and a core whose split is light stays idle.
+_IDLE_BYTES_PER_CORE = 128 << 20
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -30,7 +30,7 @@ def broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def use_idle_cores(rows: DataFrame, key: Sequence[str], bytes_per_task: int) -> DataFrame:
+def use_idle_cores(rows: DataFrame, key: Sequence[Column | str], bytes_per_task: int) -> DataFrame:
     """Deal a modest input of costly rows out to more cores. A large one is split already and is not shuffled."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
     tasks = min(cores, size // bytes_per_task)

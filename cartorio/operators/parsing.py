@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartorio.functions.codes import constant_map
-from cartorio.functions.delimited import is_tidy, split_fields, split_tidy_fields
+from cartorio.functions.delimited import is_tidy, split_fields, split_plain_fields
 from cartorio.functions.names import file_group
-from cartorio.functions.text import is_blank, strip
+from cartorio.functions.text import has_outer_white_space, is_blank, strip
 from cartorio.model.layouts import CODE_GROUPS, GROUPS, fields_of
+from cartorio.model.tables import FILE_KEY
+from cartorio.operators.joins import use_idle_cores
 from cartorio.operators.rows import computed_once
 
 UNKNOWN_GROUP, BLANK, BAD_QUOTING, TOO_LONG, SHORT, OK = "unknown_group blank bad_quoting too_long short ok".split()
@@ -30,6 +32,11 @@ def in_groups(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     return rows.withColumn("grupo", F.lit(*groups)) if len(groups) == 1 else rows
 
 
+def balanced(records: DataFrame) -> DataFrame:
+    """Records in short runs dealt out to the cores, if they are few enough for one group's to lie in a single split."""
+    return use_idle_cores(records, [*FILE_KEY, F.expr("line_no div 4096")], bytes_per_task=1 << 20)
+
+
 def parse_records(records: DataFrame, groups: Sequence[str] | None = None, *, trim: bool = True) -> DataFrame:
     """Split ``record_text`` by the layout of its ``file_name``: of every record, or only of those of some ``groups``.
 
@@ -42,8 +49,20 @@ def parse_records(records: DataFrame, groups: Sequence[str] | None = None, *, tr
     - ``suspect_fields``: the fields of records that are not tidy. Checks read these, and so never split a tidy record.
     - ``blank_key``: whether the record was parsed but its first field is null or only white space.
     """
+    return _parse(records, groups, trim, every_field=True)
+
+
+def check_records(records: DataFrame, groups: Sequence[str] | None = None) -> DataFrame:
+    """Like :func:`parse_records` at half the cost, for those who need no ``fields``.
+
+    Here ``tidy`` vouches only for the fields that decide whether a record is loaded, so far fewer records are suspect.
+    """
+    return _parse(records, groups, trim=True, every_field=False).drop("fields")
+
+
+def _parse(records: DataFrame, groups: Sequence[str] | None, trim: bool, every_field: bool) -> DataFrame:
     records = in_groups(records, groups) if groups else with_group(records)
-    records = records.withColumn("tidy", _tidy(tuple(groups or GROUPS)))
+    records = records.withColumn("tidy", _tidy(tuple(groups or GROUPS), every_field))
     records = computed_once(records, "_found", _found_fields(trim))
     for columns in _derived_columns():
         records = records.withColumns(columns)
@@ -69,15 +88,20 @@ def is_valid() -> Column:
 
 
 @cache
-def _tidy(groups: tuple[str, ...]) -> Column:
-    text, group = F.col("record_text"), F.col("grupo")
-    return F.coalesce(*[F.when(group == name, is_tidy(text, fields_of(name))) for name in groups], F.lit(False))
+def _tidy(groups: tuple[str, ...], every_field: bool) -> Column:
+    def test_of(group: str) -> Column:
+        fields = [field if every_field or field.is_decisive else None for field in fields_of(group)]
+        return F.when(F.col("grupo") == group, is_tidy(F.col("record_text"), fields))
+
+    return F.coalesce(*map(test_of, groups), F.lit(False))
 
 
 @cache
 def _found_fields(trim: bool) -> Column:
     values = split_fields(F.col("record_text"))
-    return F.when(~F.col("tidy"), F.transform(values, strip) if trim else values)
+    if trim:
+        values = F.transform(values, lambda value: F.when(has_outer_white_space(value), strip(value)).otherwise(value))
+    return F.when(~F.col("tidy"), values)
 
 
 @cache
@@ -100,7 +124,7 @@ def _derived_columns() -> list[dict[str, Column]]:
         {"outcome": outcome},
         {"suspect_fields": F.when(~tidy & is_parsed(), filled_up)},
         {
-            "fields": F.when(tidy, split_tidy_fields(text)).otherwise(suspect),
+            "fields": F.when(tidy, split_plain_fields(text)).otherwise(suspect),
             "blank_key": suspect.isNotNull() & is_blank(F.get(suspect, 0)),
         },
     ]

@@ -13,9 +13,15 @@ from pyspark.sql import functions as F
 
 from cartorio.functions.codes import constant_map, registration_number
 from cartorio.functions.dates import compact_date
-from cartorio.functions.delimited import split_tidy_fields
+from cartorio.functions.delimited import split_plain_fields
 from cartorio.functions.numbers import amount
-from cartorio.functions.text import empty_to_null, is_null_word, scrub_control_characters, zero_pad
+from cartorio.functions.text import (
+    empty_to_null,
+    has_control_characters,
+    is_null_word,
+    scrub_control_characters,
+    zero_pad,
+)
 from cartorio.model.layouts import (
     AMOUNT,
     CUT,
@@ -30,7 +36,7 @@ from cartorio.model.layouts import (
 )
 from cartorio.model.tables import SOURCE_POSITION
 from cartorio.operators.normalizing import name_fields
-from cartorio.operators.parsing import BLANK, is_parsed, parse_records
+from cartorio.operators.parsing import BLANK, check_records, is_parsed, parse_records
 from cartorio.operators.rows import computed_once
 
 _RULE = """struct<
@@ -57,13 +63,24 @@ def stage_parsed(parsed: DataFrame, layout: Layout, keep: Sequence[str] = SOURCE
 
 
 def screen_records(records: DataFrame, groups: Sequence[str] | None = None) -> DataFrame:
-    """What staging makes of records of any layouts, in one scan. Adds to the columns of :func:`parse_records`:
+    """The fate of records of any layouts, in one cheap scan. Adds to the columns of :func:`check_records`:
 
     - ``reason``: why the record is not loaded, or null if it is.
     - ``key_value``: the full registration number, company key or code of a loadable record.
-    - ``digest``: a SHA-256 of its staged values, to compare records without shuffling them.
     """
-    return _screen(parse_records(records, groups)).withColumn("key_fields", _key_fields()).withColumns(_identity())
+    screened = _screen(check_records(records, groups))
+    return screened.withColumn("key_fields", _key_fields()).withColumn("key_value", _key_value())
+
+
+def with_staged_values(records: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add each loadable record's ``staged_values`` as text, by which records of any layout can be compared."""
+
+    def as_typed(value: Column, rule: Column) -> Column:
+        typed = F.when(rule["type"] == TEXT, value).when(rule["type"] == DATE, compact_date(value).cast(TEXT))
+        return typed.otherwise(amount(value).cast(TEXT))
+
+    values = F.to_json(F.zip_with(_staged_values(), _rules(), as_typed))
+    return _screen(parse_records(records, groups)).select(*records.columns, values.alias("staged_values"))
 
 
 def is_refused() -> Column:
@@ -101,7 +118,7 @@ def _cleaned() -> Column:
         return F.coalesce(F.when(rule["overflow"] == CUT, F.left(value, rule["width"])), value)
 
     def scrub(value: Column) -> Column:
-        return F.when(~is_null_word(value), scrub_control_characters(value))
+        return F.when(has_control_characters(value), scrub_control_characters(value)).when(~is_null_word(value), value)
 
     def fill(value: Column, rule: Column) -> Column:
         return F.coalesce(empty_to_null(value), rule["fallback"])
@@ -137,7 +154,7 @@ def _staged_values() -> Column:
 
 @cache
 def _key_fields() -> Column:
-    leading = split_tidy_fields(F.substring_index("record_text", ";", 3))
+    leading = split_plain_fields(F.substring_index("record_text", ";", 3))
     return F.when(F.col("tidy"), leading).otherwise(F.col("suspect_fields"))
 
 
@@ -148,16 +165,7 @@ def _establishment_key(fields: str) -> Column:
 
 
 @cache
-def _identity() -> dict[str, Column]:
-    def as_typed(value: Column, rule: Column) -> Column:
-        typed = F.when(rule["type"] == TEXT, value).when(rule["type"] == DATE, compact_date(value).cast(TEXT))
-        return typed.otherwise(amount(value).cast(TEXT))
-
+def _key_value() -> Column:
     is_establishment = F.col("grupo").isin(*ESTABLISHMENT_LAYOUT.groups)
     first_value = F.get(F.coalesce("cleaned", "key_fields"), 0)
-    # Cleaned text holds neither tabs nor line feeds, so they can stand for separator and null.
-    values = F.array_join(F.zip_with(_staged_values(), _rules(), as_typed), "\t", "\n")
-    return {
-        "key_value": F.when(is_establishment, _establishment_key("key_fields")).otherwise(first_value),
-        "digest": F.unhex(F.sha2(values, 256)),
-    }
+    return F.when(is_establishment, _establishment_key("key_fields")).otherwise(first_value)

@@ -9,17 +9,20 @@ from cartorio.functions.names import file_group, member_group
 from cartorio.functions.text import has_control_characters, is_null_word, strip
 from cartorio.model.layouts import DATE, GROUPS, LAYOUTS, fields_of, groups_of, layout_of
 from cartorio.model.tables import FILE_KEY
+from cartorio.operators.joins import lookup
 from cartorio.operators.parsing import (
     BAD_QUOTING,
     BLANK,
     SHORT,
     TOO_LONG,
+    check_records,
     is_invalid,
     is_parsed,
     is_valid,
     parse_records,
 )
 from cartorio.operators.staging import screen_records
+from cartorio.sinks.scratch import Scratch
 from cartorio.sources.archives import inspect_archives
 
 
@@ -40,7 +43,7 @@ def file_quality(records: DataFrame) -> DataFrame:
     """Per file of a known group: its records, and how many are blank, malformed, short, without key and usable."""
     outcome = F.col("outcome")
     return (
-        parse_records(records, GROUPS, trim=False)
+        check_records(records, GROUPS)
         .groupBy(*FILE_KEY, "grupo")
         .agg(
             F.count("*").alias("records"),
@@ -97,16 +100,22 @@ def date_rule_audit(records: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(records: DataFrame) -> DataFrame:
-    """Keys delivered more than once in a snapshot: in how many records, files and variants, and which record is kept."""
+    """Keys delivered more than once in a snapshot: in how many records, files and variants, and which record is kept.
+
+    A first pass shuffles nothing but keys. Only the records of repeated keys are then staged in full and compared.
+    """
+    key, groups = ["snapshot_date", "grupo", "key_value"], groups_of(layout for layout in LAYOUTS if layout.key)
+    loadable = screen_records(records, groups).where("reason IS NULL")
+    repeated = Scratch(records.sparkSession).keep(loadable.groupBy(*key).count().where("count > 1").select(*key))
+    copies = loadable.select(*key, "record_id", "file_name", "line_no", "record_text")
+    copies = lookup(copies, key, repeated, spread_by="record_id", how="left_semi")
     return (
-        screen_records(records, groups_of(layout for layout in LAYOUTS if layout.key))
-        .where("reason IS NULL")
-        .groupBy("snapshot_date", "grupo", "key_value")
+        with_staged_values(copies, groups)
+        .groupBy(*key)
         .agg(
             F.count("*").alias("records"),
             F.count_distinct("file_name").alias("files"),
-            F.count_distinct("digest").alias("variants"),
+            F.count_distinct("staged_values").alias("variants"),
             F.max_by("record_id", F.struct("file_name", "line_no", "record_id")).alias("kept_record_id"),
         )
-        .where("records > 1")
     )

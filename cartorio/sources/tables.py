@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartorio.model.tables import Table, ddl
+from cartorio.model.tables import RAW_RECORDS, Table, ddl
+from cartorio.operators.parsing import balanced
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -15,6 +16,11 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
     return [read_table(spark, folder, table) for table in tables]
 
 
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of unpacked source records, ready for parsing."""
+    return balanced(read_table(spark, folder, RAW_RECORDS).drop("arrived_at"))
+
+
 def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """One table as a stream that picks up each of its files once."""
     reader = spark.readStream.schema(ddl(table.columns))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartorio.functions.dates import hour_start
 from cartorio.model.tables import DOWNLOADS, INGEST_PROGRESS
-from cartorio.operators.parsing import is_parsed, parse_records
+from cartorio.operators.parsing import check_records, is_parsed
 from cartorio.plans.downloads import combine_entries, ledger_entries
 from cartorio.registry import Registry
 from cartorio.sinks.versioned import StreamBatch
@@ -33,7 +33,7 @@ def stream_ingest_progress(
     """Count arriving records, and the bad ones among them, per hour and file. Read them with :func:`ingest_progress`."""
 
     def handle(arrived: DataFrame, batch: StreamBatch) -> None:
-        parsed = parse_records(arrived, trim=False).withColumn("hour_start", hour_start(F.col("arrived_at")))
+        parsed = check_records(arrived).withColumn("hour_start", hour_start(F.col("arrived_at")))
         counts = parsed.groupBy(*INGEST_PROGRESS.key).agg(
             F.count("*").alias("records"),
             F.count_if(is_parsed()).alias("parsed"),
