@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartorio.jobs.catalog import publish_to_catalog
 from cartorio.jobs.convert import conversion_report, convert_archives
 from cartorio.jobs.extract import extract_archives
 from cartorio.jobs.load import load_records
@@ -33,6 +34,7 @@ _OPTIONS = {
     "--archives": dict(required=True, help="folder with one folder of ZIP files per snapshot"),
     "--sources": dict(required=True, help="folder with one folder of unpacked source files per snapshot"),
     "--out": dict(required=True, help="folder to write to"),
+    "--database": dict(required=True, help="name of the database in the catalog"),
     "--seed": dict(help="folder of Parquet tables whose rows are taken over"),
     "--leftovers": dict(help="folder with one folder of earlier processed files per snapshot"),
     "--snapshot": dict(help="YYYY-MM, YYYY-MM-DD or 'all'; the newest if not given"),
@@ -84,8 +86,8 @@ def _load(spark: SparkSession, args: Arguments) -> bool:
 
 def _extract(spark: SparkSession, args: Arguments) -> bool:
     """Check and unpack archives, and list the broken ones."""
-    broken = extract_archives(archive_folder(spark, args.archives), args.out, overwrite=args.overwrite)
-    return not _print_rows(broken.where("reason IS NOT NULL"))
+    verdicts = extract_archives(archive_folder(spark, args.archives), args.out, overwrite=args.overwrite)
+    return not _print_rows(verdicts.where("reason IS NOT NULL"))
 
 
 def _convert(spark: SparkSession, args: Arguments) -> bool:
@@ -124,6 +126,12 @@ def _export(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
+def _catalog(spark: SparkSession, args: Arguments) -> bool:
+    """Show the registry's current state as a database of Spark's catalog."""
+    publish_to_catalog(Registry(spark, args.registry), args.database)
+    return True
+
+
 _COMMANDS = {
     "init": (_init, "--registry --seed"),
     "sync": (_sync, "--registry --archives --snapshot --groups --codes-only --force --take-over --no-reuse"),
@@ -135,6 +143,7 @@ _COMMANDS = {
     "check": (_check, "--registry"),
     "sql": (_sql, "--registry statement --param"),
     "export": (_export, "--registry --out"),
+    "catalog": (_catalog, "--registry --database"),
 }
 
 

@@ -11,14 +11,16 @@ from cartorio.sinks.scratch import Scratch
 from cartorio.sources.archives import inspect_archives, unpack_members
 
 _REPORT = dict(archive_id="bigint", status="string", reason="string", members="array<string>", member_bytes="bigint")
-_BLOCK = dict(snapshot_date="date", file_name="string", member_no="int", member="string", block_no="bigint", data="binary")
+_BLOCK = dict(
+    snapshot_date="date", file_name="string", member_no="int", member="string", block_no="bigint", data="binary"
+)
 
 
 def extract_archives(archives: DataFrame, path: str, *, overwrite: bool = False) -> DataFrame:
     """Verify archives and write the members of the sound ones under ``path``, per snapshot. One row per archive.
 
-    Members are kept as Parquet rows of numbered blocks rather than as files of their own, so a name such as ``../x`` can
-    do no harm and a lost task leaves no half-written member. Archives extracted before are kept unless ``overwrite``.
+    Members are kept as Parquet rows of numbered blocks rather than as files of their own, so a name such as ``../x``
+    can do no harm and a lost task leaves no half-written member. What was extracted before stays unless ``overwrite``.
     """
     spark, batch, pending = archives.sparkSession, unique_name(), archives
     unpacked = FileOutputs(spark, path, _REPORT)
@@ -27,7 +29,8 @@ def extract_archives(archives: DataFrame, path: str, *, overwrite: bool = False)
         pending = lookup(archives, FILE_KEY, extracted, spread_by="file_name", how="left_anti")
     with Scratch(spark) as scratch:
         verdicts = scratch.keep(inspect_archives(pending, "archive_id"))
-        sound = lookup(pending, ["archive_id"], verdicts.where("reason IS NULL"), spread_by="file_name", how="left_semi")
+        passed = verdicts.where("reason IS NULL")
+        sound = lookup(pending, ["archive_id"], passed, spread_by="file_name", how="left_semi")
         unpacked.write(batch, "members", PARQUET, unpack_members(sound), folder_per_file=False)
         unpacked.publish(batch, verdicts)
     asked_for = unpacked.index().join(archives, list(FILE_KEY), "left_semi")

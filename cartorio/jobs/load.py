@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 from cartorio.functions.dates import moment
 from cartorio.functions.names import file_group
 from cartorio.model.layouts import Layout
-from cartorio.model.tables import QUARANTINE, table_of
-from cartorio.operators.merging import INSERTED, PROTECTED, UPDATED, partners_not_replaced, partners_not_superseded, upsert
+from cartorio.model.tables import FILE_RECEIPTS, QUARANTINE, SOURCE_POSITION, table_of
+from cartorio.operators.merging import (
+    INSERTED,
+    PROTECTED,
+    UPDATED,
+    partners_not_replaced,
+    partners_not_superseded,
+    upsert,
+)
 from cartorio.operators.normalizing import as_records
 from cartorio.operators.rows import in_few_files
 from cartorio.operators.staging import refused, stage
@@ -19,7 +26,7 @@ from cartorio.registry import Registry
 from cartorio.session import in_parallel, utc_now
 from cartorio.sinks.scratch import Scratch
 from cartorio.sinks.versioned import StreamBatch
-from cartorio.sources.leftovers import LEFTOVER_KEY, read_leftovers
+from cartorio.sources.leftovers import read_leftovers
 
 log = logging.getLogger(__name__)
 
@@ -35,15 +42,33 @@ class LoadReport:
     protected: int = 0
 
 
-def as_stored(staged: DataFrame, loaded_at: datetime) -> DataFrame:
-    """Staged rows as their table holds them: with the load time and the record that they came from."""
-    stamped = staged.withColumn("data_carga", moment(loaded_at))
-    return stamped.withColumnsRenamed({"file_name": "source_file", "line_no": "source_line"})
+def load_records(
+    registry: Registry, records: DataFrame, layout: Layout, *, newest_wins: bool = False, whole_snapshots: bool = True
+) -> LoadReport:
+    """Stage one layout's records and merge them as :func:`merge_staged` does. Refused ones go to the quarantine."""
+    staged = stage(records, layout)
+    report, _ = in_parallel(
+        registry.spark,
+        lambda: merge_staged(registry, layout, staged, newest_wins=newest_wins, whole_snapshots=whole_snapshots),
+        lambda: quarantine(registry, refused(records, layout.groups)),
+    )
+    return report
 
 
-def quarantine(registry: Registry, records: DataFrame, batch: StreamBatch | None = None) -> None:
-    """Add refused records, with their reason, to the quarantine table. One that is there already stays single."""
-    registry.table(QUARANTINE).append(in_few_files(records), batch)
+def load_leftovers(registry: Registry, files: DataFrame, layout: Layout) -> LoadReport:
+    """Load one layout's processed files instead of their archives. Those that fail are noted in ``file_receipts``."""
+    origin = {"file_name": F.concat_ws(".", "stem", "file_format"), "grupo": file_group("stem")}
+    with Scratch(registry.spark) as scratch:
+        rows, found = scratch.keep_measured(read_leftovers(files, layout).withColumns(origin), failed=F.count("reason"))
+        records = as_records(rows.where("reason IS NULL"), layout).select(*SOURCE_POSITION, "grupo", "record_text")
+        report, _ = in_parallel(
+            registry.spark,
+            lambda: load_records(registry, records, layout),
+            lambda: note_receipts(registry, rows.where("reason IS NOT NULL")),
+        )
+    if found["failed"]:
+        log.warning("%d processed files could not be loaded; see the table %s", found["failed"], FILE_RECEIPTS.name)
+    return report
 
 
 def merge_staged(
@@ -51,15 +76,21 @@ def merge_staged(
 ) -> LoadReport:
     """Merge staged rows, of any number of snapshots, into their table in one step.
 
-    Keyed tables are upserted: the last record of a key, by snapshot, file name and line, replaces the stored row, even a
-    newer one unless ``newest_wins``. Partners are replaced per company and snapshot, and only the snapshots concerned
+    Keyed tables are upserted: the last record of a key, by snapshot, file name and line, replaces the stored row, even
+    a newer one unless ``newest_wins``. Partners are replaced per company and snapshot, and only the snapshots concerned
     are rewritten. Without ``whole_snapshots``, partners that were loaded from a snapshot's other records stay.
     """
-    table, loaded_at = registry.table(table_of(layout)), utc_now()
-    incoming, counts = as_stored(staged, loaded_at), Observation()
-    if layout.key:
+    table = registry.table(table_of(layout))
+    loaded_at = utc_now()
+    incoming = as_stored(staged, loaded_at)
+    counts = Observation()
+
+    def upserted(stored: DataFrame) -> DataFrame:
         tally = [F.count_if(F.col("action") == action).alias(action) for action in (INSERTED, UPDATED, PROTECTED)]
-        table.update(lambda stored: upsert(stored, incoming, layout.key, newest_wins=newest_wins).observe(counts, *tally))
+        return upsert(stored, incoming, layout.key, newest_wins=newest_wins).observe(counts, *tally)
+
+    if layout.key:
+        table.update(upserted)
     else:
         survivors = partners_not_replaced if whole_snapshots else partners_not_superseded
         table.insert(incoming.observe(counts, F.count("*").alias(INSERTED)), survivors)
@@ -68,35 +99,17 @@ def merge_staged(
     return report
 
 
-def load_records(
-    registry: Registry, records: DataFrame, layout: Layout, *, newest_wins: bool = False, whole_snapshots: bool = True
-) -> LoadReport:
-    """Stage one layout's records and merge them as :func:`merge_staged` does. The others go to the quarantine table."""
-    report, _ = in_parallel(
-        registry.spark,
-        lambda: merge_staged(registry, layout, stage(records, layout), newest_wins=newest_wins, whole_snapshots=whole_snapshots),
-        lambda: quarantine(registry, refused(records, layout.groups)),
-    )
-    return report
+def as_stored(staged: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Staged rows as their table holds them: with the load time and the record that they came from."""
+    stamped = staged.withColumn("data_carga", moment(loaded_at))
+    return stamped.withColumnsRenamed({"file_name": "source_file", "line_no": "source_line"})
 
 
-def load_leftovers(registry: Registry, files: DataFrame, layout: Layout) -> tuple[LoadReport, DataFrame]:
-    """Load one layout's processed files instead of their archives. Also returns the files that failed, and why."""
-    with Scratch(registry.spark) as scratch:
-        rows = scratch.keep(read_leftovers(files, layout))
-        failed = rows.where("reason IS NOT NULL").select(*LEFTOVER_KEY, "reason")
-        records = as_records(rows.where("reason IS NULL"), layout).select(
-            "snapshot_date",
-            F.concat_ws(".", "stem", "file_format").alias("file_name"),
-            file_group("stem").alias("grupo"),
-            "line_no",
-            "record_text",
-        )
-        report, (failed, found) = in_parallel(
-            registry.spark,
-            lambda: load_records(registry, records, layout),
-            lambda: Scratch(registry.spark).keep_measured(failed, files=F.count("*")),
-        )
-    if found["files"]:
-        log.warning("%d processed files could not be loaded into %s", found["files"], layout.table)
-    return report, failed
+def quarantine(registry: Registry, records: DataFrame, batch: StreamBatch | None = None) -> None:
+    """Add refused records, with their ``reason``, to the quarantine table. One that is there already stays single."""
+    registry.table(QUARANTINE).append(in_few_files(records), batch)
+
+
+def note_receipts(registry: Registry, files: DataFrame, batch: StreamBatch | None = None) -> None:
+    """Log files that came in outside a run, with the ``reason``, if any, why they were not loaded."""
+    registry.table(FILE_RECEIPTS).append(in_few_files(files).withColumn("received_at", moment(utc_now())), batch)

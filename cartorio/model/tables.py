@@ -158,6 +158,10 @@ DOWNLOADS = Table(
     serial="id",
 )
 
+LOG_TABLES = (RUNS, RUN_FILES, DOWNLOADS)
+
+# Tables that jobs add to the registry when they first need them.
+
 QUARANTINE = Table(
     "quarantine",
     dict(snapshot_date="date", file_name="string", line_no="bigint", reason="string", record_text="string"),
@@ -178,9 +182,9 @@ COLUMN_STATISTICS = Table(
     key=("table_name", "column_name"),
 )
 
-ARCHIVE_PICKUPS = Table(
-    "archive_pickups",
-    dict(snapshot_date="date", file_name="string", reason="string", actual_bytes="bigint", picked_up_at="timestamp_ntz"),
+FILE_RECEIPTS = Table(
+    "file_receipts",
+    dict(snapshot_date="date", file_name="string", reason="string", actual_bytes="bigint", received_at="timestamp_ntz"),
 )
 
 INGEST_PROGRESS = Table(

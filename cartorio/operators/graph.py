@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from cartorio.operators.joins import lookup
 from cartorio.sinks.scratch import Scratch
 
-# How many edges a task contracts at a time, which bounds its memory.
+# How many edges a task collapses at a time, which bounds its memory.
 _EDGES_PER_PIECE = 1_000_000
 
 
 def edges_through(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
-    """Edges ``(a, b)`` that connect all nodes with equal ``shared`` columns: each to the least one, not to each other."""
+    """Edges ``(a, b)`` that connect nodes with equal ``shared`` columns: each to the least one, not to each other."""
     spans = rows.groupBy(*shared).agg(F.min(node).alias("a"), F.max(node).alias("greatest"))
     anchors = spans.where("a < greatest").drop("greatest")
     return lookup(rows, shared, anchors, spread_by=node, how="inner").select("a", F.col(node).alias("b"))
@@ -29,7 +29,7 @@ def edges_through(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFram
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` that edges ``(a, b)`` link to another: the least node of its ``component``, and its ``size``.
 
-    In each pass, tasks contract the piece of the graph that they hold into one root per local component. A node that
+    In each pass, tasks collapse the piece of the graph that they hold into one root per local component. A node that
     lies in several pieces links their roots, and those links are the next pass's much smaller graph.
     """
     scratch, node_type = Scratch(edges.sparkSession), edges.schema["a"].dataType.simpleString()
@@ -37,7 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in itertools.count():
         # Roots are picked by a fresh hash in every pass: picked by name, a sorted chain would lose one node per pass.
         ranked = edges.where("a <> b").select("a", "b", *[F.xxhash64(F.lit(seed), end) for end in "ab"])
-        local_roots = ranked.mapInArrow(_contract_pieces, f"node {node_type}, root {node_type}")
+        # Sorted, so that a task that is run again cuts the same pieces.
+        ranked = ranked.sortWithinPartitions("a", "b")
+        local_roots = ranked.mapInArrow(_collapse_pieces, f"node {node_type}, root {node_type}")
         # A node has one root per piece, however many edges it has.
         roots = local_roots.groupBy("node").agg(F.collect_set("root").alias("roots"))
         level, found = scratch.keep_measured(roots, links=F.count_if(F.array_size("roots") > 1))
@@ -57,19 +59,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(labels, ["root"], components, spread_by="node").drop("root")
 
 
-def _contract_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     piece, edges = [], 0
     for batch in batches:
         piece.append(batch)
         edges += batch.num_rows
         if edges >= _EDGES_PER_PIECE:
-            yield _contract(pa.concat_batches(piece))
+            yield _collapse(pa.concat_batches(piece))
             piece, edges = [], 0
     if edges:
-        yield _contract(pa.concat_batches(piece))
+        yield _collapse(pa.concat_batches(piece))
 
 
-def _contract(edges: pa.RecordBatch) -> pa.RecordBatch:
+def _collapse(edges: pa.RecordBatch) -> pa.RecordBatch:
     """Each node of some edges with the lowest-ranked node that those edges connect it to."""
     ends = pa.concat_arrays(edges.columns[:2]).dictionary_encode()
     indices, rank = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
@@ -98,15 +100,19 @@ def reachable_tops(edges: DataFrame) -> DataFrame:
     edges = scratch.keep(edges.where("node <> target").distinct())
     nodes = edges.select("node").distinct()
     below_top = nodes.selectExpr("node AS target", "false AS is_top")
-    links = lookup(edges, ["target"], below_top, spread_by="node").fillna({"is_top": True}).withColumn("depth", F.lit(1))
+    links = lookup(edges, ["target"], below_top, spread_by="node")
+    links = links.selectExpr("node", "target", "coalesce(is_top, true) AS is_top", "1 AS depth")
 
-    is_top, known_before = F.col("is_top"), None
+    is_top = F.col("is_top")
+    # Known tops only ever grow in number or come closer, so equal totals mean that nothing changed.
+    measures = dict(tops=F.count_if(is_top), depths=F.sum(F.when(is_top, F.col("depth"))), open=F.count_if(~is_top))
+    known_before = None
     while True:
-        known = F.struct(F.count_if(is_top), F.sum(F.when(is_top, F.col("depth"))))
-        links, found = scratch.keep_measured(links, open_links=F.count_if(~is_top), known=F.to_json(known))
-        if not found["open_links"] or found["known"] == known_before:
+        links, found = scratch.keep_measured(links, **measures)
+        known = found["tops"], found["depths"]
+        if not found["open"] or known == known_before:
             return nodes.join(links.where(is_top).selectExpr("node", "target AS top", "depth"), "node", "left")
-        links, known_before = _follow_open_links(links), found["known"]
+        links, known_before = _follow_open_links(links), known
 
 
 def _follow_open_links(links: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Spark's adaptive skew handling only splits a join that sits directly on two shuffles. It gives up when a second join or
+an aggregation reuses the partitioning, as in the wide view, so hot keys are salted here explicitly.
+"""
 
 import math
 from collections.abc import Sequence
@@ -6,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartorio.operators.sizing import fits_broadcast
+
 _SALT = "_salt"
 
 # As shares of an average shuffle partition: from where on a key is hot, and how large its pieces are.
@@ -15,27 +21,6 @@ _PIECE_SHARE = 1 / 32
 # Share of the keys that is looked at to find the hot ones. It decides where rows are joined, never which.
 _PROBE_SHARE = 0.02
 
-# Up to this much input per core Spark plans one split per core at most, and a core whose split is light stays idle.
-_IDLE_BYTES_PER_CORE = 128 << 20
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that a DataFrame reads, without running it; huge where Spark doesn't know."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
-
-
-def broadcast_limit(rows: DataFrame) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def use_idle_cores(rows: DataFrame, key: Sequence[Column | str], bytes_per_task: int) -> DataFrame:
-    """Deal a modest input of costly rows out to more cores. A large one is split already and is not shuffled."""
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
-    tasks = min(cores, size // bytes_per_task)
-    return rows.repartition(tasks, *key) if tasks > 1 and size < cores * _IDLE_BYTES_PER_CORE else rows
-
 
 def lookup(
     facts: DataFrame,
@@ -51,28 +36,28 @@ def lookup(
     threshold or ``broadcast_bytes``. The others share one shuffle of the facts. There, the rows of a hot key are split
     over several tasks by their ``spread_by`` column, and its dimension rows are repeated for each of those tasks.
     """
-    key, limit = list(key), max(broadcast_limit(facts), broadcast_bytes)
-    fits = [input_bytes(dimension) <= limit for dimension in dimensions]
-    large = [dimension for dimension, fit in zip(dimensions, fits) if not fit]
-    joined = _salted_join(facts, key, large, spread_by, how) if large else facts
-    for dimension in (dimension for dimension, fit in zip(dimensions, fits) if fit):
-        joined = joined.join(F.broadcast(dimension), key, how)
+    small, large = [], []
+    for dimension in dimensions:
+        (small if fits_broadcast(dimension, broadcast_bytes) else large).append(dimension)
+    joined = _salted_join(facts, list(key), large, spread_by, how) if large else facts
+    for dimension in small:
+        joined = joined.join(F.broadcast(dimension), list(key), how)
     return joined
 
 
 def _salted_join(facts: DataFrame, key: list[str], dimensions: list[DataFrame], spread_by: str, how: str) -> DataFrame:
-    splits = _splits_of_hot_keys(facts, key)
-    if splits is not None:
-        facts = facts.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), splits).cast("int"))
-        salts = F.explode(F.sequence(F.lit(0), splits - 1))
-        dimensions = [dimension.withColumn(_SALT, salts) for dimension in dimensions]
+    pieces = _pieces_of_hot_keys(facts, key)
+    if pieces is not None:
+        facts = facts.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), pieces).cast("int"))
+        every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+        dimensions = [dimension.withColumn(_SALT, every_salt) for dimension in dimensions]
         key = [*key, _SALT]
     for dimension in dimensions:
         facts = facts.join(dimension, key, how)
     return facts.drop(_SALT)
 
 
-def _splits_of_hot_keys(facts: DataFrame, key: list[str]) -> Column | None:
+def _pieces_of_hot_keys(facts: DataFrame, key: list[str]) -> Column | None:
     """Into how many pieces a row's key is cut; None if no key is hot.
 
     Only a few keys per shuffle partition can be large enough to be hot, which bounds what is collected.
@@ -81,10 +66,10 @@ def _splits_of_hot_keys(facts: DataFrame, key: list[str]) -> Column | None:
     key_hash = F.xxhash64(*key)
     counts = facts.select(key_hash.alias("key_hash")).sample(_PROBE_SHARE, seed=0).rollup("key_hash").count()
     largest = dict(counts.orderBy(F.desc("count")).take(math.ceil(partitions / _HOT_SHARE) + 1))
-    average = largest.pop(None, 0) / partitions
-    shares = {value: count / average for value, count in largest.items() if count > 1}
+    grand_total = largest.pop(None, 0)
+    shares = {value: count * partitions / grand_total for value, count in largest.items() if count > 1}
     hot = {value: math.ceil(share / _PIECE_SHARE) for value, share in shares.items() if share > _HOT_SHARE}
     if not hot:
         return None
-    splits = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    return F.when(key_hash.isin(*hot), splits[key_hash]).otherwise(1)
+    pieces = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(key_hash.isin(*hot), pieces[key_hash]).otherwise(1)

@@ -28,7 +28,8 @@ def name_fields(
 ) -> DataFrame:
     """The ``keep`` columns, then one per element of an array, passed through the reader of its field's type."""
     named = rows.selectExpr(*keep, *[f"{array}[{index}] AS {name}" for index, name in enumerate(layout.names)])
-    return named.withColumns({name: read(F.col(name)) for kind, read in readers.items() for name in layout.names_of(kind)})
+    typed = {name: read(F.col(name)) for kind, read in readers.items() for name in layout.names_of(kind)}
+    return named.withColumns(typed)
 
 
 def normalize(parsed: DataFrame, layout: Layout, keep: Sequence[str]) -> DataFrame:

@@ -13,8 +13,8 @@ from cartorio.functions.names import file_group
 from cartorio.functions.text import has_outer_white_space, is_blank, strip
 from cartorio.model.layouts import CODE_GROUPS, GROUPS, fields_of
 from cartorio.model.tables import FILE_KEY
-from cartorio.operators.joins import use_idle_cores
 from cartorio.operators.rows import computed_once
+from cartorio.operators.sizing import use_idle_cores
 
 UNKNOWN_GROUP, BLANK, BAD_QUOTING, TOO_LONG, SHORT, OK = "unknown_group blank bad_quoting too_long short ok".split()
 
@@ -84,7 +84,7 @@ def is_valid() -> Column:
     return is_parsed() & ~is_invalid()
 
 
-# Building these expressions takes hundreds of calls into the JVM, and a sync needs them a dozen times: hence the caches.
+# These expressions are cached: building them takes hundreds of calls into the JVM, and a sync uses them a dozen times.
 
 
 @cache

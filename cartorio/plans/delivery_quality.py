@@ -21,7 +21,7 @@ from cartorio.operators.parsing import (
     is_valid,
     parse_records,
 )
-from cartorio.operators.staging import screen_records
+from cartorio.operators.staging import screen_records, with_staged_values
 from cartorio.sinks.scratch import Scratch
 from cartorio.sources.archives import inspect_archives
 
@@ -84,7 +84,7 @@ def field_dirt_profile(records: DataFrame) -> DataFrame:
 
 
 def date_rule_audit(records: DataFrame) -> DataFrame:
-    """Every distinct delivered date value: as processed files hold it, as it is loaded, and if ISO dates counted too."""
+    """Every distinct delivered date: as processed files hold it, as it is loaded, and if ISO dates counted too."""
     dated_groups = groups_of(layout for layout in LAYOUTS if layout.names_of(DATE))
     positions = {
         group: [index for index, field in enumerate(layout_of(group).fields) if field.type == DATE]
@@ -93,10 +93,8 @@ def date_rule_audit(records: DataFrame) -> DataFrame:
     parsed = parse_records(records, dated_groups).where(is_parsed())
     dates = parsed.select("fields", F.explode(constant_map(positions, "array<int>")[F.col("grupo")]).alias("position"))
     values = dates.groupBy(F.expr("coalesce(fields[position], '') AS raw_value")).agg(F.count("*").alias("occurrences"))
-    raw = F.col("raw_value")
-    return values.withColumns(
-        {"formatted": format_compact_date(raw), "loaded_date": compact_date(raw), "strict_date": compact_or_iso_date(raw)}
-    )
+    rules = {"formatted": format_compact_date, "loaded_date": compact_date, "strict_date": compact_or_iso_date}
+    return values.withColumns({name: rule(F.col("raw_value")) for name, rule in rules.items()})
 
 
 def duplicate_keys(records: DataFrame) -> DataFrame:

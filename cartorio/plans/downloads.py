@@ -70,7 +70,7 @@ def downloaded_files(ledger: DataFrame) -> DataFrame:
 
 
 def check_reuse(archives: DataFrame) -> DataFrame:
-    """Whether to ``keep`` each archive on disk, because its size is as listed or its directory is intact, or ``fetch``."""
+    """Whether to keep each archive on disk, as its size is as listed or its directory intact, or to fetch it again."""
     probed = probe_archives(archives, "archive_id", "listed_bytes")
     agrees = sizes_agree(F.col("actual_bytes"), F.col("listed_bytes"))
     return probed.select(

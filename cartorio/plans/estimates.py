@@ -62,7 +62,7 @@ def companies_by_region(establishments: DataFrame) -> DataFrame:
 def capital_quantiles(companies: DataFrame) -> DataFrame:
     """The estimated median and upper quantiles of declared capital per legal form. Each is a value that occurs.
 
-    Amounts are sketched as whole cents; ``percentile_approx`` would pass them through floating point and alter large ones.
+    Amounts are sketched as whole cents: ``percentile_approx`` works in floating point, which alters large ones.
     """
     cents = (F.col("capital_social") * 100).cast("bigint")
     sketches = (

@@ -31,9 +31,9 @@ def fold_name(name: Column) -> Column:
 def match_identities(partners: DataFrame) -> DataFrame:
     """Every partner row of a person, with a ``person_id`` (the person's least ``id_socio``) and ``person_name``.
 
-    Rows are one person if their masked numbers are equal and their folded names differ by no more than a dropped, added,
-    changed or swapped letter, directly or through other spellings. Without a usable number the country must be equal
-    and the folded names too. A nameless row joins the person with its number in the same company, if there is just one.
+    Rows are one person if their masked numbers are equal and their folded names differ by no more than a dropped,
+    added, changed or moved letter, directly or through other spellings. Without a usable number, country and folded
+    name must be equal. A nameless row joins the person with its number in the same company, if there is just one.
 
     ``matched_by`` is 'number_and_name', 'name_and_country', 'number_and_company' or, for a row that stays a person of
     its own, 'nothing'. ``person_name`` is the person's most frequent spelling.
@@ -92,10 +92,11 @@ def _persons_of(spellings: DataFrame, scratch: Scratch) -> DataFrame:
     rivals = lookup(spellings, ["block"], contested, spread_by="node", how="left_semi")
     folded, place = F.col("folded"), F.col("place")
     deletions = F.when(F.col("has_number") & (F.length(folded) >= _SHORTEST_NAME_WITH_SLIPS), F.length(folded))
+    form = F.when(place > 0, F.overlay(folded, F.lit(""), place, 1)).otherwise(folded)
     variants = (
         rivals.withColumn("folded", fold_name(F.col("nome_socio_razao_social")))
         .withColumn("place", F.explode(F.sequence(F.lit(0), deletions.otherwise(0))))
-        .select("node", "block", F.when(place > 0, F.overlay(folded, F.lit(""), place, 1)).otherwise(folded).alias("form"))
+        .select("node", "block", form.alias("form"))
     )
     clusters = connected_components(edges_through(scratch.keep(variants), "node", ["block", "form"]).distinct())
 

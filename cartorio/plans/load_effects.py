@@ -14,7 +14,7 @@ from cartorio.operators.staging import screen_records, stage
 
 
 def merge_tally(records: DataFrame, stored: Mapping[Layout, DataFrame]) -> DataFrame:
-    """Per file, as if files were loaded one by one: its ``staged`` rows and the keys it ``inserted`` and ``updated``."""
+    """Per file, as if files were loaded one by one: its staged rows, and the keys that it inserts and updates."""
     key = ["grupo", "key_value"]
     delivered = screen_records(records, groups_of(stored)).where("reason IS NULL").groupBy(*key, *FILE_KEY).count()
     known = union_all(rows.select(F.lit(*layout.groups), *layout.key).toDF(*key) for layout, rows in stored.items())

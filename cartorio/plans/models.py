@@ -38,8 +38,8 @@ _AUC_STEPS = 100_000
 
 def load_time_model(run_files: DataFrame) -> DataFrame:
     """Per file group, load time as a straight line in the number of records, and its value for the largest file."""
-    loads = run_files.where((F.col("status") == SUCCEEDED) & F.expr("total_registros IS NOT NULL AND data_fim > data_inicio"))
-    points = loads.select(
+    loads = run_files.where(F.col("status") == SUCCEEDED)
+    points = loads.where("total_registros IS NOT NULL AND data_fim > data_inicio").select(
         "grupo_arquivo",
         (F.col("total_registros") / 1_000_000).alias("millions"),
         seconds_between(F.col("data_inicio"), F.col("data_fim")).cast("double").alias("seconds"),
@@ -92,7 +92,8 @@ def closure_risk(establishments: DataFrame, companies: DataFrame) -> RiskScores:
 def _score_fold(examples: DataFrame, counts: DataFrame, fold: int) -> DataFrame:
     held_out, training = examples.where(F.col("fold") == fold), counts.where(F.col("fold") != fold)
     # Ages count back from the newest openings; a high quantile keeps placeholder dates in the future out of it.
-    rows, closed, this_month = training.selectExpr("sum(rows)", "sum(closed)", "percentile(month_opened, 0.995, rows)").first()
+    totals = training.selectExpr("sum(rows)", "sum(closed)", "percentile(month_opened, 0.995, rows)")
+    rows, closed, this_month = totals.first()
     if not closed or closed == rows:
         return held_out.select("cnpj_completo", "label", F.lit(closed / rows if rows else 0.5).alias("score"))
     regression = GeneralizedLinearRegression(
@@ -118,8 +119,9 @@ def _with_features(rows: DataFrame, this_month: float | None) -> DataFrame:
     years = F.greatest(F.lit(this_month) - F.col("month_opened"), F.lit(0.0)) / 12
     ages = {"log_age": F.log1p(years), "age_up_to_25_years": F.least(years / 25, F.lit(1.0))}
     rows = rows.withColumns({name: age * _AGE_SCALE for name, age in ages.items()})
-    hashed = FeatureHasher(inputCols=list(_CATEGORIES), outputCol="categories", numFeatures=_CATEGORY_SLOTS).transform(rows)
-    return VectorAssembler(inputCols=[*ages, "categories"], outputCol="features").transform(hashed).drop("categories")
+    hasher = FeatureHasher(inputCols=list(_CATEGORIES), outputCol="categories", numFeatures=_CATEGORY_SLOTS)
+    assembler = VectorAssembler(inputCols=[*ages, "categories"], outputCol="features")
+    return assembler.transform(hasher.transform(rows)).drop("categories")
 
 
 def area_under_roc(scores: DataFrame) -> float | None:

@@ -20,6 +20,11 @@ def _latest_lists(partners: DataFrame) -> DataFrame:
     return partners.groupBy("cnpj_basico").agg(F.max("snapshot_date").alias("latest_date"))
 
 
+def _is_in_latest_list() -> Column:
+    """Not an equality, which Spark would make part of the join key, so that a second lookup needs another shuffle."""
+    return F.col("snapshot_date") >= F.col("latest_date")
+
+
 def _owning_company() -> Column:
     """The key of the company that a partner row names as an owner, else null."""
     names_company = (F.col("identificador_socio") == CORPORATE_PARTNER) & (F.length("cnpj_cpf_socio") == 14)
@@ -30,7 +35,7 @@ def current_partners(partners: DataFrame, companies: DataFrame, codes: DataFrame
     """Each company's partner rows of its latest snapshot, with the company's name and decoded codes."""
     names = companies.select("cnpj_basico", "razao_social")
     dated = lookup(partners, ["cnpj_basico"], _latest_lists(partners), names, spread_by="id_socio")
-    current = dated.where("snapshot_date >= latest_date")
+    current = dated.where(_is_in_latest_list())
     return describe_codes(current, codes, "qualificacao_socio", "pais", spread_by="id_socio").select(
         "id_socio",
         "cnpj_basico",
@@ -45,32 +50,37 @@ def current_partners(partners: DataFrame, companies: DataFrame, codes: DataFrame
 
 def partner_changes(partners: DataFrame) -> DataFrame:
     """Who joined and who left each company between two consecutive snapshots in which it has partners."""
-    # Both sets hold snapshot dates, one a month, however many rows the company or the partner has.
-    timelines = partners.groupBy("cnpj_basico").agg(F.sort_array(F.collect_set("snapshot_date")).alias("timeline"))
-    dated = lookup(partners, ["cnpj_basico"], timelines.where("size(timeline) > 1"), spread_by="id_socio", how="inner")
+    # A timeline holds snapshot dates, about one a month, however many rows its company has.
+    lists = partners.select("cnpj_basico", "snapshot_date").distinct()
+    timelines = lists.groupBy("cnpj_basico").agg(F.sort_array(F.collect_list("snapshot_date")).alias("timeline"))
+    rows = lookup(partners, ["cnpj_basico"], timelines, spread_by="id_socio")
+
+    # A row takes part in two comparisons: with the snapshot before its own, and with the one after.
     place = F.array_position("timeline", F.col("snapshot_date")).cast("int")
-    # A row takes part in two comparisons: as the later side of one and as the earlier side of the next.
-    sides = dated.select("cnpj_basico", *_PARTNER, "timeline", F.posexplode(F.array(place - 1, place)).alias("early", "at"))
-    return (
-        sides.where("at BETWEEN 1 AND size(timeline) - 1")
-        .groupBy("cnpj_basico", F.expr("timeline[at] AS snapshot_date"), *_PARTNER, F.expr("timeline[at - 1] AS previous_date"))
-        .agg(F.when(F.max("early") == 0, "joined").when(F.min("early") == 1, "left").alias("change_type"))
-        .where("change_type IS NOT NULL")
+    neighbours = F.array(F.get("timeline", place - 2), F.get("timeline", place))
+    sides = rows.withColumn("other_date", F.explode(neighbours)).where("other_date IS NOT NULL")
+    is_later_side = F.col("snapshot_date") > F.col("other_date")
+    comparisons = sides.groupBy(
+        "cnpj_basico",
+        F.greatest("snapshot_date", "other_date").alias("snapshot_date"),
+        *_PARTNER,
+        F.least("snapshot_date", "other_date").alias("previous_date"),
     )
+    change = F.when(F.bool_and(is_later_side), "joined").when(~F.bool_or(is_later_side), "left")
+    return comparisons.agg(change.alias("change_type")).where("change_type IS NOT NULL")
 
 
 def corporate_groups(companies: DataFrame, partners: DataFrame) -> DataFrame:
     """Every company with the group that it is linked to through owners or shared partners, in any snapshot."""
     known = companies.select("cnpj_basico")
-    is_person = (F.col("identificador_socio") == PERSON_PARTNER) & (F.col("nome_socio_razao_social") != "")
-    person = F.when(is_person & F.isnotnull("cnpj_cpf_socio"), F.to_json(F.array(*_PARTNER[1:])))
-    links = partners.select("cnpj_basico", _owning_company().alias("owner"), person.alias("person"), "id_socio")
-    links = lookup(links.dropna("all", subset=["owner", "person"]), ["cnpj_basico"], known, spread_by="id_socio", how="left_semi")
-    links = Scratch(partners.sparkSession).keep(links.drop("id_socio").distinct())
+    of_known = lookup(partners, ["cnpj_basico"], known, spread_by="id_socio", how="left_semi")
+    seats = Scratch(partners.sparkSession).keep(of_known.select("cnpj_basico", *_PARTNER).distinct())
 
-    owned = links.where("owner IS NOT NULL").selectExpr("owner AS a", "cnpj_basico AS b")
+    owned = seats.select(_owning_company().alias("a"), F.col("cnpj_basico").alias("b")).where("a IS NOT NULL")
     by_owner = lookup(owned, ["a"], known.toDF("a"), spread_by="b", how="left_semi")
-    by_person = edges_through(links.where("person IS NOT NULL"), "cnpj_basico", ["person"])
+    people = seats.where((F.col("identificador_socio") == PERSON_PARTNER) & (F.col("nome_socio_razao_social") != ""))
+    by_person = edges_through(people, "cnpj_basico", ["cnpj_cpf_socio", "nome_socio_razao_social"])
+
     groups = connected_components(by_owner.unionByName(by_person)).withColumnRenamed("node", "cnpj_basico")
     return known.join(groups, "cnpj_basico", "left").selectExpr(
         "cnpj_basico", "coalesce(component, cnpj_basico) AS group_id", "coalesce(size, 1) AS group_size"
@@ -81,5 +91,5 @@ def ultimate_parents(partners: DataFrame) -> DataFrame:
     """For each owned company, the companies at the top of its current ownership and the fewest steps up to them."""
     owned = partners.where(F.col("identificador_socio") == CORPORATE_PARTNER).withColumn("owner", _owning_company())
     dated = lookup(owned, ["cnpj_basico"], _latest_lists(partners), spread_by="id_socio")
-    edges = dated.where("snapshot_date >= latest_date").selectExpr("cnpj_basico AS node", "owner AS target")
+    edges = dated.where(_is_in_latest_list()).selectExpr("cnpj_basico AS node", "owner AS target")
     return reachable_tops(edges).selectExpr("node AS cnpj_basico", "top AS parent_cnpj_basico", "depth")

@@ -25,14 +25,18 @@ def snapshot_states(runs: DataFrame, deliveries: DataFrame | None = None) -> Dat
     if deliveries is not None:
         mentions = mentions.unionByName(deliveries.select("snapshot_date"), allowMissingColumns=True)
     state = F.when(F.bool_or(_has_status(SUCCEEDED)), DONE).when(F.bool_or(_has_status(RUNNING)), BEING_LOADED)
-    states = mentions.groupBy("snapshot_date").agg(F.count("status").alias("runs"), state.otherwise(PENDING).alias("state"))
-    return states.withColumn("needs_sync", F.col("state") == PENDING)
+    return (
+        mentions.groupBy("snapshot_date")
+        .agg(F.count("status").alias("runs"), state.otherwise(PENDING).alias("state"))
+        .withColumn("needs_sync", F.col("state") == PENDING)
+    )
 
 
 def loaded_files(runs: DataFrame, run_files: DataFrame) -> DataFrame:
-    """The files that any run of a snapshot has loaded, with the record count of the last load and the number of loads."""
+    """The files that any run of a snapshot has loaded, with the records of the last load and the number of loads."""
     snapshots = runs.select("id_execucao", "snapshot_date")
-    loads = lookup(run_files.where(_has_status(SUCCEEDED)), ["id_execucao"], snapshots, spread_by="id_arquivo", how="inner")
+    loads = run_files.where(_has_status(SUCCEEDED))
+    loads = lookup(loads, ["id_execucao"], snapshots, spread_by="id_arquivo", how="inner")
     return loads.groupBy("snapshot_date", "nome_arquivo").agg(
         F.max_by(F.coalesce("total_registros", F.lit(0)), "id_arquivo").alias("total_registros"),
         F.count("*").alias("times_loaded"),
@@ -140,10 +144,7 @@ def run_status(runs: DataFrame, run_files: DataFrame, run_id: int | None = None)
     files = run_files.join(run, "id_execucao", "left_semi").withColumnsRenamed(
         {name: f"file_{name}" for name in ("status", "total_registros", "erro_mensagem")}
     )
-    with_files = run.join(files, "id_execucao")
-    without_files = run.join(files.select("id_execucao").distinct(), "id_execucao", "left_anti")
-    report = with_files.unionByName(without_files, allowMissingColumns=True)
-    return report.orderBy(F.asc_nulls_last("data_inicio"), "id_arquivo")
+    return run.join(files, "id_execucao", "left").orderBy(F.asc_nulls_last("data_inicio"), "id_arquivo")
 
 
 def file_throughput(run_files: DataFrame) -> DataFrame:

@@ -19,10 +19,12 @@ def find_establishments(
     limit: int = 100,
 ) -> DataFrame:
     """The first establishments, by registration number, of a status and state whose main activity starts as given."""
-    wanted = (
-        (F.col("situacao_cadastral") == status) & (F.col("uf") == state) & F.col("cnae_fiscal").startswith(activity_prefix)
+    found = (
+        establishments.where((F.col("situacao_cadastral") == status) & (F.col("uf") == state))
+        .where(F.col("cnae_fiscal").startswith(activity_prefix))
+        .orderBy("cnpj_completo")
+        .limit(limit)
     )
-    found = establishments.where(wanted).orderBy("cnpj_completo").limit(limit)
     their_companies = companies.join(found.select("cnpj_basico"), "cnpj_basico", "left_semi")
     columns = ["cnpj_completo", "cnpj_formatado", "razao_social", "municipio_descricao", "cnae_fiscal_descricao"]
     return establishment_view(found, their_companies, codes=codes, columns=columns)

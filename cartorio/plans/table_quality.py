@@ -55,8 +55,8 @@ def view_quality_gate(establishments: DataFrame, companies: DataFrame, tax_optio
 def constraint_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """For each declared constraint of the data tables, the rows that break it.
 
-    The ``constraint`` is 'required' or 'width' for a column, and 'unique' for the table's key, where every row of a
-    repeated key counts.
+    The ``constraint_name`` is 'required' or 'width' for a column, and 'unique' for the table's key, where every row of
+    a repeated key counts.
     """
     reports = []
     for table, rows in tables.items():
@@ -73,7 +73,10 @@ def constraint_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
         )
         reports.append(report.withColumn("table_name", F.lit(table.name)))
     return union_all(reports).selectExpr(
-        "table_name", "split_part(check, ':', 1) AS constraint_name", "split_part(check, ':', 2) AS column_name", "violations"
+        "table_name",
+        "split_part(check, ':', 1) AS constraint_name",
+        "split_part(check, ':', 2) AS column_name",
+        "violations",
     )
 
 
@@ -95,7 +98,7 @@ def unknown_codes(establishments: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def orphan_codes(tables: Mapping[Table, DataFrame], codes: DataFrame) -> DataFrame:
-    """Codes in use that their code table doesn't list. Each table is scanned once, and only distinct codes are joined."""
+    """Codes in use that their code table doesn't list. Tables are scanned once, and only distinct codes joined."""
     used = union_all(
         rows.unpivot([], [name for name in table.columns if name in CODE_GROUP_OF_COLUMN], "column_name", "codigo")
         .where("codigo IS NOT NULL")
@@ -115,8 +118,9 @@ def orphan_company_keys(
     uses = union_all(rows.select("cnpj_basico", F.lit(name).alias("used_by")) for name, rows in users.items())
     counts = uses.groupBy("cnpj_basico").agg(*[F.count_if(F.col("used_by") == name).alias(name) for name in users])
     orphans = counts.join(companies, "cnpj_basico", "left_anti").withColumn("padded", zero_pad(F.col("cnpj_basico"), 8))
-    zero_led = companies.where("cnpj_basico LIKE '0%'").selectExpr("cnpj_basico AS padded", "true AS fixable_by_padding")
-    return orphans.join(zero_led, "padded", "left").drop("padded").fillna({"fixable_by_padding": False})
+    zero_led = companies.where("cnpj_basico LIKE '0%'")
+    fixes = zero_led.selectExpr("cnpj_basico AS padded", "true AS fixable_by_padding")
+    return orphans.join(fixes, "padded", "left").drop("padded").fillna({"fixable_by_padding": False})
 
 
 def stale_rows(companies: DataFrame, establishments: DataFrame, tax_options: DataFrame, runs: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def establishment_view(spark: SparkSession, folder: str) -> DataFrame:
 def adhoc_sql(
     spark: SparkSession, folder: str, statement: str | None = None, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Answer parameterised SQL over the tables, logs and wide view; by default, active establishments by state and size."""
+    """Answer parameterised SQL over the tables, logs and wide view; by default, a count by state and company size."""
     if statement is None:
         statement, parameters = ESTABLISHMENTS_BY_STATE_AND_SIZE, parameters or {"status": ACTIVE}
     return trial_registry(spark, folder).sql(statement, parameters)
@@ -51,7 +51,12 @@ def export_view_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def active_tech_establishments(
-    spark: SparkSession, folder: str, status: str = ACTIVE, state: str = "SP", activity_prefix: str = "62", limit: int = 100
+    spark: SparkSession,
+    folder: str,
+    status: str = ACTIVE,
+    state: str = "SP",
+    activity_prefix: str = "62",
+    limit: int = 100,
 ) -> DataFrame:
     """Search establishments; by default the first hundred active ones in information technology in São Paulo."""
     tables = read_tables(spark, folder, ESTABLISHMENTS, COMPANIES, CODES)
@@ -109,10 +114,10 @@ def approx_capital_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def closure_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each establishment is to be closed. The held-out quality of the scores is logged."""
+    """How likely each establishment is to be closed. The held-out AUC is logged and kept with the column."""
     risk = models.closure_risk(*read_tables(spark, folder, ESTABLISHMENTS, COMPANIES))
     log.info("closure risk: held-out area under the ROC curve is %s", risk.held_out_auc)
-    return risk.scores
+    return risk.scores.withMetadata("score", {"held_out_auc": risk.held_out_auc})
 
 
 def enrich_corporate_partners(spark: SparkSession, folder: str) -> DataFrame:

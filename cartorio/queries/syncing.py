@@ -1,10 +1,13 @@
 """Whole syncs, from archives to tables, and setting the registry up."""
 
+from dataclasses import asdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartorio.functions.codes import constant_map
-from cartorio.jobs.sync import ALL_SNAPSHOTS, outcomes_as_rows, sync
+from cartorio.jobs.sync import ALL_SNAPSHOTS, sync
 from cartorio.model.layouts import CODE_GROUPS, GROUPS, PARTNER_LAYOUT
 from cartorio.model.tables import CODES, ZIP_ARCHIVES
 from cartorio.plans.analytics import row_counts
@@ -12,6 +15,11 @@ from cartorio.plans.view import VIEW_NAME
 from cartorio.queries.trial import trial_registry
 from cartorio.sources.tables import read_table
 
+_OUTCOME_SCHEMA = pa.schema(
+    {"snapshot_date": pa.date32(), "status": pa.string()}
+    | dict.fromkeys(("total_files", "successful_files", "failed_files", "total_records"), pa.int64())
+)
+
 
 def init_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Create the tables and the view, take over the stored rows, and list each object's columns and row count."""
@@ -26,7 +34,7 @@ def init_registry(spark: SparkSession, folder: str) -> DataFrame:
 def sync_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Sync every downloaded snapshot that still needs it, and report how each ended."""
     outcomes = sync(trial_registry(spark, folder), read_table(spark, folder, ZIP_ARCHIVES), ALL_SNAPSHOTS)
-    return outcomes_as_rows(spark, outcomes)
+    return spark.createDataFrame(pa.Table.from_pylist([asdict(outcome) for outcome in outcomes], _OUTCOME_SCHEMA))
 
 
 def sync_snapshot_forced(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,11 +17,10 @@ from cartorio.model.tables import (
     DOWNLOADS,
     ESTABLISHMENTS,
     INGEST_PROGRESS,
+    LOG_TABLES,
     MAIN_TABLES,
     PARTNERS,
     QUARANTINE,
-    RUN_FILES,
-    RUNS,
     STORED_POSITION,
     TAX_OPTIONS,
     Table,
@@ -34,8 +33,6 @@ from cartorio.session import in_parallel
 from cartorio.sinks.folder import Folder
 from cartorio.sinks.versioned import VersionedTable
 
-LOG_TABLES = (RUNS, RUN_FILES, DOWNLOADS)
-
 
 class Registry:
     """The registry's tables under ``path``, each created when it is first used.
@@ -122,5 +119,6 @@ def _merge_appended(table: Table, stored: DataFrame, appended: DataFrame) -> Dat
     if table is QUARANTINE:
         return rows.distinct()
     if table is INGEST_PROGRESS:
-        return rows.groupBy(*table.key).agg(*[F.sum(name).alias(name) for name in table.columns if name not in table.key])
+        sums = [F.sum(name).alias(name) for name in table.columns if name not in table.key]
+        return rows.groupBy(*table.key).agg(*sums)
     return rows

@@ -28,6 +28,9 @@ class Folder:
         """A path with scheme and authority, which means the same to every session."""
         return self._file_system.makeQualified(self._locate(name)).toString()
 
+    def make_folder(self, name: str) -> None:
+        self._file_system.mkdirs(self._locate(name))
+
     def children(self, name: str) -> list[str]:
         """The names inside a subfolder, sorted, without hidden ones; none if it doesn't exist."""
         if not self.exists(name):

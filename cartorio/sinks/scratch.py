@@ -1,7 +1,10 @@
 """Intermediate results, written to the cluster's shared folder so that they outlive any executor."""
 
+import atexit
 import itertools
+from contextlib import suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from cartorio.session import fresh_folder
@@ -12,22 +15,25 @@ _ROW_GROUP_BYTES = 8 << 20
 
 
 class Scratch:
-    """A new folder of intermediate tables.
+    """A new folder of intermediate tables, which is the only kind of thing that the library ever removes.
 
-    As a context manager it is removed at the end. Where a lazy result still reads from it, it is simply left open.
+    As a context manager it goes at the end of the block. Otherwise it stays for lazy results to read from, and goes
+    when the program ends.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._path = fresh_folder(spark, "scratch")
+        self._file_system, self._location = hadoop_path(spark, self._path)
         self._numbers = itertools.count()
+        atexit.register(self._remove_at_exit)
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *error) -> None:
-        file_system, location = hadoop_path(self._spark, self._path)
-        file_system.delete(location, True)
+        atexit.unregister(self._remove_at_exit)
+        self._file_system.delete(self._location, True)
 
     def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute rows once and return them with their lineage cut."""
@@ -40,3 +46,8 @@ class Scratch:
         observation = Observation()
         kept = self.keep(rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()]))
         return kept, observation.get
+
+    def _remove_at_exit(self) -> None:
+        # The JVM may have ended first.
+        with suppress(Py4JError, OSError):
+            self._file_system.delete(self._location, True)

@@ -7,8 +7,10 @@ in place, and a reader keeps the version that it started with.
 
 import json
 import threading
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -131,10 +133,30 @@ class VersionedTable:
 
     def compact_if_worthwhile(self) -> None:
         """Compact when enough was appended to pay for it, which keeps all rewriting proportional to the input."""
-        appended, settled = (sum(map(self._folder.size, part)) for part in (self.version.appended, self.version.folders))
+        appended = sum(map(self._folder.size, self.version.appended))
+        settled = sum(map(self._folder.size, self.version.folders))
         if appended > _COMPACTION_SHARE * settled:
             self.compact()
 
+    def consolidate(self) -> dict[str | None, str]:
+        """Bring each partition into one folder, as other readers need it, and return the folders by partition value.
+
+        The folder of a table without partitions is listed under None.
+        """
+        with self._writing:
+            self.compact()
+            folders_per_partition = Counter(map(_partition_of, self.version.folders))
+            if split := [name for name in self.version.folders if folders_per_partition[_partition_of(name)] > 1]:
+                self._publish(self._rewritten(self.version, lambda rows: rows, near=split))
+        if not self.table.partition_by:
+            return {None: self._folder.full_path(folder) for folder in self.version.folders}
+        return {unquote(folder.rpartition("=")[2]): self._folder.full_path(folder) for folder in self.version.folders}
+
+    def empty_folder(self) -> str:
+        """A location for other readers while the table has no rows."""
+        self._folder.make_folder("empty")
+        return self._folder.full_path("empty")
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded versions and stopped writes, which may go once no job is reading or writing them."""
         used = {*self.version.folders, *self.version.appended}
@@ -185,7 +207,8 @@ class VersionedTable:
         folder, observation = f"data/write={unique_name()}", Observation()
         rows.observe(observation, *measures).write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
         written = observation.get
-        return self._parts_of(folder) if written["rows"] else [], replace(version, last_serial=written.get("last_serial"))
+        folders = self._parts_of(folder) if written["rows"] else []
+        return folders, replace(version, last_serial=written.get("last_serial"))
 
     def _parts_of(self, write: str) -> list[str]:
         return [f"{write}/{part}" for part in self._folder.children(write)] if self.table.partition_by else [write]

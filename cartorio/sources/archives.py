@@ -48,7 +48,7 @@ def archive_folder(spark: SparkSession, folder: str, *, streaming: bool = False)
 
 
 def inspect_archives(archives: DataFrame, *keep: str) -> DataFrame:
-    """Unpack every member to test its checksum. One row per archive: ``status``, ``reason``, ``members`` and their size."""
+    """Test every member's checksum. One row per archive: ``status``, ``reason``, ``members`` and their size."""
     verdicts = map_files(_prepared(archives, keep), _inspect, _VERDICT)
     reason = F.col("reason")
     status = F.when(reason.isNull(), "extracted").when(reason == DOWNLOAD_FAILED, "skipped").otherwise("failed")

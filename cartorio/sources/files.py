@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from cartorio.functions.dates import snapshot_date_of
 from cartorio.functions.names import last_segment, percent_decode
-from cartorio.operators.joins import use_idle_cores
+from cartorio.operators.sizing import use_idle_cores
 
 Opener = Callable[[], pa.NativeFile]
 

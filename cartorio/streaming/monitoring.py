@@ -30,7 +30,7 @@ def stream_download_ledger(
 def stream_ingest_progress(
     registry: Registry, records: DataFrame, *, name: str = "progress", every: str | None = None
 ) -> StreamingQuery:
-    """Count arriving records, and the bad ones among them, per hour and file. Read them with :func:`ingest_progress`."""
+    """Count arriving records, and the bad ones among them, per hour and file, for :func:`ingest_progress`."""
 
     def handle(arrived: DataFrame, batch: StreamBatch) -> None:
         parsed = check_records(arrived).withColumn("hour_start", hour_start(F.col("arrived_at")))

@@ -32,7 +32,20 @@ _ODD_TEXTS = [
     *("", " ", "\t\xa0", "NA", "NULL", "null ", "Nan", "nanny", "N/A", "<NA>", "N\0A", "\0", "a\tb\r\nc", "\\N"),
     *('"', 'say "hi"', "a;b", '";"', "\u2003wide\u3000", "ação", "\U0001f600" * 3, "x" * 300, " 7 ", "1\0", "S", "sn"),
 ]
-_ODD_DATES = ["", "0", "00", "00000000", "20231345", "20230229", "230115", "10101", "1231", "2023-01-15", " 20240229 ", "NA"]
+_ODD_DATES = [
+    "",
+    "0",
+    "00",
+    "00000000",
+    "20231345",
+    "20230229",
+    "230115",
+    "10101",
+    "1231",
+    "2023-01-15",
+    " 20240229 ",
+    "NA",
+]
 _ODD_AMOUNTS = ["", "1.234,56", "0,005", "-0,005", "+7", ",5", "5,", "1e3", "nan", "9" * 16 + ",994", "9" * 16 + ",995"]
 
 
@@ -47,7 +60,11 @@ def write_odd_tables(folder: Path, seed: int = 1) -> str:
         return [{name: number} for number in chance.sample(range(1, 2 * count), count)]
 
     loaded = dict(snapshot_date=_SNAPSHOTS, data_carga=[NOON])
-    numbers = [f"{key}{unit:04d}01" for key in _KEYS for unit in (1, 2, 3)] + ["123", "ABCDEFGHIJKLMN", "88986217000100"]
+    numbers = [f"{key}{unit:04d}01" for key in _KEYS for unit in (1, 2, 3)] + [
+        "123",
+        "ABCDEFGHIJKLMN",
+        "88986217000100",
+    ]
     run_statuses = ["EM_EXECUCAO", "EM_EXECUCAO", "FALHA", "CANCELADO", "sucesso"]
     files = ["Estabelecimentos2.zip", "Empresas2.zip", "Ünïcode.zip", ""]
     events = rows(
@@ -154,7 +171,16 @@ def _odd_records(chance: random.Random) -> list[dict]:
         share = chance.choice([0, 1 / len(fields), 0.4])
         values = [odd(field) if chance.random() < share else plain(field) for field in fields]
         text = quoted(*values)
-        damaged = [None, "", " \xa0", ";".join(values), text + ";", text[:-1], text + "x", quoted(*values[: len(values) // 2])]
+        damaged = [
+            None,
+            "",
+            " \xa0",
+            ";".join(values),
+            text + ";",
+            text[:-1],
+            text + "x",
+            quoted(*values[: len(values) // 2]),
+        ]
         return chance.choice(damaged) if chance.random() < 0.2 else text
 
     names = {f"{group}{number}.zip": group for group in NUMBERED_GROUPS for number in (2, 10)}
@@ -164,5 +190,7 @@ def _odd_records(chance: random.Random) -> list[dict]:
         for day in (JANUARY, MARCH)
         for name, group in names.items()
     ]
-    strays = [(MARCH, name, [record("Empresas"), None]) for name in ("Simples1.zip", "empresas1.zip", "a b/c=%é.zip", "")]
+    strays = [
+        (MARCH, name, [record("Empresas"), None]) for name in ("Simples1.zip", "empresas1.zip", "a b/c=%é.zip", "")
+    ]
     return record_rows(*files, *strays, (APRIL, "Estabelecimentos0.zip", ['"unclosed']))

@@ -32,7 +32,9 @@ _ARROW_TYPES = {
 
 def arrow_table(table: Table, rows: Iterable[dict]) -> pa.Table:
     """Rows as a table with all its columns; those that a row doesn't give are null."""
-    return pa.Table.from_pylist(list(rows), pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()}))
+    return pa.Table.from_pylist(
+        list(rows), pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
+    )
 
 
 def frame(spark: SparkSession, table: Table, rows: Iterable[dict]) -> DataFrame:

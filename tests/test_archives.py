@@ -21,7 +21,17 @@ from cartorio.sources.archives import inspect_archives, read_archived_records
 from cartorio.sources.leftovers import inspect_leftovers, leftover_folder
 from tests import brute_force
 from tests.brute_force import group_and_number, is_convertible, parsed_archive, read_leftover, unpack
-from tests.support import MARCH, assert_same_rows, company_record, frame, quoted, read_rows, rows_of, write_files, zipped
+from tests.support import (
+    MARCH,
+    assert_same_rows,
+    company_record,
+    frame,
+    quoted,
+    read_rows,
+    rows_of,
+    write_files,
+    zipped,
+)
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +48,9 @@ def conversion(archive: dict) -> tuple[str, int, int, int]:
         return "failed", 0, 0, 0
     has_key, counts = group_and_number(archive["file_name"])[0] not in CODE_GROUPS, Counter()
     for _, outcome, fields in parsed_archive(archive):
-        counts[outcome if fields is None else "invalid" if has_key and not (fields[0] or "").strip() else "written"] += 1
+        counts[
+            outcome if fields is None else "invalid" if has_key and not (fields[0] or "").strip() else "written"
+        ] += 1
     return "done", counts["written"], counts["invalid"], counts["too_long"]
 
 
@@ -47,7 +59,9 @@ def test_extract_archives(spark, tables, archives):
     for archive in archives:
         reason, members = unpack(archive)
         status = {None: "extracted", "download_failed": "skipped"}.get(reason, "failed")
-        expected.append((*identity(archive), status, reason, [name for name, _ in members], sum(len(data) for _, data in members)))
+        expected.append(
+            (*identity(archive), status, reason, [name for name, _ in members], sum(len(data) for _, data in members))
+        )
     assert_same_rows(queries.extract_archives(spark, tables).collect(), expected)
 
 
@@ -84,7 +98,9 @@ def test_convert_with_reuse(spark, tables, archives):
     }
     expected = []
     for day in {archive["snapshot_date"] for archive in archives}:
-        outcomes = {archive["file_name"]: conversion(archive) for archive in archives if archive["snapshot_date"] == day}
+        outcomes = {
+            archive["file_name"]: conversion(archive) for archive in archives if archive["snapshot_date"] == day
+        }
         reused = {name: ("done", reusable[day, name]) for name in outcomes if (day, name) in reusable}
         outcomes |= reused
         failed = sorted(name for name, outcome in outcomes.items() if outcome[0] == "failed")
@@ -142,7 +158,9 @@ def test_no_damage_to_an_archive_fails_the_job(spark):
         damaged += [sound[:at] for at in range(0, len(sound), 7)]
         damaged += [sound[:at] + bytes([chance.randrange(256)]) + sound[at + 1 :] for at in range(len(sound))]
     rows = [dict(file_name=f"Empresas{number}.zip", content=content) for number, content in enumerate(damaged)]
-    verdicts = Counter(reason for (reason,) in inspect_archives(frame(spark, ZIP_ARCHIVES, rows)).select("reason").collect())
+    verdicts = Counter(
+        reason for (reason,) in inspect_archives(frame(spark, ZIP_ARCHIVES, rows)).select("reason").collect()
+    )
     assert verdicts.total() == len(damaged) and verdicts.keys() == {None, "corrupt"}
 
 
@@ -198,7 +216,10 @@ def test_conversion_writes_files_rejects_and_report_and_can_be_restarted(spark,
     second = {f"2026-03/Empresas{number}.zip": zipped({"a": company_record(str(number + 2))}) for number in (0, 1)}
     repaired = archive_folder(spark, write_files(tmp_path / "b", second))
     outcomes = convert_archives(repaired, processed(), layouts=[COMPANY_LAYOUT], reuse=True)
-    assert rows_of(outcomes, "file_name", "status", "reused") == [("Empresas0.zip", "done", True), ("Empresas1.zip", "done", False)]
+    assert rows_of(outcomes, "file_name", "status", "reused") == [
+        ("Empresas0.zip", "done", True),
+        ("Empresas1.zip", "done", False),
+    ]
     assert rows_of(processed().read(COMPANY_LAYOUT), "cnpj_basico") == [("1",), ("3",)]
 
     convert_archives(repaired, processed(), layouts=[COMPANY_LAYOUT])

@@ -44,7 +44,8 @@ def test_statistics_of_empty_text_and_empty_tables(spark):
 
 def test_companies_by_region(spark, large_tables):
     statement = """
-        SELECT ['town', 'state', '', 'all'][grouping(uf, municipio) + 1], uf, municipio, count(*), count(DISTINCT cnpj_basico)
+        SELECT ['town', 'state', '', 'all'][grouping(uf, municipio) + 1], uf, municipio,
+               count(*), count(DISTINCT cnpj_basico)
         FROM estabelecimentos WHERE situacao_cadastral = '02' GROUP BY ROLLUP (uf, municipio)
     """
     exact = {row[:4]: row[4] for row in run_sql(large_tables, statement)[1]}
@@ -93,7 +94,9 @@ def test_closure_risk_is_calibrated_and_no_worse_than_age_alone(spark, request,
     establishments, companies = read_tables(spark, request.getfixturevalue(size), ESTABLISHMENTS, COMPANIES)
     risk = closure_risk(establishments, companies)
     labelled = establishments.where("situacao_cadastral IN ('02', '08')").selectExpr(
-        "cnpj_completo", "int(situacao_cadastral = '08') AS closed", "coalesce(-unix_date(data_inicio_atividade), -1e9) AS age"
+        "cnpj_completo",
+        "int(situacao_cadastral = '08') AS closed",
+        "coalesce(-unix_date(data_inicio_atividade), -1e9) AS age",
     )
     scored = risk.scores.join(labelled, "cnpj_completo", "full").toPandas()
     assert scored.cnpj_completo.is_unique and (scored.label == scored.closed).all() and scored.score.between(0, 1).all()
@@ -114,15 +117,21 @@ def test_closure_risk_of_a_company_does_not_see_its_own_labels(spark, tables):
     assert len(before) > 10 and after == pytest.approx(before, abs=1e-6)
 
 
-@pytest.mark.parametrize("statuses", [[], ["08"], ["02"] * 20, ["02", "08"] * 10], ids=["none", "one", "one label", "no facts"])
+@pytest.mark.parametrize(
+    "statuses", [[], ["08"], ["02"] * 20, ["02", "08"] * 10], ids=["none", "one", "one label", "no facts"]
+)
 def test_closure_risk_with_little_to_learn_from(spark, statuses):
-    rows = [dict(cnpj_completo=str(n), cnpj_basico=str(n), situacao_cadastral=status) for n, status in enumerate(statuses)]
+    rows = [
+        dict(cnpj_completo=str(n), cnpj_basico=str(n), situacao_cadastral=status) for n, status in enumerate(statuses)
+    ]
     scores = closure_risk(frame(spark, ESTABLISHMENTS, rows), frame(spark, COMPANIES, [])).scores
     assert scores.where("score BETWEEN 0 AND 1").count() == len(statuses)
 
 
 def partner(name: str, number: str | None, company: str = "1", kind: str = "2", country: str | None = None) -> dict:
-    return dict(cnpj_basico=company, identificador_socio=kind, nome_socio_razao_social=name, cnpj_cpf_socio=number, pais=country)
+    return dict(
+        cnpj_basico=company, identificador_socio=kind, nome_socio_razao_social=name, cnpj_cpf_socio=number, pais=country
+    )
 
 
 def people_found(spark, people: list[list[dict]]) -> tuple[list, set[frozenset], set[frozenset]]:
@@ -138,7 +147,9 @@ def people_found(spark, people: list[list[dict]]) -> tuple[list, set[frozenset],
 def test_identities_by_example(spark):
     number, spellings = "***123456**", ["JOSÉ GONÇALVES"] * 2 + ["Jose  Goncalves", "JOSE GONCALVE", "JOSE GONCLAVES"]
     people = [
-        [partner(name, number, company=str(at)) for at, name in enumerate(spellings)] + [partner("", number, company="2")],
+        [partner(name, number, company=str(at)) for at, name in enumerate(spellings)] + [
+            partner("", number, company="2")
+        ],
         [partner("MARIA SOUZA", number, company="1")],
         [partner("", number, company="1")],
         [partner("JOSÉ GONÇALVES", "***654321**")],
@@ -163,7 +174,9 @@ def test_identities_of_many_people_who_share_few_numbers(spark, no_broadcasts):
 
     def with_slip(name: str) -> str:
         at = chance.randrange(len(name))
-        return chance.choice([name.lower(), name[:at] + name[at + 1 :], name[:at] + "Ç" + name[at:], name[:at] + "X" + name[at + 1 :]])
+        return chance.choice(
+            [name.lower(), name[:at] + name[at + 1 :], name[:at] + "Ç" + name[at:], name[:at] + "X" + name[at + 1 :]]
+        )
 
     people = []
     for person in range(600):

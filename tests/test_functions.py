@@ -11,6 +11,7 @@ from cartorio.functions import codes, dates, html, names, numbers, text
 
 CASES = {
     text.strip: {" a b\t\xa0": "a b", "\u2003\u3000x\u2028\x85": "x", "\0a\0": "\0a\0", " \n": "", None: None},
+    text.has_outer_white_space: {"\xa0a": True, "a\nb\u2028": True, "a b": False, "": False},
     text.is_blank: {None: True, "": True, " \t\xa0\n": True, "\0": False, " a ": False},
     text.empty_to_null: {"": None, " ": " ", None: None},
     text.is_null_word: {"nan": True, "<NA>": True, "N/A": True, "Null": True, "Nan": False, "Empresa SA": False},
@@ -30,7 +31,10 @@ CASES = {
         "15821010": date(1582, 10, 10),
         **dict.fromkeys(["0", "00000000", "00001231", "20231345", "19000229", "2023-01-15", "", None]),
     },
-    dates.iso_date: {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(["0000-01-01", "2023-02-29", "2023", "2023-1-5"])},
+    dates.iso_date: {
+        "2024-02-29": date(2024, 2, 29),
+        **dict.fromkeys(["0000-01-01", "2023-02-29", "2023", "2023-1-5"]),
+    },
     dates.compact_or_iso_date: {"20230115": date(2023, 1, 15), "2023-01-15": date(2023, 1, 15), "15/01/2023": None},
     dates.snapshot_date_of: {"2026-04": date(2026, 4, 1), "2026-04-15": date(2026, 4, 15), "2022-13": None, "x": None},
     dates.listing_time: {
@@ -112,7 +116,10 @@ def test_zero_pad_never_cuts(spark):
 
 def test_registration_number_pads_each_part(spark):
     number = codes.registration_number(F.col("company"), F.col("unit"), F.col("digits"))
-    assert evaluate(spark, number, company=["123", "1"], unit=["1", None], digits=["5", "5"]) == ["00000123000105", None]
+    assert evaluate(spark, number, company=["123", "1"], unit=["1", None], digits=["5", "5"]) == [
+        "00000123000105",
+        None,
+    ]
 
 
 def test_sizes_agree_within_five_percent_of_the_listed_size(spark):

@@ -15,7 +15,9 @@ from tests.support import assert_same_rows
 def passes(monkeypatch) -> list:
     """Grows by one entry for each pass of an algorithm."""
     seen, keep_measured = [], Scratch.keep_measured
-    monkeypatch.setattr(Scratch, "keep_measured", lambda *args, **kwargs: seen.append(1) or keep_measured(*args, **kwargs))
+    monkeypatch.setattr(
+        Scratch, "keep_measured", lambda *args, **kwargs: seen.append(1) or keep_measured(*args, **kwargs)
+    )
     return seen
 
 
@@ -52,7 +54,9 @@ def test_components_when_no_task_sees_more_than_a_sliver(spark, setting, monkeyp
     for node in sorted(neighbours):
         members = () if node in expected else distances(neighbours, node)
         expected |= {member: (member, node, len(members)) for member in members}
-    assert_same_rows(graph.connected_components(edge_frame(spark, edges, "a", "b").repartition(8)).collect(), expected.values())
+    assert_same_rows(
+        graph.connected_components(edge_frame(spark, edges, "a", "b").repartition(8)).collect(), expected.values()
+    )
     assert 2 < len(passes) < 20
 
 

@@ -14,6 +14,7 @@ from cartorio.model.tables import (
     COMPANIES,
     DOWNLOAD_EVENTS,
     DOWNLOADS,
+    FILE_RECEIPTS,
     PARTNERS,
     PROCESSED_FILES,
     QUARANTINE,
@@ -46,13 +47,19 @@ def test_upsert_replaces_whole_rows_and_reports_what_it_did(spark, registry):
     first = load_records(registry, records(spark, (APRIL, "Empresas0.zip", map(company_record, "12"))), COMPANY_LAYOUT)
     delivery = records(
         spark,
-        (MARCH, "Empresas2.zip", [company_record("1", "EARLIER LINE"), company_record("1", "WINS", capital=""), "1;;;"]),
+        (
+            MARCH,
+            "Empresas2.zip",
+            [company_record("1", "EARLIER LINE"), company_record("1", "WINS", capital=""), "1;;;"],
+        ),
         (MARCH, "Empresas10.zip", [company_record("3"), "", "", company_record("1", "EARLIER FILE")]),
         (FEBRUARY, "Empresas9.zip", [company_record("1", "EARLIER SNAPSHOT")]),
     )
     second = load_records(registry, delivery, COMPANY_LAYOUT)
     assert (first.inserted, first.updated, second.inserted, second.updated) == (2, 0, 1, 1)
-    assert rows_of(registry.read(COMPANIES), "cnpj_basico", "razao_social", "capital_social", "snapshot_date", "data_carga") == [
+    assert rows_of(
+        registry.read(COMPANIES), "cnpj_basico", "razao_social", "capital_social", "snapshot_date", "data_carga"
+    ) == [
         ("00000001", "WINS", None, MARCH, second.loaded_at),
         ("00000002", "ACME LTDA", Decimal(10), APRIL, first.loaded_at),
         ("00000003", "ACME LTDA", Decimal(10), MARCH, second.loaded_at),
@@ -65,7 +72,9 @@ def test_upsert_replaces_whole_rows_and_reports_what_it_did(spark, registry):
 
 
 def test_empty_delivery_changes_nothing(spark, registry):
-    delivery = records(spark, (MARCH, "Empresas0.zip", [company_record("1")]), (MARCH, "Socios0.zip", [partner_record("1")]))
+    delivery = records(
+        spark, (MARCH, "Empresas0.zip", [company_record("1")]), (MARCH, "Socios0.zip", [partner_record("1")])
+    )
     for layout, table in ((COMPANY_LAYOUT, COMPANIES), (PARTNER_LAYOUT, PARTNERS)):
         assert load_records(registry, records(spark), layout).inserted == 0
         load_records(registry, delivery, layout)
@@ -82,7 +91,9 @@ def test_backfill_protects_newer_rows(spark, registry):
 
 
 def test_partners_are_replaced_per_company_and_snapshot(spark, registry):
-    earlier = [(day, "Socios0.zip", [partner_record("1", "OLD"), partner_record("2", "OLD")]) for day in (FEBRUARY, MARCH)]
+    earlier = [
+        (day, "Socios0.zip", [partner_record("1", "OLD"), partner_record("2", "OLD")]) for day in (FEBRUARY, MARCH)
+    ]
     load_records(registry, records(spark, *earlier), PARTNER_LAYOUT)
     spanning = [(MARCH, name, [partner_record("1", "NEW")]) for name in ("Socios1.zip", "Socios2.zip")]
     assert load_records(registry, records(spark, *spanning), PARTNER_LAYOUT).inserted == 2
@@ -108,7 +119,9 @@ def test_load_from_artifacts(spark, large_tables):
     for file in read_rows(large_tables, PROCESSED_FILES):
         names, rows = read_leftover(file) or ([], [])
         if group_and_number(file["stem"])[0] == "Empresas" and set(COMPANY_LAYOUT.names) <= set(names):
-            texts = [quoted(*["" if row[name] is None else str(row[name]) for name in COMPANY_LAYOUT.names]) for row in rows]
+            texts = [
+                quoted(*["" if row[name] is None else str(row[name]) for name in COMPANY_LAYOUT.names]) for row in rows
+            ]
             files.append((file["snapshot_date"], f"{file['stem']}.zip", texts, file["file_format"]))
     delivered = record_rows(*[file[:3] for file in sorted(files, key=lambda file: file[3])])
     delivered = arrow_table(RAW_RECORDS, [row | {"line_no": row["record_id"]} for row in delivered])
@@ -128,12 +141,14 @@ def test_bad_leftovers_are_reported_and_stop_no_other(spark, registry):
         ("Empresas", "csv"): f"{header}\n3,C,1,1,5e-03\n1,LOSES,1,1,,,\n4,nan,1,1".encode(),
         ("Empresas4", "csv"): b"cnpj_basico\n5\n",
     }
-    files = [dict(snapshot_date=MARCH, stem=stem, file_format=kind, content=data) for (stem, kind), data in contents.items()]
-    _, failed = load_leftovers(registry, frame(spark, PROCESSED_FILES, files), COMPANY_LAYOUT)
-    assert rows_of(failed, "stem", "reason") == [
-        ("Empresas2", "unreadable"),
-        ("Empresas3", "unreadable"),
-        ("Empresas4", "missing_columns"),
+    files = [
+        dict(snapshot_date=MARCH, stem=stem, file_format=kind, content=data) for (stem, kind), data in contents.items()
+    ]
+    load_leftovers(registry, frame(spark, PROCESSED_FILES, files), COMPANY_LAYOUT)
+    assert rows_of(registry.read(FILE_RECEIPTS), "file_name", "reason") == [
+        ("Empresas2.parquet", "unreadable"),
+        ("Empresas3.parquet", "unreadable"),
+        ("Empresas4.csv", "missing_columns"),
     ]
     loaded = rows_of(registry.read(COMPANIES), "razao_social", "capital_social")
     assert loaded == [("1", Decimal("1.5e15")), ("2", None), ("C", Decimal("0.01"))]

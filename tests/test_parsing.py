@@ -90,7 +90,9 @@ def test_company_cleaning(spark):
 
 
 def test_establishment_cleaning(spark):
-    record = establishment_record("123", "1", "5", uf="NULL", data_inicio_atividade="230115", data_situacao_especial="0")
+    record = establishment_record(
+        "123", "1", "5", uf="NULL", data_inicio_atividade="230115", data_situacao_especial="0"
+    )
     (row,) = stage(records(spark, (MARCH, "Estabelecimentos0.zip", [record])), ESTABLISHMENT_LAYOUT).collect()
     assert (row.cnpj_completo, row.cnpj_basico, row.cnpj_ordem) == ("00000123000105", "123", "1")
     assert (row.uf, row.data_inicio_atividade, row.data_situacao_especial) == (None, date(23, 1, 15), None)

@@ -35,7 +35,9 @@ def skewed_facts(spark, count: int) -> DataFrame:
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_gives_the_rows_of_a_plain_join(spark, no_broadcasts, how):
-    facts, dimension = skewed_facts(spark, 3000), spark.range(2000).selectExpr("nullif(id div 2, 7) AS key", "id AS value")
+    facts, dimension = skewed_facts(spark, 3000), spark.range(2000).selectExpr(
+        "nullif(id div 2, 7) AS key", "id AS value"
+    )
     joined = lookup(facts, ["key"], dimension, spread_by="id", how=how)
     assert "_salt" in physical_plan(joined)
     assert rows_of(joined) == rows_of(facts.join(dimension, "key", how))
@@ -57,7 +59,9 @@ def test_lookup_broadcasts_only_within_the_threshold(spark, setting):
 
 
 def test_numbering_one_large_group_uses_many_tasks(spark, fixed_partitions):
-    numbered = number_within(spark.range(0, 900_000, 3).withColumn("group", F.expr("id < 0")), ["group"], "id", "number")
+    numbered = number_within(
+        spark.range(0, 900_000, 3).withColumn("group", F.expr("id < 0")), ["group"], "id", "number"
+    )
     correct = numbered.where("number = id / 3 + 1")
     assert correct.count() == 300_000 and largest_share(correct) < 0.33
 
@@ -73,12 +77,16 @@ def test_view_shuffles_establishments_once_and_joins_only_what_is_asked_for(spar
     sources = read_tables(spark, tables, ESTABLISHMENTS, COMPANIES, TAX_OPTIONS, CODES)
     whole = physical_plan(establishment_view(*sources))
     assert (whole.count("Exchange hashpartitioning"), whole.count("BroadcastHashJoin")) == (3, 6)
-    assert "Join" not in physical_plan(establishment_view(*sources, columns=["cnpj_basico", "situacao_cadastral_descricao"]))
+    assert "Join" not in physical_plan(
+        establishment_view(*sources, columns=["cnpj_basico", "situacao_cadastral_descricao"])
+    )
     assert physical_plan(establishment_view(*sources, columns=["natureza_juridica_descricao"])).count("Join") == 2
 
 
 def test_searches_filter_in_the_scan(spark, tables, setting):
     setting("spark.sql.maxMetadataStringLength", "1000")
-    assert "EqualTo(cnpj_completo,00000000000191)" in physical_plan(lookup_establishment(spark, tables, "00000000000191"))
+    assert "EqualTo(cnpj_completo,00000000000191)" in physical_plan(
+        lookup_establishment(spark, tables, "00000000000191")
+    )
     plan = physical_plan(active_tech_establishments(spark, tables, state="RJ", activity_prefix="47", limit=3))
     assert "EqualTo(uf,RJ)" in plan and "StringStartsWith(cnae_fiscal,47)" in plan and "limit=3" in plan

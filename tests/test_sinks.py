@@ -138,7 +138,9 @@ def test_any_text_survives_the_trip_through_a_file(spark, backend):
 def test_export_is_replaced_by_the_next_one(spark, tmp_path):
     def export(*states: str):
         rows = {"cnpj_completo": ["001"] * len(states), "cnpj_basico": ["0"] * len(states), "uf": list(states)}
-        return export_by_state(spark.createDataFrame(pa.table(rows)).withColumn("razao_social", F.lit("AÇÃO")), str(tmp_path))
+        return export_by_state(
+            spark.createDataFrame(pa.table(rows)).withColumn("razao_social", F.lit("AÇÃO")), str(tmp_path)
+        )
 
     export("SP", "RJ")
     assert rows_of(export("sp")) == [("sp", 1, 1, 1, "001", "001")]
@@ -150,10 +152,17 @@ def test_run_summaries_are_json_lines(spark, tmp_path):
     runs = frame(spark, RUNS, [dict(id_execucao=1, snapshot_date=MARCH, data_inicio_execucao=NOON)])
     publish_run_summaries(runs, frame(spark, RUN_FILES, []), str(tmp_path))
     text = "".join(path.read_text() for path in Path(current_edition(spark, str(tmp_path))).glob("*.json"))
-    assert json.loads(text).items() >= {"id_execucao": 1, "finished_at": None, "total_files": 0, "failed_files": []}.items()
+    assert json.loads(text).items() >= {
+        "id_execucao": 1,
+        "finished_at": None,
+        "total_files": 0,
+        "failed_files": [],
+    }.items()
 
 
 def test_quarantine_of_a_file_is_replaced_by_its_next_delivery(spark, tmp_path):
-    write_quarantine(records(spark, (MARCH, "Empresas0.zip", ['"open']), (APRIL, "Empresas0.zip", [";x"])), str(tmp_path))
+    write_quarantine(
+        records(spark, (MARCH, "Empresas0.zip", ['"open']), (APRIL, "Empresas0.zip", [";x"])), str(tmp_path)
+    )
     assert write_quarantine(records(spark, (MARCH, "Empresas0.zip", [company_record("1")])), str(tmp_path)).isEmpty()
     assert rows_of(read_quarantine(spark, str(tmp_path))) == [(APRIL, "Empresas0.zip", 1, "blank_key", ";x")]

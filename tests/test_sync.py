@@ -7,11 +7,13 @@ from datetime import date
 import pyarrow as pa
 import pytest
 
-from cartorio import Registry, archive_folder
+from cartorio import Registry, archive_folder, load_records
 from cartorio.cli import main
 from cartorio.jobs import sync as sync_job
-from cartorio.jobs.run_log import take_over_snapshots
-from cartorio.jobs.sync import SnapshotNotFoundError, SnapshotOutcome, choose_snapshots, sync
+from cartorio.jobs.catalog import publish_to_catalog
+from cartorio.jobs.run_log import SnapshotOutcome, take_over_snapshots
+from cartorio.jobs.sync import SnapshotNotFoundError, choose_snapshots, sync
+from cartorio.model.layouts import PARTNER_LAYOUT, TAX_OPTION_LAYOUT
 from cartorio.model.tables import (
     CODES,
     COLUMN_STATISTICS,
@@ -37,6 +39,7 @@ from tests.support import (
     partner_record,
     quoted,
     read_rows,
+    records,
     rows_of,
     run_sql,
     write_files,
@@ -78,7 +81,10 @@ def pending(tables, loaded_before, skipped) -> list[dict]:
 
 
 def test_sync_snapshot(spark, tables, loaded_before, skipped, pending):
-    expected = [(day, "SKIPPED", 0, 0, 0, 0) for day in skipped & {row["snapshot_date"] for row in read_rows(tables, ZIP_ARCHIVES)}]
+    expected = [
+        (day, "SKIPPED", 0, 0, 0, 0)
+        for day in skipped & {row["snapshot_date"] for row in read_rows(tables, ZIP_ARCHIVES)}
+    ]
     for day in {archive["snapshot_date"] for archive in pending}:
         archives = [archive for archive in pending if archive["snapshot_date"] == day]
         earlier = [count for (snapshot, _), count in loaded_before.items() if snapshot == day]
@@ -96,7 +102,9 @@ def test_sync_snapshot_forced(spark, tables):
         for name, table in tables_after(tables, read_rows(tables, ZIP_ARCHIVES)).items()
         for row in table.to_pylist()
     )
-    assert_same_rows(syncing.sync_snapshot_forced(spark, tables).collect(), [(*key, count) for key, count in counts.items()])
+    assert_same_rows(
+        syncing.sync_snapshot_forced(spark, tables).collect(), [(*key, count) for key, count in counts.items()]
+    )
 
 
 def test_sync_to_view(spark, tables, pending, no_broadcasts):
@@ -112,12 +120,16 @@ def test_sync_code_tables(spark, tables):
 
 def test_init_registry(spark, tables):
     names = "empresas estabelecimentos socios simples controle_sincronizacao controle_arquivos".split()
-    statements = {name: f"FROM {name}" for name in names} | {"vw_empresas_completo": equivalent_sql("establishment_view")}
+    statements = {name: f"FROM {name}" for name in names} | {
+        "vw_empresas_completo": equivalent_sql("establishment_view")
+    }
     for group in "Cnaes Motivos Municipios Naturezas Paises Qualificacoes".split():
         statements[group.lower()] = f"SELECT * EXCLUDE (grupo) FROM codigos WHERE grupo = '{group}'"
     results = {name: run_sql(tables, statement) for name, statement in statements.items()}
     expected = [(name, columns, len(rows)) for name, (columns, rows) in results.items()]
-    assert_same_rows(syncing.init_registry(spark, tables).collect(), [*expected, (DOWNLOADS.name, list(DOWNLOADS.columns), 0)])
+    assert_same_rows(
+        syncing.init_registry(spark, tables).collect(), [*expected, (DOWNLOADS.name, list(DOWNLOADS.columns), 0)]
+    )
 
 
 def test_creating_tables_again_changes_nothing(spark, tables, tmp_path):
@@ -128,6 +140,20 @@ def test_creating_tables_again_changes_nothing(spark, tables, tmp_path):
     assert all(str(tmp_path) in file for file in Registry(spark, str(tmp_path)).read(PARTNERS).inputFiles())
 
 
+def test_catalog_shows_the_registry_and_follows_a_load(spark, tables, tmp_path):
+    registry = Registry(spark, str(tmp_path), seed=tables)
+    publish_to_catalog(registry, "published")
+    assert rows_of(spark.table("published.vw_empresas_completo")) == rows_of(registry.wide_view())
+
+    delivery = records(spark, (MARCH, "Socios0.zip", [partner_record("1")]), (MARCH, "Simples.zip", ["1;S"]))
+    load_records(registry, delivery, PARTNER_LAYOUT)
+    load_records(registry, delivery, TAX_OPTION_LAYOUT)
+    publish_to_catalog(registry, "published")
+    for table in (PARTNERS, TAX_OPTIONS, DOWNLOADS):
+        assert rows_of(spark.table(f"published.{table.name}"), *table.columns) == rows_of(registry.read(table))
+    assert ("num_nulls", "0") in rows_of(spark.sql("DESCRIBE EXTENDED published.simples cnpj_basico"))
+
+
 def test_choosing_snapshots():
     monthly, early, late = date(2025, 12, 1), date(2026, 4, 2), date(2026, 4, 15)
     expected = {None: [late], "all": [monthly, early, late], "2025-12": [monthly], "2025-12-15": [monthly]}
@@ -161,7 +187,9 @@ def test_repaired_archive_is_all_that_the_next_run_loads(spark, registry, tmp_pa
     assert ("socios",) in rows_of(registry.read(COLUMN_STATISTICS), "table_name")
     assert sync(registry, archive_folder(spark, repaired)) == [SnapshotOutcome(MARCH, "SKIPPED")]
 
-    assert sync(registry, archive_folder(spark, repaired), force=True) == [SnapshotOutcome(MARCH, "SUCESSO", 3, 3, 0, 3)]
+    assert sync(registry, archive_folder(spark, repaired), force=True) == [
+        SnapshotOutcome(MARCH, "SUCESSO", 3, 3, 0, 3)
+    ]
     assert rows_of(registry.read(PARTNERS), "nome_socio_razao_social") == [("FIRST",), ("SECOND",)]
     assert rows_of(registry.read(RUNS), "id_execucao", "status") == [(1, "FALHA"), (2, "SUCESSO"), (3, "SUCESSO")]
 
@@ -172,7 +200,10 @@ def test_stop_between_tables_is_continued_from_the_processed_files(spark, regist
             raise OSError("disk full")
         return merge_staged(registry, layout, *arguments, **options)
 
-    files = {"2026-03/Empresas0.zip": zipped({"a": company_record("1")}), "2026-03/Paises.zip": zipped({"a": "105;BRASIL"})}
+    files = {
+        "2026-03/Empresas0.zip": zipped({"a": company_record("1")}),
+        "2026-03/Paises.zip": zipped({"a": "105;BRASIL"}),
+    }
     merge_staged = sync_job.merge_staged
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(sync_job, "merge_staged", fail_for_codes)
@@ -190,7 +221,9 @@ def test_killed_run_blocks_until_taken_over_and_a_limited_run_leaves_the_rest_to
     archives = archive_folder(spark, write_files(tmp_path / "a", files))
     take_over_snapshots(registry, archives)
     assert sync(registry, archives, groups=["PAISES"]) == [SnapshotOutcome(MARCH, "SKIPPED")]
-    assert sync(registry, archives, groups=["PAISES"], take_over=True) == [SnapshotOutcome(MARCH, "SUCESSO", 1, 1, 0, 1)]
+    assert sync(registry, archives, groups=["PAISES"], take_over=True) == [
+        SnapshotOutcome(MARCH, "SUCESSO", 1, 1, 0, 1)
+    ]
     assert rows_of(registry.read(RUNS), "id_execucao", "status", "erro_mensagem") == [
         (1, "FALHA", "Interrompida por --force"),
         (2, "CANCELADO", "Limited to Paises"),
@@ -215,7 +248,9 @@ def test_command_line(spark, tmp_path, capsys):
     assert run("load", "--sources", sources)[0] == 0
     assert run("check")[0] == 0
     statement = "SELECT razao_social, municipio_descricao FROM vw_empresas_completo WHERE uf = :uf"
-    assert run("sql", statement, "--param", "uf", "SP")[1] == ['{"razao_social":"ACME LTDA","municipio_descricao":"SÃO PAULO"}']
+    assert run("sql", statement, "--param", "uf", "SP")[1] == [
+        '{"razao_social":"ACME LTDA","municipio_descricao":"SÃO PAULO"}'
+    ]
     assert run("sql", statement, "--param", "uf", "' OR ''='") == (0, [])
     with pytest.raises(SystemExit, match="2"):
         run("sync", "--archives", archives, "--snapshot", "2020-01")
