@@ -16,20 +16,21 @@ from cartorio.operators.rows import union_all
 from cartorio.session import in_parallel
 from cartorio.sinks.scratch import Scratch
 
-_FOLDS = 5
+_FOLDS = 3
 
 # What describes an establishment besides its age. All are coarse, so that many rows share each combination.
 _CATEGORIES = {
     "activity_division": "left(cnae_fiscal, 2)",
     "state": "upper(uf)",
     "unit_type": "identificador_matriz_filial",
+    "has_email": "string(correio_eletronico IS NOT NULL)",
     "company_size": "porte_empresa",
     "legal_form": "natureza_juridica",
 }
 _CATEGORY_SLOTS = 512
 
 # The penalty is a normal prior with this spread on each category's log-odds, so its pull fades as the data grows.
-_CATEGORY_PRIOR_SPREAD = 0.1
+_CATEGORY_PRIOR_SPREAD = 0.2
 # Age terms are scaled up, which leaves them all but unpenalised.
 _AGE_SCALE = 20
 

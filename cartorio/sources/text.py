@@ -48,7 +48,7 @@ def split_records(stream: BinaryIO, chunk_bytes: int = _CHUNK_BYTES) -> Iterator
 def _finished_records(text: str, at_end: bool) -> tuple[pa.StringArray, str]:
     """The records that end within some text, and the rest of the text."""
     if at_end and not text.endswith("\n"):
-        text += "\n"
+        text += "\r\n"
     lines = pc.split_pattern(pa.array([text]), "\n").values
     finished = len(lines) - 1
     starts_record = np.ones(len(lines), dtype=bool)

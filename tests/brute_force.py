@@ -44,7 +44,7 @@ def split_records(text: str) -> list[str]:
             state = "quoted"
         else:
             state = "field start" if character == ";" else "plain"
-    return found + ([current.removesuffix("\r")] if current else [])
+    return found + ([current] if current else [])
 
 
 def parse_record(text: str | None, width: int) -> tuple[str, list | None]:

@@ -47,6 +47,7 @@ def test_records_are_found_wherever_the_chunks_end(written, line_end, chunk_byte
 
 def test_last_record_needs_no_line_end():
     assert split('a\r\n"b\r\nc"') == ["a", '"b\r\nc"']
+    assert split("a\rb\r") == ["a\rb\r"]
 
 
 def test_quote_that_never_closes_spoils_only_its_own_line():
