@@ -45,6 +45,7 @@ _OPTIONS = {
     "--no-reuse": dict(action="store_false", dest="reuse", help="convert archives again even if that was done before"),
     "--overwrite": dict(action="store_true", help="unpack archives again even if that was done before"),
     "--newest-wins": dict(action="store_true", help="never replace a row by one of an older snapshot"),
+    "--one-per-line": dict(action="store_true", help="no field holds a line break, so large files can be split"),
     "--backend": dict(default=PARQUET, help="parquet or csv"),
     "--every": dict(help="keep running and look this often, such as '5 minutes'"),
     "--run": dict(type=int, help="id of the run; the latest if not given"),
@@ -77,8 +78,9 @@ def _watch(spark: SparkSession, args: Arguments) -> bool:
 def _load(spark: SparkSession, args: Arguments) -> bool:
     """Load unpacked source files, without consulting or writing the run logs."""
     registry, groups = Registry(spark, args.registry), resolve_groups(args.groups)
+    sources = read_source_folder(spark, args.sources, multiline=not args.one_per_line)
     with Scratch(spark) as scratch:
-        records = scratch.keep(in_groups(read_source_folder(spark, args.sources), groups), "grupo")
+        records = scratch.keep(in_groups(sources, groups), "grupo")
         for layout in layouts_of(group for (group,) in records.select("grupo").distinct().collect()):
             print(load_records(registry, records, layout, newest_wins=args.newest_wins))
     return True
@@ -136,7 +138,7 @@ _COMMANDS = {
     "init": (_init, "--registry --seed"),
     "sync": (_sync, "--registry --archives --snapshot --groups --codes-only --force --take-over --no-reuse"),
     "watch": (_watch, "--registry --archives --every"),
-    "load": (_load, "--registry --sources --groups --newest-wins"),
+    "load": (_load, "--registry --sources --groups --newest-wins --one-per-line"),
     "extract": (_extract, "--archives --out --overwrite"),
     "convert": (_convert, "--archives --out --backend --leftovers --no-reuse"),
     "status": (_status, "--registry --run"),

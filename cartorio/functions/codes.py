@@ -17,6 +17,11 @@ def constant_map(entries: Mapping[str, Any], value_type: str = "string") -> Colu
     return F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>")
 
 
+def company_key(text: Column) -> Column:
+    """A company's key with the leading zeros that it may have lost."""
+    return zero_pad(text, REGISTRATION_NUMBER_PARTS[0].width)
+
+
 def registration_number(company: Column, unit: Column, check_digits: Column) -> Column:
     """The three parts, each zero-padded to its width and never cut; null if one is null."""
     parts = zip((company, unit, check_digits), REGISTRATION_NUMBER_PARTS)

@@ -78,7 +78,7 @@ def merge_staged(
 
     Keyed tables are upserted: the last record of a key, by snapshot, file name and line, replaces the stored row, even
     a newer one unless ``newest_wins``. Partners are replaced per company and snapshot, and only the snapshots concerned
-    are rewritten. Without ``whole_snapshots``, partners that were loaded from a snapshot's other records stay.
+    are rewritten. Without ``whole_snapshots``, partners that were loaded from a snapshot's other files stay.
     """
     table = registry.table(table_of(layout))
     loaded_at = utc_now()
@@ -99,9 +99,9 @@ def merge_staged(
     return report
 
 
-def as_stored(staged: DataFrame, loaded_at: datetime) -> DataFrame:
+def as_stored(staged: DataFrame, loaded_at: datetime, action: str = INSERTED) -> DataFrame:
     """Staged rows as their table holds them: with the load time and the record that they came from."""
-    stamped = staged.withColumn("data_carga", moment(loaded_at))
+    stamped = staged.withColumns({"data_carga": moment(loaded_at), "action": F.lit(action)})
     return stamped.withColumnsRenamed({"file_name": "source_file", "line_no": "source_line"})
 
 

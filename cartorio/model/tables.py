@@ -49,20 +49,18 @@ def _loaded_columns(layout: Layout, **leading: str) -> dict[str, str]:
     return leading | fields | dict(snapshot_date="date", data_carga="timestamp_ntz")
 
 
-_LINEAGE = dict(source_file="string", source_line="bigint")
-
-# Upserted rows also tell what the last batch load did to them.
-_UPSERT_LINEAGE = _LINEAGE | dict(action="string")
+# Where a stored row came from, and what the last write did to it.
+_LINEAGE = dict(source_file="string", source_line="bigint", action="string")
 
 # Registry data.
 
-COMPANIES = Table(COMPANY_LAYOUT.table, _loaded_columns(COMPANY_LAYOUT), COMPANY_LAYOUT.key, _UPSERT_LINEAGE)
+COMPANIES = Table(COMPANY_LAYOUT.table, _loaded_columns(COMPANY_LAYOUT), COMPANY_LAYOUT.key, _LINEAGE)
 
 ESTABLISHMENTS = Table(
     ESTABLISHMENT_LAYOUT.table,
     _loaded_columns(ESTABLISHMENT_LAYOUT, cnpj_completo="string"),
     key=ESTABLISHMENT_LAYOUT.key,
-    bookkeeping=_UPSERT_LINEAGE,
+    bookkeeping=_LINEAGE,
 )
 
 PARTNERS = Table(
@@ -74,13 +72,13 @@ PARTNERS = Table(
     serial="id_socio",
 )
 
-TAX_OPTIONS = Table(TAX_OPTION_LAYOUT.table, _loaded_columns(TAX_OPTION_LAYOUT), TAX_OPTION_LAYOUT.key, _UPSERT_LINEAGE)
+TAX_OPTIONS = Table(TAX_OPTION_LAYOUT.table, _loaded_columns(TAX_OPTION_LAYOUT), TAX_OPTION_LAYOUT.key, _LINEAGE)
 
 CODES = Table(
     CODE_LAYOUT.table,
     _loaded_columns(CODE_LAYOUT, grupo="string"),
     key=CODE_LAYOUT.key,
-    bookkeeping=_UPSERT_LINEAGE,
+    bookkeeping=_LINEAGE,
     partition_by="grupo",
 )
 

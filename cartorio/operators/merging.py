@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from cartorio.model.tables import STORED_POSITION
 from cartorio.operators.joins import lookup
+from cartorio.operators.rows import union_all
 
-INSERTED, UPDATED, PROTECTED, UNTOUCHED = "inserted", "updated", "protected", "untouched"
+# What the last write did to a row, as its ``action`` column tells.
+INSERTED, UPDATED, PROTECTED, UNTOUCHED, STREAMED = "inserted", "updated", "protected", "untouched", "streamed"
 
 # Partners are delivered, and replaced, as the whole list of one company in one snapshot.
 PARTNER_LIST = ("snapshot_date", "cnpj_basico")
@@ -52,11 +54,19 @@ def partners_not_replaced(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def partners_not_superseded(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Like :func:`partners_not_replaced`, where the incoming rows are just one more piece of their snapshots.
+    """Like :func:`partners_not_replaced`, where the incoming rows come from only some files of their snapshots.
 
-    Rows from earlier pieces, which know their source record, stay unless that very record comes again. Otherwise a
-    company whose partners span two pieces would lose those of the first.
+    Rows known to come from the snapshot's other files stay. Otherwise a company whose partners span two files would
+    lose those of the file that was loaded first.
     """
-    from_earlier_piece = F.col("source_file").isNotNull()
-    earlier = stored.where(from_earlier_piece).join(incoming, list(STORED_POSITION), "left_anti")
-    return partners_not_replaced(stored.where(~from_earlier_piece), incoming).unionByName(earlier)
+    file_key, knows_its_file = ["snapshot_date", "source_file"], F.isnotnull("source_file")
+    reloaded = incoming.select(*file_key).distinct()
+    of_other_files = lookup(stored.where(knows_its_file), file_key, reloaded, spread_by="id_socio", how="left_anti")
+    return partners_not_replaced(stored.where(~knows_its_file), incoming).unionByName(of_other_files)
+
+
+def with_streamed_partners(stored: DataFrame, streamed: DataFrame) -> DataFrame:
+    """The partner rows after more have been streamed: those replace stored rows, but never rows streamed before."""
+    was_streamed = F.col("action").eqNullSafe(STREAMED)
+    survivors = partners_not_replaced(stored.where(~was_streamed), streamed)
+    return union_all([survivors, stored.where(was_streamed), streamed])

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartorio.functions.codes import constant_map
-from cartorio.functions.text import matches, zero_pad
+from cartorio.functions.codes import company_key, constant_map
+from cartorio.functions.text import matches
 from cartorio.model.layouts import CODE_WIDTHS, LAYOUTS
 from cartorio.model.tables import COMPANIES, ESTABLISHMENTS, TAX_OPTIONS, Table
 from cartorio.model.vocabulary import (
@@ -117,7 +117,7 @@ def orphan_company_keys(
     users = {"establishments": establishments, "partner_rows": partners, "tax_rows": tax_options}
     uses = union_all(rows.select("cnpj_basico", F.lit(name).alias("used_by")) for name, rows in users.items())
     counts = uses.groupBy("cnpj_basico").agg(*[F.count_if(F.col("used_by") == name).alias(name) for name in users])
-    orphans = counts.join(companies, "cnpj_basico", "left_anti").withColumn("padded", zero_pad(F.col("cnpj_basico"), 8))
+    orphans = counts.join(companies, "cnpj_basico", "left_anti").withColumn("padded", company_key(F.col("cnpj_basico")))
     zero_led = companies.where("cnpj_basico LIKE '0%'")
     fixes = zero_led.selectExpr("cnpj_basico AS padded", "true AS fixable_by_padding")
     return orphans.join(fixes, "padded", "left").drop("padded").fillna({"fixable_by_padding": False})

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartorio.functions.codes import format_registration_number, size_label, status_label, unit_type_label
+from cartorio.functions.codes import company_key, format_registration_number, size_label, status_label, unit_type_label
 from cartorio.model.layouts import COMPANY_LAYOUT, TAX_OPTION_LAYOUT
 from cartorio.model.vocabulary import CODE_GROUP_OF_COLUMN
 from cartorio.operators.joins import lookup
@@ -56,12 +56,18 @@ def establishment_view(
     tax_options: DataFrame | None = None,
     codes: DataFrame | None = None,
     columns: Sequence[str] = VIEW_COLUMNS,
+    *,
+    pad_company_keys: bool = False,
 ) -> DataFrame:
     """One row per establishment, with the view's ``columns``.
 
     Spark keeps a left join even if none of its columns is used, as it can't know that the key is unique. So only the
     tables that the requested columns come from are joined, and only those have to be given.
+
+    Company keys are compared as stored, so one that lost its leading zeros finds nothing unless ``pad_company_keys``.
     """
+    if pad_company_keys:
+        establishments = establishments.withColumn("cnpj_basico", company_key(F.col("cnpj_basico")))
     computed = {name: _COMPUTED[name] for name in columns if name in _COMPUTED}
     described = [name for name in CODE_GROUP_OF_COLUMN if f"{name}_descricao" in columns]
     needed = {*columns, *described, *(source for source, _ in computed.values())} - {"cnpj_basico"}

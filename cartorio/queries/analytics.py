@@ -1,8 +1,7 @@
 """The wide view and the analyses of companies, establishments and partners."""
 
 import logging
-from collections.abc import Mapping
-from typing import Any
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +36,7 @@ def establishment_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def adhoc_sql(
-    spark: SparkSession, folder: str, statement: str | None = None, parameters: Mapping[str, Any] | None = None
+    spark: SparkSession, folder: str, statement: str | None = None, parameters: Mapping | Sequence | None = None
 ) -> DataFrame:
     """Answer parameterised SQL over the tables, logs and wide view; by default, a count by state and company size."""
     if statement is None:

@@ -25,7 +25,7 @@ from cartorio.model.tables import (
     TAX_OPTIONS,
     Table,
 )
-from cartorio.operators.merging import last_per_key, partners_not_superseded
+from cartorio.operators.merging import last_per_key, with_streamed_partners
 from cartorio.plans.downloads import combine_entries
 from cartorio.plans.estimates import column_statistics
 from cartorio.plans.view import VIEW_NAME, establishment_view
@@ -109,8 +109,7 @@ class Registry:
 def _merge_appended(table: Table, stored: DataFrame, appended: DataFrame) -> DataFrame:
     """How rows appended to a table combine with the others. No rule depends on the order in which they came."""
     if table is PARTNERS:
-        appended = last_per_key(appended, STORED_POSITION, PARTNERS.key)
-        return partners_not_superseded(stored, appended).unionByName(appended)
+        return with_streamed_partners(stored, appended)
     rows = stored.unionByName(appended)
     if table in DATA_TABLES:
         return last_per_key(rows, table.key, STORED_POSITION)

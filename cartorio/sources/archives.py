@@ -19,13 +19,14 @@ from cartorio.operators.numbering import number_within
 from cartorio.operators.parsing import is_parsed, parse_records, with_group
 from cartorio.sinks.scratch import Scratch
 from cartorio.sources.files import Opener, holder_of, map_files, snapshot_files
-from cartorio.sources.text import RECORD_SCHEMA, numbered_records
+from cartorio.sources.text import BUNDLE, bundle_records, unbundle
 
 DOWNLOAD_FAILED, MISSING, CORRUPT, NO_MEMBERS, UNKNOWN_GROUP = (
     "download_failed missing corrupt no_members unknown_group".split()
 )
 
-_BLOCK_BYTES = 256 << 10
+# Spark reads 4096 rows of Parquet at a time, so blocks have to be small.
+_BLOCK_BYTES = 64 << 10
 
 # What the zipfile module raises for damaged, encrypted or unsupported archives.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
@@ -33,7 +34,7 @@ _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, Ov
 _VERDICT = pa.schema({"reason": pa.string(), "members": pa.list_(pa.string()), "member_bytes": pa.int64()})
 _DIRECTORY = pa.schema({"actual_bytes": pa.int64(), "lists_members": pa.bool_()})
 _BLOCKS = pa.schema({"member_no": pa.int32(), "member": pa.string(), "block_no": pa.int64(), "data": pa.binary()})
-_RECORDS = pa.schema([("reason", pa.string()), ("actual_bytes", pa.int64()), ("member", pa.string()), *RECORD_SCHEMA])
+_RECORDS = pa.schema([("reason", pa.string()), ("actual_bytes", pa.int64()), *BUNDLE])
 
 
 def archive_folder(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
@@ -75,10 +76,10 @@ def unpack_records(archives: DataFrame, scratch: Scratch) -> tuple[DataFrame, Da
     where the whole cluster parses them.
     """
     rows = map_files(_prepared(with_group(archives), ("archive_id", "grupo")), _read_records, _RECORDS)
-    rows = scratch.keep(rows.withColumn("grupo", F.when(F.isnotnull("line_no"), F.col("grupo"))), "grupo")
+    # One partition per group, so that each layout reads only its own records, and the null one for the verdicts.
+    rows = scratch.keep(rows.withColumn("grupo", F.when(F.isnotnull("bundle"), F.col("grupo"))), "grupo")
     verdicts = with_group(rows.where("grupo IS NULL").select("archive_id", *FILE_KEY, "reason", "actual_bytes"))
-    records = rows.where("grupo IS NOT NULL").select("archive_id", *FILE_KEY, "grupo", "member", *RECORD_SCHEMA.names)
-    return verdicts, records
+    return verdicts, unbundle(rows.where("grupo IS NOT NULL"), "archive_id", *FILE_KEY, "grupo", "member")
 
 
 def read_archived_records(archives: DataFrame) -> DataFrame:
@@ -160,11 +161,5 @@ def _read_records(archive: dict, open_file: Opener) -> Iterator[dict]:
     if not reason and archive["grupo"] not in GROUPS:
         reason = UNKNOWN_GROUP
     yield {"reason": [reason], "actual_bytes": [_size(open_file)]}
-    if reason:
-        return
-    delivered = 0
-    for content in _opened_members(open_file):
-        for batch in numbered_records(content, delivered + 1):
-            size = len(batch["line_no"])
-            delivered += size
-            yield batch | {"member": pa.repeat(content.name, size)}
+    if not reason:
+        yield from bundle_records((content.name, content) for content in _opened_members(open_file))

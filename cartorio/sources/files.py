@@ -41,12 +41,14 @@ def snapshot_files(spark: SparkSession, folder: str, pattern: str = "*", *, stre
         # A scan would leave out files of zero bytes, which are failed downloads that must be reported.
         listing = spark.createDataFrame(pa.table({"url": pa.array(found.inputFiles(), pa.string())}))
         found = listing.withColumn("path", percent_decode(F.col("url")))
-    files = found.select(
-        snapshot_date_of(F.split_part("path", F.lit("/"), F.lit(-2))).alias("snapshot_date"),
-        last_segment("path").alias("file_name"),
-        "path",
-    )
-    return files.where(F.col("snapshot_date").isNotNull())
+    return in_snapshot_folders(found.select("path"))
+
+
+def in_snapshot_folders(rows: DataFrame) -> DataFrame:
+    """The rows whose ``path`` lies in a snapshot's folder, with that ``snapshot_date`` and the ``file_name``."""
+    folder = F.split_part("path", F.lit("/"), F.lit(-2))
+    named = rows.withColumns({"snapshot_date": snapshot_date_of(folder), "file_name": last_segment("path")})
+    return named.where("snapshot_date IS NOT NULL")
 
 
 def holder_of(files: DataFrame) -> str:

@@ -1,12 +1,12 @@
 """Cutting Latin-1 source text into records.
 
 A record ends at a line break outside a quoted field. Whether a line break is inside one depends on all the text before
-it, so one task has to walk through a file. It does nothing but find the record ends, a chunk at a time; fields are
-split later, by the whole cluster.
+it, so one task has to walk through a file. It does nothing but find the record ends, a chunk at a time, and hands the
+records on in bundles. Everything that costs time per record is done later, by the whole cluster.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 import numpy as np
@@ -15,14 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartorio.functions.names import file_group, member_group
+from cartorio.functions.names import file_group, member_group, percent_decode
 from cartorio.model.layouts import GROUPS
-from cartorio.model.tables import FILE_KEY
-from cartorio.sources.files import Opener, map_files, snapshot_files
+from cartorio.model.tables import FILE_KEY, SOURCE_POSITION
+from cartorio.sources.files import Opener, in_snapshot_folders, map_files, snapshot_files
 
-SOURCE_ENCODING = "latin-1"
+SOURCE_ENCODING = "ISO-8859-1"
 
-RECORD_SCHEMA = pa.schema({"line_no": pa.int64(), "record_text": pa.string()})
+# Consecutive records and the number of the first. Their separator is a character that Latin-1 text cannot hold.
+BUNDLE = pa.schema({"member": pa.string(), "first_line_no": pa.int64(), "bundle": pa.string()})
+_RECORD_SEPARATOR = "\N{SYMBOL FOR RECORD SEPARATOR}"
+_RECORDS_PER_BUNDLE = 256
 
 _CHUNK_BYTES = 4 << 20
 _RECORDS_KEPT_TOGETHER = 100_000
@@ -34,6 +37,19 @@ _LONGEST_QUOTED_TEXT = 16 << 20
 _ENDS_QUOTED = r'(?:(?:"(?:[^"]|"")*")?(?:[^";][^;]*)?;)*"(?:[^"]|"")*'
 
 
+def read_source_folder(spark: SparkSession, folder: str, *, multiline: bool = True) -> DataFrame:
+    """The records of the unpacked source files in a folder's snapshot folders.
+
+    A file's ``grupo`` comes from its name: either an archive's stem (``Empresas3.csv``) or the publisher's own
+    (``X1.Y0.EMPRECSV``). Without ``multiline`` every line is a record, so that many tasks can read one file; a record
+    with a line break in a field then ends up in quarantine, and ``line_no`` gives the order but is not a count.
+    """
+    records = _read_records(spark, folder) if multiline else _read_lines(spark, folder)
+    by_stem = file_group(F.substring_index("file_name", ".", 1))
+    group = F.when(by_stem.isin(*GROUPS), by_stem).otherwise(F.coalesce(member_group("file_name"), by_stem))
+    return records.select(*SOURCE_POSITION, group.alias("grupo"), "record_text")
+
+
 def split_records(stream: BinaryIO, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[pa.StringArray]:
     """The records of a stream, without their line ends, in batches."""
     unfinished, chunk = "", stream.read(chunk_bytes)
@@ -45,8 +61,51 @@ def split_records(stream: BinaryIO, chunk_bytes: int = _CHUNK_BYTES) -> Iterator
         chunk = following
 
 
+def bundle_records(members: Iterable[tuple[str, BinaryIO]]) -> Iterator[dict]:
+    """The records of some named streams, numbered from 1 across all of them, as bundles for :func:`map_files`."""
+    line_no = 1
+    for name, stream in members:
+        for records in split_records(stream):
+            starts = np.arange(0, len(records), _RECORDS_PER_BUNDLE)
+            bundles = _join_runs(records, np.append(starts, len(records)), _RECORD_SEPARATOR)
+            yield {"member": [name] * len(starts), "first_line_no": line_no + starts, "bundle": bundles}
+            line_no += len(records)
+
+
+def unbundle(bundles: DataFrame, *keep: str) -> DataFrame:
+    """One row per record, with ``line_no`` and ``record_text`` after the ``keep`` columns."""
+    records = F.posexplode(F.split("bundle", _RECORD_SEPARATOR)).alias("offset", "record_text")
+    numbered = bundles.select(*keep, "first_line_no", records)
+    return numbered.selectExpr(*keep, "first_line_no + offset AS line_no", "record_text")
+
+
+def _read_records(spark: SparkSession, folder: str) -> DataFrame:
+    bundles = map_files(snapshot_files(spark, folder), _bundle_file, BUNDLE)
+    dealt_out = bundles.repartition(*FILE_KEY, F.expr(f"first_line_no div {_RECORDS_KEPT_TOGETHER}"))
+    return unbundle(dealt_out, *FILE_KEY)
+
+
+def _bundle_file(file: dict, open_file: Opener) -> Iterator[dict]:
+    with open_file() as stream:
+        yield from bundle_records([(file["file_name"], stream)])
+
+
+def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    # The kibibyte at which a task's piece of the file starts, followed by the task's own count of lines.
+    place = F.expr("shiftleft(_metadata.file_block_start div 1024, 30) + monotonically_increasing_id() % (1 << 30)")
+    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+        percent_decode(F.col("_metadata.file_path")).alias("path"),
+        place.alias("line_no"),
+        F.decode(F.col("value").cast("binary"), SOURCE_ENCODING).alias("record_text"),
+    )
+    return in_snapshot_folders(lines)
+
+
 def _finished_records(text: str, at_end: bool) -> tuple[pa.StringArray, str]:
-    """The records that end within some text, and the rest of the text."""
+    """The records that end within some text, and the rest of the text.
+
+    All lines are tested at once for ending inside a quoted field. Only the few that do are followed up one by one.
+    """
     if at_end and not text.endswith("\n"):
         text += "\r\n"
     lines = pc.split_pattern(pa.array([text]), "\n").values
@@ -63,33 +122,12 @@ def _finished_records(text: str, at_end: bool) -> tuple[pa.StringArray, str]:
         elif not at_end and lines[first:].nbytes <= _LONGEST_QUOTED_TEXT:
             finished = first
             break
-    offsets = np.flatnonzero(starts_record[: finished + 1]).astype(np.int32)
-    records = pc.binary_join(pa.ListArray.from_arrays(offsets, lines), "\n")
+    records = _join_runs(lines, np.flatnonzero(starts_record[: finished + 1]), "\n")
     if "\r" in text:
         records = pc.if_else(pc.ends_with(records, "\r"), pc.utf8_slice_codeunits(records, 0, -1), records)
     return records, "\n".join(lines[finished:].to_pylist())
 
 
-def numbered_records(stream: BinaryIO, first_number: int = 1) -> Iterator[dict]:
-    """Batches of ``line_no`` and ``record_text`` for :func:`map_files`."""
-    for records in split_records(stream):
-        yield {"line_no": np.arange(first_number, first_number + len(records)), "record_text": records}
-        first_number += len(records)
-
-
-def _read_source_file(file: dict, open_file: Opener) -> Iterator[dict]:
-    with open_file() as stream:
-        yield from numbered_records(stream)
-
-
-def read_source_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the unpacked source files in a folder's snapshot folders.
-
-    A file's ``grupo`` comes from its name: either an archive's stem (``Empresas3.csv``) or the publisher's own
-    (``X1.Y0.EMPRECSV``). Records are dealt out again, so that a huge file is parsed by many tasks.
-    """
-    by_stem = file_group(F.substring_index("file_name", ".", 1))
-    group = F.when(by_stem.isin(*GROUPS), by_stem).otherwise(F.coalesce(member_group("file_name"), by_stem))
-    files = snapshot_files(spark, folder).select(*FILE_KEY, group.alias("grupo"), "path")
-    records = map_files(files, _read_source_file, RECORD_SCHEMA)
-    return records.repartition(*FILE_KEY, F.expr(f"line_no div {_RECORDS_KEPT_TOGETHER}"))
+def _join_runs(texts: pa.StringArray, bounds: np.ndarray, separator: str) -> pa.StringArray:
+    """The texts from each bound up to the next, joined."""
+    return pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), texts), separator)

@@ -153,6 +153,16 @@ def test_folder_of_source_files(spark, tmp_path):
     ]
 
 
+def test_file_without_line_breaks_in_fields_is_read_by_many_tasks_in_order(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "20000")
+    lines = [company_record(str(number), "AÇÃO\x85") for number in range(3000)]
+    folder = write_files(tmp_path, {"2026-03/Empresas1.csv": "\r\n".join(lines).encode("latin-1")})
+    found = text.read_source_folder(spark, folder, multiline=False)
+    assert found.rdd.getNumPartitions() > 4
+    assert [record for _, record in rows_of(found, "line_no", "record_text")] == lines
+    assert rows_of(found.drop("line_no", "record_text").distinct()) == [(MARCH, "Empresas1.csv", "Empresas")]
+
+
 def test_layouts():
     assert [len(layout.fields) for layout in layouts.LAYOUTS] == [7, 30, 11, 7, 2]
     assert len(layouts.GROUPS) == 10

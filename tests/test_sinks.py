@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cartorio.jobs.publish import export_by_state, publish_run_summaries, read_quarantine, write_quarantine
@@ -67,6 +68,20 @@ def test_insert_rewrites_only_its_partitions_and_never_reuses_an_id(spark, open_
     assert rows_of(table.read().where("text = 'new'"), "id")[0] > max(old_ids)
 
 
+def test_tasks_that_fail_once_leave_each_row_and_id_once(spark, open_notes):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 2:
+            raise OSError("executor lost")
+
+    rows = spark.range(0, 4000, numPartitions=4).selectExpr("'a' AS topic", "string(id) AS text")
+    table = open_notes()
+    table.append(rows.mapInArrow(fail_at_first, rows.schema))
+    table.append(notes(spark, "a:later"))
+    written = table.read().collect()
+    assert len(written) == len({row.id for row in written}) == len({row.text for row in written}) == 4001
+
+
 def test_replayed_batch_is_ignored_even_after_compaction(spark, open_notes):
     table = open_notes()
     table.append(notes(spark, "a:once"), StreamBatch("one", 0))
