@@ -195,6 +195,6 @@ def resolve_groups(names: Iterable[str]) -> tuple[str, ...]:
     """The groups that a user named, in any letter case."""
     wanted = {name.lower() for name in names}
     unknown = wanted - {group.lower() for group in GROUPS}
-    if unknown:
-        raise ValueError(f"unknown file groups {sorted(unknown)}; expected some of {', '.join(GROUPS)}")
+    if unknown or not wanted:
+        raise ValueError(f"expected some of the file groups {', '.join(GROUPS)}, not {sorted(unknown)}")
     return tuple(group for group in GROUPS if group.lower() in wanted)

@@ -209,7 +209,10 @@ def test_stop_between_tables_is_continued_from_the_processed_files(spark, regist
         patch.setattr(sync_job, "merge_staged", fail_for_codes)
         sync(registry, archive_folder(spark, write_files(tmp_path / "a", files)))
     assert rows_of(registry.read(RUNS), "status", "erro_mensagem") == [("FALHA", "OSError: disk full")]
-    assert rows_of(registry.read(RUN_FILES).where("status = 'SUCESSO'"), "nome_arquivo") == [("Empresas0.zip",)]
+    assert rows_of(registry.read(RUN_FILES), "nome_arquivo", "status", "erro_mensagem") == [
+        ("Empresas0.zip", "SUCESSO", None),
+        ("Paises.zip", "FALHA", "OSError: disk full"),
+    ]
 
     unreadable = archive_folder(spark, write_files(tmp_path / "b", dict.fromkeys(files, b"not opened")))
     assert sync(Registry(spark, registry.path), unreadable) == [SnapshotOutcome(MARCH, "SUCESSO", 2, 2, 0, 2)]
