@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -16,8 +17,12 @@ from cartorio.model.vocabulary import (
 )
 from cartorio.plans.view import VIEW_COLUMNS, VIEW_NAME
 from cartorio.registry import Registry
+from cartorio.session import in_parallel
 from cartorio.sinks.versioned import VersionedTable
 
+# What queries join and filter on, besides the keys. The optimiser has no use for statistics of names and addresses.
+_SELECTIVE_COLUMNS = ("cnpj_basico", "snapshot_date", "uf", "situacao_cadastral", "status", *CODE_GROUP_OF_COLUMN)
+
 
 def publish_to_catalog(registry: Registry, database: str) -> None:
     """Point a database's tables at the registry's current files, analyse them for the optimiser, and create the views.
@@ -29,8 +34,8 @@ def publish_to_catalog(registry: Registry, database: str) -> None:
         raise ValueError(f"a database name may hold only letters, digits and underscores, unlike {database!r}")
     spark = registry.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for table in (*DATA_TABLES, *LOG_TABLES):
-        _publish_table(spark, f"{database}.{table.name}", registry.table(table))
+    tables = {f"{database}.{table.name}": registry.table(table) for table in (*DATA_TABLES, *LOG_TABLES)}
+    in_parallel(spark, *[partial(_publish_table, spark, name, stored) for name, stored in tables.items()])
     for group in CODE_GROUPS:
         codes = f"SELECT * EXCEPT (grupo) FROM {database}.{CODES.name} WHERE grupo = {_literal(group)}"
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{group.lower()} AS {codes}")
@@ -48,7 +53,8 @@ def _publish_table(spark: SparkSession, name: str, stored: VersionedTable) -> No
         if partition:
             spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION {_literal(location)}")
         spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {_literal(location)}")
-    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
+    analysed = [column for column in stored.table.columns if column in (*stored.table.key, *_SELECTIVE_COLUMNS)]
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS {', '.join(analysed)}")
 
 
 def _wide_view_sql(database: str) -> str:

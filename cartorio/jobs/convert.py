@@ -1,6 +1,6 @@
 """Converting archives into processed files and rejects, without touching the tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartorio.functions.dates import moment
 from cartorio.functions.names import archive_name
 from cartorio.jobs.processed_files import FILE_REPORT, ROW_COUNTS, ProcessedFiles
-from cartorio.model.layouts import LAYOUTS, Layout
+from cartorio.model.layouts import layouts_of
 from cartorio.model.tables import FILE_KEY
 from cartorio.operators.joins import lookup
 from cartorio.operators.merging import last_per_key
@@ -28,7 +28,6 @@ def convert_archives(
     archives: DataFrame,
     processed: ProcessedFiles,
     *,
-    layouts: Sequence[Layout] = LAYOUTS,
     reuse: bool = False,
     leftovers: DataFrame | None = None,
     quarantine: Callable[[DataFrame], None] | None = None,
@@ -36,8 +35,8 @@ def convert_archives(
     """Check, unpack and convert archives, write a JSON report per snapshot, and return one row per archive.
 
     The row's ``status`` is 'done' or 'failed', with a ``reason``. With ``reuse``, an archive isn't even opened if
-    ``processed`` holds its output already or ``leftovers`` has a readable Parquet file for it. ``layouts``, which must
-    cover the archives, and ``quarantine`` are as in :meth:`ProcessedFiles.write`.
+    ``processed`` holds its output already or ``leftovers`` has a readable Parquet file for it. ``quarantine`` is as in
+    :meth:`ProcessedFiles.write`.
     """
     started_at = utc_now()
     reused = _reusable(archives, processed, leftovers) if reuse else None
@@ -45,6 +44,8 @@ def convert_archives(
         archives = lookup(archives, FILE_KEY, reused, spread_by="file_name", how="left_anti")
     with Scratch(processed.spark) as scratch:
         verdicts, records = unpack_records(archives, scratch)
+        usable_groups = verdicts.where("reason IS NULL").select("grupo").distinct().collect()
+        layouts = layouts_of(group for (group,) in usable_groups)
         outcomes = conform(processed.write(records, layouts, verdicts, quarantine), _OUTCOME).fillna({"reused": False})
     if reused is not None:
         outcomes = outcomes.unionByName(reused)

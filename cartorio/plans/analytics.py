@@ -10,6 +10,8 @@ from cartorio.model.vocabulary import ACTIVE, CLOSED, HEAD_OFFICE
 from cartorio.operators.rows import union_all
 from cartorio.plans.view import describe_codes, establishment_view
 
+_DAYS_PER_YEAR = 365.25
+
 
 def row_counts(tables: Mapping[str, DataFrame], *by: str) -> DataFrame:
     """The ``row_count`` of each ``table_name``, in all or per value of some columns."""
@@ -114,6 +116,26 @@ def openings_and_closures(establishments: DataFrame) -> DataFrame:
     return months.withColumn("running_balance", F.sum(F.col("opened") - F.col("closed")).over(so_far))
 
 
+def survival_by_state(establishments: DataFrame) -> DataFrame:
+    """A life table per state: the estimated share of establishments that are not closed by the end of each year of age.
+
+    One that isn't closed counts as at risk up to its age at its own snapshot (the Kaplan-Meier estimate). Rows whose
+    dates are missing or out of order tell nothing and are left out.
+    """
+    is_closed = F.col("situacao_cadastral").eqNullSafe(CLOSED)
+    last_seen = F.when(is_closed, F.col("data_situacao_cadastral")).otherwise(F.col("snapshot_date"))
+    age = F.floor(F.date_diff(last_seen, "data_inicio_atividade") / _DAYS_PER_YEAR).cast("int")
+    years = (
+        establishments.where(last_seen.between(F.col("data_inicio_atividade"), F.col("snapshot_date")))
+        .groupBy("uf", age.alias("age"))
+        .agg(F.count("*").alias("ending"), F.count_if(is_closed).alias("closed"))
+    )
+    state = Window.partitionBy("uf")
+    years = years.withColumn("at_risk", F.sum("ending").over(state.orderBy(F.desc("age"))))
+    surviving = F.product(1 - F.col("closed") / F.col("at_risk")).over(state.orderBy("age"))
+    return years.select("uf", "age", "at_risk", "closed", surviving.alias("surviving_share"))
+
+
 def activity_reach(establishments: DataFrame, codes: DataFrame) -> DataFrame:
     """How many active establishments have each activity as their main one, and how many only as a secondary one."""
     listed = F.split(F.trim(F.coalesce("cnae_fiscal_secundaria", F.lit(""))), " *, *")

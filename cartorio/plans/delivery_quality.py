@@ -1,6 +1,6 @@
 """What is wrong with delivered records and archives, before anything is loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartorio.functions.codes import constant_map
@@ -21,7 +21,7 @@ from cartorio.operators.parsing import (
     is_valid,
     parse_records,
 )
-from cartorio.operators.staging import screen_records, with_staged_values
+from cartorio.operators.staging import is_refused, screen_records, with_staged_values
 from cartorio.sinks.scratch import Scratch
 from cartorio.sources.archives import inspect_archives
 
@@ -100,13 +100,14 @@ def date_rule_audit(records: DataFrame) -> DataFrame:
 def duplicate_keys(records: DataFrame) -> DataFrame:
     """Keys delivered more than once in a snapshot: in how many records, files and variants, and which record is kept.
 
-    A first pass shuffles nothing but keys. Only the records of repeated keys are then staged in full and compared.
+    Repeats are found from the keys alone. Only their records are then staged in full and compared.
     """
     key, groups = ["snapshot_date", "grupo", "key_value"], groups_of(layout for layout in LAYOUTS if layout.key)
+    scratch = Scratch(records.sparkSession)
     loadable = screen_records(records, groups).where("reason IS NULL")
-    repeated = Scratch(records.sparkSession).keep(loadable.groupBy(*key).count().where("count > 1").select(*key))
-    copies = loadable.select(*key, "record_id", "file_name", "line_no", "record_text")
-    copies = lookup(copies, key, repeated, spread_by="record_id", how="left_semi")
+    loadable = scratch.keep(loadable.select(*key, "record_id", "file_name", "line_no", "record_text"))
+    repeated = scratch.keep(loadable.groupBy(*key).count().where("count > 1").select(*key))
+    copies = lookup(loadable, key, repeated, spread_by="record_id", how="left_semi")
     return (
         with_staged_values(copies, groups)
         .groupBy(*key)
@@ -117,3 +118,28 @@ def duplicate_keys(records: DataFrame) -> DataFrame:
             F.max_by("record_id", F.struct("file_name", "line_no", "record_id")).alias("kept_record_id"),
         )
     )
+
+
+def delivery_drift(records: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """Each group's delivery beside its previous one, to stop a truncated or garbled snapshot before it is loaded.
+
+    A registry changes little from month to month. So a delivery ``is_suspicious`` if its loadable records shrink, or
+    its share of refused records grows, by more than the tolerance.
+    """
+    deliveries = (
+        screen_records(records, GROUPS)
+        .groupBy("grupo", *FILE_KEY)
+        .agg(F.count_if(F.isnull("reason")).alias("loadable"), F.count_if(is_refused()).alias("refused"))
+        .groupBy("grupo", "snapshot_date")
+        .agg(F.count("*").alias("files"), F.sum("loadable").alias("loadable"), F.sum("refused").alias("refused"))
+        .withColumn("refused_share", F.try_divide("refused", F.col("refused") + F.col("loadable")))
+    )
+
+    def previous(column: str) -> Column:
+        return F.lag(column).over(Window.partitionBy("grupo").orderBy("snapshot_date"))
+
+    growth = F.try_divide(F.col("loadable") - previous("loadable"), previous("loadable"))
+    got_worse = (growth < -tolerance) | (F.col("refused_share") - previous("refused_share") > tolerance)
+    return deliveries.withColumns(
+        {"previous_date": previous("snapshot_date"), "growth": growth, "is_suspicious": got_worse.eqNullSafe(True)}
+    )

@@ -17,9 +17,13 @@ from cartorio.sinks.scratch import Scratch
 # In shorter names a single letter tells people apart.
 _SHORTEST_NAME_WITH_SLIPS = 8
 
+# One slip can't reach both this many first and this many last letters of a name that long.
+_END_LETTERS = 3
+
 _ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x180)) if c.isupper() and unicodedata.normalize("NFD", c) != c)
 _UNACCENTED = "".join(unicodedata.normalize("NFD", c)[0] for c in _ACCENTED)
 
+# Names are only matched within a block: the masked number or, where there is none, the country.
 _SPELLING = ["block", "nome_socio_razao_social"]
 
 
@@ -29,14 +33,14 @@ def fold_name(name: Column) -> Column:
 
 
 def match_identities(partners: DataFrame) -> DataFrame:
-    """Every partner row of a person, with a ``person_id`` (the person's least ``id_socio``) and ``person_name``.
+    """Every partner row of a person, with a ``person_id`` and the person's most frequent spelling as ``person_name``.
 
-    Rows are one person if their masked numbers are equal and their folded names differ by no more than a dropped,
-    added, changed or moved letter, directly or through other spellings. Without a usable number, country and folded
-    name must be equal. A nameless row joins the person with its number in the same company, if there is just one.
+    Rows are one person if their masked numbers are equal and their folded names differ by a dropped, added, changed or
+    swapped letter at most, directly or through other spellings. Without a usable number, country and folded name must
+    be equal. A nameless row joins the person with its number in the same company, if there is just one.
 
     ``matched_by`` is 'number_and_name', 'name_and_country', 'number_and_company' or, for a row that stays a person of
-    its own, 'nothing'. ``person_name`` is the person's most frequent spelling.
+    its own, 'nothing'. The id is the least ``id_socio`` among the person's named rows.
     """
     scratch = Scratch(partners.sparkSession)
     has_number = F.coalesce(F.col("cnpj_cpf_socio").rlike("[1-9]"), F.lit(False))
@@ -47,22 +51,15 @@ def match_identities(partners: DataFrame) -> DataFrame:
             "block": F.when(has_number, F.col("cnpj_cpf_socio")).otherwise(F.concat_ws(" ", F.lit("country"), "pais")),
         }
     )
-    named, nameless = people.where("has_name"), people.where("NOT has_name")
-    spellings = named.groupBy(*_SPELLING, "has_number").agg(F.min("id_socio").alias("node"), F.count("*").alias("uses"))
-    persons = scratch.keep(_persons_of(scratch.keep(spellings), scratch))
-    named = lookup(named, _SPELLING, persons, spread_by="id_socio")
-
-    seat = ["block", "cnpj_basico"]
-    sole_holders = (
-        named.where("has_number")
-        .groupBy(*seat)
-        .agg(F.min("person_id").alias("person_id"), F.max("person_id").alias("other_id"))
-        .where("person_id = other_id")
-        .drop("other_id")
+    named = people.where("has_name")
+    spellings = scratch.keep(
+        named.groupBy(*_SPELLING, "has_number")
+        .agg(F.min("id_socio").alias("node"), F.count("*").alias("uses"))
+        .withColumn("folded", fold_name(F.col("nome_socio_razao_social")))
     )
-    nameless = lookup(nameless, seat, sole_holders, spread_by="id_socio")
-    names = persons.select("person_id", "person_name").distinct()
-    nameless = lookup(scratch.keep(nameless), ["person_id"], names, spread_by="id_socio")
+    persons = scratch.keep(_persons_of(spellings, _similar_spellings(spellings, scratch)))
+    named = lookup(named, _SPELLING, persons, spread_by="id_socio")
+    nameless = _attach_nameless(people.where("NOT has_name"), named)
 
     matched_by = (
         F.when(F.isnull("person_id"), "nothing")
@@ -82,30 +79,50 @@ def match_identities(partners: DataFrame) -> DataFrame:
     )
 
 
-def _persons_of(spellings: DataFrame, scratch: Scratch) -> DataFrame:
-    """The person behind each distinct spelling.
+def _similar_spellings(spellings: DataFrame, scratch: Scratch) -> DataFrame:
+    """Edges between the spellings of one person, found without comparing spellings in pairs.
 
-    Spellings are never compared in pairs. Each is filed under itself and under every form with one letter deleted, and
-    two that differ by one slip meet under one of those.
+    Each whole name is filed under itself and under every form with one letter deleted; two that differ by a slip meet
+    under one of those. A name that shares neither end with another of its block has no such partner and is spared.
     """
-    contested = spellings.groupBy("block").count().where("count > 1").select("block")
-    rivals = lookup(spellings, ["block"], contested, spread_by="node", how="left_semi")
     folded, place = F.col("folded"), F.col("place")
-    deletions = F.when(F.col("has_number") & (F.length(folded) >= _SHORTEST_NAME_WITH_SLIPS), F.length(folded))
+    first_and_last = F.array(F.left(folded, F.lit(_END_LETTERS)), F.right(folded, F.lit(_END_LETTERS)))
+    ends = spellings.select("node", "block", "has_number", "folded", F.posexplode(first_and_last).alias("side", "end"))
+    shared_ends = ends.groupBy("block", "side", "end").count().where("count > 1")
+    rivals = lookup(ends, ["block", "side", "end"], shared_ends, spread_by="node", how="left_semi")
+
+    may_slip = F.col("has_number") & (F.length(folded) >= _SHORTEST_NAME_WITH_SLIPS)
     form = F.when(place > 0, F.overlay(folded, F.lit(""), place, 1)).otherwise(folded)
-    variants = (
-        rivals.withColumn("folded", fold_name(F.col("nome_socio_razao_social")))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), deletions.otherwise(0))))
+    forms = (
+        rivals.drop("side", "end")
+        .distinct()
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.when(may_slip, F.length(folded)).otherwise(0))))
         .select("node", "block", form.alias("form"))
     )
-    clusters = connected_components(edges_through(scratch.keep(variants), "node", ["block", "form"]).distinct())
+    return edges_through(scratch.keep(forms), "node", ["block", "form"]).distinct()
 
-    clustered = spellings.join(clusters, "node")
+
+def _persons_of(spellings: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``person_id`` and ``person_name`` behind each spelling."""
+    clusters = connected_components(edges)
     most_used = F.max_by("nome_socio_razao_social", F.struct("uses", -F.col("node")))
-    names = clustered.groupBy("component").agg(most_used.alias("person_name"))
+    names = spellings.join(clusters, "node").groupBy("component").agg(most_used.alias("person_name"))
     clusters = lookup(clusters, ["component"], names, spread_by="node")
     return spellings.join(clusters, "node", "left").selectExpr(
         *_SPELLING,
         "coalesce(component, node) AS person_id",
         "coalesce(person_name, nome_socio_razao_social) AS person_name",
     )
+
+
+def _attach_nameless(nameless: DataFrame, named: DataFrame) -> DataFrame:
+    """Give each nameless row the person who alone has its number in its company."""
+    seat = ["block", "cnpj_basico"]
+    sole_holders = (
+        named.where("has_number")
+        .groupBy(*seat)
+        .agg(F.min(F.struct("person_id", "person_name")).alias("first"), F.max("person_id").alias("last_id"))
+        .where("first.person_id = last_id")
+        .select(*seat, "first.*")
+    )
+    return lookup(nameless, seat, sole_holders, spread_by="id_socio")

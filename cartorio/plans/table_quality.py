@@ -10,9 +10,12 @@ from cartorio.functions.text import matches
 from cartorio.model.layouts import CODE_WIDTHS, LAYOUTS
 from cartorio.model.tables import COMPANIES, ESTABLISHMENTS, TAX_OPTIONS, Table
 from cartorio.model.vocabulary import (
+    ACTIVE,
+    CLOSED,
     CODE_GROUP_OF_COLUMN,
     COMPANY_SIZES,
     FILE_STATUSES,
+    HEAD_OFFICE,
     REGISTRATION_STATUSES,
     RUN_STATUSES,
     RUNNING,
@@ -123,6 +126,29 @@ def orphan_company_keys(
     return orphans.join(fixes, "padded", "left").drop("padded").fillna({"fixable_by_padding": False})
 
 
+def head_office_audit(establishments: DataFrame) -> DataFrame:
+    """Companies whose establishments don't add up, which makes counts of head offices differ from counts of companies.
+
+    The ``finding`` is 'no_head_office', 'several_head_offices' or 'closed_with_active_branch'. Companies are
+    told by their padded key.
+    """
+    is_head_office = F.col("identificador_matriz_filial").eqNullSafe(HEAD_OFFICE)
+    status = F.col("situacao_cadastral")
+    head_offices, active_branches = F.count_if(is_head_office), F.count_if(~is_head_office & (status == ACTIVE))
+    finding = (
+        F.when(head_offices == 0, "no_head_office")
+        .when(head_offices > 1, "several_head_offices")
+        .when(F.bool_or(is_head_office & (status == CLOSED)) & (active_branches > 0), "closed_with_active_branch")
+    )
+    companies = establishments.groupBy(company_key(F.col("cnpj_basico")).alias("cnpj_basico")).agg(
+        finding.alias("finding"),
+        F.count("*").alias("establishments"),
+        head_offices.alias("head_offices"),
+        active_branches.alias("active_branches"),
+    )
+    return companies.where("finding IS NOT NULL")
+
+
 def stale_rows(companies: DataFrame, establishments: DataFrame, tax_options: DataFrame, runs: DataFrame) -> DataFrame:
     """Stored rows that the last finished snapshot no longer delivered, which upserts leave in place."""
     cutoff = runs.where(F.col("status") == SUCCEEDED).select(F.max("snapshot_date")).scalar()

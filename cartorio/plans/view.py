@@ -12,6 +12,7 @@ from cartorio.operators.joins import lookup
 
 VIEW_NAME = "vw_empresas_completo"
 
+# The view's columns in order: number, company, unit and status, activity, address, contact, tax options, load.
 VIEW_COLUMNS = """
     cnpj_completo cnpj_formatado cnpj_basico cnpj_ordem cnpj_dv
     razao_social natureza_juridica natureza_juridica_descricao

@@ -97,6 +97,11 @@ def openings_and_closures(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.openings_and_closures(read_table(spark, folder, ESTABLISHMENTS))
 
 
+def survival_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """How long establishments stay open, per state."""
+    return analytics.survival_by_state(read_table(spark, folder, ESTABLISHMENTS))
+
+
 def secondary_activity_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Active establishments per activity, as main or secondary one."""
     return analytics.activity_reach(*read_tables(spark, folder, ESTABLISHMENTS, CODES))

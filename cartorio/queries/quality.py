@@ -43,6 +43,11 @@ def orphan_company_keys(spark: SparkSession, folder: str) -> DataFrame:
     return table_quality.orphan_company_keys(*read_tables(spark, folder, *MAIN_TABLES))
 
 
+def head_office_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies without a head office, with several, or with active branches under a closed one."""
+    return table_quality.head_office_audit(read_table(spark, folder, ESTABLISHMENTS))
+
+
 def stale_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rows that the last finished snapshot no longer delivered."""
     return table_quality.stale_rows(*read_tables(spark, folder, COMPANIES, ESTABLISHMENTS, TAX_OPTIONS, RUNS))

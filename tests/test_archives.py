@@ -204,7 +204,7 @@ def test_conversion_writes_files_rejects_and_report_and_can_be_restarted(spark,
         "2026-03/Empresas0.zip": zipped({"a": f"{company_record('1')}\n{company_record(' ', 'SEM CHAVE')}\n"}),
         "2026-03/Empresas1.zip": b"<html>not found</html>",
     }
-    convert_archives(archive_folder(spark, write_files(tmp_path / "a", first)), processed(), layouts=[COMPANY_LAYOUT])
+    convert_archives(archive_folder(spark, write_files(tmp_path / "a", first)), processed())
     assert list(tmp_path.glob("out/**/snapshot_date=2026-03-01/file_name=Empresas0.zip/*.parquet"))
     (rejects,) = tmp_path.glob("out/**/file_name=Empresas0.zip/*.csv")
     header, row = rejects.read_text().splitlines()
@@ -215,14 +215,14 @@ def test_conversion_writes_files_rejects_and_report_and_can_be_restarted(spark,
 
     second = {f"2026-03/Empresas{number}.zip": zipped({"a": company_record(str(number + 2))}) for number in (0, 1)}
     repaired = archive_folder(spark, write_files(tmp_path / "b", second))
-    outcomes = convert_archives(repaired, processed(), layouts=[COMPANY_LAYOUT], reuse=True)
+    outcomes = convert_archives(repaired, processed(), reuse=True)
     assert rows_of(outcomes, "file_name", "status", "reused") == [
         ("Empresas0.zip", "done", True),
         ("Empresas1.zip", "done", False),
     ]
     assert rows_of(processed().read(COMPANY_LAYOUT), "cnpj_basico") == [("1",), ("3",)]
 
-    convert_archives(repaired, processed(), layouts=[COMPANY_LAYOUT])
+    convert_archives(repaired, processed())
     assert rows_of(processed().read(COMPANY_LAYOUT), "cnpj_basico") == [("2",), ("3",)]
     assert processed().rejects(COMPANY_LAYOUT).isEmpty()
 
