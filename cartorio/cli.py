@@ -1,11 +1,16 @@
-"""The command line. A command exits with 1 if a file or a check failed, and with 2 if it was used wrongly."""
+"""The command line. Results are JSON lines; the exit code is 1 if a file or a check failed, and 2 after wrong use."""
 
 import argparse
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartorio.functions.dates import moment
 from cartorio.jobs.catalog import publish_to_catalog
 from cartorio.jobs.convert import conversion_report, convert_archives
 from cartorio.jobs.extract import extract_archives
@@ -14,45 +19,21 @@ from cartorio.jobs.processed_files import ProcessedFiles
 from cartorio.jobs.publish import export_by_state
 from cartorio.jobs.sync import SnapshotNotFoundError, sync
 from cartorio.model.layouts import CODE_GROUPS, GROUPS, layouts_of, resolve_groups
-from cartorio.model.tables import COMPANIES, ESTABLISHMENTS, RUN_FILES, RUNS, TAX_OPTIONS
+from cartorio.model.tables import COMPANIES, ESTABLISHMENTS, FILE_RECEIPTS, RUN_FILES, RUNS, TAX_OPTIONS
 from cartorio.operators.parsing import in_groups
 from cartorio.plans.runs import run_status
 from cartorio.plans.table_quality import view_quality_gate
 from cartorio.registry import Registry
-from cartorio.session import build_session
+from cartorio.session import build_session, utc_now
 from cartorio.sinks.formats import PARQUET
 from cartorio.sinks.scratch import Scratch
 from cartorio.sources.archives import archive_folder
 from cartorio.sources.leftovers import leftover_folder
 from cartorio.sources.text import read_source_folder
-from cartorio.streaming.ingest import stream_archives
+from cartorio.streaming.ingest import watch_folder
 
 Arguments = argparse.Namespace
 
-_OPTIONS = {
-    "--registry": dict(required=True, help="folder of the registry's tables"),
-    "--archives": dict(required=True, help="folder with one folder of ZIP files per snapshot"),
-    "--sources": dict(required=True, help="folder with one folder of unpacked source files per snapshot"),
-    "--out": dict(required=True, help="folder to write to"),
-    "--database": dict(required=True, help="name of the database in the catalog"),
-    "--seed": dict(help="folder of Parquet tables whose rows are taken over"),
-    "--leftovers": dict(help="folder with one folder of earlier processed files per snapshot"),
-    "--snapshot": dict(help="YYYY-MM, YYYY-MM-DD or 'all'; the newest if not given"),
-    "--groups": dict(nargs="+", default=GROUPS, metavar="GROUP", help=f"some of {', '.join(GROUPS)}, in any case"),
-    "--codes-only": dict(action="store_const", dest="groups", const=CODE_GROUPS, help="only the six code groups"),
-    "--force": dict(action="store_true", help="load everything again, whatever the run logs say"),
-    "--take-over": dict(action="store_true", help="continue a snapshot whose run was killed"),
-    "--no-reuse": dict(action="store_false", dest="reuse", help="convert archives again even if that was done before"),
-    "--overwrite": dict(action="store_true", help="unpack archives again even if that was done before"),
-    "--newest-wins": dict(action="store_true", help="never replace a row by one of an older snapshot"),
-    "--one-per-line": dict(action="store_true", help="no field holds a line break, so large files can be split"),
-    "--backend": dict(default=PARQUET, help="parquet or csv"),
-    "--every": dict(help="keep running and look this often, such as '5 minutes'"),
-    "--run": dict(type=int, help="id of the run; the latest if not given"),
-    "statement": dict(help="SQL, with :name where a value goes"),
-    "--param": dict(nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a value for the statement"),
-}
-
 
 def _init(spark: SparkSession, args: Arguments) -> bool:
     """Create the registry's tables where they are absent, and check the columns of the others."""
@@ -64,25 +45,27 @@ def _sync(spark: SparkSession, args: Arguments) -> bool:
     """Load a snapshot from its archives, skipping finished work."""
     options = dict(groups=args.groups, force=args.force, take_over=args.take_over, reuse=args.reuse)
     outcomes = sync(Registry(spark, args.registry), archive_folder(spark, args.archives), args.snapshot, **options)
-    print(*outcomes, sep="\n")
+    if not _print(map(asdict, outcomes)):
+        raise SnapshotNotFoundError(f"there are no snapshot folders with archives in {args.archives}")
     return not any(outcome.failed_files for outcome in outcomes)
 
 
 def _watch(spark: SparkSession, args: Arguments) -> bool:
-    """Load archives as they land, each exactly once."""
-    archives = archive_folder(spark, args.archives, streaming=True)
-    stream_archives(Registry(spark, args.registry), archives, every=args.every).awaitTermination()
-    return True
+    """Load archives as they land, each exactly once, and list the broken ones."""
+    registry, started_at = Registry(spark, args.registry), utc_now()
+    watch_folder(registry, args.archives, every=args.every).awaitTermination()
+    received = registry.read(FILE_RECEIPTS).where(F.col("received_at") >= moment(started_at))
+    return not _print_rows(received.where("reason IS NOT NULL"))
 
 
 def _load(spark: SparkSession, args: Arguments) -> bool:
     """Load unpacked source files, without consulting or writing the run logs."""
-    registry, groups = Registry(spark, args.registry), resolve_groups(args.groups)
+    registry = Registry(spark, args.registry)
     sources = read_source_folder(spark, args.sources, multiline=not args.one_per_line)
     with Scratch(spark) as scratch:
-        records = scratch.keep(in_groups(sources, groups), "grupo")
+        records = scratch.keep(in_groups(sources, resolve_groups(args.groups)), "grupo")
         for layout in layouts_of(group for (group,) in records.select("grupo").distinct().collect()):
-            print(load_records(registry, records, layout, newest_wins=args.newest_wins))
+            _print([asdict(load_records(registry, records, layout, newest_wins=args.newest_wins))])
     return True
 
 
@@ -97,40 +80,39 @@ def _convert(spark: SparkSession, args: Arguments) -> bool:
     leftovers = leftover_folder(spark, args.leftovers) if args.leftovers else None
     processed = ProcessedFiles(spark, args.out, args.backend)
     outcomes = convert_archives(archive_folder(spark, args.archives), processed, reuse=args.reuse, leftovers=leftovers)
-    _print_rows(conversion_report(outcomes))
+    _print_rows(conversion_report(outcomes).orderBy("snapshot_date"))
     return outcomes.where("reason IS NOT NULL").isEmpty()
 
 
 def _status(spark: SparkSession, args: Arguments) -> bool:
     """Show a run with each of its files."""
-    registry = Registry(spark, args.registry)
+    registry = _existing_registry(spark, args)
     return bool(_print_rows(run_status(registry.read(RUNS), registry.read(RUN_FILES), args.run)))
 
 
 def _check(spark: SparkSession, args: Arguments) -> bool:
     """Run the acceptance checks on the wide view."""
-    registry = Registry(spark, args.registry)
+    registry = _existing_registry(spark, args)
     checks = view_quality_gate(*map(registry.read, (ESTABLISHMENTS, COMPANIES, TAX_OPTIONS))).collect()
-    for check in checks:
-        print(f"{'passed' if check.passed else 'FAILED'}  {check.check_name}: {check.observed} rows")
+    _print(check.asDict() for check in checks)
     return all(check.passed for check in checks)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> bool:
     """Answer SQL over the tables, the logs and the wide view."""
-    _print_rows(Registry(spark, args.registry).sql(args.statement, dict(args.param)))
+    _print_rows(_existing_registry(spark, args).sql(args.statement, dict(args.param)))
     return True
 
 
 def _export(spark: SparkSession, args: Arguments) -> bool:
     """Export the wide view as CSV files per state."""
-    _print_rows(export_by_state(Registry(spark, args.registry).wide_view(), args.out))
+    _print_rows(export_by_state(_existing_registry(spark, args).wide_view(), args.out).orderBy("uf"))
     return True
 
 
 def _catalog(spark: SparkSession, args: Arguments) -> bool:
     """Show the registry's current state as a database of Spark's catalog."""
-    publish_to_catalog(Registry(spark, args.registry), args.database)
+    publish_to_catalog(_existing_registry(spark, args), args.database)
     return True
 
 
@@ -148,36 +130,74 @@ _COMMANDS = {
     "catalog": (_catalog, "--registry --database"),
 }
 
+_PAIRS = dict(nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+_COMMON_OPTIONS = "--master --conf --log-level"
+_OPTIONS = {
+    "--registry": dict(required=True, help="folder of the registry's tables"),
+    "--archives": dict(required=True, help="folder with one folder of ZIP files per snapshot"),
+    "--sources": dict(required=True, help="folder with one folder of unpacked source files per snapshot"),
+    "--out": dict(required=True, help="folder to write to"),
+    "--database": dict(required=True, help="name of the database in the catalog"),
+    "--seed": dict(help="folder of Parquet tables whose rows are taken over"),
+    "--leftovers": dict(help="folder with one folder of earlier processed files per snapshot"),
+    "--snapshot": dict(help="YYYY-MM, YYYY-MM-DD or 'all'; the newest if not given"),
+    "--groups": dict(nargs="+", default=GROUPS, metavar="GROUP", help=f"some of {', '.join(GROUPS)}, in any case"),
+    "--codes-only": dict(action="store_const", dest="groups", const=CODE_GROUPS, help="only the six code groups"),
+    "--force": dict(action="store_true", help="load everything again, whatever the run logs say"),
+    "--take-over": dict(action="store_true", help="continue a snapshot whose run was killed"),
+    "--no-reuse": dict(action="store_false", dest="reuse", help="convert archives again even if that was done before"),
+    "--overwrite": dict(action="store_true", help="unpack archives again even if that was done before"),
+    "--newest-wins": dict(action="store_true", help="never replace a row by one of an older snapshot"),
+    "--one-per-line": dict(action="store_true", help="no field holds a line break, so large files can be split"),
+    "--backend": dict(default=PARQUET, help="parquet or csv"),
+    "--every": dict(help="keep running and look this often, such as '5 minutes'"),
+    "--run": dict(type=int, help="id of the run; the latest if not given"),
+    "statement": dict(help="SQL, with :name where a value goes"),
+    "--param": dict(_PAIRS, help="a value for the statement"),
+    "--master": dict(help="Spark master, where spark-submit doesn't set one"),
+    "--conf": dict(_PAIRS, help="a Spark setting"),
+    "--log-level": dict(default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"]),
+}
 
-def _print_rows(rows: DataFrame) -> int:
-    """Print rows as JSON lines, holding one partition at a time, and return their number."""
-    count = 0
-    lines = rows.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").toLocalIterator()
-    for count, (line,) in enumerate(lines, start=1):
-        print(line)
-    return count
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit code."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cartorio").setLevel(args.log_level)
+    try:
+        return 0 if args.action(spark or build_session(args.master, dict(args.conf)), args) else 1
+    except (AnalysisException, SnapshotNotFoundError, ValueError) as error:
+        parser.error(str(error))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartorio", description="Keep and query a company registry with Spark.")
-    parser.add_argument("--master", help="Spark master, where spark-submit doesn't set one")
-    parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (action, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
-        for option in options.split():
+        for option in f"{options} {_COMMON_OPTIONS}".split():
             command.add_argument(option, **_OPTIONS[option])
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit code."""
-    parser = _parser()
-    args = parser.parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("cartorio").setLevel(args.log_level)
-    try:
-        return 0 if args.action(spark or build_session(args.master), args) else 1
-    except (SnapshotNotFoundError, ValueError) as error:
-        parser.error(str(error))
+def _existing_registry(spark: SparkSession, args: Arguments) -> Registry:
+    registry = Registry(spark, args.registry)
+    if not registry.exists:
+        raise ValueError(f"there is no registry at {args.registry}")
+    return registry
+
+
+def _print(records: Iterable[dict]) -> int:
+    """Print records and return their number."""
+    count = 0
+    for count, record in enumerate(records, start=1):
+        print(json.dumps(record, default=str, ensure_ascii=False))
+    return count
+
+
+def _print_rows(rows: DataFrame) -> int:
+    """Print rows, holding one partition at a time, and return their number."""
+    return _print(row.asDict(recursive=True) for row in rows.toLocalIterator())

@@ -28,7 +28,7 @@ def archive_name(stem: Column | str) -> Column:
 
 def without_trailing_slashes(path: Column | str) -> Column:
     """A path or URL that does not end in a slash."""
-    return F.rtrim(path, F.lit("/"))
+    return F.regexp_replace(path, r"(?<!/)/++\z", "")
 
 
 def last_segment(path: Column | str) -> Column:

@@ -51,9 +51,11 @@ def open_runs(runs: DataFrame, snapshots: DataFrame, at: datetime) -> DataFrame:
     earlier = _overwritten(runs.withColumn("is_taken_over", is_taken_over), F.col("is_taken_over"), ending)
 
     last_id = runs.select(F.coalesce(F.max("id_execucao"), F.lit(0))).scalar()
-    # The window sees one row per snapshot date.
-    new_id = last_id + F.row_number().over(Window.orderBy("snapshot_date"))
-    opened = dates.withColumns({"id_execucao": new_id, "status": F.lit(RUNNING), "data_inicio_execucao": moment(at)})
+    # Distinct dates are few: the calendar bounds them.
+    in_order = dates.agg(F.sort_array(F.collect_list("snapshot_date")).alias("dates"))
+    opened = in_order.select(F.posexplode("dates").alias("place", "snapshot_date")).withColumns(
+        {"id_execucao": last_id + F.col("place") + 1, "status": F.lit(RUNNING), "data_inicio_execucao": moment(at)}
+    )
     return earlier.unionByName(conform(opened, RUNS.columns))
 
 

@@ -51,6 +51,12 @@ class Registry:
         self._tables: dict[Table, VersionedTable] = {}
         self._opening = threading.Lock()
 
+    @property
+    def exists(self) -> bool:
+        """Whether any data table has been created."""
+        folder = Folder(self.spark, self.path)
+        return any(folder.exists(table.name) for table in DATA_TABLES)
+
     def table(self, table: Table) -> VersionedTable:
         """A table for writing. Fails if it exists without one of its declared columns."""
         with self._opening:

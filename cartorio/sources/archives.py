@@ -58,7 +58,7 @@ def inspect_archives(archives: DataFrame, *keep: str) -> DataFrame:
 
 def probe_archives(archives: DataFrame, *keep: str) -> DataFrame:
     """The cheap check, which unpacks nothing: each archive's ``actual_bytes`` and whether it ``lists_members``."""
-    return map_files(_prepared(archives, keep), _probe, _DIRECTORY).select(*keep, *_DIRECTORY.names)
+    return map_files(_prepared(archives, keep), _probe, _DIRECTORY).select(*keep, *FILE_KEY, *_DIRECTORY.names)
 
 
 def unpack_members(archives: DataFrame) -> DataFrame:

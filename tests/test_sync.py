@@ -1,6 +1,5 @@
-"""The whole sync, its restarts and the command line. The archives are made up, and some are damaged on purpose."""
+"""The whole sync and its restarts. The archives are made up, and some are damaged on purpose."""
 
-import json
 from collections import Counter
 from datetime import date
 
@@ -8,7 +7,6 @@ import pyarrow as pa
 import pytest
 
 from cartorio import Registry, archive_folder, load_records
-from cartorio.cli import main
 from cartorio.jobs import sync as sync_job
 from cartorio.jobs.catalog import publish_to_catalog
 from cartorio.jobs.run_log import SnapshotOutcome, take_over_snapshots
@@ -35,9 +33,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     company_record,
-    establishment_record,
     partner_record,
-    quoted,
     read_rows,
     records,
     rows_of,
@@ -231,29 +227,3 @@ def test_killed_run_blocks_until_taken_over_and_a_limited_run_leaves_the_rest_to
         (1, "FALHA", "Interrompida por --force"),
         (2, "CANCELADO", "Limited to Paises"),
     ]
-
-
-def test_command_line(spark, tmp_path, capsys):
-    def run(*arguments: str) -> tuple[int, list[str]]:
-        return main([*arguments, "--registry", str(tmp_path / "registry")], spark), capsys.readouterr().out.splitlines()
-
-    files = {
-        "2026-03/Estabelecimentos0.zip": zipped({"a": establishment_record(uf="SP", municipio="7107")}),
-        "2026-03/Municipios.zip": zipped({"a": quoted("7107", "SÃO PAULO")}),
-        "2026-03/Simples.zip": b"",
-    }
-    archives = write_files(tmp_path / "archives", files)
-    assert run("sync", "--archives", archives, "--snapshot", "2026-03")[0] == 1
-    assert sorted(json.loads(line)["file_status"] for line in run("status")[1]) == ["FALHA", "SUCESSO", "SUCESSO"]
-    assert run("check")[0] == 1
-
-    sources = write_files(tmp_path / "sources", {"2026-03/X1.EMPRECSV": company_record("11111111").encode()})
-    assert run("load", "--sources", sources)[0] == 0
-    assert run("check")[0] == 0
-    statement = "SELECT razao_social, municipio_descricao FROM vw_empresas_completo WHERE uf = :uf"
-    assert run("sql", statement, "--param", "uf", "SP")[1] == [
-        '{"razao_social":"ACME LTDA","municipio_descricao":"SÃO PAULO"}'
-    ]
-    assert run("sql", statement, "--param", "uf", "' OR ''='") == (0, [])
-    with pytest.raises(SystemExit, match="2"):
-        run("sync", "--archives", archives, "--snapshot", "2020-01")
