@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartorio.operators.joins import lookup
+from cartorio.operators.rows import union_all
 from cartorio.sinks.scratch import Scratch
 
 # How many edges a task collapses at a time, which bounds its memory.
 _EDGES_PER_PIECE = 1_000_000
 
+# A node takes a shortcut past a fork only if that leaves it with this many links at most. Else it takes the long way.
+_LINKS_AFTER_SWAP = 64
+
 
 def edges_through(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
     """Edges ``(a, b)`` that connect nodes with equal ``shared`` columns: each to the least one, not to each other."""
@@ -93,36 +97,43 @@ def reachable_tops(edges: DataFrame) -> DataFrame:
     """Where directed edges ``(node, target)`` end: each ``top`` that a ``node`` reaches, at its least ``depth``.
 
     A top is a target without edges of its own. A node that reaches none, as in a closed ring, gets one row of nulls.
-    In each pass a node inherits the tops known to its targets, and skips every target that has just one way onwards.
-    That halves plain chains without ever adding an open link, as skipping a fork would.
+
+    Every node holds links to the tops known so far, and open links to other nodes. In each pass it inherits the tops of
+    its open targets and swaps those targets for their own, which halves every chain. Where the swap would multiply its
+    links it keeps the target instead, and inherits from it again in the next pass.
     """
     scratch = Scratch(edges.sparkSession)
     edges = scratch.keep(edges.where("node <> target").distinct())
     nodes = edges.select("node").distinct()
     below_top = nodes.selectExpr("node AS target", "false AS is_top")
     links = lookup(edges, ["target"], below_top, spread_by="node")
-    links = links.selectExpr("node", "target", "coalesce(is_top, true) AS is_top", "1 AS depth")
+    links = links.selectExpr("node", "target", "coalesce(is_top, true) AS is_top", "1L AS depth")
 
     is_top = F.col("is_top")
     # Known tops only ever grow in number or come closer, so equal totals mean that nothing changed.
     measures = dict(tops=F.count_if(is_top), depths=F.sum(F.when(is_top, F.col("depth"))), open=F.count_if(~is_top))
-    known_before = None
-    while True:
-        links, found = scratch.keep_measured(links, **measures)
+    links, found = scratch.keep_measured(links, **measures)
+    edge_count, known = found["tops"] + found["open"], None
+    while found["open"] and known != (found["tops"], found["depths"]):
         known = found["tops"], found["depths"]
-        if not found["open"] or known == known_before:
-            return nodes.join(links.where(is_top).selectExpr("node", "target AS top", "depth"), "node", "left")
-        links, known_before = _follow_open_links(links), known
+        # A link with more steps than there are edges has circled a ring, and is part of no shortest path.
+        links, found = scratch.keep_measured(_follow_open_links(links).where(F.col("depth") <= edge_count), **measures)
+    return nodes.join(links.where(is_top).selectExpr("node", "target AS top", "int(depth) AS depth"), "node", "left")
 
 
 def _follow_open_links(links: DataFrame) -> DataFrame:
     tops, open_links = links.where("is_top"), links.where("NOT is_top")
-    onwards = open_links.groupBy("node", "is_top").agg(
-        F.when(F.count("*") == 1, F.min("target")).otherwise(F.col("node")).alias("target"),
-        F.when(F.count("*") == 1, F.min("depth")).otherwise(0).alias("depth"),
-    )
-    offers = tops.unionByName(onwards).selectExpr("node AS via", "target", "depth AS further", "is_top")
-    waiting = open_links.selectExpr("node", "target AS via", "depth")
-    followed = lookup(waiting, ["via"], offers, spread_by="node", how="inner").where("node <> target")
+    forks = open_links.groupBy("node").agg(F.count("*").alias("ways")).where("ways > 1")
+    open_links = lookup(open_links, ["node"], forks, spread_by="target").fillna({"ways": 1})
+
+    # What a node offers to those that link to it: its tops, its own targets and, if it forks, itself at no extra depth.
+    stops = forks.selectExpr("node", "node AS target", "false AS is_top", "0L AS depth", "ways")
+    offers = union_all([tops.withColumn("ways", F.lit(0)), open_links.where(F.col("ways") <= _LINKS_AFTER_SWAP), stops])
+    offers = offers.selectExpr("node AS via", "target", "is_top", "depth AS further", "ways AS their_ways")
+
+    waiting = open_links.selectExpr("node", "target AS via", "depth", "ways")
+    swaps = (F.col("their_ways") == 1) | (F.col("ways") * F.col("their_ways") <= _LINKS_AFTER_SWAP)
+    is_taken = F.col("is_top") | (swaps == (F.col("target") != F.col("via")))
+    followed = lookup(waiting, ["via"], offers, spread_by="node", how="inner").where(is_taken).where("node <> target")
     reached = followed.selectExpr("node", "target", "is_top", "depth + further AS depth").unionByName(tops)
     return reached.groupBy("node", "target", "is_top").agg(F.min("depth").alias("depth"))

@@ -66,8 +66,10 @@ def test_components_when_no_task_sees_more_than_a_sliver(spark, setting, monkeyp
         ([(node, node + 1) for node in range(500)], 10),
         ([(node, (node + 1) % 101) for node in range(101)] + [(200, 0), (300, 300)], 2),
         (tangle(2, 150, 220) + [(200 + node, 200 + (node + 1) % 7) for node in range(7)] + [(203, 300)], 15),
+        ([(node, node // 2 * 2 + step) for node in range(200) for step in (2, 3)], 9),
+        ([(node, node // 10 * 10 + step) for node in range(40) for step in range(10, 20)], 6),
     ],
-    ids=["long chain", "closed ring", "forks and rings with a way out"],
+    ids=["long chain", "closed ring", "forks and rings with a way out", "narrow ladder", "wide layers"],
 )
 def test_reachable_tops(spark, passes, edges, most_passes):
     targets, expected = defaultdict(set), []
@@ -81,6 +83,21 @@ def test_reachable_tops(spark, passes, edges, most_passes):
     assert len(passes) <= most_passes
 
 
+def test_links_do_not_circle_a_ring_for_as_long_as_other_chains_take(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_LINKS_AFTER_SWAP", 1)
+    deepest, follow = [], graph._follow_open_links
+
+    def follow_and_measure(links):
+        deepest.append(links.agg({"depth": "max"}).first()[0])
+        return follow(links)
+
+    monkeypatch.setattr(graph, "_follow_open_links", follow_and_measure)
+    edges = [(node, node + step) for node in range(16) for step in (1, 2)] + [(100, 101), (101, 102), (102, 100)]
+    tops = graph.reachable_tops(edge_frame(spark, edges, "node", "target"))
+    assert_same_rows(tops.where("node IN (0, 100)").collect(), [(0, 16, 8), (0, 17, 9), (100, None, None)])
+    assert max(deepest) <= len(edges)
+
+
 def test_no_edges(spark):
     assert graph.connected_components(edge_frame(spark, [], "a", "b")).isEmpty()
     assert graph.reachable_tops(edge_frame(spark, [], "node", "target")).isEmpty()
