@@ -35,7 +35,8 @@ def listed_size(text: Column) -> Column:
 
 def sizes_agree(actual: Column, listed: Column) -> Column:
     """Whether both sizes are known and differ by no more than the tolerance."""
-    actual, listed = actual.cast("decimal(20,0)"), listed.cast("decimal(20,0)")
+    actual = actual.cast("decimal(20,0)")
+    listed = listed.cast("decimal(20,0)")
     within = F.abs(actual - listed) * 100 <= F.greatest(listed, F.lit(1)) * SIZE_TOLERANCE_PERCENT
     return F.coalesce(within, F.lit(False))
 

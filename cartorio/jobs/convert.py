@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cartorio.functions.dates import moment
 from cartorio.functions.names import archive_name
 from cartorio.jobs.processed_files import FILE_REPORT, ROW_COUNTS, ProcessedFiles
-from cartorio.model.layouts import layouts_of
 from cartorio.model.tables import FILE_KEY
 from cartorio.operators.joins import lookup
 from cartorio.operators.merging import last_per_key
@@ -43,10 +42,9 @@ def convert_archives(
     if reused is not None:
         archives = lookup(archives, FILE_KEY, reused, spread_by="file_name", how="left_anti")
     with Scratch(processed.spark) as scratch:
-        verdicts, records = unpack_records(archives, scratch)
-        usable_groups = verdicts.where("reason IS NULL").select("grupo").distinct().collect()
-        layouts = layouts_of(group for (group,) in usable_groups)
-        outcomes = conform(processed.write(records, layouts, verdicts, quarantine), _OUTCOME).fillna({"reused": False})
+        unpacked = unpack_records(archives, scratch)
+        converted = processed.write(unpacked.records, unpacked.layouts, unpacked.verdicts, quarantine)
+    outcomes = conform(converted, _OUTCOME).fillna({"reused": False})
     if reused is not None:
         outcomes = outcomes.unionByName(reused)
     outcomes = outcomes.withColumn("status", F.when(F.isnull("reason"), "done").otherwise("failed"))

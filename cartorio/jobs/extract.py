@@ -22,7 +22,9 @@ def extract_archives(archives: DataFrame, path: str, *, overwrite: bool = False)
     Members are kept as Parquet rows of numbered blocks rather than as files of their own, so a name such as ``../x``
     can do no harm and a lost task leaves no half-written member. What was extracted before stays unless ``overwrite``.
     """
-    spark, batch, pending = archives.sparkSession, unique_name(), archives
+    spark = archives.sparkSession
+    batch = unique_name()
+    pending = archives
     unpacked = FileOutputs(spark, path, _REPORT)
     if not overwrite and not unpacked.is_empty:
         extracted = unpacked.index().where("reason IS NULL")

@@ -7,10 +7,14 @@ stored tables and the constraint checks are all derived from them.
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
-TEXT, DATE, AMOUNT = "string", "date", "decimal(18,2)"
+TEXT = "string"
+DATE = "date"
+AMOUNT = "decimal(18,2)"
 
 # What happens to text longer than its field: it is cut, or its record is refused on the cleaned or delivered length.
-CUT, REFUSE_CLEANED, REFUSE_DELIVERED = "cut", "refuse_cleaned", "refuse_delivered"
+CUT = "cut"
+REFUSE_CLEANED = "refuse_cleaned"
+REFUSE_DELIVERED = "refuse_delivered"
 
 
 @dataclass(frozen=True)

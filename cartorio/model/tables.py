@@ -199,6 +199,8 @@ INGEST_PROGRESS = Table(
     key=("hour_start", "snapshot_date", "grupo", "file_name"),
 )
 
+SIDE_TABLES = (QUARANTINE, COLUMN_STATISTICS, FILE_RECEIPTS, INGEST_PROGRESS)
+
 # Deliveries: what crawlers, downloaders and earlier runs hand over.
 
 RAW_RECORDS = Table(

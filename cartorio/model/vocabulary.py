@@ -10,9 +10,12 @@ UNIT_TYPES = {"1": "Matriz", "2": "Filial"}
 UNKNOWN_UNIT_TYPE = "Desconhecido"
 
 # Values of situacao_cadastral, identificador_matriz_filial and identificador_socio that reports single out.
-ACTIVE, CLOSED = "02", "08"
+ACTIVE = "02"
+CLOSED = "08"
 HEAD_OFFICE = "1"
-CORPORATE_PARTNER, PERSON_PARTNER, FOREIGN_PARTNER = "1", "2", "3"
+CORPORATE_PARTNER = "1"
+PERSON_PARTNER = "2"
+FOREIGN_PARTNER = "3"
 
 # The code table that describes each coded column.
 CODE_GROUP_OF_COLUMN = {
@@ -41,7 +44,10 @@ MEMBER_NAME_HINTS = {
 }
 
 # Statuses of runs, of files within a run and of downloads, and the note left on a run that was taken over.
-RUNNING, SUCCEEDED, FAILED, CANCELLED = "EM_EXECUCAO", "SUCESSO", "FALHA", "CANCELADO"
+RUNNING = "EM_EXECUCAO"
+SUCCEEDED = "SUCESSO"
+FAILED = "FALHA"
+CANCELLED = "CANCELADO"
 DOWNLOADED = "BAIXADO"
 RUN_STATUSES = (RUNNING, SUCCEEDED, FAILED, CANCELLED)
 FILE_STATUSES = ("PENDENTE", "DOWNLOAD", "EXTRACAO", "PROCESSAMENTO", SUCCEEDED, FAILED)

@@ -36,7 +36,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass, tasks collapse the piece of the graph that they hold into one root per local component. A node that
     lies in several pieces links their roots, and those links are the next pass's much smaller graph.
     """
-    scratch, node_type = Scratch(edges.sparkSession), edges.schema["a"].dataType.simpleString()
+    scratch = Scratch(edges.sparkSession)
+    node_type = edges.schema["a"].dataType.simpleString()
     levels = []
     for seed in itertools.count():
         # Roots are picked by a fresh hash in every pass: picked by name, a sorted chain would lose one node per pass.
@@ -64,13 +65,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _collapse_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    piece, edges = [], 0
+    piece = []
+    edges = 0
     for batch in batches:
         piece.append(batch)
         edges += batch.num_rows
         if edges >= _EDGES_PER_PIECE:
             yield _collapse(pa.concat_batches(piece))
-            piece, edges = [], 0
+            piece = []
+            edges = 0
     if edges:
         yield _collapse(pa.concat_batches(piece))
 
@@ -78,7 +81,8 @@ def _collapse_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _collapse(edges: pa.RecordBatch) -> pa.RecordBatch:
     """Each node of some edges with the lowest-ranked node that those edges connect it to."""
     ends = pa.concat_arrays(edges.columns[:2]).dictionary_encode()
-    indices, rank = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+    indices = ends.indices.to_numpy()
+    rank = np.empty(len(ends.dictionary), np.int64)
     rank[indices] = pa.concat_arrays(edges.columns[2:]).to_numpy()
     by_rank = np.argsort(rank)
     a, b = np.split(np.argsort(by_rank)[indices], 2)
@@ -88,7 +92,8 @@ def _collapse(edges: pa.RecordBatch) -> pa.RecordBatch:
         while not np.array_equal(root, root[root]):
             root = root[root]
         apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
+        a = root[a[apart]]
+        b = root[b[apart]]
     nodes = ends.dictionary.take(by_rank)
     return pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
@@ -113,7 +118,8 @@ def reachable_tops(edges: DataFrame) -> DataFrame:
     # Known tops only ever grow in number or come closer, so equal totals mean that nothing changed.
     measures = dict(tops=F.count_if(is_top), depths=F.sum(F.when(is_top, F.col("depth"))), open=F.count_if(~is_top))
     links, found = scratch.keep_measured(links, **measures)
-    edge_count, known = found["tops"] + found["open"], None
+    edge_count = found["tops"] + found["open"]
+    known = None
     while found["open"] and known != (found["tops"], found["depths"]):
         known = found["tops"], found["depths"]
         # A link with more steps than there are edges has circled a ring, and is part of no shortest path.
@@ -122,7 +128,8 @@ def reachable_tops(edges: DataFrame) -> DataFrame:
 
 
 def _follow_open_links(links: DataFrame) -> DataFrame:
-    tops, open_links = links.where("is_top"), links.where("NOT is_top")
+    tops = links.where("is_top")
+    open_links = links.where("NOT is_top")
     forks = open_links.groupBy("node").agg(F.count("*").alias("ways")).where("ways > 1")
     open_links = lookup(open_links, ["node"], forks, spread_by="target").fillna({"ways": 1})
 

@@ -36,7 +36,8 @@ def lookup(
     threshold or ``broadcast_bytes``. The others share one shuffle of the facts. There, the rows of a hot key are split
     over several tasks by their ``spread_by`` column, and its dimension rows are repeated for each of those tasks.
     """
-    small, large = [], []
+    small = []
+    large = []
     for dimension in dimensions:
         (small if fits_broadcast(dimension, broadcast_bytes) else large).append(dimension)
     joined = _salted_join(facts, list(key), large, spread_by, how) if large else facts

@@ -10,7 +10,11 @@ from cartorio.operators.joins import lookup
 from cartorio.operators.rows import union_all
 
 # What the last write did to a row, as its ``action`` column tells.
-INSERTED, UPDATED, PROTECTED, UNTOUCHED, STREAMED = "inserted", "updated", "protected", "untouched", "streamed"
+INSERTED = "inserted"
+UPDATED = "updated"
+PROTECTED = "protected"
+UNTOUCHED = "untouched"
+STREAMED = "streamed"
 
 # Partners are delivered, and replaced, as the whole list of one company in one snapshot.
 PARTNER_LIST = ("snapshot_date", "cnpj_basico")
@@ -59,7 +63,8 @@ def partners_not_superseded(stored: DataFrame, incoming: DataFrame) -> DataFrame
     Rows known to come from the snapshot's other files stay. Otherwise a company whose partners span two files would
     lose those of the file that was loaded first.
     """
-    file_key, knows_its_file = ["snapshot_date", "source_file"], F.isnotnull("source_file")
+    file_key = ["snapshot_date", "source_file"]
+    knows_its_file = F.isnotnull("source_file")
     reloaded = incoming.select(*file_key).distinct()
     of_other_files = lookup(stored.where(knows_its_file), file_key, reloaded, spread_by="id_socio", how="left_anti")
     return partners_not_replaced(stored.where(~knows_its_file), incoming).unionByName(of_other_files)

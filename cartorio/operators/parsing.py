@@ -16,7 +16,13 @@ from cartorio.model.tables import FILE_KEY
 from cartorio.operators.rows import computed_once
 from cartorio.operators.sizing import use_idle_cores
 
-UNKNOWN_GROUP, BLANK, BAD_QUOTING, TOO_LONG, SHORT, OK = "unknown_group blank bad_quoting too_long short ok".split()
+# The outcomes of parsing a record.
+UNKNOWN_GROUP = "unknown_group"
+BLANK = "blank"
+BAD_QUOTING = "bad_quoting"
+TOO_LONG = "too_long"
+SHORT = "short"
+OK = "ok"
 
 
 def with_group(rows: DataFrame) -> DataFrame:

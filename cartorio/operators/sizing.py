@@ -22,6 +22,7 @@ def fits_broadcast(rows: DataFrame, allowance: int = -1) -> bool:
 
 def use_idle_cores(rows: DataFrame, key: Sequence[Column | str], bytes_per_task: int) -> DataFrame:
     """Deal a modest input of costly rows out to more cores. A large one is split already and is not shuffled."""
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = input_bytes(rows)
     tasks = min(cores, size // bytes_per_task)
     return rows.repartition(tasks, *key) if tasks > 1 and size < cores * _IDLE_BYTES_PER_CORE else rows

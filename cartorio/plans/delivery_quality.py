@@ -60,7 +60,8 @@ def field_dirt_profile(records: DataFrame) -> DataFrame:
     """Per group and column: how many values cleaning would trim, null, scrub or cut, and the longest value."""
     parsed = parse_records(records, trim=False).where(is_parsed())
     values = parsed.select("grupo", "tidy", F.posexplode_outer("fields").alias("position", "delivered"))
-    suspect, value = ~F.col("tidy"), F.col("value")
+    suspect = ~F.col("tidy")
+    value = F.col("value")
     values = values.withColumn("value", F.when(suspect, strip(F.col("delivered"))).otherwise(F.col("delivered")))
     # Counting per length first leaves the comparison with the declared width to a few thousand rows.
     lengths = values.groupBy("grupo", "position", F.coalesce(F.length(value), F.lit(0)).alias("length")).agg(
@@ -102,7 +103,8 @@ def duplicate_keys(records: DataFrame) -> DataFrame:
 
     Repeats are found from the keys alone. Only their records are then staged in full and compared.
     """
-    key, groups = ["snapshot_date", "grupo", "key_value"], groups_of(layout for layout in LAYOUTS if layout.key)
+    key = ["snapshot_date", "grupo", "key_value"]
+    groups = groups_of(layout for layout in LAYOUTS if layout.key)
     scratch = Scratch(records.sparkSession)
     loadable = screen_records(records, groups).where("reason IS NULL")
     loadable = scratch.keep(loadable.select(*key, "record_id", "file_name", "line_no", "record_text"))

@@ -85,7 +85,9 @@ def check_reuse(archives: DataFrame) -> DataFrame:
 
 def download_throughput(events: DataFrame) -> DataFrame:
     """Finished and failed downloads, their volume and their speed per snapshot and file group."""
-    done, size, seconds = F.col("status") == DOWNLOADED, F.col("tamanho_bytes"), F.col("duration_seconds")
+    done = F.col("status") == DOWNLOADED
+    size = F.col("tamanho_bytes")
+    seconds = F.col("duration_seconds")
     timed = done & size.isNotNull() & (seconds > 0) & (seconds < float("inf"))
     return (
         events.select("event_id", "snapshot_date", "grupo_arquivo", "status", size, seconds)

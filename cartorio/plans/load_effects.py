@@ -67,7 +67,8 @@ def delivery_changes(records: DataFrame, stored: DataFrame, layout: Layout, show
     """
     packed = f"struct({', '.join(layout.names)})"
     incoming = last_per_key(newest_delivery(records, layout), layout.key, SOURCE_POSITION)
-    old, new = stored.selectExpr(*layout.key, f"{packed} AS old"), incoming.selectExpr(*layout.key, f"{packed} AS new")
+    old = stored.selectExpr(*layout.key, f"{packed} AS old")
+    new = incoming.selectExpr(*layout.key, f"{packed} AS new")
     differing = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in layout.names)
     return (
         old.join(new, list(layout.key), "full")

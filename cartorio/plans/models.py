@@ -91,7 +91,8 @@ def closure_risk(establishments: DataFrame, companies: DataFrame) -> RiskScores:
 
 
 def _score_fold(examples: DataFrame, counts: DataFrame, fold: int) -> DataFrame:
-    held_out, training = examples.where(F.col("fold") == fold), counts.where(F.col("fold") != fold)
+    held_out = examples.where(F.col("fold") == fold)
+    training = counts.where(F.col("fold") != fold)
     # Ages count back from the newest openings; a high quantile keeps placeholder dates in the future out of it.
     totals = training.selectExpr("sum(rows)", "sum(closed)", "percentile(month_opened, 0.995, rows)")
     rows, closed, this_month = totals.first()

@@ -12,7 +12,9 @@ from cartorio.model.vocabulary import FAILED, RUNNING, SUCCEEDED, TAKEN_OVER_MES
 from cartorio.operators.joins import lookup
 from cartorio.operators.rows import conform
 
-DONE, BEING_LOADED, PENDING = "done", "running", "pending"
+DONE = "done"
+BEING_LOADED = "running"
+PENDING = "pending"
 
 
 def _has_status(status: str) -> Column:

@@ -134,7 +134,8 @@ def head_office_audit(establishments: DataFrame) -> DataFrame:
     """
     is_head_office = F.col("identificador_matriz_filial").eqNullSafe(HEAD_OFFICE)
     status = F.col("situacao_cadastral")
-    head_offices, active_branches = F.count_if(is_head_office), F.count_if(~is_head_office & (status == ACTIVE))
+    head_offices = F.count_if(is_head_office)
+    active_branches = F.count_if(~is_head_office & (status == ACTIVE))
     finding = (
         F.when(head_offices == 0, "no_head_office")
         .when(head_offices > 1, "several_head_offices")

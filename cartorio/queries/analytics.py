@@ -40,7 +40,8 @@ def adhoc_sql(
 ) -> DataFrame:
     """Answer parameterised SQL over the tables, logs and wide view; by default, a count by state and company size."""
     if statement is None:
-        statement, parameters = ESTABLISHMENTS_BY_STATE_AND_SIZE, parameters or {"status": ACTIVE}
+        statement = ESTABLISHMENTS_BY_STATE_AND_SIZE
+        parameters = parameters or {"status": ACTIVE}
     return trial_registry(spark, folder).sql(statement, parameters)
 
 

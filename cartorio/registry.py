@@ -21,6 +21,7 @@ from cartorio.model.tables import (
     MAIN_TABLES,
     PARTNERS,
     QUARANTINE,
+    SIDE_TABLES,
     STORED_POSITION,
     TAX_OPTIONS,
     Table,
@@ -47,15 +48,17 @@ class Registry:
     def __init__(self, spark: SparkSession, path: str, seed: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._folder = Folder(spark, path)
         self._seed = Folder(spark, seed) if seed else None
+        if seed and not self._seed.exists(""):
+            raise ValueError(f"there is no folder {seed} to start the registry from")
         self._tables: dict[Table, VersionedTable] = {}
         self._opening = threading.Lock()
 
     @property
     def exists(self) -> bool:
         """Whether any data table has been created."""
-        folder = Folder(self.spark, self.path)
-        return any(folder.exists(table.name) for table in DATA_TABLES)
+        return any(self._folder.exists(table.name) for table in DATA_TABLES)
 
     def table(self, table: Table) -> VersionedTable:
         """A table for writing. Fails if it exists without one of its declared columns."""
@@ -63,7 +66,8 @@ class Registry:
             if table not in self._tables:
                 path = f"{self.path}/{table.name}"
                 self._tables[table] = VersionedTable(self.spark, path, table, partial(_merge_appended, table))
-        opened, seed_name = self._tables[table], f"{table.name}.parquet"
+        opened = self._tables[table]
+        seed_name = f"{table.name}.parquet"
         is_seeded = not opened.exists and self._seed is not None and self._seed.exists(seed_name)
         opened.create(adopt=self._seed.full_path(seed_name) if is_seeded else None)
         return opened
@@ -98,8 +102,14 @@ class Registry:
         return objects
 
     def sql(self, statement: str, parameters: Mapping[str, Any] | Sequence[Any] | None = None) -> DataFrame:
-        """Answer SQL over the registry. Parameters, ``:named`` or ``?``, are bound as values and never become SQL."""
+        """Answer SQL over the registry, including its quarantine and other side tables where they exist.
+
+        Parameters, ``:named`` or ``?``, are bound as values and never become SQL.
+        """
         self.register_views()
+        for table in SIDE_TABLES:
+            if self._folder.exists(table.name):
+                self.read(table).createOrReplaceTempView(table.name)
         arguments = dict(parameters) if isinstance(parameters, Mapping) else list(parameters or ())
         return self.spark.sql(statement, args=arguments or None)
 
@@ -107,7 +117,8 @@ class Registry:
         """Measure the columns of some tables, store the figures in the registry and return all that it holds."""
         measured = {table.name: self.read(table) for table in tables}
         if measured:
-            fresh, is_outdated = column_statistics(measured), F.col("table_name").isin(*measured)
+            fresh = column_statistics(measured)
+            is_outdated = F.col("table_name").isin(*measured)
             self.table(COLUMN_STATISTICS).update(lambda stored: stored.where(~is_outdated).unionByName(fresh))
         return self.read(COLUMN_STATISTICS)
 

@@ -11,7 +11,8 @@ from cartorio.sinks.formats import write_files
 
 def write_edition(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()) -> str:
     """Write a new edition under ``path`` and return its folder. The previous one counts until this one is whole."""
-    folder, edition = Folder(rows.sparkSession, path), unique_name()
+    folder = Folder(rows.sparkSession, path)
+    edition = unique_name()
     write_files(rows, f"{folder.path}/{edition}", file_format, partition_by)
     folder.create_text(f"_editions/{edition}", "")
     return f"{folder.path}/{edition}"

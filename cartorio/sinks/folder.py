@@ -51,7 +51,8 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> bool:
         """Make a file appear whole or not at all; false if the name is taken."""
-        target, draft = self._locate(name), self._locate(f"_drafts/{unique_name()}")
+        target = self._locate(name)
+        draft = self._locate(f"_drafts/{unique_name()}")
         stream = self._file_system.create(draft, False)
         try:
             stream.write(text.encode())

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartorio.model.tables import ddl
 
-PARQUET, CSV, JSON = "parquet", "csv", "json"
+PARQUET = "parquet"
+CSV = "csv"
+JSON = "json"
 BACKENDS = (PARQUET, CSV)
 
 _OPTIONS = {

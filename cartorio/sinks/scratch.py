@@ -41,11 +41,11 @@ class Scratch:
         rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy(*partition_by).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def keep_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    def keep_measured(self, rows: DataFrame, *partition_by: str, **measures: Column) -> tuple[DataFrame, dict]:
         """Like :meth:`keep`, and evaluate aggregates over the rows on their way."""
         observation = Observation()
-        kept = self.keep(rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()]))
-        return kept, observation.get
+        observed = rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()])
+        return self.keep(observed, *partition_by), observation.get
 
     def _remove_at_exit(self) -> None:
         # The JVM may have ended first.

@@ -197,14 +197,17 @@ class VersionedTable:
 
     def _write(self, version: Version, rows: DataFrame) -> tuple[list[str], Version]:
         """Write rows without publishing them. Returns their folders, and the version with its serial moved on."""
-        serial, partition_by = self.table.serial, self.table.partition_by
-        rows, measures = conform(rows, self.table.stored_columns), [F.count("*").alias("rows")]
+        serial = self.table.serial
+        partition_by = self.table.partition_by
+        rows = conform(rows, self.table.stored_columns)
+        measures = [F.count("*").alias("rows")]
         if serial:
             # Numbered in the stage that writes: a retried task replaces all of its numbers, so none occurs twice.
             last = self._last_serial(version)
             rows = rows.withColumn(serial, F.coalesce(serial, F.monotonically_increasing_id() + (last + 1)))
             measures.append(F.greatest(F.max(serial), F.lit(last)).alias("last_serial"))
-        folder, observation = f"data/write={unique_name()}", Observation()
+        folder = f"data/write={unique_name()}"
+        observation = Observation()
         rows.observe(observation, *measures).write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
         written = observation.get
         folders = self._parts_of(folder) if written["rows"] else []

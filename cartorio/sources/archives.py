@@ -8,12 +8,14 @@ import lzma
 import zipfile
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartorio.model.layouts import GROUPS
+from cartorio.functions.names import file_group
+from cartorio.model.layouts import GROUPS, Layout, layouts_of
 from cartorio.model.tables import FILE_KEY
 from cartorio.operators.numbering import number_within
 from cartorio.operators.parsing import is_parsed, parse_records, with_group
@@ -21,9 +23,12 @@ from cartorio.sinks.scratch import Scratch
 from cartorio.sources.files import Opener, holder_of, map_files, snapshot_files
 from cartorio.sources.text import BUNDLE, bundle_records, unbundle
 
-DOWNLOAD_FAILED, MISSING, CORRUPT, NO_MEMBERS, UNKNOWN_GROUP = (
-    "download_failed missing corrupt no_members unknown_group".split()
-)
+# Why an archive is not usable.
+DOWNLOAD_FAILED = "download_failed"
+MISSING = "missing"
+CORRUPT = "corrupt"
+NO_MEMBERS = "no_members"
+UNKNOWN_GROUP = "unknown_group"
 
 # Spark reads 4096 rows of Parquet at a time, so blocks have to be small.
 _BLOCK_BYTES = 64 << 10
@@ -37,6 +42,19 @@ _BLOCKS = pa.schema({"member_no": pa.int32(), "member": pa.string(), "block_no":
 _RECORDS = pa.schema([("reason", pa.string()), ("actual_bytes", pa.int64()), *BUNDLE])
 
 
+@dataclass(frozen=True)
+class Unpacked:
+    """What some archives hold.
+
+    ``verdicts`` has a row per archive with its ``actual_bytes`` and the ``reason``, if any, why it is not usable. The
+    usable ones, which are of some ``layouts``, give ``records``, numbered by ``line_no`` across an archive's members.
+    """
+
+    verdicts: DataFrame
+    records: DataFrame
+    layouts: list[Layout]
+
+
 def archive_folder(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
     """The archives at ``<folder>/<snapshot>/*.zip``, in the shape that all archive jobs take."""
     return snapshot_files(spark, folder, "*.zip", streaming=streaming).select(
@@ -66,25 +84,27 @@ def unpack_members(archives: DataFrame) -> DataFrame:
     return map_files(_prepared(archives, ()), _read_blocks, _BLOCKS).select(*FILE_KEY, *_BLOCKS.names)
 
 
-def unpack_records(archives: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Unpack archives once, giving a verdict on each and the records of the usable ones.
-
-    A verdict has the archive's ``actual_bytes`` and the ``reason``, if any, why it is not usable; all members are
-    verified before the first record is delivered. Records are numbered by ``line_no`` across an archive's members.
+def unpack_records(archives: DataFrame, scratch: Scratch) -> Unpacked:
+    """Unpack archives once. All members of an archive are verified before its first record is delivered.
 
     A compressed stream can't be split, so one task unpacks an archive. It only writes the records to ``scratch``, from
     where the whole cluster parses them.
     """
     rows = map_files(_prepared(with_group(archives), ("archive_id", "grupo")), _read_records, _RECORDS)
+    usable_groups = F.concat_ws(" ", F.collect_set(F.when(F.isnull("reason"), file_group("file_name"))))
     # One partition per group, so that each layout reads only its own records, and the null one for the verdicts.
-    rows = scratch.keep(rows.withColumn("grupo", F.when(F.isnotnull("bundle"), F.col("grupo"))), "grupo")
-    verdicts = with_group(rows.where("grupo IS NULL").select("archive_id", *FILE_KEY, "reason", "actual_bytes"))
-    return verdicts, unbundle(rows.where("grupo IS NOT NULL"), "archive_id", *FILE_KEY, "grupo", "member")
+    rows = rows.withColumn("grupo", F.when(F.isnotnull("bundle"), F.col("grupo")))
+    rows, found = scratch.keep_measured(rows, "grupo", groups=usable_groups)
+    return Unpacked(
+        verdicts=with_group(rows.where("grupo IS NULL").select("archive_id", *FILE_KEY, "reason", "actual_bytes")),
+        records=unbundle(rows.where("grupo IS NOT NULL"), "archive_id", *FILE_KEY, "grupo", "member"),
+        layouts=layouts_of(sorted(found["groups"].split())),
+    )
 
 
 def read_archived_records(archives: DataFrame) -> DataFrame:
     """The untrimmed ``fields`` of every record that can be parsed, numbered by ``record_no`` within its archive."""
-    _, records = unpack_records(archives, Scratch(archives.sparkSession))
+    records = unpack_records(archives, Scratch(archives.sparkSession)).records
     parsed = parse_records(records, trim=False).where(is_parsed())
     numbered = number_within(parsed, ["archive_id"], "line_no", "record_no")
     return numbered.select("archive_id", "record_no", "grupo", "member", "fields")
@@ -148,10 +168,12 @@ def _opened_members(open_file: Opener) -> Iterator[zipfile.ZipExtFile]:
 
 def _read_blocks(archive: dict, open_file: Opener) -> Iterator[dict]:
     for member_no, content in enumerate(_opened_members(open_file), start=1):
-        block_no, data = 0, content.read(_BLOCK_BYTES)
+        block_no = 0
+        data = content.read(_BLOCK_BYTES)
         while data or not block_no:
             yield {"member_no": [member_no], "member": [content.name], "block_no": [block_no], "data": [data]}
-            block_no, data = block_no + 1, content.read(_BLOCK_BYTES)
+            block_no = block_no + 1
+            data = content.read(_BLOCK_BYTES)
 
 
 def _read_records(archive: dict, open_file: Opener) -> Iterator[dict]:

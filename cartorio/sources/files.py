@@ -13,6 +13,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from cartorio.functions.dates import snapshot_date_of
@@ -27,15 +28,24 @@ _TASKS_PER_CORE = 4
 # Below this, starting another Python worker costs more than it saves.
 _CONTENT_BYTES_PER_TASK = 512 << 10
 
+_BATCH_BYTES_PER_CORE = 1 << 30
+
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that works a backlog off in batches sized to the cluster, so that a stop loses little work."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def snapshot_files(spark: SparkSession, folder: str, pattern: str = "*", *, streaming: bool = False) -> DataFrame:
     """The files in the snapshot folders (``YYYY-MM`` or ``YYYY-MM-DD``) below a folder. Their bytes are not read.
 
     As a stream, files must be moved into place whole, and those of zero bytes are passed over.
     """
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_LISTING)
+    reader = (stream_reader(spark) if streaming else spark.read).format("binaryFile").schema(_LISTING)
     found = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
     if not streaming:
         # A scan would leave out files of zero bytes, which are failed downloads that must be reported.

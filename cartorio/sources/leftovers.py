@@ -23,7 +23,8 @@ from cartorio.sinks.formats import CSV, PARQUET
 from cartorio.sources.files import Opener, holder_of, map_files, snapshot_files
 
 LEFTOVER_KEY = ("snapshot_date", "stem", "file_format")
-UNREADABLE, MISSING_COLUMNS = "unreadable", "missing_columns"
+UNREADABLE = "unreadable"
+MISSING_COLUMNS = "missing_columns"
 
 _BATCH_ROWS = 20_000
 _DAMAGE = (pa.ArrowException, csv.Error, OSError, ValueError)
@@ -99,7 +100,8 @@ def _inspect(file: dict, open_file: Opener) -> Iterator[dict]:
     try:
         names, row_count = _shape(file["file_format"], open_file)
     except _DAMAGE:
-        names, row_count = None, None
+        names = None
+        row_count = None
     yield {"row_count": [row_count], "column_names": [names]}
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartorio.model.tables import RAW_RECORDS, Table, ddl
 from cartorio.operators.parsing import balanced
+from cartorio.sources.files import stream_reader
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -23,8 +24,6 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """One table as a stream that picks up each of its files once."""
-    reader = spark.readStream.schema(ddl(table.columns))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, files_per_batch).schema(ddl(table.columns))
     # Written as a pattern, the path may be a single file as well as a folder.
     return reader.parquet(f"{folder}/{{{table.name}.parquet}}")

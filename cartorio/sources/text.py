@@ -52,7 +52,8 @@ def read_source_folder(spark: SparkSession, folder: str, *, multiline: bool = Tr
 
 def split_records(stream: BinaryIO, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[pa.StringArray]:
     """The records of a stream, without their line ends, in batches."""
-    unfinished, chunk = "", stream.read(chunk_bytes)
+    unfinished = ""
+    chunk = stream.read(chunk_bytes)
     while chunk:
         following = stream.read(chunk_bytes)
         records, unfinished = _finished_records(unfinished + chunk.decode(SOURCE_ENCODING), at_end=not following)

@@ -186,7 +186,8 @@ def _webdav_entries(body: str | None) -> Iterator[tuple]:
         return
     for response in document.getElementsByTagNameNS("DAV:", "response"):
         properties = response.getElementsByTagNameNS("DAV:", "prop")
-        size, name = text(properties, "getcontentlength").strip(), unquote(_last_segment(text([response], "href")))
+        size = text(properties, "getcontentlength").strip()
+        name = unquote(_last_segment(text([response], "href")))
         yield name, int(size) if size.isdigit() else None, text(properties, "getlastmodified")
 
 
@@ -224,7 +225,8 @@ def _html_entries(body: str | None) -> list[tuple]:
         for at, (kind, href) in enumerate(block):
             if kind == "a" and href.endswith(".zip"):
                 line = _text(block[block.index(("/a", ""), at) :]).partition("\n")[0]
-                sizes, times = re.findall(r"(?i)[\d.]+ *[kmg]", line), re.findall(r"[\d-]{10} \d\d:\d\d", line)
+                sizes = re.findall(r"(?i)[\d.]+ *[kmg]", line)
+                times = re.findall(r"[\d-]{10} \d\d:\d\d", line)
                 preformatted.append((_last_segment(href), _size("".join(sizes[:1])), "".join(times[:1])))
     for cells in (_between(row, "td") for row in _between(tokens, "tr")):
         links = [href for kind, href in cells[1] if kind == "a"] if len(cells) >= 4 else []

@@ -46,7 +46,8 @@ def identity(archive: dict) -> tuple:
 def conversion(archive: dict) -> tuple[str, int, int, int]:
     if not is_convertible(archive):
         return "failed", 0, 0, 0
-    has_key, counts = group_and_number(archive["file_name"])[0] not in CODE_GROUPS, Counter()
+    has_key = group_and_number(archive["file_name"])[0] not in CODE_GROUPS
+    counts = Counter()
     for _, outcome, fields in parsed_archive(archive):
         counts[
             outcome if fields is None else "invalid" if has_key and not (fields[0] or "").strip() else "written"
@@ -124,7 +125,8 @@ def test_artifact_row_counts(spark, large_tables):
 def test_download_reuse_check(spark, large_tables):
     expected = []
     for archive in read_rows(large_tables, ZIP_ARCHIVES):
-        listed, actual = archive["listed_bytes"], None if archive["content"] is None else len(archive["content"])
+        listed = archive["listed_bytes"]
+        actual = None if archive["content"] is None else len(archive["content"])
         agrees = None not in (listed, actual) and 20 * abs(actual - listed) <= max(listed, 1)
         lists = brute_force.lists_members(archive["content"])
         expected.append((archive["archive_id"], listed, actual, agrees, lists, "keep" if agrees or lists else "fetch"))
@@ -185,7 +187,8 @@ def test_members_are_kept_exactly_and_not_unpacked_twice(spark, tmp_path):
             found[name] = found.get(name, "") + data.decode("latin-1")
         return found
 
-    first, out = {"../escape": "ação\r\n" * 100_000, "empty": ""}, str(tmp_path / "out")
+    first = {"../escape": "ação\r\n" * 100_000, "empty": ""}
+    out = str(tmp_path / "out")
     extract_archives(archive_folder(spark, write_files(tmp_path / "a", {"2026-03/Cnaes.zip": zipped(first)})), out)
     assert members() == first
 

@@ -36,9 +36,11 @@ def test_from_archives_to_answers(run, archives, tmp_path):
     code, checks = run("check", *registry)
     assert (code, [check["check_name"] for check in checks if not check["passed"]]) == (1, ["company_name"])
 
-    sources = write_files(tmp_path / "sources", {"2026-03/X1.EMPRECSV": company_record("11111111").encode()})
+    companies = f"{company_record('11111111')}\n{company_record('')}"
+    sources = write_files(tmp_path / "sources", {"2026-03/X1.EMPRECSV": companies.encode()})
     assert run("load", *registry, "--sources", sources)[0] == 0
     assert run("check", *registry)[0] == 0
+    assert run("sql", *registry, "SELECT reason FROM quarantine") == (0, [{"reason": "blank_key"}])
 
     statement = "SELECT razao_social, municipio_descricao FROM vw_empresas_completo WHERE uf = :uf"
     answer = [{"razao_social": "ACME LTDA", "municipio_descricao": "SÃO PAULO"}]
@@ -55,7 +57,13 @@ def test_broken_archive_is_named_and_fails_the_command(run, archives, tmp_path,
 
 @pytest.mark.parametrize(
     "arguments",
-    [["status"], ["sync", "--groups", "Regimes"], ["sync", "--snapshot", "2020-01"], ["sync", "--snapshot", "March"]],
+    [
+        ["status"],
+        ["init", "--seed", "no-such-folder"],
+        ["sync", "--groups", "Regimes"],
+        ["sync", "--snapshot", "2020-01"],
+        ["sync", "--snapshot", "March"],
+    ],
     ids=" ".join,
 )
 def test_wrong_use(run, archives, tmp_path, arguments):

@@ -137,7 +137,9 @@ def partner(name: str, number: str | None, company: str = "1", kind: str = "2",
 def people_found(spark, people: list[list[dict]]) -> tuple[list, set[frozenset], set[frozenset]]:
     """The matched rows, and the sets of row ids that truly are, and that were found to be, one person."""
     rows = [row | {"id_socio": 100 * person + at} for person, own in enumerate(people) for at, row in enumerate(own)]
-    matched, true, found = match_identities(frame(spark, PARTNERS, rows)).collect(), defaultdict(set), defaultdict(set)
+    matched = match_identities(frame(spark, PARTNERS, rows)).collect()
+    true = defaultdict(set)
+    found = defaultdict(set)
     for row in matched:
         true[row.id_socio // 100].add(row.id_socio)
         found[row.person_id].add(row.id_socio)
@@ -145,7 +147,8 @@ def people_found(spark, people: list[list[dict]]) -> tuple[list, set[frozenset],
 
 
 def test_identities_by_example(spark):
-    number, spellings = "***123456**", ["JOSÉ GONÇALVES"] * 2 + ["Jose  Goncalves", "JOSE GONCALVE", "JOSE GONCLAVES"]
+    number = "***123456**"
+    spellings = ["JOSÉ GONÇALVES"] * 2 + ["Jose  Goncalves", "JOSE GONCALVE", "JOSE GONCLAVES"]
     people = [
         [partner(name, number, company=str(at)) for at, name in enumerate(spellings)] + [
             partner("", number, company="2")

@@ -123,7 +123,8 @@ def test_registration_number_pads_each_part(spark):
 
 
 def test_sizes_agree_within_five_percent_of_the_listed_size(spark):
-    actual, listed = [1000, 1000, 1050, 1051, 500, 1000, None, 0, 1], [1000, 1040, 1000, 1000, 1000, None, 1000, 0, 0]
+    actual = [1000, 1000, 1050, 1051, 500, 1000, None, 0, 1]
+    listed = [1000, 1040, 1000, 1000, 1000, None, 1000, 0, 0]
     agree = evaluate(spark, numbers.sizes_agree(F.col("actual"), F.col("listed")), actual=actual, listed=listed)
     assert agree == [True, True, True, False, False, False, False, True, False]
 

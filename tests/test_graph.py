@@ -45,7 +45,8 @@ def test_components_when_no_task_sees_more_than_a_sliver(spark, setting, monkeyp
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr(graph, "_EDGES_PER_PIECE", 50)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
-    chain, star = [(node, node + 1) for node in range(1000, 2000)], [(3000, node) for node in range(3001, 3600)]
+    chain = [(node, node + 1) for node in range(1000, 2000)]
+    star = [(3000, node) for node in range(3001, 3600)]
     edges = tangle(1, 400, 250) + chain + star + [(5000, 5000)]
     neighbours, expected = defaultdict(set), {}
     for a, b in edges + [edge[::-1] for edge in edges]:

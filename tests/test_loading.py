@@ -133,7 +133,8 @@ def test_bad_leftovers_are_reported_and_stop_no_other(spark, registry):
     columns = dict.fromkeys(reversed(COMPANY_LAYOUT.names), ["1", "2"]) | {"capital_social": [1.5e15, float("nan")]}
     parquet = pa.BufferOutputStream()
     pq.write_table(pa.table(columns), parquet)
-    parquet, header = parquet.getvalue().to_pybytes(), ",".join(COMPANY_LAYOUT.names)
+    parquet = parquet.getvalue().to_pybytes()
+    header = ",".join(COMPANY_LAYOUT.names)
     contents = {
         ("Empresas1", "parquet"): parquet,
         ("Empresas2", "parquet"): parquet[:-9],

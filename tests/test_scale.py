@@ -44,7 +44,8 @@ def test_lookup_gives_the_rows_of_a_plain_join(spark, no_broadcasts, how):
 
 
 def test_lookup_spreads_hot_and_null_keys(spark, fixed_partitions):
-    facts, dimension = skewed_facts(spark, 90_000), spark.range(90_000).selectExpr("id AS key")
+    facts = skewed_facts(spark, 90_000)
+    dimension = spark.range(90_000).selectExpr("id AS key")
     assert largest_share(facts.join(dimension, "key", "left")) > 0.33
     assert largest_share(lookup(facts, ["key"], dimension, spread_by="id")) < 0.25
 

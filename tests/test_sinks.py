@@ -145,7 +145,8 @@ def test_any_text_survives_the_trip_through_a_file(spark, backend):
     chance = random.Random(5)
     pieces = ['"', '""', ",", "\\", '\\"', "\n", "\r", "\r\n", "\0", "\t", " ", "#", "é", "NA", "\\N", "a"]
     columns = {name: ["".join(chance.choices(pieces, k=chance.randint(1, 4))) for _ in range(3000)] for name in "abc"}
-    rows, path = spark.createDataFrame(pa.table(columns)), fresh_folder(spark, "trip")
+    rows = spark.createDataFrame(pa.table(columns))
+    path = fresh_folder(spark, "trip")
     write_files(rows, path, backend)
     assert rows_of(read_files(spark, path, backend, dict(rows.dtypes))) == rows_of(rows)
 

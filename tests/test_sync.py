@@ -87,7 +87,8 @@ def test_sync_snapshot(spark, tables, loaded_before, skipped, pending):
         keys = f"SELECT count(DISTINCT (file_name, key_value)) FROM ({equivalent_sql('staged_keys')})"
         partners = f"SELECT count(*) FROM ({equivalent_sql('staged_partners')})"
         _, [(staged,)] = run_sql(tables, f"SELECT ({keys}) + ({partners})", raw_records=archived_records(archives))
-        total, failed = len(archives) + len(earlier), sum(not is_convertible(archive) for archive in archives)
+        total = len(archives) + len(earlier)
+        failed = sum(not is_convertible(archive) for archive in archives)
         expected.append((day, "FALHA" if failed else "SUCESSO", total, total - failed, failed, staged + sum(earlier)))
     assert_same_rows(syncing.sync_snapshot(spark, tables).collect(), expected)
 
