@@ -19,16 +19,21 @@ from cartorio.sinks.scratch import Scratch
 _FOLDS = 3
 
 # What describes an establishment besides its age. All are coarse, so that many rows share each combination.
-_CATEGORIES = {
+_COMPANY_CATEGORIES = {"company_size": "porte_empresa", "legal_form": "natureza_juridica"}
+_CATEGORIES = _COMPANY_CATEGORIES | {
     "activity_division": "left(cnae_fiscal, 2)",
     "state": "upper(uf)",
     "unit_type": "identificador_matriz_filial",
     "has_email": "string(correio_eletronico IS NOT NULL)",
-    "company_size": "porte_empresa",
-    "legal_form": "natureza_juridica",
 }
 _CATEGORY_SLOTS = 512
 
+# A company with more establishments than this is a chain. Its size and legal form count as unknown: otherwise its rows
+# would decide what those mean for everyone, and one guess about it would shift a large share of all scores.
+_CHAIN_SIZE = 100
+# The weight with which each example is also shown without its company, so that "unknown" comes to mean "average".
+_UNKNOWN_COMPANY_WEIGHT = 0.1
+
 # The penalty is a normal prior with this spread on each category's log-odds, so its pull fades as the data grows.
 _CATEGORY_PRIOR_SPREAD = 0.2
 # Age terms are scaled up, which leaves them all but unpenalised.
@@ -71,7 +76,9 @@ def closure_risk(establishments: DataFrame, companies: DataFrame) -> RiskScores:
     """
     spark = establishments.sparkSession
     labelled = establishments.where(F.col("situacao_cadastral").isin(ACTIVE, CLOSED))
-    company_facts = companies.select("cnpj_basico", "porte_empresa", "natureza_juridica")
+    chains = establishments.groupBy("cnpj_basico").count().where(F.col("count") > _CHAIN_SIZE)
+    company_facts = companies.select("cnpj_basico", *_COMPANY_CATEGORIES.values())
+    company_facts = company_facts.join(chains, "cnpj_basico", "left_anti")
     examples = lookup(labelled, ["cnpj_basico"], company_facts, spread_by="cnpj_completo").selectExpr(
         "cnpj_completo",
         f"int(situacao_cadastral = '{CLOSED}') AS label",
@@ -107,7 +114,9 @@ def _score_fold(examples: DataFrame, counts: DataFrame, fold: int) -> DataFrame:
         regParam=1 / (_CATEGORY_PRIOR_SPREAD**2 * closed * (1 - closed / rows)),
         tol=1e-4,
     )
-    features = _with_features(training.withColumn("share_closed", F.expr("closed / rows")), this_month).cache()
+    training = training.withColumn("share_closed", F.expr("closed / rows"))
+    without_company = dict.fromkeys(_COMPANY_CATEGORIES, F.lit("")) | {"rows": F.col("rows") * _UNKNOWN_COMPANY_WEIGHT}
+    features = _with_features(training.unionByName(training.withColumns(without_company)), this_month).cache()
     try:
         # Constant features, such as unused hash slots, would make the solver fall back to an inexact method.
         selector = VarianceThresholdSelector(outputCol="varying_features")

@@ -89,9 +89,13 @@ def exact_auc(labels: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / positives / (len(labels) - positives)
 
 
-@pytest.mark.parametrize("size", ["tables", "large_tables"])
-def test_closure_risk_is_calibrated_and_no_worse_than_age_alone(spark, request, size):
+@pytest.mark.parametrize("size, with_chain", [("tables", False), ("large_tables", False), ("large_tables", True)])
+def test_closure_risk_is_calibrated_and_no_worse_than_age_alone(spark, request, size, with_chain):
     establishments, companies = read_tables(spark, request.getfixturevalue(size), ESTABLISHMENTS, COMPANIES)
+    if with_chain:
+        chain = companies.where("porte_empresa = '05'").agg(F.min("cnpj_basico")).first()[0]
+        owner = F.when(F.xxhash64("cnpj_completo") % 3 == 0, chain).otherwise(F.col("cnpj_basico"))
+        establishments = establishments.withColumn("cnpj_basico", owner)
     risk = closure_risk(establishments, companies)
     labelled = establishments.where("situacao_cadastral IN ('02', '08')").selectExpr(
         "cnpj_completo",
