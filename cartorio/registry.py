@@ -29,7 +29,7 @@ from cartorio.model.tables import (
 from cartorio.operators.merging import last_per_key, with_streamed_partners
 from cartorio.plans.downloads import combine_entries
 from cartorio.plans.estimates import column_statistics
-from cartorio.plans.view import VIEW_NAME, establishment_view
+from cartorio.plans.view import VIEW_COLUMNS, VIEW_NAME, establishment_view
 from cartorio.session import in_parallel
 from cartorio.sinks.folder import Folder
 from cartorio.sinks.versioned import VersionedTable
@@ -88,25 +88,31 @@ class Registry:
         code_tables = {group.lower(): codes.where(F.col("grupo") == group).drop("grupo") for group in CODE_GROUPS}
         return {table.name: self.read(table) for table in MAIN_TABLES} | code_tables
 
-    def wide_view(self) -> DataFrame:
-        """Every establishment with its company, tax options and decoded codes."""
-        return establishment_view(*map(self.read, (ESTABLISHMENTS, COMPANIES, TAX_OPTIONS, CODES)))
+    def wide_view(self, columns: Sequence[str] = VIEW_COLUMNS) -> DataFrame:
+        """Every establishment with its company, tax options and decoded codes; fewer ``columns`` need fewer joins."""
+        return establishment_view(*map(self.read, (ESTABLISHMENTS, COMPANIES, TAX_OPTIONS, CODES)), columns)
 
-    def register_views(self) -> dict[str, DataFrame]:
+    def register_views(self, view_columns: Sequence[str] = VIEW_COLUMNS) -> dict[str, DataFrame]:
         """Make the data tables, the logs and the wide view, as they are now, known to the session's SQL."""
         self.create_tables()
         objects = self.data_tables() | {table.name: self.read(table) for table in LOG_TABLES}
-        objects[VIEW_NAME] = self.wide_view()
+        objects[VIEW_NAME] = self.wide_view(view_columns)
         for name, rows in (objects | {CODES.name: self.read(CODES)}).items():
             rows.createOrReplaceTempView(name)
         return objects
 
-    def sql(self, statement: str, parameters: Mapping[str, Any] | Sequence[Any] | None = None) -> DataFrame:
+    def sql(
+        self,
+        statement: str,
+        parameters: Mapping[str, Any] | Sequence[Any] | None = None,
+        view_columns: Sequence[str] = VIEW_COLUMNS,
+    ) -> DataFrame:
         """Answer SQL over the registry, including its quarantine and other side tables where they exist.
 
-        Parameters, ``:named`` or ``?``, are bound as values and never become SQL.
+        Parameters, ``:named`` or ``?``, are bound as values and never become SQL. Naming the ``view_columns`` that
+        the statement uses spares it the wide view's other joins, which Spark would not leave out by itself.
         """
-        self.register_views()
+        self.register_views(view_columns)
         for table in SIDE_TABLES:
             if self._folder.exists(table.name):
                 self.read(table).createOrReplaceTempView(table.name)

@@ -1,11 +1,12 @@
 """The wide view, the searches on it and SQL over the registry."""
 
+from cartorio import Registry
 from cartorio.model.tables import COMPANIES, ESTABLISHMENTS, RUN_FILES, RUNS
 from cartorio.plans.runs import run_status
 from cartorio.plans.view import VIEW_COLUMNS, VIEW_NAME, establishment_view
 from cartorio.queries import analytics
 from cartorio.queries.equivalents import equivalent_sql
-from tests.support import NOON, assert_same_rows, frame, rows_of, run_sql
+from tests.support import NOON, assert_same_rows, frame, physical_plan, rows_of, run_sql
 
 
 def test_view_is_registered_for_sql(spark, tables):
@@ -49,6 +50,14 @@ def test_sql_reaches_tables_code_tables_and_logs_with_positional_parameters(spar
     assert_same_rows(found.collect(), run_sql(tables, statement.format("'FALHA'", codes, "'1'"))[1])
 
 
+def test_sql_on_named_view_columns_skips_the_other_joins(spark, tables, tmp_path):
+    registry = Registry(spark, str(tmp_path), seed=tables)
+    statement = f"SELECT situacao_cadastral_descricao, count(*) FROM {VIEW_NAME} GROUP BY 1"
+    narrow = registry.sql(statement, view_columns=["situacao_cadastral_descricao"])
+    assert "Join" not in physical_plan(narrow)
+    assert rows_of(narrow) == rows_of(registry.sql(statement))
+
+
 def test_status_of_a_chosen_run_lists_its_files_in_start_order(spark):
     runs = frame(spark, RUNS, [dict(id_execucao=number, data_inicio_execucao=NOON) for number in (1, 2)])
     starts = {1: None, 2: NOON, 3: NOON.replace(hour=9)}
