@@ -1,7 +1,7 @@
 """Step one of the ingest: from record text to fields."""
 
 from collections.abc import Sequence
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from cartorio.model.layouts import CODE_GROUPS, GROUPS, fields_of
 from cartorio.model.tables import FILE_KEY
 from cartorio.operators.rows import computed_once
 from cartorio.operators.sizing import use_idle_cores
+from cartorio.session import built_once
 
 # The outcomes of parsing a record.
 UNKNOWN_GROUP = "unknown_group"
@@ -90,10 +91,7 @@ def is_valid() -> Column:
     return is_parsed() & ~is_invalid()
 
 
-# These expressions are cached: building them takes hundreds of calls into the JVM, and a sync uses them a dozen times.
-
-
-@cache
+@built_once
 def _tidy(groups: tuple[str, ...], every_field: bool) -> Column:
     def test_of(group: str) -> Column:
         fields = [field if every_field or field.is_decisive else None for field in fields_of(group)]
@@ -102,7 +100,7 @@ def _tidy(groups: tuple[str, ...], every_field: bool) -> Column:
     return F.coalesce(*map(test_of, groups), F.lit(False))
 
 
-@cache
+@built_once
 def _found_fields(trim: bool) -> Column:
     values = split_fields(F.col("record_text"))
     if trim:
@@ -110,7 +108,7 @@ def _found_fields(trim: bool) -> Column:
     return F.when(~F.col("tidy"), values)
 
 
-@cache
+@built_once
 def _derived_columns() -> list[dict[str, Column]]:
     """Columns in three steps, each of which builds on the one before."""
     text, tidy, found, suspect = F.col("record_text"), F.col("tidy"), F.col("_found"), F.col("suspect_fields")

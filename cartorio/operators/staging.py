@@ -6,7 +6,6 @@ all layouts. Thirty spelled-out columns would make a generated method too large
 
 from collections.abc import Sequence
 from dataclasses import asdict
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +37,7 @@ from cartorio.model.tables import SOURCE_POSITION
 from cartorio.operators.normalizing import name_fields
 from cartorio.operators.parsing import BLANK, check_records, is_parsed, parse_records
 from cartorio.operators.rows import computed_once
+from cartorio.session import built_once
 
 _RULE = """struct<
     type: string, width: int, required: boolean, zero_padded: boolean, overflow: string, fallback: string,
@@ -94,10 +94,11 @@ def refused(records: DataFrame, groups: Sequence[str] | None = None) -> DataFram
 
 
 def _screen(parsed: DataFrame) -> DataFrame:
+    """Add the ``cleaned`` values of suspect records, and the ``reason`` why a record is not loaded."""
     return computed_once(parsed, "cleaned", _cleaned()).withColumn("reason", _refusal())
 
 
-@cache
+@built_once
 def _rules() -> Column:
     """The declared fields of each record's group, as an array that lines up with its values."""
 
@@ -108,8 +109,10 @@ def _rules() -> Column:
     return constant_map({group: rules_of(group) for group in GROUPS}, f"array<{_RULE}>")[F.col("grupo")]
 
 
-@cache
+@built_once
 def _cleaned() -> Column:
+    """The suspect fields after the four cleaning steps, in the order in which they are defined here."""
+
     def pad(value: Column, rule: Column) -> Column:
         is_null = rule["null_words_before_cut"] & is_null_word(value)
         return F.when(rule["zero_padded"], zero_pad(value, rule["width"])).when(~is_null, value)
@@ -127,8 +130,9 @@ def _cleaned() -> Column:
     return F.zip_with(F.transform(fitted, scrub), _rules(), fill)
 
 
-@cache
+@built_once
 def _refusal() -> Column:
+    """The first reason that applies, or null."""
     checks = F.arrays_zip("suspect_fields", "cleaned", _rules().alias("rule"))
 
     def is_too_wide(check: Column) -> Column:
@@ -152,19 +156,21 @@ def _staged_values() -> Column:
     return F.coalesce("cleaned", "fields")
 
 
-@cache
+@built_once
 def _key_fields() -> Column:
+    """At least the first three fields, which is as far as any key reaches."""
     leading = split_plain_fields(F.substring_index("record_text", ";", 3))
     return F.when(F.col("tidy"), leading).otherwise(F.col("suspect_fields"))
 
 
-@cache
+@built_once
 def _establishment_key(fields: str) -> Column:
+    """The full registration number, padded from the delivered parts; the parts themselves are stored unpadded."""
     number = registration_number(*[F.get(fields, index) for index in range(3)])
     return F.when(F.col("tidy"), number).otherwise(scrub_control_characters(number))
 
 
-@cache
+@built_once
 def _key_value() -> Column:
     is_establishment = F.col("grupo").isin(*ESTABLISHMENT_LAYOUT.groups)
     first_value = F.get(F.coalesce("cleaned", "key_fields"), 0)

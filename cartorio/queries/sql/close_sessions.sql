@@ -4,7 +4,8 @@ WITH closed AS (
            (count(*) FILTER (files.status = 'SUCESSO'))::INT AS arquivos_processados,
            (count(*) FILTER (files.status = 'FALHA'))::INT AS arquivos_falha,
            coalesce(sum(files.total_registros) FILTER (files.status = 'SUCESSO'), 0)::BIGINT AS total_registros,
-           try_cast(round(date_diff('microsecond', data_inicio_execucao, TIMESTAMP '2026-09-01') / 1e6) AS INT) AS duracao_segundos,
+           try_cast(round(date_diff('microsecond', data_inicio_execucao, TIMESTAMP '2026-09-01') / 1e6) AS INT)
+               AS duracao_segundos,
            runs.erro_mensagem
     FROM controle_sincronizacao AS runs LEFT JOIN controle_arquivos AS files USING (id_execucao)
     WHERE runs.status = 'EM_EXECUCAO'

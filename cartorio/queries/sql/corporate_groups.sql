@@ -2,8 +2,10 @@ WITH RECURSIVE partner_rows AS (
     SELECT * FROM socios SEMI JOIN empresas USING (cnpj_basico)
 ), links AS (
     SELECT cnpj_basico AS a, cnpj_cpf_socio[1:8] AS b FROM partner_rows
-    WHERE identificador_socio = '1' AND length(cnpj_cpf_socio) = 14 AND cnpj_cpf_socio[1:8] IN (SELECT cnpj_basico FROM empresas)
-    UNION SELECT cnpj_basico, min(cnpj_basico) OVER (PARTITION BY cnpj_cpf_socio, nome_socio_razao_social) FROM partner_rows
+    WHERE identificador_socio = '1' AND length(cnpj_cpf_socio) = 14
+        AND cnpj_cpf_socio[1:8] IN (SELECT cnpj_basico FROM empresas)
+    UNION SELECT cnpj_basico, min(cnpj_basico) OVER (PARTITION BY cnpj_cpf_socio, nome_socio_razao_social)
+    FROM partner_rows
     WHERE identificador_socio = '2' AND cnpj_cpf_socio IS NOT NULL AND nome_socio_razao_social <> ''
 ), both_ways AS (
     SELECT a, b FROM links UNION SELECT b, a FROM links

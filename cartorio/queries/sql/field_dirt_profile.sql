@@ -23,7 +23,8 @@ WITH named AS (
 SELECT grupo, column_name, count(*) AS records,
        count(*) FILTER (value <> delivered) AS padded,
        count(*) FILTER (coalesce(value, '') = '') AS empty,
-       count(*) FILTER (value IN string_split('nan NaN NAN None NONE none NULL null Null <NA> na NA N/A n/a', ' ')) AS null_words,
+       count(*) FILTER (value IN string_split('nan NaN NAN None NONE none NULL null Null <NA> na NA N/A n/a', ' '))
+           AS null_words,
        count(*) FILTER (regexp_matches(value, '[\x00\t\n\r]')) AS control_chars,
        count(*) FILTER (length(value) > width) AS over_width,
        coalesce(max(length(value)), 0)::INT AS max_length

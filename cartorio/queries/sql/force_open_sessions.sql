@@ -8,6 +8,7 @@ FROM (
     FROM controle_sincronizacao
 )
 UNION ALL BY NAME
-SELECT (SELECT coalesce(max(id_execucao), 0) FROM controle_sincronizacao) + row_number() OVER (ORDER BY snapshot_date) AS id_execucao,
+SELECT (SELECT coalesce(max(id_execucao), 0) FROM controle_sincronizacao) + row_number() OVER (ORDER BY snapshot_date)
+       AS id_execucao,
        snapshot_date, 'EM_EXECUCAO' AS status, TIMESTAMP '2026-09-01' AS data_inicio_execucao
 FROM zip_archives GROUP BY snapshot_date

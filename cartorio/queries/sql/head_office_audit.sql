@@ -1,7 +1,8 @@
 WITH companies AS (
     SELECT if(length(cnpj_basico) < 8, lpad(cnpj_basico, 8, '0'), cnpj_basico) AS company, count(*) AS establishments,
            count(*) FILTER (identificador_matriz_filial = '1') AS head_offices,
-           count(*) FILTER (identificador_matriz_filial IS DISTINCT FROM '1' AND situacao_cadastral = '02') AS active_branches,
+           count(*) FILTER (identificador_matriz_filial IS DISTINCT FROM '1' AND situacao_cadastral = '02')
+               AS active_branches,
            min(situacao_cadastral) FILTER (identificador_matriz_filial = '1') AS head_office_status
     FROM estabelecimentos GROUP BY company
 )

@@ -8,4 +8,5 @@ WITH decided AS (
     FROM empresas FULL JOIN last_companies AS incoming USING (cnpj_basico)
 )
 SELECT * FROM last_companies JOIN decided USING (cnpj_basico) WHERE action IN ('inserted', 'updated')
-UNION ALL SELECT * EXCLUDE (data_carga) FROM empresas JOIN decided USING (cnpj_basico) WHERE action IN ('untouched', 'protected')
+UNION ALL SELECT * EXCLUDE (data_carga) FROM empresas JOIN decided USING (cnpj_basico)
+WHERE action IN ('untouched', 'protected')

@@ -4,7 +4,8 @@ WITH known AS (
     UNION ALL SELECT 'Estabelecimentos', cnpj_completo, true FROM estabelecimentos
     UNION ALL SELECT 'Simples', cnpj_basico, true FROM simples
 ), judged AS (
-    SELECT *, is_known IS NULL AND rank() OVER (PARTITION BY grupo, key_value ORDER BY snapshot_date, file_name) = 1 AS is_new
+    SELECT *, is_known IS NULL AND rank() OVER (PARTITION BY grupo, key_value ORDER BY snapshot_date, file_name) = 1
+        AS is_new
     FROM staged_keys LEFT JOIN known USING (grupo, key_value)
     WHERE grupo IN ('Empresas', 'Estabelecimentos', 'Simples')
 )

@@ -1,6 +1,8 @@
 -- uses: group_layouts
 WITH grouped AS (
-    SELECT *, regexp_replace(regexp_replace(file_name, '\.zip$', ''), '^(Empresas|Estabelecimentos|Socios)\d+$', '\1') AS grupo,
+    SELECT *,
+           regexp_replace(regexp_replace(file_name, '\.zip$', ''), '^(Empresas|Estabelecimentos|Socios)\d+$', '\1')
+               AS grupo,
            regexp_extract_all(record_text || ';', '("(?:[^"]|"")*"|[^;]*);', 1) AS tokens
     FROM raw_records
 ), judged AS (
@@ -19,5 +21,6 @@ WITH grouped AS (
     ) END AS fields
     FROM judged
 )
-SELECT *, list_transform(fields, lambda value: regexp_replace(value, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g')) AS trimmed
+SELECT *, list_transform(fields, lambda value: regexp_replace(value, '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '',
+       'g')) AS trimmed
 FROM split

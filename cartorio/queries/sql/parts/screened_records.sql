@@ -15,7 +15,8 @@ WITH padded AS (
     SELECT *,
            list_transform(cut, lambda value: if(list_contains(null_words, value), NULL,
                nullif(regexp_replace(replace(value, chr(0), ''), '[\t\n\r]', ' ', 'g'), ''))) AS texts,
-           list_transform(trimmed, lambda value: if(regexp_full_match(value, '\d{1,8}') AND lpad(value, 8, '0') >= '0001',
+           list_transform(trimmed, lambda value: if(regexp_full_match(value, '\d{1,8}')
+               AND lpad(value, 8, '0') >= '0001',
                try_strptime(lpad(value, 8, '0'), '%Y%m%d')::DATE, NULL)) AS dates
     FROM cut
 )

@@ -1,5 +1,6 @@
 SELECT * FROM (
-    SELECT *, ((SELECT max(snapshot_date) FROM controle_sincronizacao WHERE status = 'SUCESSO') - snapshot_date)::INT AS days_behind
+    SELECT *, ((SELECT max(snapshot_date) FROM controle_sincronizacao WHERE status = 'SUCESSO') - snapshot_date)::INT
+        AS days_behind
     FROM (
         SELECT 'empresas' AS table_name, cnpj_basico AS key_value, snapshot_date FROM empresas
         UNION ALL SELECT 'estabelecimentos', cnpj_completo, snapshot_date FROM estabelecimentos

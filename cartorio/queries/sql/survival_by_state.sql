@@ -5,7 +5,8 @@ WITH lives AS (
     FROM estabelecimentos WHERE last_seen BETWEEN data_inicio_atividade AND snapshot_date
 ), ages AS (
     SELECT uf, age,
-           (SELECT count(*) FROM lives AS other WHERE other.uf IS NOT DISTINCT FROM lives.uf AND other.age >= lives.age) AS at_risk,
+           (SELECT count(*) FROM lives AS other WHERE other.uf IS NOT DISTINCT FROM lives.uf AND other.age >= lives.age)
+               AS at_risk,
            count(*) FILTER (is_closed) AS closed
     FROM lives GROUP BY uf, age
 )

@@ -5,9 +5,10 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import cache, wraps
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -52,6 +53,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/cartorio/{purpose}-{unique_name()}"
 
 
+def built_once(build: Callable) -> Callable:
+    """Remember the column expressions that a function builds, since each takes hundreds of calls into the JVM."""
+    per_context = cache(lambda context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: per_context(SparkContext.getOrCreate(), *arguments))
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that small ones fill the cores that large ones leave idle.
 
