@@ -29,6 +29,10 @@ MISSING = "missing"
 CORRUPT = "corrupt"
 NO_MEMBERS = "no_members"
 UNKNOWN_GROUP = "unknown_group"
+NO_LINE_ENDS = "no_line_ends"
+
+# A member that runs on for this long without a line feed is not source text, and would exhaust a task's memory.
+_LONGEST_LINE_BYTES = 256 << 20
 
 # Spark reads 4096 rows of Parquet at a time, so blocks have to be small.
 _BLOCK_BYTES = 64 << 10
@@ -114,7 +118,7 @@ def _prepared(archives: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     return archives.select(*keep, *FILE_KEY, "download_status", holder_of(archives))
 
 
-def _verify(archive: dict, open_file: Opener) -> tuple[str | None, list[zipfile.ZipInfo]]:
+def _verify(archive: dict, open_file: Opener, as_text: bool = False) -> tuple[str | None, list[zipfile.ZipInfo]]:
     """Why an archive can't be unpacked, or else its members."""
     if archive["download_status"] == "failed":
         return DOWNLOAD_FAILED, []
@@ -126,13 +130,23 @@ def _verify(archive: dict, open_file: Opener) -> tuple[str | None, list[zipfile.
         with stream, zipfile.ZipFile(stream) as opened:
             for member in opened.infolist():
                 with opened.open(member) as content:
-                    while content.read(_BLOCK_BYTES):
-                        pass
+                    longest_line = _read_through(content)
+                if as_text and longest_line > _LONGEST_LINE_BYTES:
+                    return NO_LINE_ENDS, []
             return None, opened.infolist()
     except _DAMAGE:
         return CORRUPT, []
 
 
+def _read_through(content: zipfile.ZipExtFile) -> int:
+    """Read a member to its end, which tests its checksum, and return roughly the length of its longest line."""
+    longest = current = 0
+    while block := content.read(_BLOCK_BYTES):
+        current = 0 if b"\n" in block else current + len(block)
+        longest = max(longest, current)
+    return longest
+
+
 def _size(open_file: Opener) -> int | None:
     try:
         with open_file() as stream:
@@ -177,7 +191,7 @@ def _read_blocks(archive: dict, open_file: Opener) -> Iterator[dict]:
 
 
 def _read_records(archive: dict, open_file: Opener) -> Iterator[dict]:
-    reason, members = _verify(archive, open_file)
+    reason, members = _verify(archive, open_file, as_text=True)
     if not reason and not members:
         reason = NO_MEMBERS
     if not reason and archive["grupo"] not in GROUPS:

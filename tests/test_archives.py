@@ -17,7 +17,8 @@ from cartorio.model.tables import PROCESSED_FILES, ZIP_ARCHIVES
 from cartorio.queries import archives as queries
 from cartorio.queries.operations import download_reuse_check
 from cartorio.sinks.exports import current_edition
-from cartorio.sources.archives import inspect_archives, read_archived_records
+from cartorio.sinks.scratch import Scratch
+from cartorio.sources.archives import inspect_archives, read_archived_records, unpack_records
 from cartorio.sources.leftovers import inspect_leftovers, leftover_folder
 from tests import brute_force
 from tests.brute_force import group_and_number, is_convertible, parsed_archive, read_leftover, unpack
@@ -172,6 +173,18 @@ def test_bad_checksum_in_a_later_member_withholds_all_records(spark, tmp_path):
     assert read_archived_records(archive_folder(spark, folder)).isEmpty()
 
 
+def test_member_without_line_ends_fails_only_its_archive(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cartorio.sources.archives._LONGEST_LINE_BYTES", 100_000)
+    files = {
+        "2026-03/Cnaes.zip": zipped({"a": "1;x\r" * 60_000}),
+        "2026-03/Paises.zip": zipped({"a": "1;x\n" * 60_000}),
+    }
+    with Scratch(spark) as scratch:
+        unpacked = unpack_records(archive_folder(spark, write_files(tmp_path, files)), scratch)
+        assert rows_of(unpacked.verdicts, "grupo", "reason") == [("Cnaes", "no_line_ends"), ("Paises", None)]
+        assert unpacked.records.count() == 60_000
+
+
 def test_large_archive_is_numbered_without_gaps(spark, tmp_path):
     lines = [quoted(str(number), "x") if number % 7 else "" for number in range(50_000)]
     members = {"z": "\n".join(lines[:20_000]), "a": "\n".join(lines[20_000:])}
