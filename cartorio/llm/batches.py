@@ -12,13 +12,27 @@ from pyspark.sql import functions as F
 _PORTION_BYTES = 1 << 20
 
 
-def portions(batches: Iterable[pa.RecordBatch], limit: int = _PORTION_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices with about ``limit`` bytes in their ``text`` column. No row is cut."""
+def portions(
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = _PORTION_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices with about ``limit`` bytes in a binary column. No row is cut."""
     for batch in batches:
-        for low, high in even_ranges(pc.binary_length(batch["text"]).to_numpy(), limit):
+        for low, high in even_ranges(pc.binary_length(batch[column]).to_numpy(), limit):
             yield batch.slice(low, high - low)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by a key, in batches of about ``limit`` rows that split no key."""
+    waiting = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*waiting, batch])
+        firsts = np.flatnonzero(run_starts(batch[key].to_numpy()))
+        for low, high in even_ranges(np.diff(firsts), limit):
+            yield batch.slice(firsts[low], firsts[high] - firsts[low])
+        waiting = [batch.slice(firsts[-1])]
+    yield from waiting
+
+
 def even_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive items whose sizes pass ``limit`` by one item at most."""
     firsts = np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // limit)).tolist()

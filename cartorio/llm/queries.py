@@ -3,10 +3,11 @@
 The results are audit reports: in place of texts and token lists they hold counts and SHA-256 digests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartorio.llm import bpe, mixing, quality
+from cartorio.llm import bpe, line_dedup, mixing, quality, substring_dedup, suffix_dedup, toxicity
+from cartorio.llm.columns import words_of
 from cartorio.llm.vocabulary import read_ranks
 
 # The production mix: weights that the sources take in turn, its words as a share of the corpus, and the most repeats.
@@ -44,3 +45,42 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = quality.judge_quality(read_documents(spark, folder).select("doc_id", "text"))
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """The fifth of the documents whose labels no model learns from, so that its accuracy can be measured."""
+    return (F.crc32(doc_id.cast("string")) % 5).eqNullSafe(0)
+
+
+def toxicity_model(spark: SparkSession, folder: str, documents: DataFrame) -> toxicity.ToxicityModel:
+    """A model learned from those of the documents that the folder has labels for and that are not held out."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return toxicity.train_toxicity_model(documents, labels.where(~is_held_out(F.col("doc_id"))))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, the verdict, and whether its label was held out."""
+    documents = read_documents(spark, folder)
+    scored = toxicity_model(spark, folder, documents).score(documents)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text without the runs of lines that an earlier place has, and which runs those were."""
+    cleaned = line_dedup.remove_repeated_lines(read_documents(spark, folder))
+    return cleaned.select("doc_id", "n_lines", "n_removed_lines", "removed_runs", "text")
+
+
+def repeated_word_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words lie in repeats of 35 or more, and a digest of the others."""
+    cleaned = substring_dedup.remove_repeated_words(read_documents(spark, folder), min_words=35)
+    digest = F.sha2(F.array_join(words_of(F.col("text")), " "), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def repeated_byte_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's bytes lie in repeats of 400 or more, and a digest of the others."""
+    cleaned = suffix_dedup.remove_repeated_bytes(read_documents(spark, folder), min_bytes=400)
+    n_spans = F.size("removed_spans").cast("long").alias("n_spans")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
