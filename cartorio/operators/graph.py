@@ -85,8 +85,14 @@ def _collapse(edges: pa.RecordBatch) -> pa.RecordBatch:
     rank = np.empty(len(ends.dictionary), np.int64)
     rank[indices] = pa.concat_arrays(edges.columns[2:]).to_numpy()
     by_rank = np.argsort(rank)
-    a, b = np.split(np.argsort(by_rank)[indices], 2)
-    root = np.arange(len(rank))
+    nodes = ends.dictionary.take(by_rank)
+    roots = lowest_roots(*np.split(np.argsort(by_rank)[indices], 2), len(nodes))
+    return pa.record_batch({"node": nodes, "root": nodes.take(roots)})
+
+
+def lowest_roots(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For the nodes 0 to ``count - 1``, the lowest node that the edges from ``a`` to ``b`` connect each to."""
+    root = np.arange(count)
     while a.size:
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(root, root[root]):
@@ -94,8 +100,7 @@ def _collapse(edges: pa.RecordBatch) -> pa.RecordBatch:
         apart = root[a] != root[b]
         a = root[a[apart]]
         b = root[b[apart]]
-    nodes = ends.dictionary.take(by_rank)
-    return pa.record_batch({"node": nodes, "root": nodes.take(root)})
+    return root
 
 
 def reachable_tops(edges: DataFrame) -> DataFrame:
