@@ -6,15 +6,20 @@ The results are audit reports: in place of texts and token lists they hold count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartorio.llm import bpe, line_dedup, mixing, quality, substring_dedup, suffix_dedup, toxicity
+from cartorio.llm import (
+    bpe,
+    embedding_dedup,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    quality,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+)
 from cartorio.llm.columns import words_of
 from cartorio.llm.vocabulary import read_ranks
 
-# The production mix: weights that the sources take in turn, its words as a share of the corpus, and the most repeats.
-MIX_WEIGHTS = (5, 2, 1)
-MIX_BUDGET_SHARE = 1.5
-MIX_MAX_REPEATS = 2
-
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The table of documents."""
@@ -31,11 +36,15 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def production_mix(documents: DataFrame) -> DataFrame:
+    """Sources weigh 5, 2 and 1 in turn and share one and a half times the corpus; none is taken more than twice."""
+    weights = mixing.cyclic_weights(documents, (5, 2, 1))
+    return mixing.mix_sources(documents, weights, budget_share=1.5, max_repeats=2)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the production mix takes from each document, beside its source's size and target."""
-    documents = read_documents(spark, folder)
-    weights = mixing.cyclic_weights(documents, MIX_WEIGHTS)
-    mixed = mixing.mix_sources(documents, weights, MIX_BUDGET_SHARE, MIX_MAX_REPEATS)
+    mixed = production_mix(read_documents(spark, folder))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
@@ -84,3 +93,16 @@ def repeated_byte_runs(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = suffix_dedup.remove_repeated_bytes(read_documents(spark, folder), min_bytes=400)
     n_spans = F.size("removed_spans").cast("long").alias("n_spans")
     return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies: those that share nine tenths of their three-word shingles."""
+    grouped = jaccard_join.near_duplicate_groups(read_documents(spark, folder), shingle_words=3, threshold=0.9)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and group among the vectors of its label, at a cosine of 0.98 or more."""
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
+    grouped = embedding_dedup.near_duplicate_vectors(embeddings, threshold=0.98, label_column="label")
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
