@@ -1,13 +1,14 @@
 """ZIP archives, checked and unpacked inside the tasks.
 
 An archive is a row with ``snapshot_date``, ``file_name``, ``download_status`` and either ``content`` or ``path``.
-A bad archive gives a row that says what is wrong with it and never fails the job.
+A bad archive gives a row that says what is wrong with it and never fails the job. A failing storage is not a bad
+archive: it fails the task, which Spark runs again.
 """
 
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -17,22 +18,21 @@ from pyspark.sql import functions as F
 from cartorio.functions.names import file_group
 from cartorio.model.layouts import GROUPS, Layout, layouts_of
 from cartorio.model.tables import FILE_KEY
+from cartorio.operators.joins import lookup
 from cartorio.operators.numbering import number_within
 from cartorio.operators.parsing import is_parsed, parse_records, with_group
+from cartorio.session import utc_now
 from cartorio.sinks.scratch import Scratch
 from cartorio.sources.files import Opener, holder_of, map_files, snapshot_files
 from cartorio.sources.text import BUNDLE, bundle_records, unbundle
 
 # Why an archive is not usable.
 DOWNLOAD_FAILED = "download_failed"
+NOT_DOWNLOADED = "not_downloaded"
 MISSING = "missing"
 CORRUPT = "corrupt"
 NO_MEMBERS = "no_members"
 UNKNOWN_GROUP = "unknown_group"
-NO_LINE_ENDS = "no_line_ends"
-
-# A member that runs on for this long without a line feed is not source text, and would exhaust a task's memory.
-_LONGEST_LINE_BYTES = 256 << 20
 
 # Spark reads 4096 rows of Parquet at a time, so blocks have to be small.
 _BLOCK_BYTES = 64 << 10
@@ -43,15 +43,25 @@ _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, Ov
 _VERDICT = pa.schema({"reason": pa.string(), "members": pa.list_(pa.string()), "member_bytes": pa.int64()})
 _DIRECTORY = pa.schema({"actual_bytes": pa.int64(), "lists_members": pa.bool_()})
 _BLOCKS = pa.schema({"member_no": pa.int32(), "member": pa.string(), "block_no": pa.int64(), "data": pa.binary()})
-_RECORDS = pa.schema([("reason", pa.string()), ("actual_bytes", pa.int64()), *BUNDLE])
+_FINDINGS = pa.schema(
+    {
+        "reason": pa.string(),
+        "detail": pa.string(),
+        "actual_bytes": pa.int64(),
+        "started_at": pa.timestamp("us"),
+        "unpacked_at": pa.timestamp("us"),
+    }
+)
+_RECORDS = pa.schema([*_FINDINGS, ("spoiled", pa.bool_()), *BUNDLE])
 
 
 @dataclass(frozen=True)
 class Unpacked:
     """What some archives hold.
 
-    ``verdicts`` has a row per archive with its ``actual_bytes`` and the ``reason``, if any, why it is not usable. The
-    usable ones, which are of some ``layouts``, give ``records``, numbered by ``line_no`` across an archive's members.
+    ``verdicts`` has a row per archive with its ``actual_bytes``, when work on it ``started_at`` and was ``unpacked_at``,
+    and the ``reason``, if any, why it is not usable, whose ``detail`` names the bad member and the cause. The usable
+    ones, which are of some ``layouts``, give ``records``, numbered by ``line_no`` across an archive's members.
     """
 
     verdicts: DataFrame
@@ -63,6 +73,7 @@ def archive_folder(spark: SparkSession, folder: str, *, streaming: bool = False)
     """The archives at ``<folder>/<snapshot>/*.zip``, in the shape that all archive jobs take."""
     return snapshot_files(spark, folder, "*.zip", streaming=streaming).select(
         F.xxhash64("path").alias("archive_id"),
+        "folder",
         *FILE_KEY,
         F.lit("downloaded").alias("download_status"),
         F.lit(None).cast("bigint").alias("listed_bytes"),
@@ -89,19 +100,24 @@ def unpack_members(archives: DataFrame) -> DataFrame:
 
 
 def unpack_records(archives: DataFrame, scratch: Scratch) -> Unpacked:
-    """Unpack archives once. All members of an archive are verified before its first record is delivered.
+    """Inflate archives once, testing their checksums on the way. One that fails anywhere delivers no record at all.
 
     A compressed stream can't be split, so one task unpacks an archive. It only writes the records to ``scratch``, from
     where the whole cluster parses them.
     """
     rows = map_files(_prepared(with_group(archives), ("archive_id", "grupo")), _read_records, _RECORDS)
-    usable_groups = F.concat_ws(" ", F.collect_set(F.when(F.isnull("reason"), file_group("file_name"))))
+    is_usable = F.isnull("bundle") & F.isnull("reason")
+    usable_groups = F.concat_ws(" ", F.collect_set(F.when(is_usable, file_group("file_name"))))
     # One partition per group, so that each layout reads only its own records, and the null one for the verdicts.
     rows = rows.withColumn("grupo", F.when(F.isnotnull("bundle"), F.col("grupo")))
-    rows, found = scratch.keep_measured(rows, "grupo", groups=usable_groups)
+    rows, found = scratch.keep_measured(rows, "grupo", groups=usable_groups, spoiled=F.count_if("spoiled"))
+    verdicts, bundles = rows.where("grupo IS NULL"), rows.where("grupo IS NOT NULL")
+    if found["spoiled"]:
+        spoiled = scratch.keep(verdicts.where("spoiled").select("archive_id"))
+        bundles = lookup(bundles, ["archive_id"], spoiled, spread_by="first_line_no", how="left_anti")
     return Unpacked(
-        verdicts=with_group(rows.where("grupo IS NULL").select("archive_id", *FILE_KEY, "reason", "actual_bytes")),
-        records=unbundle(rows.where("grupo IS NOT NULL"), "archive_id", *FILE_KEY, "grupo", "member"),
+        verdicts=with_group(verdicts.select("archive_id", *FILE_KEY, *_FINDINGS.names)),
+        records=unbundle(bundles, "archive_id", *FILE_KEY, "grupo", "member"),
         layouts=layouts_of(sorted(found["groups"].split())),
     )
 
@@ -118,7 +134,7 @@ def _prepared(archives: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     return archives.select(*keep, *FILE_KEY, "download_status", holder_of(archives))
 
 
-def _verify(archive: dict, open_file: Opener, as_text: bool = False) -> tuple[str | None, list[zipfile.ZipInfo]]:
+def _verify(archive: dict, open_file: Opener) -> tuple[str | None, list[zipfile.ZipInfo]]:
     """Why an archive can't be unpacked, or else its members."""
     if archive["download_status"] == "failed":
         return DOWNLOAD_FAILED, []
@@ -130,23 +146,13 @@ def _verify(archive: dict, open_file: Opener, as_text: bool = False) -> tuple[st
         with stream, zipfile.ZipFile(stream) as opened:
             for member in opened.infolist():
                 with opened.open(member) as content:
-                    longest_line = _read_through(content)
-                if as_text and longest_line > _LONGEST_LINE_BYTES:
-                    return NO_LINE_ENDS, []
+                    while content.read(_BLOCK_BYTES):
+                        pass
             return None, opened.infolist()
     except _DAMAGE:
         return CORRUPT, []
 
 
-def _read_through(content: zipfile.ZipExtFile) -> int:
-    """Read a member to its end, which tests its checksum, and return roughly the length of its longest line."""
-    longest = current = 0
-    while block := content.read(_BLOCK_BYTES):
-        current = 0 if b"\n" in block else current + len(block)
-        longest = max(longest, current)
-    return longest
-
-
 def _size(open_file: Opener) -> int | None:
     try:
         with open_file() as stream:
@@ -191,11 +197,38 @@ def _read_blocks(archive: dict, open_file: Opener) -> Iterator[dict]:
 
 
 def _read_records(archive: dict, open_file: Opener) -> Iterator[dict]:
-    reason, members = _verify(archive, open_file, as_text=True)
-    if not reason and not members:
-        reason = NO_MEMBERS
-    if not reason and archive["grupo"] not in GROUPS:
-        reason = UNKNOWN_GROUP
-    yield {"reason": [reason], "actual_bytes": [_size(open_file)]}
-    if not reason:
-        yield from bundle_records((content.name, content) for content in _opened_members(open_file))
+    """An archive's records and then its verdict, which calls it ``spoiled`` if it failed after giving some."""
+    verdict = {"started_at": utc_now(), "actual_bytes": _size(open_file)}
+    if archive["download_status"] == "failed":
+        verdict["reason"] = DOWNLOAD_FAILED
+    elif verdict["actual_bytes"] is None:
+        verdict["reason"] = MISSING
+    else:
+        verdict |= yield from _read_members(open_file, archive["grupo"])
+    yield {name: [value] for name, value in (verdict | {"unpacked_at": utc_now()}).items()}
+
+
+def _read_members(open_file: Opener, group: str) -> Generator[dict, None, dict]:
+    """Yields bundles of records, and returns what is wrong with the archive."""
+    reading = "archive"
+    has_delivered = False
+
+    def members(opened: zipfile.ZipFile) -> Iterator[tuple[str, zipfile.ZipExtFile]]:
+        nonlocal reading
+        for member in opened.infolist():
+            reading = f"member {member.filename}"
+            with opened.open(member) as content:
+                yield member.filename, content
+
+    try:
+        with open_file() as stream, zipfile.ZipFile(stream) as opened:
+            if not opened.infolist():
+                return {"reason": NO_MEMBERS}
+            if group not in GROUPS:
+                return {"reason": UNKNOWN_GROUP}
+            for bundles in bundle_records(members(opened)):
+                has_delivered = True
+                yield bundles
+    except _DAMAGE as error:
+        return {"reason": CORRUPT, "detail": f"{reading}: {error}", "spoiled": has_delivered}
+    return {}

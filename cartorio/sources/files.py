@@ -4,7 +4,9 @@ A file row either holds its bytes in ``content`` or points to them with ``path``
 streams, so they may be larger than a task's memory and than the 2 GB that Spark allows for one value.
 """
 
+import io
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from urllib.parse import quote
 
@@ -20,7 +22,7 @@ from cartorio.functions.dates import snapshot_date_of
 from cartorio.functions.names import last_segment, percent_decode
 from cartorio.operators.sizing import use_idle_cores
 
-Opener = Callable[[], pa.NativeFile]
+Opener = Callable[[], "pa.BufferReader | StoredFile"]
 
 # A path says nothing about the work behind it, so paths are dealt out finely and idle cores take the next ones.
 _TASKS_PER_CORE = 4
@@ -33,6 +35,47 @@ _BATCH_BYTES_PER_CORE = 1 << 30
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+class StorageError(Exception):
+    """The storage failed to deliver a file, which says nothing about the file. The task fails, and Spark retries it."""
+
+
+class StoredFile(io.RawIOBase):
+    """An open file whose read errors can't be mistaken for the ``OSError`` that parsers raise about bad content."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file = file
+        self._size = file.size()
+        self._position = 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def size(self) -> int:
+        return self._size
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("a position before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer) -> int:
+        wanted = min(len(buffer), self._size - self._position)
+        with _storage_errors():
+            data = self._file.read_at(wanted, self._position) if wanted > 0 else b""
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+
 def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that works a backlog off in batches sized to the cluster, so that a stop loses little work."""
     if files_per_batch:
@@ -55,9 +98,10 @@ def snapshot_files(spark: SparkSession, folder: str, pattern: str = "*", *, stre
 
 
 def in_snapshot_folders(rows: DataFrame) -> DataFrame:
-    """The rows whose ``path`` lies in a snapshot's folder, with that ``snapshot_date`` and the ``file_name``."""
+    """The rows whose ``path`` lies in a snapshot's ``folder``, with that, its ``snapshot_date`` and the ``file_name``."""
     folder = F.split_part("path", F.lit("/"), F.lit(-2))
-    named = rows.withColumns({"snapshot_date": snapshot_date_of(folder), "file_name": last_segment("path")})
+    places = {"folder": folder, "snapshot_date": snapshot_date_of(folder), "file_name": last_segment("path")}
+    named = rows.withColumns(places)
     return named.where("snapshot_date IS NOT NULL")
 
 
@@ -70,7 +114,7 @@ def map_files(files: DataFrame, read: Callable[[dict, Opener], Iterator[dict]],
     """The rows that ``read(file, open_file)`` yields for each file, after the file's other columns.
 
     ``read`` yields batches as dictionaries of columns; those of the ``schema`` that it leaves out are null.
-    ``open_file()`` raises ``FileNotFoundError`` if the file is gone.
+    ``open_file()`` raises ``FileNotFoundError`` if the file is gone; any :class:`StorageError` must pass.
     """
     holder = holder_of(files)
     carried = [column for column in files.schema if column.name != holder]
@@ -97,11 +141,26 @@ def _column(values, size: int, arrow_type: pa.DataType) -> pa.Array:
     return pa.nulls(size, arrow_type) if values is None else pa.array(values, arrow_type)
 
 
-def _open(content_or_path: pa.Scalar) -> pa.NativeFile:
+@contextmanager
+def _storage_errors() -> Iterator[None]:
+    try:
+        yield
+    except FileNotFoundError:
+        raise
+    except (OSError, pa.ArrowException) as error:
+        raise StorageError(str(error)) from error
+
+
+def _open(content_or_path: pa.Scalar) -> pa.BufferReader | StoredFile:
     if not content_or_path.is_valid:
         raise FileNotFoundError("the file has no content")
     if pa.types.is_binary(content_or_path.type) or pa.types.is_large_binary(content_or_path.type):
         return pa.BufferReader(content_or_path.as_buffer())
     uri = quote(content_or_path.as_py(), safe="/:@").replace("s3a://", "s3://", 1)
+    with _storage_errors():
+        return StoredFile(_open_uri(uri))
+
+
+def _open_uri(uri: str) -> pa.NativeFile:
     file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
     return file_system.open_input_file(path)

@@ -5,7 +5,7 @@ it, so one task has to walk through a file. It does nothing but find the record
 records on in bundles. Everything that costs time per record is done later, by the whole cluster.
 """
 
-import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
@@ -30,11 +30,11 @@ _RECORDS_PER_BUNDLE = 256
 _CHUNK_BYTES = 4 << 20
 _RECORDS_KEPT_TOGETHER = 100_000
 
-# A quote that is still open after this much text is a stray one: its line becomes a badly quoted record of its own.
-_LONGEST_QUOTED_TEXT = 16 << 20
-
-# A line that ends inside a quoted field.
-_ENDS_QUOTED = r'(?:(?:"(?:[^"]|"")*")?(?:[^";][^;]*)?;)*"(?:[^"]|"")*'
+# A line that ends inside a quoted field, if it begins outside of one and if it begins inside one.
+_QUOTED_TEXT = '(?:[^"]|"")*'
+_REST_OF_FIELD = '(?:[^";][^;]*)?;'
+_ENDS_QUOTED = f'(?:(?:"{_QUOTED_TEXT}")?{_REST_OF_FIELD})*"{_QUOTED_TEXT}'
+_STAYS_QUOTED = f'{_QUOTED_TEXT}(?:"{_REST_OF_FIELD}{_ENDS_QUOTED})?'
 
 
 def read_source_folder(spark: SparkSession, folder: str, *, multiline: bool = True) -> DataFrame:
@@ -51,15 +51,20 @@ def read_source_folder(spark: SparkSession, folder: str, *, multiline: bool = Tr
 
 
 def split_records(stream: BinaryIO, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[pa.StringArray]:
-    """The records of a stream, without their line ends, in batches."""
-    unfinished = ""
-    chunk = stream.read(chunk_bytes)
-    while chunk:
-        following = stream.read(chunk_bytes)
-        records, unfinished = _finished_records(unfinished + chunk.decode(SOURCE_ENCODING), at_end=not following)
-        if len(records):
-            yield records
-        chunk = following
+    """The records of a stream, without their line ends, in batches. Records and lines may be of any length.
+
+    A quote that is still open at the stream's end is a stray one: from its line on, each line is a record.
+    """
+    unfinished: list[pa.StringArray] = []
+    for lines in _line_batches(stream, chunk_bytes):
+        ends = np.flatnonzero(_ends_record(lines, starts_quoted=bool(unfinished))) + 1
+        if len(ends):
+            bounds = np.append(0, ends + sum(map(len, unfinished)))
+            yield _without_carriage_return(_join_runs(pa.concat_arrays([*unfinished, lines]), bounds, "\n"))
+            unfinished, lines = [], lines[ends[-1] :]
+        if len(lines):
+            unfinished.append(lines)
+    yield from map(_without_carriage_return, unfinished)
 
 
 def bundle_records(members: Iterable[tuple[str, BinaryIO]]) -> Iterator[dict]:
@@ -102,31 +107,40 @@ def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return in_snapshot_folders(lines)
 
 
-def _finished_records(text: str, at_end: bool) -> tuple[pa.StringArray, str]:
-    """The records that end within some text, and the rest of the text.
-
-    All lines are tested at once for ending inside a quoted field. Only the few that do are followed up one by one.
-    """
-    if at_end and not text.endswith("\n"):
-        text += "\r\n"
-    lines = pc.split_pattern(pa.array([text]), "\n").values
-    finished = len(lines) - 1
-    starts_record = np.ones(len(lines), dtype=bool)
-    ends_quoted = pc.match_substring_regex(lines[:finished], f"^{_ENDS_QUOTED}$")
-    for first in pc.indices_nonzero(ends_quoted).to_pylist():
-        if not starts_record[first]:
-            continue
-        closing = (n for n in range(first + 1, finished) if not re.fullmatch(_ENDS_QUOTED, '"' + lines[n].as_py()))
-        last = next(closing, None)
-        if last is not None:
-            starts_record[first + 1 : last + 1] = False
-        elif not at_end and lines[first:].nbytes <= _LONGEST_QUOTED_TEXT:
-            finished = first
-            break
-    records = _join_runs(lines, np.flatnonzero(starts_record[: finished + 1]), "\n")
-    if "\r" in text:
-        records = pc.if_else(pc.ends_with(records, "\r"), pc.utf8_slice_codeunits(records, 0, -1), records)
-    return records, "\n".join(lines[finished:].to_pylist())
+def _line_batches(stream: BinaryIO, chunk_bytes: int) -> Iterator[pa.StringArray]:
+    """Whole lines without their line feeds. A last line that has no line end is given a carriage return."""
+    begun: list[bytes] = []
+    while chunk := stream.read(chunk_bytes):
+        ended, line_feed, rest = chunk.rpartition(b"\n")
+        if line_feed:
+            yield pc.split_pattern(pa.array([b"".join([*begun, ended]).decode(SOURCE_ENCODING)]), "\n").values
+            begun = []
+        begun.append(rest)
+    if any(begun):
+        yield pa.array([b"".join([*begun, b"\r"]).decode(SOURCE_ENCODING)])
+
+
+def _ends_record(lines: pa.StringArray, starts_quoted: bool) -> np.ndarray:
+    """Which lines end outside a quoted field. All are tested at once; only the few that open one are followed up."""
+    ends_record = np.ones(len(lines), dtype=bool)
+    opening = pc.indices_nonzero(pc.match_substring_regex(lines, f"^{_ENDS_QUOTED}$")).to_pylist()
+    if starts_quoted:
+        opening.insert(0, -1)
+    if opening:
+        closing = pc.indices_nonzero(pc.invert(pc.match_substring_regex(lines, f"^{_STAYS_QUOTED}$"))).to_pylist()
+        closing.append(len(lines))
+        next_record = -1
+        for first in opening:
+            if first >= next_record:
+                last = closing[bisect_right(closing, first)]
+                ends_record[max(first, 0) : last] = False
+                next_record = last + 1
+    return ends_record
+
+
+def _without_carriage_return(records: pa.StringArray) -> pa.StringArray:
+    has_one = pc.ends_with(records, "\r")
+    return pc.if_else(has_one, pc.utf8_slice_codeunits(records, 0, -1), records) if has_one.true_count else records
 
 
 def _join_runs(texts: pa.StringArray, bounds: np.ndarray, separator: str) -> pa.StringArray:

@@ -54,11 +54,22 @@ def test_quote_that_never_closes_spoils_only_its_own_line():
     assert split('a\n"b;c\nd\ne\n', chunk_bytes=3) == ["a", '"b;c', "d", "e"]
 
 
-def test_stray_quote_does_not_hold_back_a_long_file(monkeypatch):
-    monkeypatch.setattr(text, "_LONGEST_QUOTED_TEXT", 100)
-    batches = list(text.split_records(io.BytesIO(b'"stray\n' + b"a;b\n" * 1000), chunk_bytes=64))
-    assert sum(map(len, batches)) == 1001
-    assert max(map(len, batches)) < 50
+@pytest.mark.parametrize("chunk_bytes", [50_000, 4 << 20, 64 << 20])
+def test_quoted_field_of_many_megabytes_is_one_record(chunk_bytes):
+    long_record = quoted("1", f"{'x' * 1000};{company_record('9')}\n" * 24_000)
+    assert split(f"a\n{long_record}\nb", chunk_bytes) == ["a", long_record, "b"]
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
+@given(st.text('a;"\n\r', max_size=30), st.integers(1, 10))
+def test_even_badly_quoted_text_is_cut_alike_at_any_chunk_size(source, chunk_bytes):
+    assert split(source, chunk_bytes) == split(source)
+
+
+def test_registration_number_that_a_nul_would_shorten_is_refused(spark):
+    delivery = records(spark, (MARCH, "Estabelecimentos0.zip", [establishment_record("1111\x00111")]))
+    assert rows_of(refused(delivery), "reason") == [("short_key",)]
+    assert stage(delivery, ESTABLISHMENT_LAYOUT).isEmpty()
 
 
 def test_random_text_is_parsed_like_the_plain_parser_does(spark):
