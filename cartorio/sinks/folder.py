@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can write to."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from cartorio.session import unique_name
@@ -17,6 +18,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._file_system, self._root = hadoop_path(spark, self.path)
+        self._java = spark._jvm.java
 
     def _locate(self, name: str):
         return self._root.suffix(f"/{name}")
@@ -59,4 +61,20 @@ class Folder:
         finally:
             stream.close()
         self._file_system.mkdirs(target.getParent())
-        return not self._file_system.exists(target) and self._file_system.rename(draft, target)
+        try:
+            return self._claim(draft, target)
+        finally:
+            self._file_system.delete(draft, False)
+
+    def _claim(self, draft, target) -> bool:
+        """Give a draft its name unless that is taken. A local rename would overwrite, but a hard link never does."""
+        if self._file_system.getUri().getScheme() != "file":
+            return not self._file_system.exists(target) and self._file_system.rename(draft, target)
+        paths = [self._java.io.File(self._file_system.makeQualified(path).toUri()).toPath() for path in (target, draft)]
+        try:
+            self._java.nio.file.Files.createLink(*paths)
+        except Py4JJavaError:
+            if self._file_system.exists(target):
+                return False
+            raise
+        return True

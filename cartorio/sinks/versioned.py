@@ -16,15 +16,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartorio.model.tables import Table, ddl
-from cartorio.operators.rows import conform, no_rows
+from cartorio.operators.rows import conform, in_few_files, no_rows
 from cartorio.session import unique_name
 from cartorio.sinks.folder import Folder
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Appended rows are folded in once they are this large a share of the table, or this many folders.
+# Appended rows are folded into the table once they are this large a share of it.
 _COMPACTION_SHARE = 0.25
-_COMPACTION_FOLDERS = 32
+
+# Until then, this many appends are packed into one, which leaves the table alone.
+_APPENDS_PER_PACK = 32
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -111,19 +113,21 @@ class VersionedTable:
                 version = self._rewritten(version, lambda stored: survivors(stored, self._scan(added)), near=added)
                 self._publish(replace(version, folders=[*version.folders, *added]))
 
-    def append(self, rows: DataFrame, batch: StreamBatch | None = None) -> None:
-        """Add rows at a cost that depends on them alone; readers merge them in until the next compaction.
+    def append(self, rows: DataFrame, batch: StreamBatch | None = None) -> DataFrame:
+        """Add rows at a cost that depends on them alone, and return them as written.
 
-        A stream's batch is recorded with its rows, so one that is replayed after a restart is ignored.
+        Readers merge them in until the next compaction. A stream's batch is recorded with its rows, so one that is
+        replayed after a restart is ignored.
         """
         with self._writing:
             if batch and self.has_seen(batch):
-                return
+                return self._scan([])
             last_batches = self.version.last_batches | ({batch.stream: batch.number} if batch else {})
             added, version = self._write(self.version, rows)
             self._publish(replace(version, appended=[*version.appended, *added], last_batches=last_batches))
-            if len(self.version.appended) >= _COMPACTION_FOLDERS:
-                self.compact()
+            if len(set(map(_write_of, self.version.appended))) >= _APPENDS_PER_PACK:
+                self._pack_appends()
+            return self._scan(added)
 
     def compact(self) -> None:
         """Fold appended rows in and copy adopted files, so that reading is a plain scan of the table's own files."""
@@ -163,6 +167,13 @@ class VersionedTable:
         written = (part for write in self._folder.children("data") for part in self._parts_of(f"data/{write}"))
         return [f"{self.path}/{folder}" for folder in written if folder not in used]
 
+    def _pack_appends(self) -> None:
+        self.compact_if_worthwhile()
+        if self.version.appended:
+            rows = in_few_files(self._scan(self.version.appended), *filter(None, [self.table.partition_by]))
+            packed, version = self._write(self.version, rows)
+            self._publish(replace(version, appended=packed))
+
     def _require_columns(self, found: Sequence[str], where: str) -> None:
         missing = [name for name in self.table.columns if name not in found]
         if missing:
@@ -231,5 +242,9 @@ class VersionedTable:
         self.version = version
 
 
+def _write_of(folder: str) -> str:
+    return folder.split("/")[1]
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("/")[2]

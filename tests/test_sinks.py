@@ -2,6 +2,7 @@
 
 import json
 import random
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,6 +16,7 @@ from cartorio.model.tables import RUN_FILES, RUNS, Table
 from cartorio.session import fresh_folder, in_parallel, shared_folder
 from cartorio.sinks import versioned
 from cartorio.sinks.exports import current_edition
+from cartorio.sinks.folder import Folder
 from cartorio.sinks.formats import read_files, resolve_backend, write_files
 from cartorio.sinks.scratch import Scratch
 from cartorio.sinks.versioned import ConcurrentWriteError, MissingColumnsError, StreamBatch, VersionedTable
@@ -92,16 +94,23 @@ def test_replayed_batch_is_ignored_even_after_compaction(spark, open_notes):
     assert rows_of(table.read(), "text") == [("once",), ("other",)]
 
 
-def test_small_appends_leave_a_large_table_alone_until_they_pile_up(spark, open_notes, monkeypatch):
-    monkeypatch.setattr(versioned, "_COMPACTION_FOLDERS", 2)
+def test_small_appends_are_packed_together_and_leave_a_large_table_alone(spark, open_notes, monkeypatch):
+    monkeypatch.setattr(versioned, "_APPENDS_PER_PACK", 2)
     table = open_notes()
     table.update(lambda _: spark.range(5000).selectExpr("'a' AS topic", "uuid() AS text"))
     settled = table.version.folders
-    table.append(notes(spark, "a:1"))
-    table.compact_if_worthwhile()
+    for note in ("a:1", "a:2", "a:3"):
+        table.append(notes(spark, note))
+        table.compact_if_worthwhile()
     assert table.version.folders == settled and len(table.version.appended) == 1
-    table.append(notes(spark, "a:2"))
-    assert len(table.version.appended) < 2 and table.read().count() == 5002
+    assert table.read().count() == table.read().select("id").distinct().count() == 5003
+
+
+def test_race_for_a_version_has_exactly_one_winner(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    for race in range(60):
+        won = in_parallel(spark, *[partial(folder.create_text, f"versions/{race}", str(writer)) for writer in range(4)])
+        assert sum(won) == 1 and folder.read_text(f"versions/{race}") == str(won.index(True))
 
 
 def test_missing_columns_are_named(spark, open_notes, tmp_path):
