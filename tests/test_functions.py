@@ -87,15 +87,6 @@ CASES = {
     codes.status_label: {"02": "Ativa", "08": "Baixada", "2": "2", None: None},
     codes.size_label: {"00": "Não Informado", "07": "07", None: None},
     codes.unit_type_label: {"1": "Matriz", "2": "Filial", "3": "Desconhecido", None: "Desconhecido"},
-    html.text_of: {"<b title='>'>P&amp;D</b>&nbsp;&#233;&#x41; a < b": "P&D\xa0éA a < b", "&#99999999;": "&#99999999;"},
-    html.link_targets: {
-        """<A HREF='a'><a class="f" href = "b c"><a href=d><abbr href="e"><a data-href="f"><a title="href=g">""": [
-            "a",
-            "b c",
-            "d",
-        ]
-    },
-    html.visible_markup: {"a<!-- <a href='x'> -->b<SCRIPT>c</script>d<!-- open": "abd"},
 }
 
 
@@ -109,6 +100,14 @@ def test_function_of_one_text(spark, function):
     assert dict(zip(cases, evaluate(spark, function(F.col("value")), value=list(cases)))) == cases
 
 
+def test_html_text_and_links():
+    assert html.text_of("<b title='>'>P&amp;D</b>&nbsp;&#233;&#x41; a < b&period;") == "P&D\xa0éA a < b."
+    assert html.text_of("&#99999999;") == "\N{REPLACEMENT CHARACTER}"
+    links = """<A HREF='a'><a class="f" href = "b c"><a href=d><abbr href="e"><a data-href="f"><a title="href=g">"""
+    assert html.link_targets(links) == ["a", "b c", "d"]
+    assert html.visible_markup("a<!-- <a href='x'> -->b<SCRIPT>c</script>d<!-- open") == "abd"
+
+
 def test_zero_pad_never_cuts(spark):
     padded = evaluate(spark, text.zero_pad(F.col("key"), 4), key=["1", "", "12345", None])
     assert padded == ["0001", "0000", "12345", None]
