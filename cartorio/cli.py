@@ -21,10 +21,12 @@ from cartorio.jobs.sync import SnapshotNotFoundError, sync
 from cartorio.model.layouts import CODE_GROUPS, GROUPS, layouts_of, resolve_groups
 from cartorio.model.tables import COMPANIES, ESTABLISHMENTS, FILE_RECEIPTS, RUN_FILES, RUNS, TAX_OPTIONS
 from cartorio.operators.parsing import in_groups
+from cartorio.plans.discovery import published_archives
 from cartorio.plans.runs import run_status
 from cartorio.plans.table_quality import view_quality_gate
 from cartorio.registry import Registry
 from cartorio.session import build_session, utc_now
+from cartorio.sinks.exports import current_edition
 from cartorio.sinks.formats import PARQUET
 from cartorio.sinks.scratch import Scratch
 from cartorio.sources.archives import archive_folder
@@ -43,10 +45,19 @@ def _init(spark: SparkSession, args: Arguments) -> bool:
 
 def _sync(spark: SparkSession, args: Arguments) -> bool:
     """Load a snapshot from its archives, skipping finished work."""
-    options = dict(groups=args.groups, force=args.force, take_over=args.take_over, reuse=args.reuse)
-    outcomes = sync(Registry(spark, args.registry), archive_folder(spark, args.archives), args.snapshot, **options)
+    outcomes = sync(
+        Registry(spark, args.registry),
+        archive_folder(spark, args.archives),
+        args.snapshot,
+        manifest=published_archives(spark.read.parquet(args.listings)) if args.listings else None,
+        groups=args.groups,
+        force=args.force,
+        take_over=args.take_over,
+        reuse=args.reuse or bool(args.leftovers),
+        leftovers=leftover_folder(spark, args.leftovers) if args.leftovers else None,
+    )
     if not _print(map(asdict, outcomes)):
-        raise SnapshotNotFoundError(f"there are no snapshot folders with archives in {args.archives}")
+        raise SnapshotNotFoundError(f"there are no snapshot folders with archives in {args.listings or args.archives}")
     return not any(outcome.failed_files for outcome in outcomes)
 
 
@@ -81,7 +92,7 @@ def _convert(spark: SparkSession, args: Arguments) -> bool:
     leftovers = leftover_folder(spark, args.leftovers) if args.leftovers else None
     processed = ProcessedFiles(spark, args.out, args.backend)
     outcomes = convert_archives(archive_folder(spark, args.archives), processed, reuse=args.reuse, leftovers=leftovers)
-    _print_rows(conversion_report(outcomes).orderBy("snapshot_date"))
+    _print_rows(conversion_report(outcomes, with_paths=True).orderBy("snapshot_date"))
     return outcomes.where("reason IS NOT NULL").isEmpty()
 
 
@@ -106,8 +117,9 @@ def _sql(spark: SparkSession, args: Arguments) -> bool:
 
 
 def _export(spark: SparkSession, args: Arguments) -> bool:
-    """Export the wide view as CSV files per state."""
-    _print_rows(export_by_state(_existing_registry(spark, args).wide_view(), args.out).orderBy("uf"))
+    """Export the wide view as CSV files per state, and tell the folder of this edition."""
+    totals = export_by_state(_existing_registry(spark, args).wide_view(), args.out)
+    _print_rows(totals.withColumn("edition", F.lit(current_edition(spark, args.out))).orderBy("uf"))
     return True
 
 
@@ -117,9 +129,18 @@ def _catalog(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
+def _unused(spark: SparkSession, args: Arguments) -> bool:
+    """List the folders of superseded table versions, which a retention job may remove."""
+    _print({"folder": folder} for folder in _existing_registry(spark, args).unused_folders())
+    return True
+
+
 _COMMANDS = {
     "init": (_init, "--registry --seed"),
-    "sync": (_sync, "--registry --archives --snapshot --groups --codes-only --force --take-over --no-reuse"),
+    "sync": (
+        _sync,
+        "--registry --archives --listings --snapshot --groups --codes-only --force --take-over --reuse --leftovers",
+    ),
     "watch": (_watch, "--registry --archives --every"),
     "load": (_load, "--registry --sources --groups --newest-wins --one-per-line"),
     "extract": (_extract, "--archives --out --overwrite"),
@@ -129,6 +150,7 @@ _COMMANDS = {
     "sql": (_sql, "--registry statement --param"),
     "export": (_export, "--registry --out"),
     "catalog": (_catalog, "--registry --database"),
+    "unused": (_unused, "--registry"),
 }
 
 _PAIRS = dict(nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
@@ -140,12 +162,14 @@ _OPTIONS = {
     "--out": dict(required=True, help="folder to write to"),
     "--database": dict(required=True, help="name of the database in the catalog"),
     "--seed": dict(help="folder of Parquet tables whose rows are taken over"),
+    "--listings": dict(help="Parquet table of the servers' directory pages, which say what a snapshot must have"),
     "--leftovers": dict(help="folder with one folder of earlier processed files per snapshot"),
     "--snapshot": dict(help="YYYY-MM, YYYY-MM-DD or 'all'; the newest if not given"),
     "--groups": dict(nargs="+", default=GROUPS, metavar="GROUP", help=f"some of {', '.join(GROUPS)}, in any case"),
     "--codes-only": dict(action="store_const", dest="groups", const=CODE_GROUPS, help="only the six code groups"),
     "--force": dict(action="store_true", help="load everything again, whatever the run logs say"),
     "--take-over": dict(action="store_true", help="continue a snapshot whose run was killed"),
+    "--reuse": dict(action="store_true", help="load what an earlier run has converted instead of its archive"),
     "--no-reuse": dict(action="store_false", dest="reuse", help="convert archives again even if that was done before"),
     "--overwrite": dict(action="store_true", help="unpack archives again even if that was done before"),
     "--newest-wins": dict(action="store_true", help="never replace a row by one of an older snapshot"),

@@ -20,7 +20,7 @@ from cartorio.sinks.scratch import Scratch
 from cartorio.sources.archives import unpack_records
 from cartorio.sources.leftovers import inspect_leftovers
 
-_OUTCOME = dict(snapshot_date="date", file_name="string", **FILE_REPORT, batch="string", reused="boolean")
+FILE_OUTCOME = dict(snapshot_date="date", file_name="string", **FILE_REPORT, batch="string", reused="boolean")
 
 
 def convert_archives(
@@ -33,9 +33,9 @@ def convert_archives(
 ) -> DataFrame:
     """Check, unpack and convert archives, write a JSON report per snapshot, and return one row per archive.
 
-    The row's ``status`` is 'done' or 'failed', with a ``reason``. With ``reuse``, an archive isn't even opened if
-    ``processed`` holds its output already or ``leftovers`` has a readable Parquet file for it. ``quarantine`` is as in
-    :meth:`ProcessedFiles.write`.
+    The row's ``status`` is 'done' or 'failed', with a ``reason``, and ``output_path`` is where other tools find its rows.
+    With ``reuse``, an archive isn't even opened if ``processed`` holds its output already or ``leftovers`` has a readable
+    Parquet file for it. ``quarantine`` is as in :meth:`ProcessedFiles.write`.
     """
     started_at = utc_now()
     reused = _reusable(archives, processed, leftovers) if reuse else None
@@ -44,19 +44,22 @@ def convert_archives(
     with Scratch(processed.spark) as scratch:
         unpacked = unpack_records(archives, scratch)
         converted = processed.write(unpacked.records, unpacked.layouts, unpacked.verdicts, quarantine)
-    outcomes = conform(converted, _OUTCOME).fillna({"reused": False})
+    outcomes = conform(converted, FILE_OUTCOME).fillna({"reused": False})
     if reused is not None:
         outcomes = outcomes.unionByName(reused)
-    outcomes = outcomes.withColumn("status", F.when(F.isnull("reason"), "done").otherwise("failed"))
+    status = F.when(F.isnull("reason"), "done").otherwise("failed")
+    outcomes = outcomes.withColumns({"status": status, "output_path": processed.output_path()})
 
     times = {"started_at": moment(started_at), "finished_at": moment(utc_now()), "snapshot": F.col("snapshot_date")}
-    write_edition(conversion_report(outcomes).withColumns(times), f"{processed.path}/reports", JSON, ["snapshot"])
+    report = conversion_report(outcomes, with_paths=True).withColumns(times)
+    write_edition(report, f"{processed.path}/reports", JSON, ["snapshot"])
     return outcomes
 
 
-def conversion_report(outcomes: DataFrame) -> DataFrame:
-    """The outcomes of :func:`convert_archives`, summed up per snapshot."""
+def conversion_report(outcomes: DataFrame, *, with_paths: bool = False) -> DataFrame:
+    """The outcomes of :func:`convert_archives`, summed up per snapshot, if asked with their current ``output_paths``."""
     failed = F.col("status") == "failed"
+    paths = [F.sort_array(F.collect_set("output_path")).alias("output_paths")] if with_paths else []
     return outcomes.groupBy("snapshot_date").agg(
         F.count("*").alias("total_files"),
         F.count_if(~failed).alias("successful"),
@@ -64,6 +67,7 @@ def conversion_report(outcomes: DataFrame) -> DataFrame:
         F.count_if(failed).alias("failed"),
         F.sum("rows_written").alias("total_rows_written"),
         F.sort_array(F.collect_list(F.when(failed, F.col("file_name")))).alias("failed_files"),
+        *paths,
     )
 
 
@@ -75,6 +79,7 @@ def _reusable(archives: DataFrame, processed: ProcessedFiles, leftovers: DataFra
         offers.append(readable.withColumns({"file_name": archive_name("stem"), "rows_written": F.col("row_count")}))
     if not offers:
         return None
-    best = last_per_key(union_all(conform(offer, _OUTCOME) for offer in offers), FILE_KEY, ["batch"])
+    best = last_per_key(union_all(conform(offer, FILE_OUTCOME) for offer in offers), FILE_KEY, ["batch"])
     found = with_group(archives.select("archive_id", *FILE_KEY)).join(best.drop("archive_id", "grupo"), list(FILE_KEY))
-    return Scratch(processed.spark).keep(found.fillna(0, ROW_COUNTS).withColumn("reused", F.lit(True)))
+    taken_up = {"reused": F.lit(True), "started_at": moment(utc_now())}
+    return Scratch(processed.spark).keep(found.fillna(0, ROW_COUNTS).withColumns(taken_up))

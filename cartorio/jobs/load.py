@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -21,11 +22,12 @@ from cartorio.operators.merging import (
 )
 from cartorio.operators.normalizing import as_records
 from cartorio.operators.rows import in_few_files
+from cartorio.operators.sizing import input_bytes
 from cartorio.operators.staging import refused, stage
 from cartorio.registry import Registry
 from cartorio.session import in_parallel, utc_now
 from cartorio.sinks.scratch import Scratch
-from cartorio.sinks.versioned import StreamBatch
+from cartorio.sinks.versioned import StreamBatch, VersionedTable
 from cartorio.sources.leftovers import read_leftovers
 
 log = logging.getLogger(__name__)
@@ -42,14 +44,12 @@ class LoadReport:
     protected: int = 0
 
 
-def load_records(
-    registry: Registry, records: DataFrame, layout: Layout, *, newest_wins: bool = False, whole_snapshots: bool = True
-) -> LoadReport:
+def load_records(registry: Registry, records: DataFrame, layout: Layout, *, newest_wins: bool = False) -> LoadReport:
     """Stage one layout's records and merge them as :func:`merge_staged` does. Refused ones go to the quarantine."""
     staged = stage(records, layout)
     report, _ = in_parallel(
         registry.spark,
-        lambda: merge_staged(registry, layout, staged, newest_wins=newest_wins, whole_snapshots=whole_snapshots),
+        lambda: merge_staged(registry, layout, staged, newest_wins=newest_wins),
         lambda: quarantine(registry, refused(records, layout.groups)),
     )
     return report
@@ -72,36 +72,48 @@ def load_leftovers(registry: Registry, files: DataFrame, layout: Layout) -> Load
 
 
 def merge_staged(
-    registry: Registry, layout: Layout, staged: DataFrame, *, newest_wins: bool = False, whole_snapshots: bool = True
+    registry: Registry, layout: Layout, staged: DataFrame, *, newest_wins: bool = False, loaded: DataFrame | None = None
 ) -> LoadReport:
     """Merge staged rows, of any number of snapshots, into their table in one step.
 
     Keyed tables are upserted: the last record of a key, by snapshot, file name and line, replaces the stored row, even
     a newer one unless ``newest_wins``. Partners are replaced per company and snapshot, and only the snapshots concerned
-    are rewritten. Without ``whole_snapshots``, partners that were loaded from a snapshot's other files stay.
+    are rewritten. Partners that came from the ``loaded`` files, which the rows leave out, stay.
     """
     table = registry.table(table_of(layout))
     loaded_at = utc_now()
     incoming = as_stored(staged, loaded_at)
-    counts = Observation()
-
-    def upserted(stored: DataFrame) -> DataFrame:
-        tally = [F.count_if(F.col("action") == action).alias(action) for action in (INSERTED, UPDATED, PROTECTED)]
-        return upsert(stored, incoming, layout.key, newest_wins=newest_wins).observe(counts, *tally)
-
     if layout.key:
-        table.update(upserted)
+        counts = _upsert_into(table, incoming, newest_wins)
     else:
-        survivors = partners_not_replaced if whole_snapshots else partners_not_superseded
-        table.insert(incoming.observe(counts, F.count("*").alias(INSERTED)), survivors)
-    report = LoadReport(layout.table, loaded_at, **counts.get)
+        inserted = Observation()
+        survivors = partners_not_replaced if loaded is None else partial(partners_not_superseded, loaded=loaded)
+        table.insert(incoming.observe(inserted, F.count("*").alias(INSERTED)), survivors)
+        counts = inserted.get
+    report = LoadReport(layout.table, loaded_at, **counts)
     log.info("%s", report)
     return report
 
 
+def _upsert_into(table: VersionedTable, incoming: DataFrame, newest_wins: bool) -> dict[str, int]:
+    """Upsert rows and count the actions. A delivery that is smaller than its table is staged first, to learn its size."""
+    counts = Observation()
+    tally = [F.count_if(F.col("action") == action).alias(action) for action in (INSERTED, UPDATED, PROTECTED)]
+    with Scratch(table.spark) as scratch:
+        if is_written := input_bytes(incoming) <= input_bytes(table.read()):
+            incoming, found = scratch.keep_measured(incoming, count=F.count("*"))
+            if not found["count"]:
+                return {INSERTED: 0}
+        merge = partial(upsert, incoming=incoming, key=table.table.key, newest_wins=newest_wins, is_written=is_written)
+        table.update(lambda stored: merge(stored).observe(counts, *tally))
+    return counts.get
+
+
 def as_stored(staged: DataFrame, loaded_at: datetime, action: str = INSERTED) -> DataFrame:
     """Staged rows as their table holds them: with the load time and the record that they came from."""
-    stamped = staged.withColumns({"data_carga": moment(loaded_at), "action": F.lit(action)})
+    stamped = staged.withColumn("data_carga", moment(loaded_at))
+    if "action" not in staged.columns:
+        stamped = stamped.withColumn("action", F.lit(action))
     return stamped.withColumnsRenamed({"file_name": "source_file", "line_no": "source_line"})
 
 

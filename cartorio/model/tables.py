@@ -126,6 +126,7 @@ RUN_FILES = Table(
         erro_mensagem="string",
     ),
     key=("id_arquivo",),
+    bookkeeping=dict(reused="boolean"),
     serial="id_arquivo",
 )
 
@@ -151,7 +152,6 @@ DOWNLOADS = Table(
         last_event=_EVENT_POSITION,
         size_event=_EVENT_POSITION,
         path_event=_EVENT_POSITION,
-        failures="bigint",
     ),
     serial="id",
 )
@@ -199,7 +199,11 @@ INGEST_PROGRESS = Table(
     key=("hour_start", "snapshot_date", "grupo", "file_name"),
 )
 
-SIDE_TABLES = (QUARANTINE, COLUMN_STATISTICS, FILE_RECEIPTS, INGEST_PROGRESS)
+DOWNLOAD_FAILURES = Table(
+    "download_failures", dict(snapshot_date="date", nome_arquivo="string", event_id="bigint"), key=("event_id",)
+)
+
+SIDE_TABLES = (QUARANTINE, COLUMN_STATISTICS, FILE_RECEIPTS, INGEST_PROGRESS, DOWNLOAD_FAILURES)
 
 # Deliveries: what crawlers, downloaders and earlier runs hand over.
 
@@ -233,6 +237,8 @@ PROCESSED_FILES = Table(
     dict(artifact_id="bigint", snapshot_date="date", stem="string", file_format="string", content="binary"),
 )
 
+LEFTOVER_FILES = Table("leftover_files", PROCESSED_FILES.columns)
+
 LISTING_PAGES = Table(
     "listing_pages",
     dict(

@@ -44,13 +44,15 @@ MEMBER_NAME_HINTS = {
 }
 
 # Statuses of runs, of files within a run and of downloads, and the note left on a run that was taken over.
+WAITING = "PENDENTE"
 RUNNING = "EM_EXECUCAO"
 SUCCEEDED = "SUCESSO"
 FAILED = "FALHA"
 CANCELLED = "CANCELADO"
 DOWNLOADED = "BAIXADO"
 RUN_STATUSES = (RUNNING, SUCCEEDED, FAILED, CANCELLED)
-FILE_STATUSES = ("PENDENTE", "DOWNLOAD", "EXTRACAO", "PROCESSAMENTO", SUCCEEDED, FAILED)
+FILE_STATUSES = (WAITING, "DOWNLOAD", "EXTRACAO", "PROCESSAMENTO", SUCCEEDED, FAILED)
+DOWNLOAD_STATUSES = (WAITING, "BAIXANDO", DOWNLOADED, FAILED)
 TAKEN_OVER_MESSAGE = "Interrompida por --force"
 
 # Longest error messages that the logs keep.

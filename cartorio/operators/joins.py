@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cartorio.operators.sizing import fits_broadcast
 
 _SALT = "_salt"
+_PIECE = "_piece"
 
 # As shares of an average shuffle partition: from where on a key is hot, and how large its pieces are.
 _HOT_SHARE = 1 / 4
@@ -28,7 +29,7 @@ def lookup(
     *dimensions: DataFrame,
     spread_by: str,
     how: str = "left",
-    broadcast_bytes: int = -1,
+    broadcast_bytes: float = -1,
 ) -> DataFrame:
     """Join dimensions onto facts by equal key columns, however unevenly the facts are spread over the keys.
 
@@ -46,6 +47,19 @@ def lookup(
     return joined
 
 
+def join_many(left: DataFrame, key: Sequence[str], right: DataFrame, *, spread_by: tuple[str, str]) -> DataFrame:
+    """An inner join in which either side may have very many rows of one key.
+
+    Such rows are split over several tasks by their side's ``spread_by`` column, and the other side's are repeated.
+    """
+    pieces = None if fits_broadcast(right) else _pieces_of_hot_keys(right, list(key))
+    if pieces is not None:
+        right = right.withColumn(_PIECE, F.pmod(F.xxhash64(spread_by[1]), pieces).cast("int"))
+        left = left.withColumn(_PIECE, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        key = [*key, _PIECE]
+    return lookup(left, key, right, spread_by=spread_by[0], how="inner").drop(_PIECE)
+
+
 def _salted_join(facts: DataFrame, key: list[str], dimensions: list[DataFrame], spread_by: str, how: str) -> DataFrame:
     pieces = _pieces_of_hot_keys(facts, key)
     if pieces is not None:

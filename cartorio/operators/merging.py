@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartorio.model.tables import STORED_POSITION
+from cartorio.model.tables import FILE_KEY, STORED_POSITION
 from cartorio.operators.joins import lookup
 from cartorio.operators.rows import union_all
+from cartorio.operators.sizing import fits_broadcast
 
 # What the last write did to a row, as its ``action`` column tells.
 INSERTED = "inserted"
@@ -15,6 +16,10 @@ UPDATED = "updated"
 PROTECTED = "protected"
 UNTOUCHED = "untouched"
 STREAMED = "streamed"
+RESTORED = "restored"
+
+# Up to this size on disk, a batch is broadcast to the table that it goes into, and the table is not shuffled.
+_SMALL_BATCH_BYTES = 16 << 20
 
 # Partners are delivered, and replaced, as the whole list of one company in one snapshot.
 PARTNER_LIST = ("snapshot_date", "cnpj_basico")
@@ -30,16 +35,38 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], *, newest_wins: bool = False) -> DataFrame:
+def last_per_key_of_both(stored: DataFrame, added: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """:func:`last_per_key` of rows with unique keys and added ones. If those are few, only their keys are ranked."""
+    if not fits_broadcast(added, _SMALL_BATCH_BYTES):
+        return last_per_key(stored.unionByName(added), key, order)
+    contested, others = _split_by_keys(stored, added, key)
+    return others.unionByName(last_per_key(contested.unionByName(added), key, order))
+
+
+def _split_by_keys(stored: DataFrame, few: DataFrame, key: Sequence[str]) -> list[DataFrame]:
+    """The stored rows whose key one of a few other rows has, and the rest."""
+    return [stored.join(F.broadcast(few.select(*key)), list(key), how) for how in ("left_semi", "left_anti")]
+
+
+def upsert(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], *, newest_wins: bool = False, is_written: bool = False
+) -> DataFrame:
     """The stored rows after the last incoming row of each key has replaced or joined them, with an ``action`` column.
 
     A replacement is whole: nulls overwrite values. With ``newest_wins`` a stored row of a later snapshot is protected.
     Each side is shuffled once, since picking the last row leaves the incoming ones partitioned and sorted for the join.
+    If the incoming batch ``is_written`` already and is small, no stored row is shuffled at all.
     """
     values = [name for name in stored.columns if name not in (*key, "action")]
     packed = f"struct({', '.join(values)})"
     old = stored.selectExpr(*key, f"{packed} AS old")
     new = last_per_key(incoming, key, STORED_POSITION).selectExpr(*key, f"{packed} AS new")
+    if is_written and fits_broadcast(incoming, _SMALL_BATCH_BYTES):
+        # Stored keys are unique, so the contested rows are no more than the incoming ones.
+        contested, others = _split_by_keys(old, incoming, key)
+        both = new.join(F.broadcast(contested), list(key), "left").unionByName(others, allowMissingColumns=True)
+    else:
+        both = old.join(new, list(key), "full")
     action = (
         F.when(F.isnull("new"), UNTOUCHED)
         .when(F.isnull("old"), INSERTED)
@@ -47,7 +74,7 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str], *, newest
         .otherwise(UPDATED)
     )
     survivor = F.when(F.col("action").isin(INSERTED, UPDATED), F.col("new")).otherwise(F.col("old"))
-    merged = old.join(new, list(key), "full").withColumn("action", action).withColumn("survivor", survivor)
+    merged = both.withColumn("action", action).withColumn("survivor", survivor)
     return merged.select(*key, "survivor.*", "action")
 
 
@@ -57,17 +84,24 @@ def partners_not_replaced(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return lookup(stored, PARTNER_LIST, delivered, spread_by="id_socio", how="left_anti")
 
 
-def partners_not_superseded(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Like :func:`partners_not_replaced`, where the incoming rows come from only some files of their snapshots.
+def partners_not_superseded(stored: DataFrame, incoming: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Like :func:`partners_not_replaced`, where the incoming rows leave out the files that are ``loaded`` already.
 
-    Rows known to come from the snapshot's other files stay. Otherwise a company whose partners span two files would
-    lose those of the file that was loaded first.
+    Rows known to come from those files stay. Otherwise a company whose partners span two files would lose those of the
+    file that was loaded first.
     """
-    file_key = ["snapshot_date", "source_file"]
-    knows_its_file = F.isnotnull("source_file")
-    reloaded = incoming.select(*file_key).distinct()
-    of_other_files = lookup(stored.where(knows_its_file), file_key, reloaded, spread_by="id_socio", how="left_anti")
-    return partners_not_replaced(stored.where(~knows_its_file), incoming).unionByName(of_other_files)
+    files = loaded.selectExpr("snapshot_date", "nome_arquivo AS source_file", "true AS is_loaded")
+    marked = lookup(stored, ["snapshot_date", "source_file"], files, spread_by="id_socio")
+    others = partners_not_replaced(marked.where("is_loaded IS NULL"), incoming)
+    return others.unionByName(marked.where("is_loaded")).drop("is_loaded")
+
+
+def interrupted_partner_lists(staged: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The whole staged partner lists that have a row outside the ``loaded`` files, with an ``action`` for each row."""
+    files = loaded.selectExpr("snapshot_date", "nome_arquivo AS file_name", f"'{RESTORED}' AS action")
+    marked = lookup(staged, FILE_KEY, files, spread_by="line_no").fillna({"action": INSERTED})
+    interrupted = marked.where(F.col("action") == INSERTED).select(*PARTNER_LIST).distinct()
+    return lookup(marked, PARTNER_LIST, interrupted, spread_by="line_no", how="left_semi")
 
 
 def with_streamed_partners(stored: DataFrame, streamed: DataFrame) -> DataFrame:

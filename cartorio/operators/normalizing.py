@@ -5,11 +5,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartorio.functions.dates import format_compact_date
+from cartorio.functions.dates import format_compact_date, iso_date
 from cartorio.functions.delimited import join_fields
 from cartorio.functions.names import file_group
 from cartorio.functions.numbers import amount
-from cartorio.functions.text import is_blank
+from cartorio.functions.text import is_blank, strip
 from cartorio.model.layouts import AMOUNT, DATE, TEXT, Layout
 from cartorio.operators.parsing import OK
 
@@ -56,4 +56,5 @@ def as_parsed(normalized: DataFrame, layout: Layout) -> DataFrame:
 
 def as_records(normalized: DataFrame, layout: Layout) -> DataFrame:
     """Normalised rows of unknown origin as source records, so that they go through every check of the ingest."""
+    normalized = normalized.withColumns({name: iso_date(strip(F.col(name))).cast(TEXT) for name in layout.names_of(DATE)})
     return normalized.withColumn("record_text", join_fields(_source_values(layout))).drop(*layout.names)

@@ -14,7 +14,7 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
-def fits_broadcast(rows: DataFrame, allowance: int = -1) -> bool:
+def fits_broadcast(rows: DataFrame, allowance: float = -1) -> bool:
     """Whether what a DataFrame reads is within ``spark.sql.autoBroadcastJoinThreshold`` or some allowance in bytes."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return input_bytes(rows) <= max(threshold, allowance)

@@ -14,13 +14,7 @@ _MEGABYTE = 1 << 20
 
 
 def ledger_entries(events: DataFrame) -> DataFrame:
-    """Each event as the ledger row that it would make on its own. Works on a stream too.
-
-    Only the count of failures would notice a repeated event, so only failures are deduplicated; on a stream, their ids
-    are all the state there is.
-    """
-    is_failure = F.col("status") == FAILED
-    events = events.where(~is_failure).unionByName(events.where(is_failure).dropDuplicates(["event_id"]))
+    """Each event as the ledger row that it would make on its own."""
     position = F.struct("event_time", "event_id")
     entries = events.withColumns(
         {
@@ -31,7 +25,6 @@ def ledger_entries(events: DataFrame) -> DataFrame:
             "last_event": position,
             "size_event": F.when(F.isnotnull("tamanho_bytes"), position),
             "path_event": F.when(F.isnotnull("caminho_local"), position),
-            "failures": is_failure.cast("bigint"),
         }
     )
     return conform(entries, DOWNLOADS.stored_columns)
@@ -41,7 +34,7 @@ def combine_entries(entries: DataFrame) -> DataFrame:
     """One ledger row per snapshot and archive, out of any number of them.
 
     Every value comes with the position of the event that set it. So rows can be combined in any order and grouping with
-    the same result, and a late event fills gaps without undoing newer ones.
+    the same result, and a late or repeated event fills gaps without undoing newer ones.
     """
     return entries.groupBy(*DOWNLOADS.key).agg(
         F.min("id").alias("id"),
@@ -54,7 +47,6 @@ def combine_entries(entries: DataFrame) -> DataFrame:
         F.max_by("erro_mensagem", "last_event").alias("erro_mensagem"),
         F.min("first_event").alias("first_event"),
         *[F.max(name).alias(name) for name in ("last_event", "size_event", "path_event")],
-        F.sum("failures").alias("failures"),
     )
 
 

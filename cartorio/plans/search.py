@@ -19,23 +19,24 @@ def find_establishments(
     limit: int = 100,
 ) -> DataFrame:
     """The first establishments, by registration number, of a status and state whose main activity starts as given."""
-    found = (
-        establishments.where((F.col("situacao_cadastral") == status) & (F.col("uf") == state))
-        .where(F.col("cnae_fiscal").startswith(activity_prefix))
-        .orderBy("cnpj_completo")
-        .limit(limit)
-    )
-    their_companies = companies.join(found.select("cnpj_basico"), "cnpj_basico", "left_semi")
     columns = ["cnpj_completo", "cnpj_formatado", "razao_social", "municipio_descricao", "cnae_fiscal_descricao"]
-    return establishment_view(found, their_companies, codes=codes, columns=columns)
+    wanted = (F.col("situacao_cadastral") == status) & (F.col("uf") == state)
+    found = establishments.where(wanted & F.col("cnae_fiscal").startswith(activity_prefix))
+    return _view_of_few(found.orderBy("cnpj_completo").limit(limit), companies, codes, columns)
 
 
 def find_establishment(establishments: DataFrame, companies: DataFrame, codes: DataFrame, number: str) -> DataFrame:
     """The establishment with a full registration number, if there is one. Both keys are pushed down to Parquet."""
-    found = establishments.where(F.col("cnpj_completo") == number)
-    its_company = companies.where(F.col("cnpj_basico") == found.select(F.max("cnpj_basico")).scalar())
     columns = ["cnpj_formatado", "razao_social", "situacao_cadastral_descricao", "municipio_descricao"]
-    return establishment_view(found, its_company, codes=codes, columns=columns)
+    return _view_of_few(establishments.where(F.col("cnpj_completo") == number), companies, codes, columns)
+
+
+def _view_of_few(found: DataFrame, companies: DataFrame, codes: DataFrame, columns: list[str]) -> DataFrame:
+    """The view of a bounded number of establishments, which are fetched in one scan. Nothing is shuffled."""
+    hits = found.select("cnpj_completo", "cnpj_basico", "situacao_cadastral", "municipio", "cnae_fiscal").toArrow()
+    theirs = companies.where(F.col("cnpj_basico").isin(hits["cnpj_basico"].unique().to_pylist()))
+    fetched = found.sparkSession.createDataFrame(hits)
+    return establishment_view(fetched, theirs, codes=codes, columns=columns, few_companies=True)
 
 
 def corporate_partner_details(partners: DataFrame, establishments: DataFrame, companies: DataFrame) -> DataFrame:

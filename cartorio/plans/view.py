@@ -1,5 +1,7 @@
 """The wide view: every establishment with its company, tax options and decoded codes."""
 
+import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -33,6 +35,10 @@ VIEW_COLUMNS = """
 # Code tables hold a few thousand rows however large the registry is. Up to this size on disk they are broadcast.
 CODE_BROADCAST_BYTES = 8 << 20
 
+# SQL words that can reach a view, or its columns, without naming them.
+_INDIRECT_WORDS = {"show", "identifier", "execute"}
+_WHOLE_ROW_WORDS = {"*", "|>", "table", "natural", "pivot", "unpivot", *_INDIRECT_WORDS}
+
 # Columns of the view that are computed from one stored column.
 _COMPUTED = {
     "cnpj_formatado": ("cnpj_completo", format_registration_number),
@@ -42,6 +48,16 @@ _COMPUTED = {
 }
 
 
+def view_columns_in(statement: str) -> Sequence[str]:
+    """The columns of the view that some SQL may use, judged by its words. In any doubt, all of them."""
+    words = re.findall(r"\w+|\*|\|>", re.sub(r"count\s*\(\s*\*\s*\)", "", statement.lower()))
+    if VIEW_NAME not in words and _INDIRECT_WORDS.isdisjoint(words):
+        return []
+    if words[0] != "select" or words.count("from") > words.count("select") or not _WHOLE_ROW_WORDS.isdisjoint(words):
+        return VIEW_COLUMNS
+    return [name for name in VIEW_COLUMNS if name in words] or VIEW_COLUMNS[:1]
+
+
 def describe_codes(rows: DataFrame, codes: DataFrame, *columns: str, spread_by: str) -> DataFrame:
     """Add ``<column>_descricao`` for each coded column; null where the code table doesn't list the code."""
     for column in columns:
@@ -59,6 +75,7 @@ def establishment_view(
     columns: Sequence[str] = VIEW_COLUMNS,
     *,
     pad_company_keys: bool = False,
+    few_companies: bool = False,
 ) -> DataFrame:
     """One row per establishment, with the view's ``columns``.
 
@@ -66,6 +83,7 @@ def establishment_view(
     tables that the requested columns come from are joined, and only those have to be given.
 
     Company keys are compared as stored, so one that lost its leading zeros finds nothing unless ``pad_company_keys``.
+    A caller that has cut the companies down to a bounded number says so with ``few_companies``, and they are broadcast.
     """
     if pad_company_keys:
         establishments = establishments.withColumn("cnpj_basico", company_key(F.col("cnpj_basico")))
@@ -77,7 +95,8 @@ def establishment_view(
     for table, layout in ((companies, COMPANY_LAYOUT), (tax_options, TAX_OPTION_LAYOUT)):
         if taken := [name for name in layout.names if name in needed]:
             extensions.append(table.selectExpr("cnpj_basico", *taken))
-    rows = lookup(establishments, ["cnpj_basico"], *extensions, spread_by="cnpj_completo")
+    allowance = math.inf if few_companies else -1
+    rows = lookup(establishments, ["cnpj_basico"], *extensions, spread_by="cnpj_completo", broadcast_bytes=allowance)
     rows = describe_codes(rows, codes, *described, spread_by="cnpj_completo")
     rows = rows.withColumns({name: compute(F.col(source)) for name, (source, compute) in computed.items()})
     return rows.selectExpr(*columns)

@@ -1,23 +1,32 @@
 """Whole syncs, from archives to tables, and setting the registry up."""
 
 from dataclasses import asdict
+from functools import reduce
+from operator import add
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartorio.functions.codes import constant_map
+from cartorio.jobs.run_log import SnapshotOutcome
 from cartorio.jobs.sync import ALL_SNAPSHOTS, sync
-from cartorio.model.layouts import CODE_GROUPS, GROUPS, PARTNER_LAYOUT
-from cartorio.model.tables import CODES, ZIP_ARCHIVES
+from cartorio.model.layouts import CODE_GROUPS, GROUPS, LAYOUTS, PARTNER_LAYOUT, Layout
+from cartorio.model.tables import CODES, FILE_KEY, LEFTOVER_FILES, LISTING_PAGES, RUN_FILES, ZIP_ARCHIVES, table_of
+from cartorio.model.vocabulary import FAILED
+from cartorio.operators.rows import union_all
 from cartorio.plans.analytics import row_counts
+from cartorio.plans.discovery import published_archives
 from cartorio.plans.view import VIEW_NAME
 from cartorio.queries.trial import trial_registry
-from cartorio.sources.tables import read_table
+from cartorio.registry import Registry
+from cartorio.sources.archives import NOT_DOWNLOADED
+from cartorio.sources.tables import read_table, read_tables
 
+_COUNTS = ("total_files", "successful_files", "failed_files", "total_records")
 _OUTCOME_SCHEMA = pa.schema(
-    {"snapshot_date": pa.date32(), "status": pa.string()}
-    | dict.fromkeys(("total_files", "successful_files", "failed_files", "total_records"), pa.int64())
+    {"snapshot_date": pa.date32(), "run_id": pa.int64(), "status": pa.string(), "skip_reason": pa.string()}
+    | dict.fromkeys(_COUNTS, pa.int64())
 )
 
 
@@ -34,7 +43,40 @@ def init_registry(spark: SparkSession, folder: str) -> DataFrame:
 def sync_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Sync every downloaded snapshot that still needs it, and report how each ended."""
     outcomes = sync(trial_registry(spark, folder), read_table(spark, folder, ZIP_ARCHIVES), ALL_SNAPSHOTS)
-    return spark.createDataFrame(pa.Table.from_pylist([asdict(outcome) for outcome in outcomes], _OUTCOME_SCHEMA))
+    return _as_rows(spark, outcomes).select("snapshot_date", "status", *_COUNTS)
+
+
+def sync_from_listing(spark: SparkSession, folder: str, snapshot: str | None = ALL_SNAPSHOTS) -> DataFrame:
+    """Sync what the servers list, by default every snapshot, so that a half-downloaded one is never called finished.
+
+    Per snapshot: its run or why it was skipped, its counts, the listed archives that haven't arrived, and how many rows
+    of the final tables came from the archives loaded now.
+    """
+    registry = trial_registry(spark, folder)
+    archives, pages = read_tables(spark, folder, ZIP_ARCHIVES, LISTING_PAGES)
+    outcomes = _as_rows(spark, sync(registry, archives, snapshot, manifest=published_archives(pages)))
+    absent = _logged_files(registry, outcomes).where(F.col("erro_mensagem") == NOT_DOWNLOADED).groupBy("snapshot_date")
+    absent = absent.agg(F.sort_array(F.collect_list("file_name")).alias("missing_files"))
+    stored = _stored_per_file(registry).groupBy("snapshot_date").agg(F.sum("rows_stored").alias("rows_stored"))
+    report = outcomes.join(absent, "snapshot_date", "left").join(stored, "snapshot_date", "left")
+    return report.withColumn("missing_files", F.coalesce("missing_files", F.array())).fillna({"rows_stored": 0})
+
+
+def sync_with_reuse(spark: SparkSession, folder: str) -> DataFrame:
+    """Sync with leftover processed files in place of their archives; per archive, its fate and what it left stored."""
+    registry = trial_registry(spark, folder)
+    archives, leftovers = read_tables(spark, folder, ZIP_ARCHIVES, LEFTOVER_FILES)
+    outcomes = _as_rows(spark, sync(registry, archives, ALL_SNAPSHOTS, reuse=True, leftovers=leftovers))
+    outcome = (
+        F.when(F.isnull("status"), "skipped")
+        .when(F.col("status") == FAILED, "failed")
+        .when(F.col("reused"), "reused")
+        .otherwise("converted")
+    )
+    counts = ["total_records", "rows_stored", "values_stored"]
+    report = archives.join(_logged_files(registry, outcomes), list(FILE_KEY), "left")
+    report = report.join(_stored_per_file(registry), list(FILE_KEY), "left")
+    return report.select("archive_id", *FILE_KEY, outcome.alias("outcome"), *counts).fillna(0, counts)
 
 
 def sync_snapshot_forced(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +98,27 @@ def sync_code_tables(spark: SparkSession, folder: str) -> DataFrame:
     registry = trial_registry(spark, folder)
     sync(registry, read_table(spark, folder, ZIP_ARCHIVES), ALL_SNAPSHOTS, groups=CODE_GROUPS, force=True)
     return registry.read(CODES).drop("data_carga")
+
+
+def _as_rows(spark: SparkSession, outcomes: list[SnapshotOutcome]) -> DataFrame:
+    table = pa.Table.from_pylist([asdict(outcome) for outcome in outcomes], _OUTCOME_SCHEMA)
+    return spark.createDataFrame(table).withColumnRenamed("run_id", "id_execucao")
+
+
+def _logged_files(registry: Registry, outcomes: DataFrame) -> DataFrame:
+    """What the runs of some outcomes logged. Rows taken over from other logs, which may share an id, say no ``reused``."""
+    files = registry.table(RUN_FILES).read().where("reused IS NOT NULL")
+    files = files.withColumnsRenamed({"nome_arquivo": "file_name", "total_registros": "total_records"})
+    return files.join(outcomes.select("id_execucao", "snapshot_date"), "id_execucao")
+
+
+def _stored_per_file(registry: Registry) -> DataFrame:
+    """The rows, and their values that are not null, that the data tables hold from each source file."""
+
+    def of_table(layout: Layout) -> DataFrame:
+        values = reduce(add, [F.isnotnull(name).cast("int") for name in layout.names])
+        rows = registry.table(table_of(layout)).read().where("source_file IS NOT NULL")
+        return rows.select("snapshot_date", F.col("source_file").alias("file_name"), values.alias("values"))
+
+    per_file = union_all(map(of_table, LAYOUTS)).groupBy(*FILE_KEY)
+    return per_file.agg(F.count("*").alias("rows_stored"), F.sum("values").alias("values_stored"))

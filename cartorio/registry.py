@@ -14,6 +14,7 @@ from cartorio.model.tables import (
     COLUMN_STATISTICS,
     COMPANIES,
     DATA_TABLES,
+    DOWNLOAD_FAILURES,
     DOWNLOADS,
     ESTABLISHMENTS,
     INGEST_PROGRESS,
@@ -21,15 +22,16 @@ from cartorio.model.tables import (
     MAIN_TABLES,
     PARTNERS,
     QUARANTINE,
+    RUN_FILES,
     SIDE_TABLES,
     STORED_POSITION,
     TAX_OPTIONS,
     Table,
 )
-from cartorio.operators.merging import last_per_key, with_streamed_partners
+from cartorio.operators.merging import last_per_key_of_both, with_streamed_partners
 from cartorio.plans.downloads import combine_entries
 from cartorio.plans.estimates import column_statistics
-from cartorio.plans.view import VIEW_COLUMNS, VIEW_NAME, establishment_view
+from cartorio.plans.view import VIEW_COLUMNS, VIEW_NAME, establishment_view, view_columns_in
 from cartorio.session import in_parallel
 from cartorio.sinks.folder import Folder
 from cartorio.sinks.versioned import VersionedTable
@@ -93,32 +95,36 @@ class Registry:
         return establishment_view(*map(self.read, (ESTABLISHMENTS, COMPANIES, TAX_OPTIONS, CODES)), columns)
 
     def register_views(self, view_columns: Sequence[str] = VIEW_COLUMNS) -> dict[str, DataFrame]:
-        """Make the data tables, the logs and the wide view, as they are now, known to the session's SQL."""
+        """Make the data tables, the logs and the wide view, as they are now, known to the session's SQL.
+
+        Without ``view_columns`` the view is left out.
+        """
         self.create_tables()
         objects = self.data_tables() | {table.name: self.read(table) for table in LOG_TABLES}
-        objects[VIEW_NAME] = self.wide_view(view_columns)
+        if view_columns:
+            objects[VIEW_NAME] = self.wide_view(view_columns)
         for name, rows in (objects | {CODES.name: self.read(CODES)}).items():
             rows.createOrReplaceTempView(name)
         return objects
 
-    def sql(
-        self,
-        statement: str,
-        parameters: Mapping[str, Any] | Sequence[Any] | None = None,
-        view_columns: Sequence[str] = VIEW_COLUMNS,
-    ) -> DataFrame:
+    def sql(self, statement: str, parameters: Mapping[str, Any] | Sequence[Any] | None = None) -> DataFrame:
         """Answer SQL over the registry, including its quarantine and other side tables where they exist.
 
-        Parameters, ``:named`` or ``?``, are bound as values and never become SQL. Naming the ``view_columns`` that
-        the statement uses spares it the wide view's other joins, which Spark would not leave out by itself.
+        Parameters, ``:named`` or ``?``, are bound as values and never become SQL. The wide view is built with only the
+        columns that the statement names, which spares it the other joins, and not at all if it goes unmentioned.
         """
-        self.register_views(view_columns)
+        self.register_views(view_columns_in(statement))
         for table in SIDE_TABLES:
             if self._folder.exists(table.name):
                 self.read(table).createOrReplaceTempView(table.name)
         arguments = dict(parameters) if isinstance(parameters, Mapping) else list(parameters or ())
         return self.spark.sql(statement, args=arguments or None)
 
+    def unused_folders(self) -> list[str]:
+        """Folders of superseded versions and stopped writes, which may go once no job is reading or writing them."""
+        existing = [table for table in (*DATA_TABLES, *LOG_TABLES, *SIDE_TABLES) if self._folder.exists(table.name)]
+        return [folder for table in existing for folder in self.table(table).unused_folders()]
+
     def refresh_statistics(self, tables: Iterable[Table] = MAIN_TABLES) -> DataFrame:
         """Measure the columns of some tables, store the figures in the registry and return all that it holds."""
         measured = {table.name: self.read(table) for table in tables}
@@ -133,12 +139,14 @@ def _merge_appended(table: Table, stored: DataFrame, appended: DataFrame) -> Dat
     """How rows appended to a table combine with the others. No rule depends on the order in which they came."""
     if table is PARTNERS:
         return with_streamed_partners(stored, appended)
-    rows = stored.unionByName(appended)
     if table in DATA_TABLES:
-        return last_per_key(rows, table.key, STORED_POSITION)
+        return last_per_key_of_both(stored, appended, table.key, STORED_POSITION)
+    if table is RUN_FILES:
+        return last_per_key_of_both(stored, appended, table.key, ["data_fim"])
+    rows = stored.unionByName(appended)
     if table is DOWNLOADS:
         return combine_entries(rows)
-    if table is QUARANTINE:
+    if table in (QUARANTINE, DOWNLOAD_FAILURES):
         return rows.distinct()
     if table is INGEST_PROGRESS:
         sums = [F.sum(name).alias(name) for name in table.columns if name not in table.key]

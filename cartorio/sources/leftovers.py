@@ -8,6 +8,7 @@ column with nulls. So each file is opened in a task and judged on its own. A lef
 import csv
 import io
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import islice
 
@@ -17,9 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartorio.functions.codes import constant_map
-from cartorio.functions.names import file_group
-from cartorio.model.layouts import AMOUNT, GROUPS, Layout, layout_of
+from cartorio.functions.names import archive_name, file_group
+from cartorio.model.layouts import AMOUNT, GROUPS, LAYOUTS, Layout, layout_of
+from cartorio.model.tables import FILE_KEY, SOURCE_POSITION
+from cartorio.operators.joins import lookup
+from cartorio.operators.normalizing import as_records
+from cartorio.operators.parsing import in_groups
+from cartorio.operators.rows import union_all
 from cartorio.sinks.formats import CSV, PARQUET
+from cartorio.sinks.scratch import Scratch
 from cartorio.sources.files import Opener, holder_of, map_files, snapshot_files
 
 LEFTOVER_KEY = ("snapshot_date", "stem", "file_format")
@@ -31,6 +38,14 @@ _DAMAGE = (pa.ArrowException, csv.Error, OSError, ValueError)
 _SHAPE = pa.schema({"row_count": pa.int64(), "column_names": pa.list_(pa.string())})
 
 
+@dataclass(frozen=True)
+class StandIns:
+    """Leftovers in place of archives: the ``files``, with a ``reason`` if they lack a column, and the others' ``records``."""
+
+    files: DataFrame
+    records: DataFrame
+
+
 def leftover_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The processed files at ``<folder>/<snapshot>/<stem>.parquet`` or ``.csv``."""
     return snapshot_files(spark, folder, f"*.{{{PARQUET},{CSV}}}").select(
@@ -65,6 +80,22 @@ def read_leftovers(files: DataFrame, layout: Layout) -> DataFrame:
     return rows.withColumns({name: F.col(name).try_cast(AMOUNT) for name in layout.names_of(AMOUNT)})
 
 
+def stand_ins(leftovers: DataFrame, archives: DataFrame, scratch: Scratch) -> StandIns:
+    """The readable Parquet leftovers of some archives of known groups, under those archives' names."""
+    offered = leftovers.where(F.col("file_format") == PARQUET).withColumn("file_name", archive_name("stem"))
+    offered = lookup(in_groups(offered, GROUPS), FILE_KEY, archives.select(*FILE_KEY), spread_by="stem", how="left_semi")
+
+    def records_of(layout: Layout) -> DataFrame:
+        rows = as_records(read_leftovers(offered, layout), layout).withColumn("file_name", archive_name("stem"))
+        return rows.select(*SOURCE_POSITION, "record_text", "reason", file_group("stem").alias("grupo"))
+
+    rows = scratch.keep(union_all(map(records_of, LAYOUTS)), "grupo")
+    faults = rows.where("reason IS NOT NULL").select(*FILE_KEY, "reason")
+    files = offered.select(*FILE_KEY, "grupo").join(faults, list(FILE_KEY), "left")
+    readable = scratch.keep(files.where(~F.col("reason").eqNullSafe(UNREADABLE)))
+    return StandIns(readable, rows.where("reason IS NULL").drop("reason"))
+
+
 def _csv_rows(stream: pa.NativeFile) -> Iterator[list[str]]:
     csv.field_size_limit(2**31 - 1)
     return filter(None, csv.reader(io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")))

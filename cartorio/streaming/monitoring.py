@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartorio.functions.dates import hour_start
-from cartorio.model.tables import DOWNLOADS, INGEST_PROGRESS
+from cartorio.model.tables import DOWNLOAD_FAILURES, DOWNLOADS, INGEST_PROGRESS
+from cartorio.model.vocabulary import FAILED
 from cartorio.operators.parsing import check_records, is_parsed
-from cartorio.plans.downloads import combine_entries, ledger_entries
+from cartorio.plans.downloads import download_ledger
 from cartorio.registry import Registry
+from cartorio.session import in_parallel
 from cartorio.sinks.versioned import StreamBatch
 from cartorio.streaming.sink import merge_batch, start_stream
 
@@ -16,15 +18,26 @@ from cartorio.streaming.sink import merge_batch, start_stream
 def stream_download_ledger(
     registry: Registry, events: DataFrame, *, name: str = "downloads", every: str | None = None
 ) -> StreamingQuery:
-    """Keep the download ledger current from events that come repeated and out of order."""
+    """Keep the download ledger current from events that come repeated and out of order.
 
-    def handle(entries: DataFrame, batch: StreamBatch) -> None:
-        if registry.table(DOWNLOADS).has_seen(batch):
-            # The ledger has this batch, but the stream's state of counted failures only gets it if it is run.
-            entries.write.format("noop").mode("append").save()
-        merge_batch(registry, DOWNLOADS, combine_entries(entries), batch)
+    The stream has no state. Failed events go to a table of their own, where repeats collapse.
+    """
 
-    return start_stream(registry, ledger_entries(events), name, handle, every)
+    def handle(arrived: DataFrame, batch: StreamBatch) -> None:
+        in_parallel(
+            registry.spark,
+            lambda: merge_batch(registry, DOWNLOADS, download_ledger(arrived), batch),
+            lambda: merge_batch(registry, DOWNLOAD_FAILURES, arrived.where(F.col("status") == FAILED), batch),
+        )
+
+    return start_stream(registry, events, name, handle, every)
+
+
+def ledger_with_failures(registry: Registry) -> DataFrame:
+    """The download ledger, with the number of different ``failures`` that the stream has seen for each archive."""
+    failures = registry.read(DOWNLOAD_FAILURES).groupBy(*DOWNLOADS.key).agg(F.count("*").alias("failures"))
+    ledger = registry.read(DOWNLOADS).join(failures, list(DOWNLOADS.key), "left")
+    return ledger.select(*DOWNLOADS.columns, "failures").fillna({"failures": 0})
 
 
 def stream_ingest_progress(

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from cartorio import ProcessedFiles, archive_folder, convert_archives
 from cartorio.jobs.extract import extract_archives, extracted_members
@@ -18,7 +19,7 @@ from cartorio.queries import archives as queries
 from cartorio.queries.operations import download_reuse_check
 from cartorio.sinks.exports import current_edition
 from cartorio.sinks.scratch import Scratch
-from cartorio.sources.archives import inspect_archives, read_archived_records, unpack_records
+from cartorio.sources.archives import _read_records, inspect_archives, read_archived_records, unpack_records
 from cartorio.sources.leftovers import inspect_leftovers, leftover_folder
 from tests import brute_force
 from tests.brute_force import group_and_number, is_convertible, parsed_archive, read_leftover, unpack
@@ -173,16 +174,31 @@ def test_bad_checksum_in_a_later_member_withholds_all_records(spark, tmp_path):
     assert read_archived_records(archive_folder(spark, folder)).isEmpty()
 
 
-def test_member_without_line_ends_fails_only_its_archive(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("cartorio.sources.archives._LONGEST_LINE_BYTES", 100_000)
-    files = {
-        "2026-03/Cnaes.zip": zipped({"a": "1;x\r" * 60_000}),
-        "2026-03/Paises.zip": zipped({"a": "1;x\n" * 60_000}),
-    }
+def test_line_of_any_length_leaves_its_archive_usable():
+    content = zipped({"a": f"{company_record('1')}\n{' ' * (257 << 20)}\n{company_record('2')}"}, zipfile.ZIP_STORED)
+    *bundles, verdict = _read_records(dict(download_status="downloaded", grupo="Empresas"), lambda: pa.BufferReader(content))
+    assert "reason" not in verdict
+    assert [bundle["first_line_no"].tolist() for bundle in bundles] == [[1], [2], [3]]
+    assert [bundles[place]["bundle"][0].as_py() for place in (0, 2)] == [company_record("1"), company_record("2")]
+
+
+def test_passing_read_error_is_retried_rather_than_called_corruption(spark, tmp_path, monkeypatch):
+    class FlakyFile:
+        def __init__(self, uri: str):
+            self._file = pa.OSFile(uri.removeprefix("file://"))
+            self.size, self.close = self._file.size, self._file.close
+
+        def read_at(self, size: int, position: int) -> bytes:
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("connection reset")
+            return self._file.read_at(size, position)
+
+    monkeypatch.setattr("cartorio.sources.files._open_uri", FlakyFile)
+    archives = archive_folder(spark, write_files(tmp_path, {"2026-03/Paises.zip": zipped({"a": "105;BRASIL"})}))
     with Scratch(spark) as scratch:
-        unpacked = unpack_records(archive_folder(spark, write_files(tmp_path, files)), scratch)
-        assert rows_of(unpacked.verdicts, "grupo", "reason") == [("Cnaes", "no_line_ends"), ("Paises", None)]
-        assert unpacked.records.count() == 60_000
+        unpacked = unpack_records(archives, scratch)
+        assert rows_of(unpacked.verdicts, "reason") == [(None,)]
+        assert rows_of(unpacked.records, "record_text") == [("105;BRASIL",)]
 
 
 def test_large_archive_is_numbered_without_gaps(spark, tmp_path):
@@ -238,7 +254,8 @@ def test_conversion_writes_files_rejects_and_report_and_can_be_restarted(spark,
     ]
     assert rows_of(processed().read(COMPANY_LAYOUT), "cnpj_basico") == [("1",), ("3",)]
 
-    convert_archives(repaired, processed())
+    current_paths = [path for (path,) in rows_of(convert_archives(repaired, processed()), "output_path")]
+    assert rows_of(spark.read.parquet(*current_paths), "cnpj_basico") == [("2",), ("3",)]
     assert rows_of(processed().read(COMPANY_LAYOUT), "cnpj_basico") == [("2",), ("3",)]
     assert processed().rejects(COMPANY_LAYOUT).isEmpty()
 

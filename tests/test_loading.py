@@ -4,10 +4,11 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from cartorio import Registry, load_records
 from cartorio.jobs.load import load_leftovers
-from cartorio.jobs.run_log import record_downloads
+from cartorio.jobs.run_log import RunLog, record_downloads
 from cartorio.jobs.sync import resume_load
 from cartorio.model.layouts import COMPANY_LAYOUT, PARTNER_LAYOUT
 from cartorio.model.tables import (
@@ -78,9 +79,10 @@ def test_empty_delivery_changes_nothing(spark, registry):
     for layout, table in ((COMPANY_LAYOUT, COMPANIES), (PARTNER_LAYOUT, PARTNERS)):
         assert load_records(registry, records(spark), layout).inserted == 0
         load_records(registry, delivery, layout)
-        before = rows_of(registry.read(table))
+        before, version = rows_of(registry.read(table)), registry.table(table).version
         assert load_records(registry, records(spark), layout).inserted == 0
         assert rows_of(registry.read(table)) == before and len(before) == 1
+        assert registry.table(table).version == version
 
 
 def test_backfill_protects_newer_rows(spark, registry):
@@ -168,6 +170,25 @@ def test_resumed_load_logs_its_files_and_then_finds_none_left(spark, registry):
     assert resume_load(Registry(spark, registry.path), delivery, COMPANY_LAYOUT) == []
 
 
+def test_resume_partner_load(spark, tables):
+    stored_ids = {row["id_socio"] for row in read_rows(tables, PARTNERS)}
+    loaded = loading.resume_partner_load(spark, tables).collect()
+    assert len({row.id_socio for row in loaded} - {None}) == len(loaded)
+    without_new_ids = [(row.id_socio if row.id_socio in stored_ids else None, *row[1:]) for row in loaded]
+    assert_same_rows(without_new_ids, run_sql(tables, equivalent_sql("partners_after_restart"))[1])
+
+
+def test_stop_between_storing_and_logging_neither_loses_nor_doubles_a_partner(spark, registry, monkeypatch):
+    first, second = ((MARCH, f"Socios{number}.zip", [partner_record("1", name)]) for number, name in enumerate("AB"))
+    resume_load(registry, records(spark, first), PARTNER_LAYOUT)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(RunLog, "_finish", lambda *arguments: 1 / 0)
+        resume_load(registry, records(spark, first, second), PARTNER_LAYOUT)
+    assert len(resume_load(registry, records(spark, first, second), PARTNER_LAYOUT)) == 1
+    assert rows_of(registry.read(PARTNERS), "nome_socio_razao_social") == [("A",), ("B",)]
+    assert resume_load(registry, records(spark, first, second), PARTNER_LAYOUT) == []
+
+
 def test_ledger_takes_late_and_repeated_events_and_keeps_its_ids(spark, tables, registry):
     events = sorted(read_rows(tables, DOWNLOAD_EVENTS), key=lambda event: event["event_time"])
     record_downloads(registry, frame(spark, DOWNLOAD_EVENTS, events[1::3]))

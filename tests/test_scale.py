@@ -4,15 +4,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartorio import Registry
 from cartorio.jobs.load import as_stored
 from cartorio.model.layouts import COMPANY_LAYOUT
-from cartorio.model.tables import CODES, COMPANIES, ESTABLISHMENTS, RAW_RECORDS, TAX_OPTIONS
-from cartorio.operators.joins import lookup
-from cartorio.operators.merging import upsert
+from cartorio.model.tables import CODES, COMPANIES, ESTABLISHMENTS, RAW_RECORDS, STORED_POSITION, TAX_OPTIONS
+from cartorio.operators.joins import join_many, lookup
+from cartorio.operators.merging import last_per_key_of_both, upsert
 from cartorio.operators.numbering import number_within
+from cartorio.operators.rows import conform
 from cartorio.operators.staging import stage
 from cartorio.plans.view import establishment_view
 from cartorio.queries.analytics import active_tech_establishments, lookup_establishment
+from cartorio.sinks.scratch import Scratch
 from cartorio.sources.tables import read_tables
 from tests.support import NOON, physical_plan, rows_of
 
@@ -84,10 +87,43 @@ def test_view_shuffles_establishments_once_and_joins_only_what_is_asked_for(spar
     assert physical_plan(establishment_view(*sources, columns=["natureza_juridica_descricao"])).count("Join") == 2
 
 
-def test_searches_filter_in_the_scan(spark, tables, setting):
+def test_searches_scan_the_establishments_once_and_filter_in_the_scan(spark, tables, setting, fixed_partitions, monkeypatch):
     setting("spark.sql.maxMetadataStringLength", "1000")
-    assert "EqualTo(cnpj_completo,00000000000191)" in physical_plan(
-        lookup_establishment(spark, tables, "00000000000191")
-    )
-    plan = physical_plan(active_tech_establishments(spark, tables, state="RJ", activity_prefix="47", limit=3))
-    assert "EqualTo(uf,RJ)" in plan and "StringStartsWith(cnae_fiscal,47)" in plan and "limit=3" in plan
+    fetches, frame_type = [], type(spark.range(0))
+    fetch = frame_type.toArrow
+    monkeypatch.setattr(frame_type, "toArrow", lambda rows: fetches.append(physical_plan(rows)) or fetch(rows))
+    results = [
+        lookup_establishment(spark, tables, "00000000000191"),
+        active_tech_establishments(spark, tables, state="RJ", activity_prefix="47", limit=3),
+    ]
+    by_number, by_activity = fetches
+    assert "EqualTo(cnpj_completo,00000000000191)" in by_number
+    assert all(part in by_activity for part in ("EqualTo(uf,RJ)", "StringStartsWith(cnae_fiscal,47)", "limit=3"))
+    for plan in map(physical_plan, results):
+        assert "estabelecimentos" not in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_sql_reads_only_what_its_statement_names(spark, tables, tmp_path, fixed_partitions, monkeypatch):
+    registry = Registry(spark, str(tmp_path), seed=tables)
+    joins = {"uf, count(*)": 0, "porte_empresa_descricao": 1, "*": 8}
+    for columns, expected in joins.items():
+        plan = physical_plan(registry.sql(f"SELECT {columns} FROM vw_empresas_completo GROUP BY ALL"))
+        assert plan.count("Join") == expected
+    monkeypatch.delattr(Registry, "wide_view")
+    assert rows_of(registry.sql("SELECT 1")) == [(1,)]
+
+
+def test_small_batch_does_not_shuffle_its_table(spark, tables, fixed_partitions):
+    delivered, stored = read_tables(spark, tables, RAW_RECORDS, COMPANIES)
+    stored = conform(stored, COMPANIES.stored_columns)
+    batch = Scratch(spark).keep(as_stored(stage(delivered, COMPANY_LAYOUT), NOON))
+    merged = upsert(stored, batch, COMPANIES.key, is_written=True)
+    assert physical_plan(merged).count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in physical_plan(merged)
+    assert rows_of(merged) == rows_of(upsert(stored, batch, COMPANIES.key))
+    assert "LeftAnti, BuildRight" in physical_plan(last_per_key_of_both(stored, batch, COMPANIES.key, STORED_POSITION))
+
+
+def test_key_with_very_many_matches_is_spread_over_tasks(spark, fixed_partitions):
+    few = spark.range(90_000).selectExpr("id AS key", "id AS other")
+    joined = join_many(few, ["key"], skewed_facts(spark, 90_000), spread_by=("other", "id"))
+    assert joined.count() == 60_000 and largest_share(joined) < 0.25

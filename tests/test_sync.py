@@ -1,40 +1,46 @@
 """The whole sync and its restarts. The archives are made up, and some are damaged on purpose."""
 
+import zipfile
 from collections import Counter
 from datetime import date
 
 import pyarrow as pa
 import pytest
 
-from cartorio import Registry, archive_folder, load_records
+from cartorio import Registry, archive_folder, load_records, read_source_folder
 from cartorio.jobs import sync as sync_job
 from cartorio.jobs.catalog import publish_to_catalog
-from cartorio.jobs.run_log import SnapshotOutcome, take_over_snapshots
+from cartorio.jobs.run_log import RunLog, SnapshotOutcome, close_finished_runs, take_over_snapshots
 from cartorio.jobs.sync import SnapshotNotFoundError, choose_snapshots, sync
-from cartorio.model.layouts import PARTNER_LAYOUT, TAX_OPTION_LAYOUT
+from cartorio.model.layouts import DATE, GROUPS, LAYOUTS, PARTNER_LAYOUT, TAX_OPTION_LAYOUT, layout_of
 from cartorio.model.tables import (
     CODES,
     COLUMN_STATISTICS,
     COMPANIES,
     DOWNLOADS,
     ESTABLISHMENTS,
+    LEFTOVER_FILES,
     PARTNERS,
     QUARANTINE,
+    RAW_RECORDS,
     RUN_FILES,
     RUNS,
     TAX_OPTIONS,
     ZIP_ARCHIVES,
 )
-from cartorio.queries import syncing
+from cartorio.plans.runs import run_status
+from cartorio.queries import discovery, syncing
 from cartorio.queries.equivalents import equivalent_sql
-from tests.brute_force import archived_records, is_convertible
+from tests.brute_force import archived_records, group_and_number, is_convertible, read_leftover
 from tests.support import (
     MARCH,
     arrow_table,
     assert_same_rows,
     company_record,
     partner_record,
+    quoted,
     read_rows,
+    record_rows,
     records,
     rows_of,
     run_sql,
@@ -93,6 +99,81 @@ def test_sync_snapshot(spark, tables, loaded_before, skipped, pending):
     assert_same_rows(syncing.sync_snapshot(spark, tables).collect(), expected)
 
 
+def load_figures(folder: str, delivered: pa.Table) -> dict[tuple, tuple]:
+    """Per file of some records: what it counts for, and the rows and values of it that stay stored."""
+    figures = {}
+    for layout, staged in zip(LAYOUTS, ("companies", "establishments", "partners", "tax_options", "codes")):
+        key = ", ".join(layout.key or ["record_id"])
+        values = " + ".join(f"({name} IS NOT NULL)::int" for name in layout.names)
+        newest_first = "snapshot_date DESC, file_name DESC, line_no DESC"
+        statement = f"""
+            SELECT snapshot_date, file_name, count(DISTINCT ({key})), count_if(stays), sum(if(stays, {values}, 0))
+            FROM (
+                SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {newest_first}) = 1 AS stays
+                FROM ({equivalent_sql(f"staged_{staged}")})
+            ) GROUP BY ALL
+        """
+        figures |= {row[:2]: row[2:] for row in run_sql(folder, statement, raw_records=delivered)[1]}
+    return figures
+
+
+def test_sync_from_listing(spark, tables, loaded_before, skipped, pending):
+    crawls = discovery.discover_snapshot(spark, tables).where("snapshot_date IS NOT NULL").collect()
+    listed = {(crawl.snapshot_date, name) for crawl in crawls for name in crawl.file_names}
+    arrived = {key: archive for archive in pending if (key := (archive["snapshot_date"], archive["file_name"])) in listed}
+    figures = load_figures(tables, archived_records(arrived.values()))
+    runs = read_rows(tables, RUNS)
+    run_id = max(run["id_execucao"] for run in runs)
+    expected = []
+    for day in sorted({day for day, _ in listed}):
+        if day in skipped:
+            is_done = any((run["snapshot_date"], run["status"]) == (day, "SUCESSO") for run in runs)
+            expected.append((day, None, "SKIPPED", "done" if is_done else "running", 0, 0, 0, 0, [], 0))
+            continue
+        run_id += 1
+        earlier = [count for (snapshot, _), count in loaded_before.items() if snapshot == day]
+        due = [key for key in listed - loaded_before.keys() if key[0] == day]
+        good = [figures.get(key, (0, 0)) for key in due if key in arrived and is_convertible(arrived[key])]
+        counts = len(earlier) + len(due), len(earlier) + len(good), len(due) - len(good)
+        missing = sorted(key[1] for key in due if key not in arrived)
+        staged, stored = (sum(file[place] for file in good) for place in (0, 1))
+        status = "FALHA" if counts[2] else "SUCESSO"
+        expected.append((day, run_id, status, None, *counts, sum(earlier) + staged, missing, stored))
+    assert any(row[8] for row in expected) and any(row[9] for row in expected)
+    assert_same_rows(syncing.sync_from_listing(spark, tables).collect(), expected)
+
+
+def test_sync_with_reuse(spark, tables, pending):
+    def as_record(row: dict, layout) -> str:
+        values = {name: "" if row[name] is None else str(row[name]) for name in layout.names}
+        values |= {name: f"{value:f}" for name, value in row.items() if name in values and isinstance(value, float)}
+        return quoted(*(values | {name: values[name].replace("-", "") for name in layout.names_of(DATE)}).values())
+
+    leftovers = {
+        (file["snapshot_date"], f"{file['stem']}.zip"): read_leftover(file)
+        for file in read_rows(tables, LEFTOVER_FILES)
+        if file["file_format"] == "parquet"
+    }
+    outcomes, reused, converted = {}, [], []
+    for archive in pending:
+        key, group = (archive["snapshot_date"], archive["file_name"]), group_and_number(archive["file_name"])[0]
+        outcomes[key] = "failed"
+        if group in GROUPS and leftovers.get(key):
+            if set(layout_of(group).names) <= set(leftovers[key][0]):
+                outcomes[key] = "reused"
+                reused.append((*key, [as_record(row, layout_of(group)) for row in leftovers[key][1]]))
+        elif is_convertible(archive):
+            outcomes[key] = "converted"
+            converted.append(archive)
+    delivered = [*archived_records(converted).to_pylist(), *record_rows(*reused)]
+    numbered = arrow_table(RAW_RECORDS, [row | {"record_id": number} for number, row in enumerate(delivered)])
+    figures = load_figures(tables, numbered)
+    keys = {row["archive_id"]: (row["snapshot_date"], row["file_name"]) for row in read_rows(tables, ZIP_ARCHIVES)}
+    expected = [(number, *key, outcomes.get(key, "skipped"), *figures.get(key, (0, 0, 0))) for number, key in keys.items()]
+    assert reused and converted
+    assert_same_rows(syncing.sync_with_reuse(spark, tables).collect(), expected)
+
+
 def test_sync_snapshot_forced(spark, tables):
     counts = Counter(
         (row.get("grupo", name).lower(), row["snapshot_date"])
@@ -151,13 +232,47 @@ def test_catalog_shows_the_registry_and_follows_a_load(spark, tables, tmp_path):
     assert ("num_nulls", "0") in rows_of(spark.sql("DESCRIBE EXTENDED published.simples cnpj_basico"))
 
 
-def test_choosing_snapshots():
-    monthly, early, late = date(2025, 12, 1), date(2026, 4, 2), date(2026, 4, 15)
+def test_choosing_snapshots(spark, tmp_path):
+    monthly, early, late = date(2025, 12, 1), date(2026, 4, 1), date(2026, 4, 15)
+    files = {f"{folder}/Cnaes.zip": b"not opened" for folder in ("2025-12", "2026-04-01", "2026-04-15")}
+    archives = archive_folder(spark, write_files(tmp_path, files))
     expected = {None: [late], "all": [monthly, early, late], "2025-12": [monthly], "2025-12-15": [monthly]}
-    expected |= {"2026-04": [late], "2026-04-02": [early]}
-    assert {request: choose_snapshots([late, monthly, early], request) for request in expected} == expected
+    expected |= {"2026-04": [late], "2026-04-01": [early]}
+    assert {request: choose_snapshots(archives, request) for request in expected} == expected
     with pytest.raises(SnapshotNotFoundError, match="2026-04-15"):
-        choose_snapshots([monthly, late], "2026-04-03")
+        choose_snapshots(archives, "2026-04-03")
+
+
+def test_half_downloaded_snapshot_fails_and_is_completed_by_the_next_sync(spark, registry, tmp_path, monkeypatch):
+    files = {f"2026-03/Empresas{number}.zip": zipped({"a": company_record(str(number))}) for number in (1, 2)}
+    complete = archive_folder(spark, write_files(tmp_path / "complete", files))
+    files["2026-03/Paises.zip"] = files.pop("2026-03/Empresas2.zip")
+    half = archive_folder(spark, write_files(tmp_path / "half", files))
+    assert sync(registry, half, manifest=complete) == [SnapshotOutcome(MARCH, "FALHA", 2, 1, 1, 1, run_id=1)]
+
+    monkeypatch.setattr(Registry, "refresh_statistics", lambda *arguments: 1 / 0)
+    assert sync(registry, complete, manifest=complete) == [SnapshotOutcome(MARCH, "SUCESSO", 2, 2, 0, 2, run_id=2)]
+    assert rows_of(registry.read(RUN_FILES), "id_execucao", "nome_arquivo", "status", "erro_mensagem") == [
+        (1, "Empresas1.zip", "SUCESSO", None),
+        (1, "Empresas2.zip", "FALHA", "not_downloaded"),
+        (2, "Empresas2.zip", "SUCESSO", None),
+    ]
+
+
+def test_killed_sync_stays_open_and_its_restart_doubles_no_partner(spark, registry, tmp_path, monkeypatch):
+    unpacked = read_source_folder(spark, write_files(tmp_path / "a", {"2026-03/K1.SOCIOCSV": partner_record("1").encode()}))
+    load_records(registry, unpacked, PARTNER_LAYOUT)
+    archives = archive_folder(spark, write_files(tmp_path / "b", {"2026-03/Socios0.zip": zipped({"a": partner_record("1")})}))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(sync_job, "convert_archives", lambda *arguments, **options: 1 / 0)
+        patch.setattr(RunLog, "__exit__", lambda *arguments: None)
+        sync(registry, archives)
+    close_finished_runs(registry)
+    report = run_status(registry.read(RUNS), registry.read(RUN_FILES))
+    assert rows_of(report, "status", "nome_arquivo", "file_status") == [("EM_EXECUCAO", "Socios0.zip", "PENDENTE")]
+
+    assert sync(registry, archives, take_over=True) == [SnapshotOutcome(MARCH, "SUCESSO", 1, 1, 0, 1, run_id=2)]
+    assert rows_of(registry.table(PARTNERS).read(), "source_file") == [("Socios0.zip",)]
 
 
 def test_repaired_archive_is_all_that_the_next_run_loads(spark, registry, tmp_path):
@@ -165,27 +280,29 @@ def test_repaired_archive_is_all_that_the_next_run_loads(spark, registry, tmp_pa
         "2026-03/Empresas0.zip": zipped({"a": f"{company_record('1')}\n{company_record('')}"}),
         "2026-03/Socios0.zip": zipped({"a": partner_record("1", "FIRST")}),
     }
-    broken = write_files(tmp_path / "a", good | {"2026-03/Socios1.zip": b"cut off"})
-    assert sync(registry, archive_folder(spark, broken)) == [SnapshotOutcome(MARCH, "FALHA", 3, 2, 1, 2)]
+    damaged = zipped({"a": partner_record("2"), "b": "INTACT"}, zipfile.ZIP_STORED).replace(b"INTACT", b"BROKEN")
+    broken = write_files(tmp_path / "a", good | {"2026-03/Socios1.zip": damaged})
+    assert sync(registry, archive_folder(spark, broken)) == [SnapshotOutcome(MARCH, "FALHA", 3, 2, 1, 2, run_id=1)]
     assert rows_of(registry.read(RUN_FILES), "nome_arquivo", "status", "registros_invalidos", "erro_mensagem") == [
         ("Empresas0.zip", "SUCESSO", 1, None),
         ("Socios0.zip", "SUCESSO", 0, None),
-        ("Socios1.zip", "FALHA", 0, "corrupt"),
+        ("Socios1.zip", "FALHA", 0, "corrupt: member b: Bad CRC-32 for file 'b'"),
     ]
+    assert len(set(rows_of(registry.read(RUN_FILES).where("data_inicio < data_fim"), "data_inicio"))) == 3
     assert rows_of(registry.read(QUARANTINE), "line_no", "reason") == [(2, "blank_key")]
     assert registry.read(COLUMN_STATISTICS).isEmpty()
 
     registry, companies = Registry(spark, registry.path), rows_of(registry.read(COMPANIES))
     repaired = write_files(tmp_path / "b", good | {"2026-03/Socios1.zip": zipped({"a": partner_record("1", "SECOND")})})
-    assert sync(registry, archive_folder(spark, repaired)) == [SnapshotOutcome(MARCH, "SUCESSO", 3, 3, 0, 3)]
+    assert sync(registry, archive_folder(spark, repaired)) == [SnapshotOutcome(MARCH, "SUCESSO", 3, 3, 0, 3, run_id=2)]
     assert rows_of(registry.read(COMPANIES)) == companies
     assert rows_of(spark.table("socios"), "nome_socio_razao_social") == [("FIRST",), ("SECOND",)]
     assert rows_of(registry.read(DOWNLOADS), "status") == [("BAIXADO",)] * 3
     assert ("socios",) in rows_of(registry.read(COLUMN_STATISTICS), "table_name")
-    assert sync(registry, archive_folder(spark, repaired)) == [SnapshotOutcome(MARCH, "SKIPPED")]
+    assert sync(registry, archive_folder(spark, repaired)) == [SnapshotOutcome(MARCH, "SKIPPED", skip_reason="done")]
 
     assert sync(registry, archive_folder(spark, repaired), force=True) == [
-        SnapshotOutcome(MARCH, "SUCESSO", 3, 3, 0, 3)
+        SnapshotOutcome(MARCH, "SUCESSO", 3, 3, 0, 3, run_id=3)
     ]
     assert rows_of(registry.read(PARTNERS), "nome_socio_razao_social") == [("FIRST",), ("SECOND",)]
     assert rows_of(registry.read(RUNS), "id_execucao", "status") == [(1, "FALHA"), (2, "SUCESSO"), (3, "SUCESSO")]
@@ -212,7 +329,8 @@ def test_stop_between_tables_is_continued_from_the_processed_files(spark, regist
     ]
 
     unreadable = archive_folder(spark, write_files(tmp_path / "b", dict.fromkeys(files, b"not opened")))
-    assert sync(Registry(spark, registry.path), unreadable) == [SnapshotOutcome(MARCH, "SUCESSO", 2, 2, 0, 2)]
+    outcomes = sync(Registry(spark, registry.path), unreadable, reuse=True)
+    assert outcomes == [SnapshotOutcome(MARCH, "SUCESSO", 2, 2, 0, 2, run_id=2)]
     assert rows_of(spark.table("paises"), "codigo", "descricao") == [("105", "BRASIL")]
 
 
@@ -220,9 +338,9 @@ def test_killed_run_blocks_until_taken_over_and_a_limited_run_leaves_the_rest_to
     files = {"2026-03/Empresas0.zip": b"not opened", "2026-03/Paises.zip": zipped({"a": "105;BRASIL"})}
     archives = archive_folder(spark, write_files(tmp_path / "a", files))
     take_over_snapshots(registry, archives)
-    assert sync(registry, archives, groups=["PAISES"]) == [SnapshotOutcome(MARCH, "SKIPPED")]
+    assert sync(registry, archives, groups=["PAISES"]) == [SnapshotOutcome(MARCH, "SKIPPED", skip_reason="running")]
     assert sync(registry, archives, groups=["PAISES"], take_over=True) == [
-        SnapshotOutcome(MARCH, "SUCESSO", 1, 1, 0, 1)
+        SnapshotOutcome(MARCH, "SUCESSO", 1, 1, 0, 1, run_id=2)
     ]
     assert rows_of(registry.read(RUNS), "id_execucao", "status", "erro_mensagem") == [
         (1, "FALHA", "Interrompida por --force"),
