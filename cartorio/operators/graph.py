@@ -12,16 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartorio.operators.joins import lookup
+from cartorio.operators.joins import join_many, lookup
 from cartorio.operators.rows import union_all
 from cartorio.sinks.scratch import Scratch
 
 # How many edges a task collapses at a time, which bounds its memory.
 _EDGES_PER_PIECE = 1_000_000
 
-# A node takes a shortcut past a fork only if that leaves it with this many links at most. Else it takes the long way.
-_LINKS_AFTER_SWAP = 64
-
 
 def edges_through(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
     """Edges ``(a, b)`` that connect nodes with equal ``shared`` columns: each to the least one, not to each other."""
@@ -108,9 +105,9 @@ def reachable_tops(edges: DataFrame) -> DataFrame:
 
     A top is a target without edges of its own. A node that reaches none, as in a closed ring, gets one row of nulls.
 
-    Every node holds links to the tops known so far, and open links to other nodes. In each pass it inherits the tops of
-    its open targets and swaps those targets for their own, which halves every chain. Where the swap would multiply its
-    links it keeps the target instead, and inherits from it again in the next pass.
+    First, chains are halved in every pass: a link to a node is swapped for that node's own links, wherever all such
+    swaps together make no more links than there were. Then the tops are passed down the links that remain, each pass
+    handling only those that the pass before has found or brought closer.
     """
     scratch = Scratch(edges.sparkSession)
     edges = scratch.keep(edges.where("node <> target").distinct())
@@ -118,34 +115,61 @@ def reachable_tops(edges: DataFrame) -> DataFrame:
     below_top = nodes.selectExpr("node AS target", "false AS is_top")
     links = lookup(edges, ["target"], below_top, spread_by="node")
     links = links.selectExpr("node", "target", "coalesce(is_top, true) AS is_top", "1L AS depth")
-
-    is_top = F.col("is_top")
-    # Known tops only ever grow in number or come closer, so equal totals mean that nothing changed.
-    measures = dict(tops=F.count_if(is_top), depths=F.sum(F.when(is_top, F.col("depth"))), open=F.count_if(~is_top))
+    links, still_open = _shortened(links, scratch)
+    tops = _passed_down(links, scratch) if still_open else links
+    tops = tops.selectExpr("node", "target AS top", "int(depth) AS depth")
+    without_top = nodes.join(tops.select("node").distinct(), "node", "left_anti")
+    return tops.unionByName(without_top, allowMissingColumns=True)
+
+
+def _shortened(links: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The links after all the swaps that are worth making, and how many of them still end short of a top."""
+    is_open = ~F.col("is_top")
+    fingerprint = F.bit_xor(F.when(is_open, F.xxhash64("node", "target")))
+    measures = dict(links=F.count("*"), open=F.count_if(is_open), fingerprint=fingerprint)
     links, found = scratch.keep_measured(links, **measures)
-    edge_count = found["tops"] + found["open"]
-    known = None
-    while found["open"] and known != (found["tops"], found["depths"]):
-        known = found["tops"], found["depths"]
+    edge_count = found["links"]
+    before = None
+    # Halving takes any chain apart in this many passes. Rings could go on for ever.
+    for _ in range(edge_count.bit_length()):
+        if found["open"] in (0, found["links"]) or found["fingerprint"] == before:
+            break
+        before = found["fingerprint"]
         # A link with more steps than there are edges has circled a ring, and is part of no shortest path.
         links, found = scratch.keep_measured(_follow_open_links(links).where(F.col("depth") <= edge_count), **measures)
-    return nodes.join(links.where(is_top).selectExpr("node", "target AS top", "int(depth) AS depth"), "node", "left")
+    return links, found["open"]
 
 
 def _follow_open_links(links: DataFrame) -> DataFrame:
-    tops = links.where("is_top")
     open_links = links.where("NOT is_top")
-    forks = open_links.groupBy("node").agg(F.count("*").alias("ways")).where("ways > 1")
-    open_links = lookup(open_links, ["node"], forks, spread_by="target").fillna({"ways": 1})
-
-    # What a node offers to those that link to it: its tops, its own targets and, if it forks, itself at no extra depth.
-    stops = forks.selectExpr("node", "node AS target", "false AS is_top", "0L AS depth", "ways")
-    offers = union_all([tops.withColumn("ways", F.lit(0)), open_links.where(F.col("ways") <= _LINKS_AFTER_SWAP), stops])
-    offers = offers.selectExpr("node AS via", "target", "is_top", "depth AS further", "ways AS their_ways")
-
-    waiting = open_links.selectExpr("node", "target AS via", "depth", "ways")
-    swaps = (F.col("their_ways") == 1) | (F.col("ways") * F.col("their_ways") <= _LINKS_AFTER_SWAP)
-    is_taken = F.col("is_top") | (swaps == (F.col("target") != F.col("via")))
-    followed = lookup(waiting, ["via"], offers, spread_by="node", how="inner").where(is_taken).where("node <> target")
-    reached = followed.selectExpr("node", "target", "is_top", "depth + further AS depth").unionByName(tops)
-    return reached.groupBy("node", "target", "is_top").agg(F.min("depth").alias("depth"))
+    ends = open_links.selectExpr("stack(2, node, 0, 1, target, 1, 0) AS (via, ins, outs)")
+    ways = ends.groupBy("via").agg(F.sum("ins").alias("ins"), F.sum("outs").alias("outs"))
+    junctions = ways.where("double(ins) * outs > ins + outs").selectExpr("via AS target", "true AS stays")
+    open_links = lookup(open_links, ["target"], junctions, spread_by="node")
+    swapped = _extended(open_links.where("stays IS NULL"), links)
+    return _nearest(union_all([swapped, open_links.where("stays").drop("stays"), links.where("is_top")]))
+
+
+def _passed_down(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every node's links to all the tops that it reaches."""
+    open_links = links.where("NOT is_top")
+    found = [links.where("is_top")]
+    while True:
+        offered = _nearest(_extended(open_links, found[-1]))
+        known = union_all(found).selectExpr("node AS known_node", "target AS known_top", "depth AS known_depth")
+        is_known = F.expr("node = known_node AND target = known_top AND depth >= known_depth")
+        news, counted = scratch.keep_measured(offered.join(known, is_known, "left_anti"), links=F.count("*"))
+        if not counted["links"]:
+            return _nearest(union_all(found))
+        found.append(news)
+
+
+def _extended(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Links that follow one of the first and then one of the second."""
+    arrivals = first.selectExpr("node", "target AS via", "depth AS so_far")
+    joined = join_many(arrivals, ["via"], second.withColumnRenamed("node", "via"), spread_by=("node", "target"))
+    return joined.where("node <> target").selectExpr("node", "target", "is_top", "so_far + depth AS depth")
+
+
+def _nearest(links: DataFrame) -> DataFrame:
+    return links.groupBy("node", "target", "is_top").agg(F.min("depth").alias("depth"))

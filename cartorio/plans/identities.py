@@ -14,12 +14,6 @@ from cartorio.operators.graph import connected_components, edges_through
 from cartorio.operators.joins import lookup
 from cartorio.sinks.scratch import Scratch
 
-# In shorter names a single letter tells people apart.
-_SHORTEST_NAME_WITH_SLIPS = 8
-
-# One slip can't reach both this many first and this many last letters of a name that long.
-_END_LETTERS = 3
-
 _ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x180)) if c.isupper() and unicodedata.normalize("NFD", c) != c)
 _UNACCENTED = "".join(unicodedata.normalize("NFD", c)[0] for c in _ACCENTED)
 
@@ -82,23 +76,23 @@ def match_identities(partners: DataFrame) -> DataFrame:
 def _similar_spellings(spellings: DataFrame, scratch: Scratch) -> DataFrame:
     """Edges between the spellings of one person, found without comparing spellings in pairs.
 
-    Each whole name is filed under itself and under every form with one letter deleted; two that differ by a slip meet
-    under one of those. A name that shares neither end with another of its block has no such partner and is spared.
+    Each name is filed under itself, and under a form for every slip that it may have: with a letter masked, with a mask
+    put in, and with two neighbouring letters in either order. Two names share a form exactly if they differ by one slip
+    at most. Where all of a block's names are equal, they need no such forms.
     """
-    folded, place = F.col("folded"), F.col("place")
-    first_and_last = F.array(F.left(folded, F.lit(_END_LETTERS)), F.right(folded, F.lit(_END_LETTERS)))
-    ends = spellings.select("node", "block", "has_number", "folded", F.posexplode(first_and_last).alias("side", "end"))
-    shared_ends = ends.groupBy("block", "side", "end").count().where("count > 1")
-    rivals = lookup(ends, ["block", "side", "end"], shared_ends, spread_by="node", how="left_semi")
-
-    may_slip = F.col("has_number") & (F.length(folded) >= _SHORTEST_NAME_WITH_SLIPS)
-    form = F.when(place > 0, F.overlay(folded, F.lit(""), place, 1)).otherwise(folded)
-    forms = (
-        rivals.drop("side", "end")
-        .distinct()
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.when(may_slip, F.length(folded)).otherwise(0))))
-        .select("node", "block", form.alias("form"))
-    )
+    folded = F.col("folded")
+    varied = spellings.where("has_number").groupBy("block").agg((F.min(folded) < F.max(folded)).alias("may_slip"))
+    spellings = lookup(spellings, ["block"], varied.where("may_slip"), spread_by="node")
+
+    def slips_at(place: Column) -> Column:
+        first, second = F.substring(folded, place, 1), F.substring(folded, place + 1, 1)
+        either_order = F.concat(F.lit("("), F.least(first, second), F.greatest(first, second), F.lit(")"))
+        masks = [(F.lit("?"), 1), (F.lit("?"), 0), (either_order, 2)]
+        return F.array(*[F.overlay(folded, mask, place, covered) for mask, covered in masks])
+
+    slips = F.flatten(F.transform(F.sequence(F.lit(1), F.length(folded) + 1), slips_at))
+    own_forms = F.array_union(F.array(folded), F.when(F.col("may_slip"), slips).otherwise(F.array()))
+    forms = spellings.select("node", "block", F.explode(own_forms).alias("form"))
     return edges_through(scratch.keep(forms), "node", ["block", "form"]).distinct()
 
 

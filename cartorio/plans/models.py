@@ -1,5 +1,6 @@
 """Models learnt from the registry and its logs."""
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,9 +29,9 @@ _CATEGORIES = _COMPANY_CATEGORIES | {
 }
 _CATEGORY_SLOTS = 512
 
-# A company with more establishments than this is a chain. Its size and legal form count as unknown: otherwise its rows
-# would decide what those mean for everyone, and one guess about it would shift a large share of all scores.
-_CHAIN_SIZE = 100
+# However many establishments a company has, together they weigh less than this many in training. Otherwise a large
+# chain would decide what its size and legal form mean for everyone.
+_GREATEST_COMPANY_WEIGHT = 20
 # The weight with which each example is also shown without its company, so that "unknown" comes to mean "average".
 _UNKNOWN_COMPANY_WEIGHT = 0.1
 
@@ -39,7 +40,8 @@ _CATEGORY_PRIOR_SPREAD = 0.2
 # Age terms are scaled up, which leaves them all but unpenalised.
 _AGE_SCALE = 20
 
-_AUC_STEPS = 100_000
+# Scores are ranked within this many ranges, so that no task has to sort them all.
+_SCORE_RANGES = 10_000
 
 
 def load_time_model(run_files: DataFrame) -> DataFrame:
@@ -76,20 +78,22 @@ def closure_risk(establishments: DataFrame, companies: DataFrame) -> RiskScores:
     """
     spark = establishments.sparkSession
     labelled = establishments.where(F.col("situacao_cadastral").isin(ACTIVE, CLOSED))
-    chains = establishments.groupBy("cnpj_basico").count().where(F.col("count") > _CHAIN_SIZE)
-    company_facts = companies.select("cnpj_basico", *_COMPANY_CATEGORIES.values())
-    company_facts = company_facts.join(chains, "cnpj_basico", "left_anti")
+    units = labelled.groupBy("cnpj_basico").agg(F.count("*").alias("units"))
+    company_facts = units.join(companies.select("cnpj_basico", *_COMPANY_CATEGORIES.values()), "cnpj_basico", "left")
     examples = lookup(labelled, ["cnpj_basico"], company_facts, spread_by="cnpj_completo").selectExpr(
         "cnpj_completo",
         f"int(situacao_cadastral = '{CLOSED}') AS label",
         f"int(pmod(xxhash64(cnpj_basico), {_FOLDS})) AS fold",
+        f"{_GREATEST_COMPANY_WEIGHT} / ({_GREATEST_COMPANY_WEIGHT} + units - 1) AS weight",
         "year(data_inicio_atividade) * 12 + month(data_inicio_atividade) AS month_opened",
         *[f"coalesce({value}, '') AS {name}" for name, value in _CATEGORIES.items()],
     )
     with Scratch(spark) as scratch:
         examples = scratch.keep(examples, "fold")
         counts = examples.groupBy("fold", "month_opened", *_CATEGORIES).agg(
-            F.count("*").alias("rows"), F.sum("label").alias("closed")
+            F.count("*").alias("establishments"),
+            F.sum("weight").alias("rows"),
+            F.sum(F.col("label") * F.col("weight")).alias("closed"),
         )
         counts = scratch.keep(counts)
         folds = in_parallel(spark, *[partial(_score_fold, examples, counts, fold) for fold in range(_FOLDS)])
@@ -101,10 +105,10 @@ def _score_fold(examples: DataFrame, counts: DataFrame, fold: int) -> DataFrame:
     held_out = examples.where(F.col("fold") == fold)
     training = counts.where(F.col("fold") != fold)
     # Ages count back from the newest openings; a high quantile keeps placeholder dates in the future out of it.
-    totals = training.selectExpr("sum(rows)", "sum(closed)", "percentile(month_opened, 0.995, rows)")
+    totals = training.selectExpr("sum(rows)", "sum(closed)", "percentile(month_opened, 0.995, ceil(rows))")
     rows, closed, this_month = totals.first()
-    if not closed or closed == rows:
-        return held_out.select("cnpj_completo", "label", F.lit(closed / rows if rows else 0.5).alias("score"))
+    if not closed or math.isclose(closed, rows):
+        return held_out.select("cnpj_completo", "label", F.lit(min(closed / rows, 1.0) if rows else 0.5).alias("score"))
     regression = GeneralizedLinearRegression(
         family="binomial",
         featuresCol="varying_features",
@@ -114,7 +118,7 @@ def _score_fold(examples: DataFrame, counts: DataFrame, fold: int) -> DataFrame:
         regParam=1 / (_CATEGORY_PRIOR_SPREAD**2 * closed * (1 - closed / rows)),
         tol=1e-4,
     )
-    training = training.withColumn("share_closed", F.expr("closed / rows"))
+    training = training.withColumn("share_closed", F.expr("least(closed / rows, 1)"))
     without_company = dict.fromkeys(_COMPANY_CATEGORIES, F.lit("")) | {"rows": F.col("rows") * _UNKNOWN_COMPANY_WEIGHT}
     features = _with_features(training.unionByName(training.withColumns(without_company)), this_month).cache()
     try:
@@ -123,7 +127,13 @@ def _score_fold(examples: DataFrame, counts: DataFrame, fold: int) -> DataFrame:
         model = Pipeline(stages=[selector, regression]).fit(features)
     finally:
         features.unpersist()
-    return model.transform(_with_features(held_out, this_month)).select("cnpj_completo", "label", "score")
+    # Establishments of a chain count fully in the mean score, so the odds are rescaled to fit the share of closures.
+    expected = model.transform(_with_features(counts, this_month))
+    mean_score = expected.selectExpr("sum(score * establishments) / sum(establishments)").first()[0]
+    in_favour = F.col("score") * closed * (1 - mean_score)
+    against = (1 - F.col("score")) * (rows - closed) * mean_score
+    scored = model.transform(_with_features(held_out, this_month))
+    return scored.select("cnpj_completo", "label", (in_favour / (in_favour + against)).alias("score"))
 
 
 def _with_features(rows: DataFrame, this_month: float | None) -> DataFrame:
@@ -136,10 +146,15 @@ def _with_features(rows: DataFrame, this_month: float | None) -> DataFrame:
 
 
 def area_under_roc(scores: DataFrame) -> float | None:
-    """The chance that a row of label 1 scores above one of label 0, from a fine histogram rather than a global sort."""
-    steps = scores.groupBy(F.floor(F.col("score") * _AUC_STEPS).alias("step")).agg(
+    """The exact chance that a row of label 1 scores above one of label 0; a tie counts half."""
+    distinct = scores.groupBy("score").agg(
         F.sum("label").cast("double").alias("positives"), F.sum(1 - F.col("label")).alias("negatives")
     )
-    beaten = F.sum("negatives").over(Window.orderBy("step")) - F.col("negatives") / 2
-    wins = steps.withColumn("wins", F.col("positives") * beaten)
+    positives, negatives = F.col("positives"), F.col("negatives")
+    distinct = distinct.withColumn("range", F.floor(F.col("score") * _SCORE_RANGES))
+    beaten_within = F.sum(negatives).over(Window.partitionBy("range").orderBy("score")) - negatives / 2
+    ranges = distinct.withColumn("wins", positives * beaten_within).groupBy("range")
+    ranges = ranges.agg(*[F.sum(name).alias(name) for name in ("positives", "negatives", "wins")])
+    beaten_below = F.sum(negatives).over(Window.orderBy("range")) - negatives
+    wins = ranges.withColumn("wins", F.col("wins") + positives * beaten_below)
     return wins.selectExpr("try_divide(sum(wins), sum(positives) * sum(negatives))").first()[0]

@@ -85,7 +85,6 @@ def test_reachable_tops(spark, passes, edges, most_passes):
 
 
 def test_links_do_not_circle_a_ring_for_as_long_as_other_chains_take(spark, monkeypatch):
-    monkeypatch.setattr(graph, "_LINKS_AFTER_SWAP", 1)
     deepest, follow = [], graph._follow_open_links
 
     def follow_and_measure(links):
