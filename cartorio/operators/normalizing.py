@@ -56,5 +56,6 @@ def as_parsed(normalized: DataFrame, layout: Layout) -> DataFrame:
 
 def as_records(normalized: DataFrame, layout: Layout) -> DataFrame:
     """Normalised rows of unknown origin as source records, so that they go through every check of the ingest."""
-    normalized = normalized.withColumns({name: iso_date(strip(F.col(name))).cast(TEXT) for name in layout.names_of(DATE)})
+    dates = {name: iso_date(strip(F.col(name))).cast(TEXT) for name in layout.names_of(DATE)}
+    normalized = normalized.withColumns(dates)
     return normalized.withColumn("record_text", join_fields(_source_values(layout))).drop(*layout.names)

@@ -39,6 +39,8 @@ from cartorio.operators.parsing import BLANK, check_records, is_parsed, parse_re
 from cartorio.operators.rows import computed_once
 from cartorio.session import built_once
 
+_NUMBER_LENGTH = 14
+
 _RULE = """struct<
     type: string, width: int, required: boolean, zero_padded: boolean, overflow: string, fallback: string,
     null_words_before_cut: boolean>"""
@@ -143,12 +145,14 @@ def _refusal() -> Column:
     def is_missing(check: Column) -> Column:
         return check["rule"]["required"] & check["cleaned"].isNull()
 
+    is_establishment = F.col("grupo").isin(*ESTABLISHMENT_LAYOUT.groups)
     return (
         F.when(F.col("tidy"), None)
         .when(~is_parsed(), F.col("outcome"))
         .when(F.col("blank_key"), "blank_key")
         .when(F.exists(checks, is_too_wide), "over_width")
         .when(F.exists(checks, is_missing), "missing_required")
+        .when(is_establishment & (F.length(_establishment_key("suspect_fields")) < _NUMBER_LENGTH), "short_key")
     )
 
 

@@ -37,7 +37,7 @@ def company_profile(
     units = establishments.groupBy("cnpj_basico").agg(
         F.count("*").alias("establishments"),
         F.count_if(F.col("situacao_cadastral") == ACTIVE).alias("active_establishments"),
-        F.count_distinct("uf").alias("states"),
+        F.size(F.collect_set("uf")).cast("long").alias("states"),
         F.min("data_inicio_atividade").alias("first_opened"),
     )
     list_sizes = partners.groupBy("cnpj_basico", "snapshot_date").count()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartorio.functions.codes import constant_map
 from cartorio.functions.dates import compact_date, compact_or_iso_date, format_compact_date
 from cartorio.functions.names import file_group, member_group
+from cartorio.functions.numbers import total
 from cartorio.functions.text import has_control_characters, is_null_word, strip
 from cartorio.model.layouts import DATE, GROUPS, LAYOUTS, fields_of, groups_of, layout_of
 from cartorio.model.tables import FILE_KEY
@@ -126,7 +127,8 @@ def delivery_drift(records: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Each group's delivery beside its previous one, to stop a truncated or garbled snapshot before it is loaded.
 
     A registry changes little from month to month. So a delivery ``is_suspicious`` if its loadable records shrink, or
-    its share of refused records grows, by more than the tolerance.
+    its share of refused records grows, by more than the tolerance. A group that was delivered once is expected in
+    every later snapshot, and counts as empty where it is absent.
     """
     deliveries = (
         screen_records(records, GROUPS)
@@ -134,6 +136,16 @@ def delivery_drift(records: DataFrame, tolerance: float = 0.05) -> DataFrame:
         .agg(F.count_if(F.isnull("reason")).alias("loadable"), F.count_if(is_refused()).alias("refused"))
         .groupBy("grupo", "snapshot_date")
         .agg(F.count("*").alias("files"), F.sum("loadable").alias("loadable"), F.sum("refused").alias("refused"))
+    )
+    # One row for each snapshot and group is a small table: the calendar bounds it.
+    from_here_on = Window.orderBy("snapshot_date").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    expected = deliveries.withColumn("due", F.collect_set("snapshot_date").over(from_here_on))
+    expected = expected.withColumn("due", F.explode("due"))
+    is_delivered = F.col("due") == F.col("snapshot_date")
+    counts = [total(F.when(is_delivered, F.col(name))).alias(name) for name in ("files", "loadable", "refused")]
+    deliveries = (
+        expected.groupBy("grupo", F.col("due").alias("snapshot_date"))
+        .agg(*counts)
         .withColumn("refused_share", F.try_divide("refused", F.col("refused") + F.col("loadable")))
     )
 
@@ -142,6 +154,7 @@ def delivery_drift(records: DataFrame, tolerance: float = 0.05) -> DataFrame:
 
     growth = F.try_divide(F.col("loadable") - previous("loadable"), previous("loadable"))
     got_worse = (growth < -tolerance) | (F.col("refused_share") - previous("refused_share") > tolerance)
+    got_worse |= F.col("files") == 0
     return deliveries.withColumns(
         {"previous_date": previous("snapshot_date"), "growth": growth, "is_suspicious": got_worse.eqNullSafe(True)}
     )

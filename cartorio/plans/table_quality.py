@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartorio.functions.codes import company_key, constant_map
 from cartorio.functions.text import matches
-from cartorio.model.layouts import CODE_WIDTHS, LAYOUTS
+from cartorio.model.constraints import CONSTRAINTS
 from cartorio.model.tables import COMPANIES, ESTABLISHMENTS, TAX_OPTIONS, Table
 from cartorio.model.vocabulary import (
     ACTIVE,
@@ -55,26 +55,26 @@ def view_quality_gate(establishments: DataFrame, companies: DataFrame, tax_optio
     return counts.unpivot([], list(checks), "check_name", "observed").withColumn("passed", passed.otherwise(True))
 
 
-def constraint_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """For each declared constraint of the data tables, the rows that break it.
+def constraint_violations(tables: Mapping[Table, DataFrame], name_prefix: str = "") -> DataFrame:
+    """For each declared constraint of some data and log tables, the number of rows that break it.
 
-    The ``constraint_name`` is 'required' or 'width' for a column, and 'unique' for the table's key, where every row of
-    a repeated key counts.
+    The ``constraint_name`` is 'required', 'width' or 'allowed' for a column, and 'unique' for a key, where every row of
+    a repeated key counts. As in a database, a null breaks nothing but 'required'.
     """
     reports = []
     for table, rows in tables.items():
-        fields = next(layout.fields for layout in LAYOUTS if layout.table == table.name)
-        required = [*table.key, *(field.name for field in fields if field.required), "snapshot_date", "data_carga"]
-        widths = {field.name: F.lit(field.width) for field in fields if field.width}
-        widths |= {"cnpj_completo": F.lit(_NUMBER_LENGTH), "codigo": constant_map(CODE_WIDTHS, "int")[F.col("grupo")]}
-        broken = {f"required:{name}": F.isnull(name) for name in required}
-        broken |= {f"width:{name}": F.length(name) > width for name, width in widths.items() if name in table.columns}
+        constraints = CONSTRAINTS[table]
+        broken = {f"required:{name}": F.isnull(name) for name in constraints.required}
+        for name, width in constraints.widths.items():
+            limit = constant_map(width, "int")[F.col("grupo")] if isinstance(width, Mapping) else width
+            broken[f"width:{name}"] = F.length(name) > limit
+        broken |= {f"allowed:{name}": ~F.col(name).isin(*values) for name, values in constraints.allowed.items()}
         counts = rows.agg(*[F.count_if(condition).alias(name) for name, condition in broken.items()])
-        repeated = rows.groupBy(*table.key).count().where("count > 1")
-        report = counts.unpivot([], list(broken), "check", "violations").union(
-            repeated.selectExpr(f"'unique:{','.join(table.key)}'", "coalesce(sum(count), 0)")
-        )
-        reports.append(report.withColumn("table_name", F.lit(table.name)))
+        report = counts.unpivot([], list(broken), "check", "violations")
+        for key in constraints.unique:
+            repeated = rows.dropna(subset=list(key)).groupBy(*key).count().where("count > 1")
+            report = report.union(repeated.selectExpr(f"'unique:{','.join(key)}'", "coalesce(sum(count), 0)"))
+        reports.append(report.withColumn("table_name", F.lit(name_prefix + table.name)))
     return union_all(reports).selectExpr(
         "table_name",
         "split_part(check, ':', 1) AS constraint_name",

@@ -6,6 +6,7 @@ from cartorio.model.tables import (
     CODES,
     COMPANIES,
     DATA_TABLES,
+    DOWNLOADS,
     ESTABLISHMENTS,
     MAIN_TABLES,
     PARTNERS,
@@ -16,6 +17,8 @@ from cartorio.model.tables import (
 from cartorio.plans import table_quality
 from cartorio.sources.tables import read_table, read_tables
 
+_UNCHECKED = "unchecked_"
+
 
 def view_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The acceptance checks on the wide view."""
@@ -23,8 +26,18 @@ def view_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that break each required column, width and key of the data tables."""
-    return table_quality.constraint_violations({table: read_table(spark, folder, table) for table in DATA_TABLES})
+    """The rows that break each required column, width, key and list of statuses.
+
+    Besides the registry's own tables and logs, this vets the ``unchecked_`` tables of another installation, whose four
+    main tables come as one with a ``table_name``.
+    """
+    own = {table: read_table(spark, folder, table) for table in (*DATA_TABLES, RUNS, RUN_FILES)}
+    pooled, codes, downloads = (
+        spark.read.parquet(f"{folder}/{_UNCHECKED}{name}.parquet") for name in ("rows", "codigos", "downloads")
+    )
+    foreign = {table: pooled.where(pooled["table_name"] == _UNCHECKED + table.name) for table in MAIN_TABLES}
+    foreign |= {CODES: codes, DOWNLOADS: downloads}
+    return table_quality.constraint_violations(own).union(table_quality.constraint_violations(foreign, _UNCHECKED))
 
 
 def unknown_codes(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,5 +33,6 @@ SELECT record_id, snapshot_date, file_name, line_no, record_text, grupo, trimmed
         WHEN 'Empresas' THEN texts[2] IS NULL OR texts[3] IS NULL OR texts[4] IS NULL
         WHEN 'Estabelecimentos' THEN texts[2] IS NULL OR texts[3] IS NULL
         WHEN 'Socios' THEN texts[2] IS NULL OR texts[5] IS NULL END THEN 'missing_required'
+    WHEN grupo = 'Estabelecimentos' AND contains(trimmed[1] || trimmed[2] || trimmed[3], chr(0)) THEN 'short_key'
     END AS reason
 FROM cleaned

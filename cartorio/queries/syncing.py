@@ -106,7 +106,7 @@ def _as_rows(spark: SparkSession, outcomes: list[SnapshotOutcome]) -> DataFrame:
 
 
 def _logged_files(registry: Registry, outcomes: DataFrame) -> DataFrame:
-    """What the runs of some outcomes logged. Rows taken over from other logs, which may share an id, say no ``reused``."""
+    """What the runs of some outcomes logged. Adopted rows, which may share a run id, have no ``reused``."""
     files = registry.table(RUN_FILES).read().where("reused IS NOT NULL")
     files = files.withColumnsRenamed({"nome_arquivo": "file_name", "total_registros": "total_records"})
     return files.join(outcomes.select("id_execucao", "snapshot_date"), "id_execucao")

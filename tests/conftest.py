@@ -26,15 +26,21 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+def _generated(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of generated tables")
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
 @pytest.fixture(scope="session")
 def tables() -> str:
     """A folder of generated tables, with about two thousand establishments."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _generated("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _generated("sf0.1")
 
 
 @pytest.fixture

@@ -176,7 +176,8 @@ def test_bad_checksum_in_a_later_member_withholds_all_records(spark, tmp_path):
 
 def test_line_of_any_length_leaves_its_archive_usable():
     content = zipped({"a": f"{company_record('1')}\n{' ' * (257 << 20)}\n{company_record('2')}"}, zipfile.ZIP_STORED)
-    *bundles, verdict = _read_records(dict(download_status="downloaded", grupo="Empresas"), lambda: pa.BufferReader(content))
+    archive = dict(download_status="downloaded", grupo="Empresas")
+    *bundles, verdict = _read_records(archive, lambda: pa.BufferReader(content))
     assert "reason" not in verdict
     assert [bundle["first_line_no"].tolist() for bundle in bundles] == [[1], [2], [3]]
     assert [bundles[place]["bundle"][0].as_py() for place in (0, 2)] == [company_record("1"), company_record("2")]

@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartorio import Registry
-from cartorio.model.tables import CODES, COLUMN_STATISTICS, COMPANIES, ESTABLISHMENTS, MAIN_TABLES, PARTNERS
+from cartorio.model.tables import CODES, COLUMN_STATISTICS, COMPANIES, DOWNLOADS, ESTABLISHMENTS, MAIN_TABLES, PARTNERS
 from cartorio.plans import estimates
 from cartorio.plans.identities import match_identities
 from cartorio.plans.models import closure_risk
 from cartorio.plans.table_quality import constraint_violations
-from cartorio.queries import analytics
+from cartorio.queries import analytics, quality
 from cartorio.sources.tables import read_tables
 from tests.support import MARCH, NOON, frame, read_rows, rows_of, run_sql
 
@@ -76,14 +76,26 @@ def test_huge_capital_keeps_its_cents(spark):
 def test_constraint_violations(spark):
     sound = dict(grupo="Cnaes", codigo="123", descricao="", snapshot_date=MARCH, data_carga=NOON)
     codes = frame(spark, CODES, [sound, sound | {"descricao": None}, sound | {"grupo": "Motivos"}])
-    report = constraint_violations({CODES: codes, COMPANIES: frame(spark, COMPANIES, [])})
+    entry = dict(id=1, snapshot_date=MARCH, nome_arquivo="Cnaes.zip", grupo_arquivo="Cnaes", data_inicio=NOON)
+    ledger = frame(spark, DOWNLOADS, [entry | {"status": "BAIXADO"}, entry | {"id": None, "status": "baixado"}])
+    report = constraint_violations({CODES: codes, COMPANIES: frame(spark, COMPANIES, []), DOWNLOADS: ledger})
     assert rows_of(report.where("violations > 0")) == [
         ("codigos", "required", "descricao", 1),
         ("codigos", "unique", "grupo,codigo", 2),
         ("codigos", "width", "codigo", 1),
+        ("controle_downloads", "allowed", "status", 1),
+        ("controle_downloads", "required", "id", 1),
+        ("controle_downloads", "unique", "snapshot_date,nome_arquivo", 2),
     ]
 
 
+def test_only_the_unchecked_tables_break_constraints(spark, tables):
+    found = {row[:3]: row[3] for row in quality.constraint_violations(spark, tables).collect() if row[3]}
+    assert {name.partition("_")[0] for name, _, _ in found} == {"unchecked"}
+    too_wide = "FROM unchecked_rows WHERE table_name = 'unchecked_empresas' AND length(razao_social) > 150"
+    assert found.get(("unchecked_empresas", "width", "razao_social"), 0) == len(run_sql(tables, too_wide)[1])
+
+
 def exact_auc(labels: pd.Series, scores: pd.Series) -> float:
     positives = labels.sum()
     return (scores.rank()[labels == 1].sum() - positives * (positives + 1) / 2) / positives / (len(labels) - positives)
@@ -104,7 +116,7 @@ def test_closure_risk_is_calibrated_and_no_worse_than_age_alone(spark, request,
     )
     scored = risk.scores.join(labelled, "cnpj_completo", "full").toPandas()
     assert scored.cnpj_completo.is_unique and (scored.label == scored.closed).all() and scored.score.between(0, 1).all()
-    assert risk.held_out_auc == pytest.approx(exact_auc(scored.label, scored.score), abs=1e-4)
+    assert risk.held_out_auc == pytest.approx(exact_auc(scored.label, scored.score), abs=1e-9)
     assert risk.held_out_auc > exact_auc(scored.label, scored.age) - 0.005
     assert scored.score.mean() == pytest.approx(scored.label.mean(), abs=0.02)
 
@@ -153,6 +165,7 @@ def people_found(spark, people: list[list[dict]]) -> tuple[list, set[frozenset],
 def test_identities_by_example(spark):
     number = "***123456**"
     spellings = ["JOSÉ GONÇALVES"] * 2 + ["Jose  Goncalves", "JOSE GONCALVE", "JOSE GONCLAVES"]
+    strangers = ["ADRIANA COSTA", "ARIANA COSTAS", "ADRIEL PEREIRA", "ARISTIDES LIMA"]
     people = [
         [partner(name, number, company=str(at)) for at, name in enumerate(spellings)] + [
             partner("", number, company="2")
@@ -160,8 +173,8 @@ def test_identities_by_example(spark):
         [partner("MARIA SOUZA", number, company="1")],
         [partner("", number, company="1")],
         [partner("JOSÉ GONÇALVES", "***654321**")],
-        [partner("ANA LI", number, company="7")],
-        [partner("ANA LU", number, company="7")],
+        [partner("ANA LI", number, company="7"), partner("ANA LU", number, company="7")],
+        *[[partner(name, number, "8")] for name in strangers],
         [partner("JOHN SMITHERS", None, kind="3", country="249"), partner("John Smithers", None, "2", "3", "249")],
         [partner("JOAN SMITHERS", None, kind="3", country="249")],
         [partner("JOHN SMITHERS", None, kind="3", country="628")],

@@ -87,7 +87,7 @@ def test_view_shuffles_establishments_once_and_joins_only_what_is_asked_for(spar
     assert physical_plan(establishment_view(*sources, columns=["natureza_juridica_descricao"])).count("Join") == 2
 
 
-def test_searches_scan_the_establishments_once_and_filter_in_the_scan(spark, tables, setting, fixed_partitions, monkeypatch):
+def test_searches_filter_in_their_only_scan(spark, tables, setting, fixed_partitions, monkeypatch):
     setting("spark.sql.maxMetadataStringLength", "1000")
     fetches, frame_type = [], type(spark.range(0))
     fetch = frame_type.toArrow
@@ -118,7 +118,8 @@ def test_small_batch_does_not_shuffle_its_table(spark, tables, fixed_partitions)
     stored = conform(stored, COMPANIES.stored_columns)
     batch = Scratch(spark).keep(as_stored(stage(delivered, COMPANY_LAYOUT), NOON))
     merged = upsert(stored, batch, COMPANIES.key, is_written=True)
-    assert physical_plan(merged).count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in physical_plan(merged)
+    plan = physical_plan(merged)
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
     assert rows_of(merged) == rows_of(upsert(stored, batch, COMPANIES.key))
     assert "LeftAnti, BuildRight" in physical_plan(last_per_key_of_both(stored, batch, COMPANIES.key, STORED_POSITION))
 

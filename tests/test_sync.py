@@ -120,8 +120,8 @@ def load_figures(folder: str, delivered: pa.Table) -> dict[tuple, tuple]:
 def test_sync_from_listing(spark, tables, loaded_before, skipped, pending):
     crawls = discovery.discover_snapshot(spark, tables).where("snapshot_date IS NOT NULL").collect()
     listed = {(crawl.snapshot_date, name) for crawl in crawls for name in crawl.file_names}
-    arrived = {key: archive for archive in pending if (key := (archive["snapshot_date"], archive["file_name"])) in listed}
-    figures = load_figures(tables, archived_records(arrived.values()))
+    arrived = {(archive["snapshot_date"], archive["file_name"]): archive for archive in pending}
+    figures = load_figures(tables, archived_records(arrived[key] for key in listed & arrived.keys()))
     runs = read_rows(tables, RUNS)
     run_id = max(run["id_execucao"] for run in runs)
     expected = []
@@ -169,7 +169,9 @@ def test_sync_with_reuse(spark, tables, pending):
     numbered = arrow_table(RAW_RECORDS, [row | {"record_id": number} for number, row in enumerate(delivered)])
     figures = load_figures(tables, numbered)
     keys = {row["archive_id"]: (row["snapshot_date"], row["file_name"]) for row in read_rows(tables, ZIP_ARCHIVES)}
-    expected = [(number, *key, outcomes.get(key, "skipped"), *figures.get(key, (0, 0, 0))) for number, key in keys.items()]
+    expected = [
+        (number, *key, outcomes.get(key, "skipped"), *figures.get(key, (0, 0, 0))) for number, key in keys.items()
+    ]
     assert reused and converted
     assert_same_rows(syncing.sync_with_reuse(spark, tables).collect(), expected)
 
@@ -260,9 +262,10 @@ def test_half_downloaded_snapshot_fails_and_is_completed_by_the_next_sync(spark,
 
 
 def test_killed_sync_stays_open_and_its_restart_doubles_no_partner(spark, registry, tmp_path, monkeypatch):
-    unpacked = read_source_folder(spark, write_files(tmp_path / "a", {"2026-03/K1.SOCIOCSV": partner_record("1").encode()}))
+    record = partner_record("1")
+    unpacked = read_source_folder(spark, write_files(tmp_path / "a", {"2026-03/K1.SOCIOCSV": record.encode()}))
     load_records(registry, unpacked, PARTNER_LAYOUT)
-    archives = archive_folder(spark, write_files(tmp_path / "b", {"2026-03/Socios0.zip": zipped({"a": partner_record("1")})}))
+    archives = archive_folder(spark, write_files(tmp_path / "b", {"2026-03/Socios0.zip": zipped({"a": record})}))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(sync_job, "convert_archives", lambda *arguments, **options: 1 / 0)
         patch.setattr(RunLog, "__exit__", lambda *arguments: None)
