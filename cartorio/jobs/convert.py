@@ -33,9 +33,9 @@ def convert_archives(
 ) -> DataFrame:
     """Check, unpack and convert archives, write a JSON report per snapshot, and return one row per archive.
 
-    The row's ``status`` is 'done' or 'failed', with a ``reason``, and ``output_path`` is where other tools find its rows.
-    With ``reuse``, an archive isn't even opened if ``processed`` holds its output already or ``leftovers`` has a readable
-    Parquet file for it. ``quarantine`` is as in :meth:`ProcessedFiles.write`.
+    The row's ``status`` is 'done' or 'failed', with a ``reason``, and ``output_path`` is where other tools find its
+    rows. With ``reuse``, an archive isn't even opened if ``processed`` holds its output already or ``leftovers`` has a
+    readable Parquet file for it. ``quarantine`` is as in :meth:`ProcessedFiles.write`.
     """
     started_at = utc_now()
     reused = _reusable(archives, processed, leftovers) if reuse else None
@@ -57,7 +57,7 @@ def convert_archives(
 
 
 def conversion_report(outcomes: DataFrame, *, with_paths: bool = False) -> DataFrame:
-    """The outcomes of :func:`convert_archives`, summed up per snapshot, if asked with their current ``output_paths``."""
+    """The outcomes of :func:`convert_archives`, summed up per snapshot, if asked with their ``output_paths``."""
     failed = F.col("status") == "failed"
     paths = [F.sort_array(F.collect_set("output_path")).alias("output_paths")] if with_paths else []
     return outcomes.groupBy("snapshot_date").agg(

@@ -96,7 +96,7 @@ def merge_staged(
 
 
 def _upsert_into(table: VersionedTable, incoming: DataFrame, newest_wins: bool) -> dict[str, int]:
-    """Upsert rows and count the actions. A delivery that is smaller than its table is staged first, to learn its size."""
+    """Upsert rows and count the actions. A delivery smaller than its table is staged first, to learn its size."""
     counts = Observation()
     tally = [F.count_if(F.col("action") == action).alias(action) for action in (INSERTED, UPDATED, PROTECTED)]
     with Scratch(table.spark) as scratch:

@@ -59,9 +59,10 @@ _RECORDS = pa.schema([*_FINDINGS, ("spoiled", pa.bool_()), *BUNDLE])
 class Unpacked:
     """What some archives hold.
 
-    ``verdicts`` has a row per archive with its ``actual_bytes``, when work on it ``started_at`` and was ``unpacked_at``,
-    and the ``reason``, if any, why it is not usable, whose ``detail`` names the bad member and the cause. The usable
-    ones, which are of some ``layouts``, give ``records``, numbered by ``line_no`` across an archive's members.
+    ``verdicts`` has a row per archive with its ``actual_bytes``, when work on it ``started_at`` and was
+    ``unpacked_at``, and the ``reason``, if any, why it is not usable, whose ``detail`` names the bad member and the
+    cause. The usable ones, which are of some ``layouts``, give ``records``, numbered by ``line_no`` across an archive's
+    members.
     """
 
     verdicts: DataFrame

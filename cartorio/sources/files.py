@@ -98,7 +98,7 @@ def snapshot_files(spark: SparkSession, folder: str, pattern: str = "*", *, stre
 
 
 def in_snapshot_folders(rows: DataFrame) -> DataFrame:
-    """The rows whose ``path`` lies in a snapshot's ``folder``, with that, its ``snapshot_date`` and the ``file_name``."""
+    """The rows whose ``path`` lies in a snapshot's ``folder``, with that, ``snapshot_date`` and ``file_name``."""
     folder = F.split_part("path", F.lit("/"), F.lit(-2))
     places = {"folder": folder, "snapshot_date": snapshot_date_of(folder), "file_name": last_segment("path")}
     named = rows.withColumns(places)

@@ -40,7 +40,7 @@ _SHAPE = pa.schema({"row_count": pa.int64(), "column_names": pa.list_(pa.string(
 
 @dataclass(frozen=True)
 class StandIns:
-    """Leftovers in place of archives: the ``files``, with a ``reason`` if they lack a column, and the others' ``records``."""
+    """Leftovers in place of archives: ``files``, with a ``reason`` if they lack a column, and ``records``."""
 
     files: DataFrame
     records: DataFrame
@@ -83,7 +83,8 @@ def read_leftovers(files: DataFrame, layout: Layout) -> DataFrame:
 def stand_ins(leftovers: DataFrame, archives: DataFrame, scratch: Scratch) -> StandIns:
     """The readable Parquet leftovers of some archives of known groups, under those archives' names."""
     offered = leftovers.where(F.col("file_format") == PARQUET).withColumn("file_name", archive_name("stem"))
-    offered = lookup(in_groups(offered, GROUPS), FILE_KEY, archives.select(*FILE_KEY), spread_by="stem", how="left_semi")
+    offered = in_groups(offered, GROUPS)
+    offered = lookup(offered, FILE_KEY, archives.select(*FILE_KEY), spread_by="stem", how="left_semi")
 
     def records_of(layout: Layout) -> DataFrame:
         rows = as_records(read_leftovers(offered, layout), layout).withColumn("file_name", archive_name("stem"))
