@@ -84,7 +84,8 @@ def cosine_links(vectors: list, labels: list, threshold: float) -> list[tuple[in
 
     usable = [row for row, vector in enumerate(vectors) if is_usable(vector) and labels[row] is not None]
     units = {row: [value / math.hypot(*vectors[row]) for value in vectors[row]] for row in usable}
-    comparable = ((a, b) for a, b in combinations(usable, 2) if (labels[a], len(units[a])) == (labels[b], len(units[b])))
+    kinds = {row: (labels[row], len(units[row])) for row in usable}
+    comparable = ((a, b) for a, b in combinations(usable, 2) if kinds[a] == kinds[b])
     return [(a, b) for a, b in comparable if math.sumprod(units[a], units[b]) >= threshold]
 
 
