@@ -25,7 +25,8 @@ def gather_cells(members: DataFrame, scratch: Scratch) -> DataFrame:
     led = lookup(members, ["bucket"], leaders, spread_by="node", how="inner")
     led = scratch.keep(led.groupBy("node").agg(F.collect_set("leader").alias("leaders")))
     homes = led.select(F.col("node").alias("leader"), F.array_min("leaders").alias("cell"))
-    return led.select("node", F.explode("leaders").alias("leader")).join(homes, "leader").select("cell", "node").distinct()
+    followers = led.select("node", F.explode("leaders").alias("leader"))
+    return lookup(followers, ["leader"], homes, spread_by="node", how="inner").select("cell", "node").distinct()
 
 
 def block_of(blocks: Column | str) -> Column:
@@ -37,23 +38,24 @@ def tiles_along(count: Column, row: Column | None = None, column: Column | None
     """The first ``count`` tiles ``(row, column)`` of one given row or column."""
 
     def tile(other: Column) -> Column:
-        return F.struct((other if row is None else row).alias("row"), (other if column is None else column).alias("column"))
+        place = (other, column) if row is None else (row, other)
+        return F.struct(place[0].alias("row"), place[1].alias("column"))
 
     return F.when(count > 0, F.transform(F.sequence(F.lit(0), count.cast("int") - 1), tile)).otherwise(F.array())
 
 
 def tile_roots(nodes: np.ndarray, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    """For each node of a tile, one node of its component; ``linked[i, j]`` joins the rows ``left[i]`` and ``right[j]``."""
+    """For each node of a tile, one of its component; ``linked[i, j]`` joins the rows ``left[i]`` and ``right[j]``."""
     rows, columns = np.nonzero(linked)
     return nodes[lowest_roots(left[rows], right[columns], len(nodes))]
 
 
 def first_of_groups(rows: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
-    """To rows with ``doc``, ``id`` and ``node``, add their group's least ``component_id`` and whether they are ``kept``.
+    """To rows ``(doc, id, node)``, add their group's least ``component_id`` and whether they are ``kept``.
 
     One ``doc`` of each group is kept: that with the least id, nulls last.
     """
-    rows = rows.join(components.select("node", "component"), "node", "left")
+    rows = lookup(rows, ["node"], components.select("node", "component"), spread_by="doc")
     rows = scratch.keep(rows.withColumn("component", F.coalesce("component", "node")))
     firsts = rows.groupBy("component").agg(F.min(F.struct(F.isnull("id"), "id", "doc")).alias("first"))
     rows = lookup(rows, ["component"], firsts, spread_by="doc")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartorio.llm.batches import from_lists, offsets_of, places_within
@@ -23,6 +23,7 @@ from cartorio.llm.columns import with_fields, with_findings
 from cartorio.llm.hashing import mixed
 from cartorio.llm.steps import Steps
 from cartorio.operators.graph import connected_components
+from cartorio.operators.joins import lookup
 
 _BLOCK_DIMENSIONS = 16
 _WORDS_PER_BLOCK = 256
@@ -84,23 +85,23 @@ def near_duplicate_vectors(
     """Link vectors that the filters bring together and whose cosine, in double precision, is ``threshold`` or more.
 
     Only vectors of equal length are compared and, given a label column, only those with equal labels that are not null.
-    A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Adds ``n_links`` (the
-    other rows linked directly, repeated ones included), ``component_id`` (the least id that links reach; null only if
-    all are null) and ``kept``, which says that the row has that id.
+    A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Adds ``n_links``
+    (the other rows linked directly, repeated ones included), ``component_id`` (the least id that links reach; null only
+    if all are null) and ``kept``, which says that the row has that id.
 
     Equal vectors are handled once. Counting the links among n different near copies takes n² / 2 products, which are
     spread over tiles of bounded size.
     """
     vector = F.col(vector_column).cast("array<double>")
     label = F.col(label_column) if label_column else F.lit(0)
-    key = F.struct(*[F.xxhash64(F.lit(half), id_column, label, vector).alias(half) for half in ("high", "low")])
-    content = F.struct(*[F.xxhash64(F.lit(half), label, vector).alias(half) for half in ("high", "low")])
     is_finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     is_usable = label.isNotNull() & is_finite & F.exists(vector, lambda value: value != 0)
+    # Hashes skip null components, so a row's key also says whether it is usable.
+    key = _fingerprint(F.col(id_column), label, vector, is_usable)
     usable = embeddings.where(is_usable).select(
         key.alias("doc"),
         F.col(id_column).alias("id"),
-        content.alias("content"),
+        _fingerprint(label, vector).alias("content"),
         F.xxhash64(label, F.size(vector)).alias("scope"),
         vector.alias("vector"),
     )
@@ -108,7 +109,7 @@ def near_duplicate_vectors(
     with Steps(embeddings.sparkSession) as scratch:
         nodes = usable.groupBy("content", "scope").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
         nodes = scratch.keep(nodes.withColumn("node", F.monotonically_increasing_id()))
-        passed = nodes.select("node", "scope", "vector").mapInArrow(lambda b: _passed(b, filters), "bucket long, node long")
+        passed = nodes.mapInArrow(lambda batches: _passed(batches, filters), "bucket long, node long")
         cells = gather_cells(scratch.keep(passed), scratch)
         compared = scratch.keep(_compare(cells, nodes.drop("content"), threshold, scratch))
 
@@ -116,10 +117,11 @@ def near_duplicate_vectors(
         n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
         linked = scratch.keep(nodes.join(links, "node", "left").select("content", "node", n_links).where("n_links > 0"))
         components = scratch.keep(connected_components(compared.selectExpr("node AS a", "root AS b")))
-        members = usable.select("doc", "id", "content").distinct().join(linked, "content").drop("content")
+        members = usable.select("doc", "id", "content").distinct()
+        members = lookup(members, ["content"], linked, spread_by="doc", how="inner").drop("content")
         findings = Steps(embeddings.sparkSession).keep(first_of_groups(members, components, scratch))
 
-    rows, found = with_findings(embeddings, key.withField("usable", is_usable.eqNullSafe(True)), _as_usable(findings))
+    rows, found = with_findings(embeddings, key, findings)
     component_id = F.coalesce(F.col(found)["component_id"], F.col(id_column))
     verdict = F.struct(
         F.coalesce(F.col(found)["n_links"], F.lit(0)).alias("n_links"),
@@ -129,9 +131,9 @@ def near_duplicate_vectors(
     return with_fields(rows, verdict).drop(found)
 
 
-def _as_usable(findings: DataFrame) -> DataFrame:
-    """Hashes skip nulls, so a key also says whether its row is usable."""
-    return findings.withColumn("doc", F.col("doc").withField("usable", F.lit(True)))
+def _fingerprint(*values: Column) -> Column:
+    """A hash of 128 bits."""
+    return F.struct(*[F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")])
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -156,7 +158,7 @@ def _compare(cells: DataFrame, nodes: DataFrame, threshold: float, scratch: Step
     """Per tile and linked ``node``: the rows that it ``links`` with there, and a ``root`` that it is connected to."""
     cells = scratch.keep(cells.withColumn("cells", F.collect_list("cell").over(Window.partitionBy("node"))))
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / _VECTORS_PER_BLOCK).alias("blocks")).where("blocks > 1")
-    cells = cells.join(scratch.keep(sizes), "cell", "left").fillna({"blocks": 1}).join(nodes, "node")
+    cells = lookup(cells, ["cell"], scratch.keep(sizes), spread_by="node").fillna({"blocks": 1}).join(nodes, "node")
 
     own = block_of("blocks")
     unordered = F.transform(

@@ -79,7 +79,7 @@ def near_duplicate_groups(
         sets = scratch.keep(sets.select(F.monotonically_increasing_id().alias("node"), "*"))
         cells = gather_cells(_probed_lists(sets.drop("set_key"), scheme, scratch), scratch)
         components = _verified_components(cells.join(sets.drop("set_key"), "node"), scheme, scratch)
-        members = suspects.select("doc", "id", "set_key").join(sets.select("set_key", "node"), "set_key")
+        members = lookup(suspects.drop("shingles"), ["set_key"], sets.drop("shingles"), spread_by="doc", how="inner")
         groups = first_of_groups(members.drop("set_key"), components, scratch)
         findings = result.keep(sifted.drop("suspect").join(groups, "doc", "left").dropDuplicates(["doc"]))
 
@@ -96,9 +96,9 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row of each group of :func:`near_duplicate_groups`, as it was. Rows equal in id and text stay once at most."""
-    packed = documents.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    packed = packed.withColumn("key", document_key("id", "text"))
+    """One row of each group of :func:`near_duplicate_groups`, as it was. Of rows equal in id and text, one stays."""
+    key = document_key(id_column, text_column)
+    packed = documents.select(F.struct("*"), id_column, text_column, key).toDF("row", "id", "text", "key")
     kept = near_duplicate_groups(packed.drop("row"), shingle_words, threshold, "id").where("kept").select("key")
     return packed.select("key", "row").dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
 
@@ -143,7 +143,7 @@ class Scheme:
         owners, bands = self.roles(sizes)
         segment_counts = self.segments[bands]
         elements = sets.values[np.repeat(sets.offsets[owners], sizes[owners]) + places_within(sizes[owners])]
-        # Sets are sorted and segments are ranges of hashes, so a subset is a stretch of elements and is named by its sum.
+        # Sets are sorted and segments are ranges of hashes, so a subset is a stretch of elements, named by its sum.
         slots = (elements >> 32).astype(np.int64) * np.repeat(segment_counts, sizes[owners]) >> 32
         slots += np.repeat(offsets_of(segment_counts)[:-1], sizes[owners])
         lengths = np.bincount(slots, minlength=segment_counts.sum())
@@ -218,7 +218,7 @@ def _with_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _matched_entries(sets: DataFrame, scheme: Scheme) -> DataFrame:
-    """The entries that equal another set's, one of them a whole subset. ``spare`` units are those a set need not spend."""
+    """The entries that equal another set's, one of them a whole subset, with the units that their set can ``spare``."""
 
     def neighbourhoods(batch: pa.RecordBatch) -> Probes:
         entries = scheme.entries(_stored_sets(batch["shingles"]), with_deletions=True)
@@ -293,19 +293,21 @@ def _verified_components(cells: DataFrame, scheme: Scheme, scratch: Steps) -> Da
     own = block_of("blocks")
     ring = F.when(F.isnull("blocks"), F.array(F.lit(0))).otherwise(F.array(own, (own + 1) % F.col("blocks")))
     both_sides = {"tile": F.explode(ring), "is_left": F.lit(True), "is_right": F.lit(True)}
-    first_edges, _ = edges(cells.join(large, "cell", "left").withColumns(both_sides))
+    first_edges, _ = edges(lookup(cells, ["cell"], large, spread_by="node").withColumns(both_sides))
     components = scratch.keep(connected_components(first_edges))
     if (found["most_blocks"] or 0) <= 3:
         return components
 
     # Only a link that involves a stray from a cell's main component can still join anything.
-    labelled = cells.drop("shingles").join(large, "cell").join(components, "node", "left")
-    labelled = scratch.keep(labelled.withColumn("component", F.coalesce("component", "node")))
+    labelled = lookup(cells.drop("shingles"), ["cell"], large, spread_by="node", how="inner")
+    labelled = labelled.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = scratch.keep(labelled)
     parts = labelled.groupBy("cell", "component").agg(F.sum("weight").alias("weight"))
     mains = parts.groupBy("cell").agg(
         F.max_by("component", "weight").alias("main"), F.ceil(F.sum("weight") - F.max("weight")).alias("stray_blocks")
     )
-    labelled = labelled.join(scratch.keep(mains.where("stray_blocks > 0")), "cell").join(cells, ["cell", "node"])
+    mains = scratch.keep(mains.where("stray_blocks > 0"))
+    labelled = lookup(labelled, ["cell"], mains, spread_by="node", how="inner").join(cells, ["cell", "node"])
     strays = labelled.where("component <> main")
     strays = strays.withColumn("tile", F.explode(tiles_along(F.col("blocks"), row=block_of("stray_blocks"))))
     everyone = labelled.withColumn("tile", F.explode(tiles_along(F.col("stray_blocks"), column=block_of("blocks"))))

@@ -1,9 +1,9 @@
 """Deleting later copies of repeated runs of lines, in DataFrame functions only.
 
 Each text becomes a sequence of line ids, and prefix doubling builds the suffix array over all of them, as deep as the
-decision needs. Two overlapping ranked prefixes name a common prefix of any length, which gives the intervals of suffixes
-that share a long enough run. The earliest suffix of an interval is the original. The runs of the others are merged into
-maximal ones and deleted.
+decision needs. Two overlapping ranked prefixes name a common prefix of any length, which gives the intervals of
+suffixes that share a long enough run. The earliest suffix of an interval is the original. The runs of the others are
+merged into maximal ones and deleted.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,15 +20,15 @@ _WHITE_SPACE = " \t\x0b\x0c\r"
 def remove_repeated_lines(
     documents: DataFrame, min_chars: int = 50, min_lines: int = 1, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Delete each run of at least ``min_lines`` lines and ``min_chars`` characters that also starts at an earlier place.
+    """Delete each run of at least ``min_lines`` lines and ``min_chars`` characters that also starts earlier.
 
     So a long line of boilerplate goes wherever it comes again, while a short one such as ``}`` goes only along with its
     neighbours. Lines end at line feeds and are compared without outer white space. Blank lines don't count, and go only
     from inside a deleted run. Earlier means by id, nulls last, then by line; a hash orders texts with equal ids. Rows
     that are equal in id and text are one document, and get the same result.
 
-    Adds ``n_lines`` (not blank), ``n_removed_lines`` and ``removed_runs``: the maximal runs, as line numbers of the input
-    from ``start`` up to ``end``. A text without deletions, null or empty included, comes back as it was.
+    Adds ``n_lines`` (not blank), ``n_removed_lines`` and ``removed_runs``: the maximal runs, as line numbers of the
+    input from ``start`` up to ``end``. A text without deletions, null or empty included, comes back as it was.
     """
     if min_chars < 1 or min_lines < 1:
         raise ValueError("min_chars and min_lines must be positive")
@@ -48,14 +48,15 @@ def _trimmed(line: Column) -> Column:
 
 
 def _line_ids(texts: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
-    """One row per line that is not blank: its 128-bit id, and the ``least`` lines from there on that make a long run."""
+    """One row per line that is not blank: its 128-bit id, and the ``least`` lines from it that make a long run."""
 
     def describe(line: Column) -> Column:
         halves = [F.xxhash64(F.lit(name), line).alias(name) for name in ("left", "right")]
         return F.struct(*halves, F.length(line).alias("chars"))
 
     worded = F.filter(F.transform(F.split("text", "\n"), _trimmed), lambda line: line != "")
-    sequences = texts.select("sequence", "id", F.transform(worded, describe).alias("lines")).dropDuplicates(["sequence"])
+    sequences = texts.select("sequence", "id", F.transform(worded, describe).alias("lines"))
+    sequences = sequences.dropDuplicates(["sequence"])
     lines = sequences.select("sequence", "id", F.posexplode("lines").alias("number", "line"))
     lines = lines.select("sequence", "id", "number", "line.*")
 

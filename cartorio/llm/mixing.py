@@ -5,7 +5,8 @@ words. For that sample each document gets an inclusion probability p and a unifo
 u divided by the odds of p. The sample is the head of that order, with its size fixed in words.
 
 No source is ever sorted or gathered: the end of its sample is found digit by digit from histograms of the ranking
-keys, and the texts are not shuffled as long as the table of sources is small enough to broadcast.
+keys, and the texts are not shuffled as long as the table of sources is small enough to broadcast. That table,
+with one row per source, is all that a single task sees whole.
 """
 
 from collections.abc import Sequence
@@ -43,7 +44,7 @@ def mix_sources(
     text_column: str = "text",
     source_column: str = "source",
 ) -> DataFrame:
-    """Add each document's ``size`` in words, its source's ``source_size`` and ``target``, and its ``copies`` in the mix.
+    """Add each document's ``size`` in words, its source's ``source_size`` and ``target``, and its ``copies``.
 
     Sources share ``budget_share`` times all words by their rows ``(source, weight)``. A target stops at ``max_repeats``
     times the source's size, and the excess is shared among the others. The words taken miss a target by half a document
@@ -144,7 +145,7 @@ def _ranking_key(facts: Column, plan: Column) -> Column:
 
 
 def _with_next_digit(plans: DataFrame, slim: DataFrame, digit: int) -> DataFrame:
-    """Settle one more digit of each source's ``cutoff``, below which the sample lies, and the words still ``missing``."""
+    """Settle one more digit of each source's ``cutoff``, which ends its sample, and the words still ``missing``."""
     rows = lookup(slim, ["source"], plans, spread_by="draw")
     key = _ranking_key(F.struct("preference", "draw"), F.struct("share", "mean_preference"))
     shift = digit * _DIGIT_BITS

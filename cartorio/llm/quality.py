@@ -142,7 +142,8 @@ class LabelModel:
         shares = {GOOD: self.good_share, BAD: 1 - self.good_share}
 
         def accuracy(likelihood: dict) -> float:
-            right, wrong = (sum(shares[truth] * likelihood[truth, sign * truth] for truth in shares) for sign in (1, -1))
+            right = sum(share * likelihood[truth, truth] for truth, share in shares.items())
+            wrong = sum(share * likelihood[truth, -truth] for truth, share in shares.items())
             return right / (right + wrong)
 
         return {rule.name: accuracy(likelihood) for rule, likelihood in zip(self.rules, self.likelihoods)}

@@ -71,8 +71,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic, the verdict, and whether its label was held out."""
     documents = read_documents(spark, folder)
     scored = toxicity_model(spark, folder, documents).score(documents)
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ reach at most ``slack`` symbols further to either side; all of that is the seed'
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -54,30 +55,12 @@ def repeated_spans(texts: DataFrame, seeds: DataFrame, shape: RepeatShape, scrat
     """
     seeded = scratch.keep(texts.join(seeds, "doc").withColumn("row", F.monotonically_increasing_id()))
 
-    hulls = seeded.mapInArrow(lambda batches: _fingerprints(batches, shape), "core long, hull long, row long, start int")
+    hulls = seeded.mapInArrow(partial(_fingerprints, shape=shape), "core long, hull long, row long, start int")
     # Both values come from the same row, and any row of a hull represents it as well as another.
     representative = [F.first(name).alias(name) for name in ("row", "start")]
     hulls = scratch.keep(hulls.groupBy("core", "hull").agg(*representative, (F.count("*") == 1).alias("unique")))
 
-    cores = hulls.groupBy("core").agg(F.count("*").alias("hulls"), F.max("unique").alias("open"))
-    cores = cores.where("open AND hulls > 1").select("core", F.ceil(F.col("hulls") / _HULLS_PER_PIECE).alias("pieces"))
-    wanted = lookup(hulls, ["core"], cores, spread_by="hull", how="inner")
-    wanted = wanted.withColumn("piece", F.xxhash64("core", F.pmod("hull", "pieces")))
-    wanted = wanted.groupBy("row").agg(F.collect_list(F.struct(*wanted.drop("hull").columns)).alias("wanted"))
-    flanks = seeded.select("row", "text").join(wanted, "row")
-    flanks = flanks.mapInArrow(
-        lambda batches: _flanks(batches, shape),
-        "core long, row long, start int, unique boolean, pieces long, piece long, room int, flanks binary",
-    )
-    extended = flanks.repartition("piece").sortWithinPartitions("piece")
-    extended = extended.mapInArrow(
-        lambda batches: _extend(batches, shape), "row long, start int, end int, address long, windows binary"
-    )
-    extended = scratch.keep(extended)
-    across_pieces = extended.where("row IS NULL").select("address", "windows").groupBy("address")
-    across_pieces = across_pieces.applyInArrow(lambda table: _match_reports(table, shape), "row long, start int, end int")
-
-    edges = extended.where("row IS NOT NULL").select("row", "start", "end").union(across_pieces)
+    edges = _edges(seeded, hulls, shape, scratch)
     findings = edges.select("row", F.struct("start", "end").alias("edge"))
     findings = findings.unionByName(hulls.where("unique").select("row", "start"), allowMissingColumns=True)
     findings = findings.groupBy("row").agg(F.collect_list("edge").alias("edges"), F.collect_list("start").alias("lone"))
@@ -89,7 +72,7 @@ def repeated_spans(texts: DataFrame, seeds: DataFrame, shape: RepeatShape, scrat
 
 
 def maximal_spans(spans: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Clip and merge each text's spans. Gives their starts and ends in the texts laid end to end, and lists per text."""
+    """Clip and merge each text's spans. Gives their starts and ends among all the texts, and a list per text."""
     sizes = spans.value_lengths().fill_null(0).to_numpy()
     owners = np.repeat(np.arange(len(sizes)), sizes)
     starts, ends = (
@@ -102,8 +85,8 @@ def maximal_spans(spans: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.
     opens[1:] |= starts[1:] > ends[:-1]
     starts, ends, owners = starts[opens], ends[np.roll(opens, -1)], owners[opens]
     within_text = [(bound - offsets[owners]).astype(np.int32) for bound in (starts, ends)]
-    listed = as_lists(pa.StructArray.from_arrays(within_text, ["start", "end"]), np.bincount(owners, minlength=len(sizes)))
-    return starts, ends, listed
+    merged = pa.StructArray.from_arrays(within_text, ["start", "end"])
+    return starts, ends, as_lists(merged, np.bincount(owners, minlength=len(sizes)))
 
 
 def without_ranges(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -114,6 +97,29 @@ def without_ranges(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, en
     return as_binaries(data[is_kept], offsets - removed_before)
 
 
+def _edges(seeded: DataFrame, hulls: DataFrame, shape: RepeatShape, scratch: Scratch) -> DataFrame:
+    """Spans ``(row, start, end)`` over which seeds with unique hulls agree with another seed for a window or more."""
+    cores = hulls.groupBy("core").agg(F.count("*").alias("hulls"), F.max("unique").alias("open"))
+    cores = cores.where("open AND hulls > 1").select("core", F.ceil(F.col("hulls") / _HULLS_PER_PIECE).alias("pieces"))
+    wanted = lookup(hulls, ["core"], cores, spread_by="hull", how="inner")
+    wanted = wanted.withColumn("piece", F.xxhash64("core", F.pmod("hull", "pieces")))
+    wanted = wanted.groupBy("row").agg(F.collect_list(F.struct(*wanted.drop("hull").columns)).alias("wanted"))
+    flanks = seeded.select("row", "text").join(wanted, "row")
+    flanks = flanks.mapInArrow(
+        partial(_flanks, shape=shape),
+        "core long, row long, start int, unique boolean, pieces long, piece long, room int, flanks binary",
+    )
+
+    extended = flanks.repartition("piece").sortWithinPartitions("piece")
+    extended = extended.mapInArrow(
+        partial(_extend, shape=shape), "row long, start int, end int, address long, windows binary"
+    )
+    extended = scratch.keep(extended)
+    across_pieces = extended.where("row IS NULL").select("address", "windows").groupBy("address")
+    across_pieces = across_pieces.applyInArrow(partial(_match_reports, shape=shape), "row long, start int, end int")
+    return extended.where("row IS NOT NULL").select("row", "start", "end").union(across_pieces)
+
+
 def _fingerprints(batches: Iterator[pa.RecordBatch], shape: RepeatShape) -> Iterator[pa.RecordBatch]:
     """Hashes of each seed's core and hull."""
     for batch in portions(batches):

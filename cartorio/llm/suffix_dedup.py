@@ -1,8 +1,8 @@
 """Removing repeated byte strings, found with a sparse suffix array that is built by prefix doubling.
 
-Ranking the suffix at every byte would shuffle dozens of times the corpus. Instead, suffixes start at *anchors*: of every
-run of ``min_bytes / 4`` positions, the one whose next few bytes hash lowest. Equal strings have their anchors at equal
-offsets, so each occurrence of a repeat has a ranked suffix within its first quarter, and nothing is missed.
+Ranking the suffix at every byte would shuffle dozens of times the corpus. Instead, suffixes start at *anchors*: of
+every run of ``min_bytes / 4`` positions, the one whose next few bytes hash lowest. Equal strings have their anchors at
+equal offsets, so each occurrence of a repeat has a ranked suffix within its first quarter, and nothing is missed.
 
 The bytes from an anchor past the next one are one symbol. Prefixes double until they are unique or would run past the
 threshold; the suffixes that are still tied then are checked, and extended to the exact ends of their repeats.
@@ -74,7 +74,7 @@ def _tied_anchors(texts: DataFrame, spacing: int, shape: RepeatShape, scratch: S
 
 
 def _symbols(batches: Iterator[pa.RecordBatch], spacing: int, shape: RepeatShape) -> Iterator[pa.RecordBatch]:
-    """One row per anchor. Only a text's first names its ``doc``, and only those with room for a core have a ``start``."""
+    """One row per anchor. A text's first one names its ``doc``; those with room for a core have a ``start``."""
     gram = min(spacing, 8)
     width = spacing + gram
     for batch in portions(batches):

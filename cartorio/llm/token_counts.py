@@ -44,10 +44,10 @@ def apply_edits(
     """Edit counted texts: updates the text, ``n_tokens`` and ``count_tree``, and adds ``n_recounted_chars``.
 
     Edits are an array of structs ``(start, end, replacement)``. Each replaces the code points from ``start`` up to
-    ``end``, counted from 0 in the text as it was before any of them. They apply by position, and in array order at equal
-    positions. A range is clipped to the text and to what earlier edits have left. A null ``end`` inserts, a null
-    ``replacement`` deletes, and a null array, edit or ``start`` does nothing. A null text is edited as an empty one.
-    A row whose tree is null or of another length than its text is counted afresh.
+    ``end``, counted from 0 in the text as it was before any of them. They apply by position, and in array order at
+    equal positions. A range is clipped to the text and to what earlier edits have left. A null ``end`` inserts, a null
+    ``replacement`` deletes, and a null array, edit or ``start`` does nothing. A null text is edited as an empty one. A
+    row whose tree is null or of another length than its text is counted afresh.
     """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -129,7 +129,8 @@ class _WindowCounts:
     """In how many examples of each fold and class the windows occur that may go into a dictionary."""
 
     def __init__(self, examples: DataFrame, limit: int, scratch: Scratch):
-        classes = [(F.col("fold") == fold) & (F.col("toxic") == kind) for fold in range(_FOLDS) for kind in (False, True)]
+        kinds = ~F.col("toxic"), F.col("toxic")
+        classes = [(F.col("fold") == fold) & kind for fold in range(_FOLDS) for kind in kinds]
         counts = examples.withColumn("window", F.explode("windows")).groupBy("window")
         counts = counts.agg(
             F.array(*map(F.count_if, classes)).alias("counts"),
@@ -150,7 +151,8 @@ class _WindowCounts:
         both = np.maximum(ordinary + toxic, 1)
         evidence = toxic * np.log(np.maximum(toxic, 1) / (both * self._toxic_share))
         evidence += ordinary * np.log(np.maximum(ordinary, 1) / (both * (1 - self._toxic_share)))
-        is_toxic = (toxic >= np.maximum(ordinary, 2)) & (toxic > both * self._toxic_share) & (evidence >= _LEAST_EVIDENCE)
+        leans_toxic = (toxic >= np.maximum(ordinary, 2)) & (toxic > both * self._toxic_share)
+        is_toxic = leans_toxic & (evidence >= _LEAST_EVIDENCE)
         return Dictionaries(self._content(toxic * is_toxic), self._content(ordinary * ~is_toxic))
 
     def _content(self, counts: np.ndarray) -> bytes:
