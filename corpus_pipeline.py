@@ -1,7 +1,8 @@
 """From raw documents to token ids: drop toxic ones, repeated lines and near copies, mix the sources, and encode.
 
-Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before kept, and the folder of the input tables.
-All but the last return the columns of ``documents``. Odd rows are treated as the operators of ``cartorio.llm`` say.
+Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before kept, and the folder of the input
+tables. All but the last return the columns of ``documents``. Odd rows are treated as the operators of ``cartorio.llm``
+say.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents that this leaves without any. ``n_chars`` follows suit."""
-    cleaned = line_dedup.remove_repeated_lines(_beside_whole_row(docs, "doc_id", "text"))
+    """Delete later copies of runs of lines, and the documents left without any. ``n_chars`` follows suit."""
+    # The text is shuffled, so it must not be in the row a second time.
+    rows = _beside_whole_row(docs, "doc_id", "text").withColumn("row", F.col("row").withField("text", F.lit("")))
+    cleaned = line_dedup.remove_repeated_lines(rows)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
