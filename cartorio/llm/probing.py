@@ -64,22 +64,22 @@ def _parcels(probes: Probes, chunk: int, buckets: int) -> Iterator[pa.RecordBatc
         chunks, bases = (np.full(len(addresses), value) for value in (chunk, base))
         return pa.record_batch({"bucket": addresses, "chunk": chunks, "base": bases, "payload": payloads})
 
-    # Of equal fingerprints only one is sent. Its twins take its answer, which is known already if one is indexed.
+    # Of equal fingerprints only the first is sent. Its twins take its answer, which is known already if one is indexed.
     twins, sent_for_twins, known_hits = [], [], []
     for base in range(0, len(probes.fingerprints), 1 << _PLACE_BITS):
-        order = np.argsort(probes.fingerprints[base : base + (1 << _PLACE_BITS)])
-        places = (order + base).astype(np.int32)
+        places = (np.argsort(probes.fingerprints[base : base + (1 << _PLACE_BITS)]) + base).astype(np.int32)
         fingerprints = probes.fingerprints[places]
-        is_sent = run_starts(fingerprints)
-        sent = np.flatnonzero(is_sent)
-        twin_counts = np.diff(sent, append=len(order)) - 1
-        indexed = np.logical_or.reduceat(probes.indexed[places], sent)
-        twins.append(places[~is_sent])
-        sent_for_twins.append(np.repeat(places[sent], twin_counts))
-        known_hits.append(places[sent[indexed & (twin_counts > 0)]])
-
-        fingerprints = fingerprints[sent]
-        packed = (fingerprints << 1 | indexed) << _PLACE_BITS | order[sent].astype(np.uint64)
+        runs = np.flatnonzero(run_starts(fingerprints))
+        run_sizes = np.diff(runs, append=len(places))
+        sent = np.minimum.reduceat(places, runs)
+        indexed = np.logical_or.reduceat(probes.indexed[places], runs)
+        sent_for = np.repeat(sent, run_sizes)
+        twins.append(places[places != sent_for])
+        sent_for_twins.append(sent_for[places != sent_for])
+        known_hits.append(sent[indexed & (run_sizes > 1)])
+
+        fingerprints = fingerprints[runs]
+        packed = (fingerprints << 1 | indexed) << _PLACE_BITS | (sent - base).astype(np.uint64)
         addresses = ((fingerprints >> 32) * buckets >> 32).astype(np.int64)
         firsts = np.flatnonzero(run_starts(addresses))
         yield parcels(addresses[firsts], base, as_binaries(packed, np.append(firsts, len(packed))))
