@@ -115,8 +115,8 @@ def _edges(seeded: DataFrame, hulls: DataFrame, shape: RepeatShape, scratch: Scr
         partial(_extend, shape=shape), "row long, start int, end int, address long, windows binary"
     )
     extended = scratch.keep(extended)
-    across_pieces = extended.where("row IS NULL").select("address", "windows").groupBy("address")
-    across_pieces = across_pieces.applyInArrow(partial(_match_reports, shape=shape), "row long, start int, end int")
+    reports = extended.where("row IS NULL").select("address", "windows").groupBy("address")
+    across_pieces = reports.applyInArrow(lambda table: _match_reports(table, shape), "row long, start int, end int")
     return extended.where("row IS NOT NULL").select("row", "start", "end").union(across_pieces)
 
 
