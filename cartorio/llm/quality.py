@@ -46,16 +46,17 @@ class Rule:
         return F.when(F.expr(self.bad_if), BAD).when(F.expr(self.good_if), GOOD).otherwise(ABSTAIN)
 
 
+# The constants beside the shares let a short text have a phone number, an address or a refrain.
 RULES = (
     Rule("length", "n_words < 10", "n_words >= 50"),
     Rule("word_length", "word_chars < 2 * n_words OR word_chars > 12 * n_words"),
     Rule("symbols", "n_symbols > 0.2 * n_words", "n_symbols < 0.02 * n_words"),
     Rule("capitals", "n_capitals > 0.4 * word_chars"),
-    Rule("letters", "n_letters < 0.8 * word_chars", "n_letters > 0.9 * word_chars"),
-    Rule("plain_words", "n_plain_words < 0.65 * n_words", "n_plain_words > 0.8 * n_words"),
+    Rule("letters", "n_letters + 40 < 0.8 * word_chars", "n_letters + 20 > 0.9 * word_chars"),
+    Rule("plain_words", "n_plain_words + 2 < 0.65 * n_words", "n_plain_words + 2 > 0.8 * n_words"),
     Rule("variety", "n_distinct_words < 2 * sqrt(n_words)", "n_distinct_words > 5 * sqrt(n_words)"),
     Rule("repeated_words", "n_repeat_words > 0.2 * n_words"),
-    Rule("repeated_lines", "n_dup_lines > 0.3 * n_lines"),
+    Rule("repeated_lines", "n_dup_lines - 1 > 0.3 * n_lines"),
     Rule("sentences", "n_sentence_lines < 0.2 * n_lines", "n_sentence_lines > 0.7 * n_lines"),
 )
 
