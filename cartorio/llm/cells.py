@@ -5,14 +5,24 @@ gathered into a *cell*, so that a node's content travels about once and not once
 cut into blocks, and a task compares a *tile* of two blocks at most. Tiles report spanning edges only.
 """
 
+from collections.abc import Callable, Sequence
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartorio.operators.graph import lowest_roots
+from cartorio.llm.batches import from_lists, run_starts
+from cartorio.operators.graph import connected_components, lowest_roots
 from cartorio.operators.joins import lookup
 from cartorio.sinks.scratch import Scratch
 
+# Given a tile and the numbers of its left and right rows, tells for each left row which right rows it links with.
+LinkTest = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
+
+# Sets are intersected by multiplying matrices of at most this many entries.
+_MATRIX_ENTRIES = 1 << 21
+
 
 def gather_cells(members: DataFrame, scratch: Scratch) -> DataFrame:
     """From a stored table ``(bucket, node)``, rows ``(cell, node)`` such that any two nodes of a bucket share a cell.
@@ -29,12 +39,138 @@ def gather_cells(members: DataFrame, scratch: Scratch) -> DataFrame:
     return lookup(followers, ["leader"], homes, spread_by="node", how="inner").select("cell", "node").distinct()
 
 
-def block_of(blocks: Column | str) -> Column:
+def count_all_links(
+    cells: DataFrame, nodes: DataFrame, test: LinkTest, scratch: Scratch, apart_by: Sequence[str] = ()
+) -> DataFrame:
+    """For each ``node`` with a link or with copies: how many other rows it links with, and its ``component``, if any.
+
+    ``nodes`` have their number of ``copies``, their ``weight`` as a share of a block, and whatever the test reads.
+    Every two blocks of a cell meet, so the work on n different near copies grows with n², though no task does.
+    """
+    weighed = cells.withColumn("cells", F.collect_list("cell").over(Window.partitionBy("node")))
+    weighed = scratch.keep(weighed.join(nodes, "node"))
+    sizes = weighed.groupBy("cell").agg(F.ceil(F.sum("weight")).alias("blocks")).where("blocks > 1")
+    weighed = lookup(weighed, ["cell"], scratch.keep(sizes), spread_by="node").fillna({"blocks": 1})
+
+    own, other = F.col("block"), F.col("other")
+    earlier_cells = F.filter("cells", lambda cell: cell < F.col("cell"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    tiled = weighed.withColumns({"block": _block_of("blocks"), "cells": earlier_cells, "other": every_block})
+    tiled = tiled.withColumns({"row": F.least(own, other), "column": F.greatest(own, other)})
+    tiles = tiled.groupBy("cell", "row", "column", *apart_by)
+    found = scratch.keep(tiles.applyInArrow(lambda tile: _tile_links(tile, test), "node long, links long, root long"))
+
+    copies = nodes.where("copies > 1").selectExpr("node", "copies - 1 AS links")
+    totals = found.drop("root").union(copies).groupBy("node").agg(F.sum("links").alias("n_links"))
+    components = connected_components(found.selectExpr("node AS a", "root AS b"))
+    return scratch.keep(totals.join(components.drop("size"), "node", "left"))
+
+
+def find_components(cells: DataFrame, nodes: DataFrame, test: LinkTest, scratch: Scratch) -> DataFrame:
+    """The same components as :func:`count_all_links` gives, but no counts, which spares most of the work.
+
+    A large cell is first connected in linear time. Only the nodes that this leaves outside its main component are then
+    compared with all the others.
+    """
+
+    def edges(tiled: DataFrame) -> tuple[DataFrame, dict]:
+        found = tiled.groupBy("cell", "tile").applyInArrow(lambda tile: _tile_edges(tile, test), "a long, b long")
+        return scratch.keep_measured(found, count=F.count("*"))
+
+    cells = scratch.keep(cells.join(nodes, "node"))
+    large = cells.groupBy("cell").agg(F.ceil(F.sum("weight")).alias("blocks")).where("blocks > 2")
+    large, found = scratch.keep_measured(large, most_blocks=F.max("blocks"))
+
+    # A small cell is one tile. In a large one, each block meets the next, in a ring.
+    own = _block_of("blocks")
+    ring = F.when(F.isnull("blocks"), F.array(F.lit(0))).otherwise(F.array(own, (own + 1) % F.col("blocks")))
+    both_sides = {"tile": F.explode(ring), "is_left": F.lit(True), "is_right": F.lit(True)}
+    first_edges, _ = edges(lookup(cells, ["cell"], large, spread_by="node").withColumns(both_sides))
+    components = scratch.keep(connected_components(first_edges))
+    if (found["most_blocks"] or 0) <= 3:
+        return components
+
+    # Only a link that involves a stray from a cell's main component can still join anything.
+    labelled = lookup(cells.select("cell", "node", "weight"), ["cell"], large, spread_by="node", how="inner")
+    labelled = labelled.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = scratch.keep(labelled)
+    parts = labelled.groupBy("cell", "component").agg(F.sum("weight").alias("weight"))
+    mains = parts.groupBy("cell").agg(
+        F.max_by("component", "weight").alias("main"), F.ceil(F.sum("weight") - F.max("weight")).alias("stray_blocks")
+    )
+    mains = scratch.keep(mains.where("stray_blocks > 0"))
+    labelled = lookup(labelled.drop("weight"), ["cell"], mains, spread_by="node", how="inner")
+    labelled = labelled.join(cells, ["cell", "node"])
+    strays = labelled.where("component <> main")
+    strays = strays.withColumn("tile", F.explode(_tiles_along(F.col("blocks"), row=_block_of("stray_blocks"))))
+    everyone = labelled.withColumn("tile", F.explode(_tiles_along(F.col("stray_blocks"), column=_block_of("blocks"))))
+    tiled = strays.withColumn("is_left", F.lit(True)).union(everyone.withColumn("is_left", F.lit(False)))
+    more_edges, found = edges(tiled.withColumn("is_right", ~F.col("is_left")))
+    return scratch.keep(connected_components(first_edges.union(more_edges))) if found["count"] else components
+
+
+def intersection_sizes(elements: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For sets that lie end to end: how many elements each ``left`` one shares with each other ``right`` one."""
+    order = np.argsort(elements)
+    opens = run_starts(elements[order])
+    is_shared = ~(opens & np.roll(opens, -1))
+    owners = np.repeat(np.arange(len(sizes)), sizes)[order[is_shared]]
+    columns = np.cumsum(opens[is_shared]) - 1
+    common = np.zeros((len(left), len(right)), np.int64)
+    width = max(_MATRIX_ENTRIES // len(sizes), 1)
+    bounds = np.append(np.flatnonzero(run_starts(columns // width)), len(columns))
+    for low, high in zip(bounds, bounds[1:]):
+        incidence = np.zeros((len(sizes), columns[high - 1] % width + 1), np.float32)
+        incidence[owners[low:high], columns[low:high] % width] = 1
+        common += (incidence[left] @ incidence[right].T).astype(np.int64)
+    return common
+
+
+def first_of_groups(rows: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
+    """To rows ``(doc, id, node)``, add their group's least ``component_id`` and whether they are ``kept``.
+
+    One ``doc`` of each group is kept: that with the least id, nulls last. The components' counts come along.
+    """
+    rows = lookup(rows, ["node"], components.drop("size"), spread_by="doc")
+    rows = scratch.keep(rows.withColumn("component", F.coalesce("component", "node")))
+    firsts = rows.groupBy("component").agg(F.min(F.struct(F.isnull("id"), "id", "doc")).alias("first"))
+    rows = lookup(rows, ["component"], firsts, spread_by="doc")
+    verdict = {"component_id": F.col("first.id"), "kept": F.col("doc") == F.col("first.doc")}
+    return rows.withColumns(verdict).drop("id", "node", "component", "first")
+
+
+def _tile_links(tile: pa.Table, test: LinkTest) -> pa.Table:
+    """For each linked node of a tile, the rows that it ``links`` with there, and a ``root`` that it is connected to."""
+    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+    left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("row", "column"))
+    linked = test(tile, left, right)
+    if np.array_equal(left, right):
+        linked = np.triu(linked, 1)
+
+    # A pair that shares several cells counts in the least of them.
+    earlier_cells, counts = from_lists(tile["cells"])
+    linked &= intersection_sizes(earlier_cells, counts, left, right) == 0
+
+    links = np.zeros(len(nodes), np.int64)
+    links[left] += linked @ copies[right]
+    links[right] += copies[left] @ linked
+    return pa.table({"node": nodes, "links": links, "root": _tile_roots(nodes, left, right, linked)}).filter(links > 0)
+
+
+def _tile_edges(tile: pa.Table, test: LinkTest) -> pa.Table:
+    """Edges that span the links between a tile's left and right nodes."""
+    nodes = tile["node"].to_numpy()
+    left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
+    roots = _tile_roots(nodes, left, right, test(tile, left, right))
+    return pa.table({"a": nodes, "b": roots}).filter(nodes != roots)
+
+
+def _block_of(blocks: Column | str) -> Column:
     """Which of so many blocks a ``node`` falls into."""
     return F.pmod(F.xxhash64("node"), blocks).cast("int")
 
 
-def tiles_along(count: Column, row: Column | None = None, column: Column | None = None) -> Column:
+def _tiles_along(count: Column, row: Column | None = None, column: Column | None = None) -> Column:
     """The first ``count`` tiles ``(row, column)`` of one given row or column."""
 
     def tile(other: Column) -> Column:
@@ -44,20 +180,7 @@ def tiles_along(count: Column, row: Column | None = None, column: Column | None
     return F.when(count > 0, F.transform(F.sequence(F.lit(0), count.cast("int") - 1), tile)).otherwise(F.array())
 
 
-def tile_roots(nodes: np.ndarray, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> np.ndarray:
+def _tile_roots(nodes: np.ndarray, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> np.ndarray:
     """For each node of a tile, one of its component; ``linked[i, j]`` joins the rows ``left[i]`` and ``right[j]``."""
     rows, columns = np.nonzero(linked)
     return nodes[lowest_roots(left[rows], right[columns], len(nodes))]
-
-
-def first_of_groups(rows: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
-    """To rows ``(doc, id, node)``, add their group's least ``component_id`` and whether they are ``kept``.
-
-    One ``doc`` of each group is kept: that with the least id, nulls last.
-    """
-    rows = lookup(rows, ["node"], components.select("node", "component"), spread_by="doc")
-    rows = scratch.keep(rows.withColumn("component", F.coalesce("component", "node")))
-    firsts = rows.groupBy("component").agg(F.min(F.struct(F.isnull("id"), "id", "doc")).alias("first"))
-    rows = lookup(rows, ["component"], firsts, spread_by="doc")
-    verdict = {"component_id": F.col("first.id"), "kept": F.col("doc") == F.col("first.doc")}
-    return rows.withColumns(verdict).drop("id", "node", "component", "first")

@@ -11,18 +11,18 @@ any filter and give others thousands.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartorio.llm.batches import from_lists, offsets_of, places_within
-from cartorio.llm.cells import block_of, first_of_groups, gather_cells, tile_roots, tiles_along
+from cartorio.llm.cells import count_all_links, first_of_groups, gather_cells
 from cartorio.llm.columns import with_fields, with_findings
 from cartorio.llm.hashing import mixed
 from cartorio.llm.steps import Steps
-from cartorio.operators.graph import connected_components
 from cartorio.operators.joins import lookup
 
 _BLOCK_DIMENSIONS = 16
@@ -111,15 +111,13 @@ def near_duplicate_vectors(
         nodes = scratch.keep(nodes.withColumn("node", F.monotonically_increasing_id()))
         passed = nodes.mapInArrow(lambda batches: _passed(batches, filters), "bucket long, node long")
         cells = gather_cells(scratch.keep(passed), scratch)
-        compared = scratch.keep(_compare(cells, nodes.drop("content"), threshold, scratch))
+        weighed = nodes.drop("content").withColumn("weight", F.lit(1 / _VECTORS_PER_BLOCK))
+        linked = count_all_links(cells, weighed, partial(_are_close, threshold=threshold), scratch, apart_by=["scope"])
 
-        links = compared.groupBy("node").agg(F.sum("links").alias("links"))
-        n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-        linked = scratch.keep(nodes.join(links, "node", "left").select("content", "node", n_links).where("n_links > 0"))
-        components = scratch.keep(connected_components(compared.selectExpr("node AS a", "root AS b")))
+        contents = nodes.select("content", "node").join(linked, "node", "left_semi")
         members = usable.select("doc", "id", "content").distinct()
-        members = lookup(members, ["content"], linked, spread_by="doc", how="inner").drop("content")
-        findings = Steps(embeddings.sparkSession).keep(first_of_groups(members, components, scratch))
+        members = lookup(members, ["content"], contents, spread_by="doc", how="inner").drop("content")
+        findings = Steps(embeddings.sparkSession).keep(first_of_groups(members, linked, scratch))
 
     rows, found = with_findings(embeddings, key, findings)
     component_id = F.coalesce(F.col(found)["component_id"], F.col(id_column))
@@ -154,39 +152,6 @@ def _passed(batches: Iterator[pa.RecordBatch], filters: CapFilters) -> Iterator[
                 yield pa.record_batch({"bucket": buckets, "node": part["node"].take(rows)})
 
 
-def _compare(cells: DataFrame, nodes: DataFrame, threshold: float, scratch: Steps) -> DataFrame:
-    """Per tile and linked ``node``: the rows that it ``links`` with there, and a ``root`` that it is connected to."""
-    cells = scratch.keep(cells.withColumn("cells", F.collect_list("cell").over(Window.partitionBy("node"))))
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / _VECTORS_PER_BLOCK).alias("blocks")).where("blocks > 1")
-    cells = lookup(cells, ["cell"], scratch.keep(sizes), spread_by="node").fillna({"blocks": 1}).join(nodes, "node")
-
-    own = block_of("blocks")
-    unordered = F.transform(
-        tiles_along(F.col("blocks"), row=own), lambda tile: F.sort_array(F.array(tile["row"], tile["column"]))
-    )
-    earlier_cells = F.filter("cells", lambda other: other < F.col("cell"))
-    tiled = cells.withColumns({"block": own, "cells": earlier_cells, "tile": F.explode(unordered)})
-    tiled = tiled.withColumns({"row": F.col("tile")[0], "column": F.col("tile")[1]}).drop("tile", "blocks")
-    tiles = tiled.groupBy("cell", "scope", "row", "column")
-    return tiles.applyInArrow(lambda tile: _tile_links(tile, threshold), "node long, links long, root long")
-
-
-def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
-    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("row", "column"))
-    units = _unit_rows(from_lists(tile["vector"])[0].reshape(len(nodes), -1))
-    linked = units[left] @ units[right].T >= threshold
-    if np.array_equal(left, right):
-        linked = np.triu(linked, 1)
-
-    # A pair that shares several cells counts in the least of them.
-    earlier_cells, counts = from_lists(tile["cells"])
-    distinct, columns = np.unique(earlier_cells, return_inverse=True)
-    incidence = np.zeros((len(nodes), len(distinct)), np.float32)
-    incidence[np.repeat(np.arange(len(nodes)), counts), columns] = 1
-    linked &= incidence[left] @ incidence[right].T == 0
-
-    links = np.zeros(len(nodes), np.int64)
-    links[left] += linked @ copies[right]
-    links[right] += copies[left] @ linked
-    return pa.table({"node": nodes, "links": links, "root": tile_roots(nodes, left, right, linked)}).filter(links > 0)
+def _are_close(tile: pa.Table, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+    units = _unit_rows(from_lists(tile["vector"])[0].reshape(len(tile), -1))
+    return units[left] @ units[right].T >= threshold

@@ -27,12 +27,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from cartorio.llm.batches import as_binaries, from_binaries, from_lists, offsets_of, places_within, portions, run_starts
-from cartorio.llm.cells import block_of, first_of_groups, gather_cells, tile_roots, tiles_along
+from cartorio.llm.cells import count_all_links, find_components, first_of_groups, gather_cells, intersection_sizes
 from cartorio.llm.columns import bytes_of, document_key, with_fields, with_findings
 from cartorio.llm.hashing import Symbols, mixed, range_sums, window_hashes, word_symbols
 from cartorio.llm.probing import Probes, probe
 from cartorio.llm.steps import Steps
-from cartorio.operators.graph import connected_components
 from cartorio.operators.joins import lookup
 
 # Each size band reaches at least this many times as far as the one before.
@@ -44,7 +43,6 @@ _SEGMENTS_PER_UNIT = Fraction(5, 4)
 # A block of sets to compare holds about this many shingles, where a short set counts as having the second number.
 _SHINGLES_PER_BLOCK = 1 << 18
 _LEAST_WEIGHT = 1 << 10
-_MATRIX_CELLS = 1 << 21
 
 # The list of the empty subset holds unrelated sets, so probing it is the last resort however short it is.
 _COST_OF_EMPTY_SUBSET = 1 << 40
@@ -56,6 +54,8 @@ def near_duplicate_groups(
     threshold: float = 0.8,
     id_column: str = "doc_id",
     text_column: str = "text",
+    *,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more. No link is missed.
 
@@ -63,6 +63,9 @@ def near_duplicate_groups(
     words, or null, has none and links with nothing. Adds ``n_shingles``, ``component_id`` (the least id that links
     reach; null only if all are null) and ``kept``, which marks the document with that id, or one of several. Rows that
     are equal in id and text get the same result.
+
+    ``count_links`` also adds ``n_links``, the other rows linked directly. That takes comparing all different near
+    copies of a group with each other, which finding the group does not.
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
@@ -75,18 +78,20 @@ def near_duplicate_groups(
     with Steps(documents.sparkSession) as scratch:
         suspects = texts.join(sifted.where("suspect"), "doc", "left_semi")
         suspects = scratch.keep(_with_sets(suspects, shingle_words))
-        sets = suspects.select("set_key", "shingles").dropDuplicates(["set_key"])
-        sets = scratch.keep(sets.select(F.monotonically_increasing_id().alias("node"), "*"))
-        cells = gather_cells(_probed_lists(sets.drop("set_key"), scheme, scratch), scratch)
-        components = _verified_components(cells.join(sets.drop("set_key"), "node"), scheme, scratch)
-        members = lookup(suspects.drop("shingles"), ["set_key"], sets.drop("shingles"), spread_by="doc", how="inner")
+        sets = scratch.keep(_distinct_sets(suspects))
+        cells = gather_cells(_probed_lists(sets.select("node", "shingles"), scheme, scratch), scratch)
+        verify = count_all_links if count_links else find_components
+        components = verify(cells, sets.drop("set_key"), scheme.are_similar, scratch)
+        members = suspects.drop("shingles")
+        members = lookup(members, ["set_key"], sets.select("set_key", "node"), spread_by="doc", how="inner")
         groups = first_of_groups(members.drop("set_key"), components, scratch)
         findings = result.keep(sifted.drop("suspect").join(groups, "doc", "left").dropDuplicates(["doc"]))
 
     rows, found = with_findings(documents, key, findings)
-    component_id = F.coalesce(F.col(found)["component_id"], F.col(id_column)).alias("component_id")
-    kept = F.coalesce(F.col(found)["kept"], F.lit(True)).alias("kept")
-    return with_fields(rows, F.struct(F.col(found)["n_shingles"].alias("n_shingles"), component_id, kept)).drop(found)
+    alone = {"n_shingles": F.lit(0), "component_id": F.col(id_column), "kept": F.lit(True)}
+    alone |= {"n_links": F.lit(0)} if count_links else {}
+    verdict = [F.coalesce(F.col(found)[name], value).alias(name) for name, value in alone.items()]
+    return with_fields(rows, F.struct(*verdict)).drop(found)
 
 
 def drop_near_duplicates(
@@ -131,6 +136,14 @@ class Scheme:
         """In how many elements a set of each size may differ from a partner."""
         return sizes * (self.threshold.denominator - self.threshold.numerator) // self.threshold.numerator
 
+    def are_similar(self, tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Which of a tile's left and right sets reach the threshold, by their exact intersection sizes."""
+        elements, offsets = _stored_sets(tile["shingles"])
+        sizes = np.diff(offsets)
+        common = intersection_sizes(elements, sizes, left, right)
+        union = sizes[left, None] + sizes[right] - common
+        return common * self.threshold.denominator >= union * self.threshold.numerator
+
     def roles(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which set takes part in which band: its own, and the next if a partner may be there. Empty sets in none."""
         own = np.searchsorted(self._tops, sizes)
@@ -217,6 +230,13 @@ def _with_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     return texts.mapInArrow(compute, f"doc binary, id {id_type}, set_key binary, shingles binary")
 
 
+def _distinct_sets(suspects: DataFrame) -> DataFrame:
+    """Each set once, as a ``node`` with its number of ``copies`` and its ``weight`` as a share of a block."""
+    sets = suspects.groupBy("set_key").agg(F.first("shingles").alias("shingles"), F.count("*").alias("copies"))
+    weight = F.greatest(F.length("shingles") / 8, F.lit(_LEAST_WEIGHT)) / _SHINGLES_PER_BLOCK
+    return sets.withColumns({"node": F.monotonically_increasing_id(), "weight": F.least(weight, F.lit(1.0))})
+
+
 def _matched_entries(sets: DataFrame, scheme: Scheme) -> DataFrame:
     """The entries that equal another set's, one of them a whole subset, with the units that their set can ``spare``."""
 
@@ -274,67 +294,3 @@ def _probed_lists(sets: DataFrame, scheme: Scheme, scratch: Steps) -> DataFrame:
     members = scratch.keep(units.where("pays").select("node", "spent", F.explode("buckets").alias("bucket")))
     probed = members.where("spent").select("bucket").distinct()
     return scratch.keep(lookup(members.drop("spent"), ["bucket"], probed, spread_by="node", how="inner"))
-
-
-def _verified_components(cells: DataFrame, scheme: Scheme, scratch: Steps) -> DataFrame:
-    """The connected components of the true links within cells ``(cell, node, shingles)``."""
-
-    def edges(tiled: DataFrame) -> tuple[DataFrame, dict]:
-        found = tiled.select("cell", "tile", "node", "shingles", "is_left", "is_right").groupBy("cell", "tile")
-        found = found.applyInArrow(lambda tile: _tile_edges(tile, scheme.threshold), "a long, b long")
-        return scratch.keep_measured(found, count=F.count("*"))
-
-    weight = F.greatest(F.length("shingles") / 8, F.lit(_LEAST_WEIGHT)) / _SHINGLES_PER_BLOCK
-    cells = scratch.keep(cells.withColumn("weight", F.least(weight, F.lit(1.0))))
-    large = cells.groupBy("cell").agg(F.ceil(F.sum("weight")).alias("blocks")).where("blocks > 2")
-    large, found = scratch.keep_measured(large, most_blocks=F.max("blocks"))
-
-    # A small cell is one tile. In a large one, each block meets the next, in a ring.
-    own = block_of("blocks")
-    ring = F.when(F.isnull("blocks"), F.array(F.lit(0))).otherwise(F.array(own, (own + 1) % F.col("blocks")))
-    both_sides = {"tile": F.explode(ring), "is_left": F.lit(True), "is_right": F.lit(True)}
-    first_edges, _ = edges(lookup(cells, ["cell"], large, spread_by="node").withColumns(both_sides))
-    components = scratch.keep(connected_components(first_edges))
-    if (found["most_blocks"] or 0) <= 3:
-        return components
-
-    # Only a link that involves a stray from a cell's main component can still join anything.
-    labelled = lookup(cells.drop("shingles"), ["cell"], large, spread_by="node", how="inner")
-    labelled = labelled.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    labelled = scratch.keep(labelled)
-    parts = labelled.groupBy("cell", "component").agg(F.sum("weight").alias("weight"))
-    mains = parts.groupBy("cell").agg(
-        F.max_by("component", "weight").alias("main"), F.ceil(F.sum("weight") - F.max("weight")).alias("stray_blocks")
-    )
-    mains = scratch.keep(mains.where("stray_blocks > 0"))
-    labelled = lookup(labelled, ["cell"], mains, spread_by="node", how="inner").join(cells, ["cell", "node"])
-    strays = labelled.where("component <> main")
-    strays = strays.withColumn("tile", F.explode(tiles_along(F.col("blocks"), row=block_of("stray_blocks"))))
-    everyone = labelled.withColumn("tile", F.explode(tiles_along(F.col("stray_blocks"), column=block_of("blocks"))))
-    tiled = strays.withColumn("is_left", F.lit(True)).union(everyone.withColumn("is_left", F.lit(False)))
-    more_edges, found = edges(tiled.withColumn("is_right", ~F.col("is_left")))
-    return scratch.keep(connected_components(first_edges.union(more_edges))) if found["count"] else components
-
-
-def _tile_edges(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Edges that span the links between a tile's left and right sets, from their exact intersection sizes."""
-    elements, offsets = _stored_sets(tile["shingles"])
-    nodes, sizes = tile["node"].to_numpy(), np.diff(offsets)
-    left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
-
-    order = np.argsort(elements)
-    opens = run_starts(elements[order])
-    is_shared = ~(opens & np.roll(opens, -1))
-    owners = np.repeat(np.arange(len(nodes)), sizes)[order[is_shared]]
-    columns = np.cumsum(opens[is_shared]) - 1
-    common = np.zeros((len(left), len(right)), np.int64)
-    width = max(_MATRIX_CELLS // len(nodes), 1)
-    bounds = np.append(np.flatnonzero(run_starts(columns // width)), len(columns))
-    for low, high in zip(bounds, bounds[1:]):
-        incidence = np.zeros((len(nodes), columns[high - 1] % width + 1), np.float32)
-        incidence[owners[low:high], columns[low:high] % width] = 1
-        common += (incidence[left] @ incidence[right].T).astype(np.int64)
-
-    union = sizes[left, None] + sizes[right] - common
-    roots = tile_roots(nodes, left, right, common * threshold.denominator >= union * threshold.numerator)
-    return pa.table({"a": nodes, "b": roots}).filter(nodes != roots)

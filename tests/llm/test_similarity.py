@@ -31,8 +31,8 @@ def variants(seed: int, length: int, count: int, most_edits: int) -> list[str]:
     return [" ".join(words) for words in made]
 
 
-@pytest.mark.parametrize("width, threshold", [(2, 0.8), (1, 0.5)])
-def test_groups_of_texts(spark, no_broadcasts, monkeypatch, width, threshold):
+@pytest.mark.parametrize("width, threshold, count_links", [(2, 0.8, False), (1, 0.5, True)])
+def test_groups_of_texts(spark, no_broadcasts, monkeypatch, width, threshold, count_links):
     # Blocks of eight sets, so that a group of dozens takes the way of a huge one.
     monkeypatch.setattr(jaccard_join, "_LEAST_WEIGHT", jaccard_join._SHINGLES_PER_BLOCK // 8)
     edits = (1 - threshold) * 2 / width
@@ -41,10 +41,13 @@ def test_groups_of_texts(spark, no_broadcasts, monkeypatch, width, threshold):
     texts += ["Ünï Case", "ÜNï\tCASE", "ünï case"]
     rows = with_odd_rows(texts)
     sets = [shingles(text, width) for _, text in rows]
-    components = least_reachable([key for key, _ in rows], jaccard_links(sets, threshold))
-    result = in_order(near_duplicate_groups(documents(spark, rows), width, threshold), "kept")
+    links = jaccard_links(sets, threshold)
+    components = least_reachable([key for key, _ in rows], links)
+    result = in_order(near_duplicate_groups(documents(spark, rows), width, threshold, count_links=count_links), "kept")
     assert [(row.n_shingles, row.component_id) for row in result] == list(zip(map(len, sets), components))
     assert all(row.kept == (row.doc_id == row.component_id) for row in result)
+    if count_links:
+        assert Counter({row.place: row.n_links for row in result}) == Counter(row for link in links for row in link)
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 0.9, 1])
