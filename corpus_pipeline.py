@@ -5,9 +5,12 @@ tables. All but the last return the columns of ``documents``. Odd rows are treat
 say.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartorio import build_session
 from cartorio.llm import bpe, jaccard_join, line_dedup, mixing
 from cartorio.llm.queries import production_mix, read_documents, toxicity_model
 from cartorio.llm.steps import Steps
@@ -70,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _beside_whole_row(docs: DataFrame, *columns: str) -> DataFrame:
     """What an operator needs, and the whole ``row``, where the operator's result columns can't replace any."""
     return docs.select(F.struct("*").alias("row"), *columns)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.out)
