@@ -72,6 +72,8 @@ def bundle_records(members: Iterable[tuple[str, BinaryIO]]) -> Iterator[dict]:
     line_no = 1
     for name, stream in members:
         for records in split_records(stream):
+            # A blank record counts nowhere, so its white space, of which padded files have a lot, needn't travel.
+            records = pc.if_else(pc.ascii_is_space(records), "", records)
             starts = np.arange(0, len(records), _RECORDS_PER_BUNDLE)
             bundles = _join_runs(records, np.append(starts, len(records)), _RECORD_SEPARATOR)
             yield {"member": [name] * len(starts), "first_line_no": line_no + starts, "bundle": bundles}

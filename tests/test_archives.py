@@ -174,13 +174,20 @@ def test_bad_checksum_in_a_later_member_withholds_all_records(spark, tmp_path):
     assert read_archived_records(archive_folder(spark, folder)).isEmpty()
 
 
-def test_line_of_any_length_leaves_its_archive_usable():
-    content = zipped({"a": f"{company_record('1')}\n{' ' * (257 << 20)}\n{company_record('2')}"}, zipfile.ZIP_STORED)
+def test_blank_line_of_any_length_leaves_its_archive_usable(spark, tmp_path):
+    content = zipped({"a": f"{company_record('1')}\n{' ' * (257 << 20)}\n{company_record('2')}"})
+    archives = archive_folder(spark, write_files(tmp_path / "a", {"2026-03/Empresas0.zip": content}))
+    outcomes = convert_archives(archives, ProcessedFiles(spark, str(tmp_path / "out")))
+    assert rows_of(outcomes, "status", "rows_written") == [("done", 2)]
+
+
+def test_record_of_any_length_is_unpacked_whole():
+    lines = [company_record("1"), "x" * (257 << 20), company_record("2")]
+    content = zipped({"a": "\n".join(lines)}, zipfile.ZIP_STORED)
     archive = dict(download_status="downloaded", grupo="Empresas")
     *bundles, verdict = _read_records(archive, lambda: pa.BufferReader(content))
     assert "reason" not in verdict
-    assert [bundle["first_line_no"].tolist() for bundle in bundles] == [[1], [2], [3]]
-    assert [bundles[place]["bundle"][0].as_py() for place in (0, 2)] == [company_record("1"), company_record("2")]
+    assert [len(bundle["bundle"][0].as_buffer()) for bundle in bundles] == list(map(len, lines))
 
 
 def test_passing_read_error_is_retried_rather_than_called_corruption(spark, tmp_path, monkeypatch):
