@@ -43,6 +43,9 @@ def write_files(rows: DataFrame, path: str, backend: str, partition_by: Sequence
     rows.write.format(backend).options(**_OPTIONS[backend]).partitionBy(*partition_by).save(path)
 
 
-def read_files(spark: SparkSession, path: str, backend: str, columns: dict[str, str]) -> DataFrame:
-    """Read what :func:`write_files` wrote, with declared columns in the order in which they were written."""
-    return spark.read.format(backend).options(**_OPTIONS[backend]).schema(ddl(columns)).load(path).selectExpr(*columns)
+def read_files(
+    spark: SparkSession, path: str, backend: str, columns: dict[str, str], folders: Sequence[str] = ()
+) -> DataFrame:
+    """Read what :func:`write_files` wrote, or some ``folders`` of it, with declared columns in their written order."""
+    reader = spark.read.format(backend).options(**_OPTIONS[backend], basePath=path).schema(ddl(columns))
+    return reader.load([*folders] or path).selectExpr(*columns)
