@@ -27,7 +27,7 @@ _MATRIX_ENTRIES = 1 << 21
 def gather_cells(members: DataFrame, scratch: Scratch) -> DataFrame:
     """From a stored table ``(bucket, node)``, rows ``(cell, node)`` such that any two nodes of a bucket share a cell.
 
-    A bucket follows its least node to the least node that that one shares a bucket with. Going no further keeps
+    A bucket is led by its least node, and its cell is the least leader that this node has. Going no further keeps
     chains of weak overlaps from merging everything into one cell.
     """
     leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))

@@ -10,7 +10,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 class Steps(Scratch):
     """Scratch tables whose shuffle files Spark releases as soon as each is written.
 
-    Nothing reads those files again, yet by default they pile up until the driver next collects its garbage.
+    Nothing reads those files again, yet by default they pile up until the next garbage collection.
     """
 
     def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:

@@ -48,8 +48,8 @@ def remove_repeated_bytes(
 
     spark = documents.sparkSession
     with Steps(spark) as scratch:
-        with Steps(spark) as rounds:
-            seeds = scratch.keep(_tied_anchors(texts, spacing, shape, rounds).dropDuplicates(["doc"]))
+        with Steps(spark) as passes:
+            seeds = scratch.keep(_tied_anchors(texts, spacing, shape, passes).dropDuplicates(["doc"]))
         spans = Steps(spark).keep(repeated_spans(texts, seeds, shape, scratch))
 
     rows, found = with_findings(documents, key, spans)
