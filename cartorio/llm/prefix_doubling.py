@@ -1,10 +1,10 @@
 """Distributed prefix doubling over sequences of symbols, in DataFrame functions only.
 
-Suffixes are first ranked by their first symbol. In each round, a suffix's rank is paired with the rank of the suffix
+Suffixes are first ranked by their first symbol. In each pass, a suffix's rank is paired with the rank of the suffix
 that starts where its ranked prefix ends; sorting the pairs ranks prefixes of twice the length. A suffix leaves as soon
-as its rank is unique or its next prefix would be longer than its ``reach``, so the rounds shrink quickly.
+as its rank is unique or its next prefix would be longer than its ``reach``, so the passes shrink quickly.
 
-A rank names an interval of the suffix array by the position of one of its members. Finding repeats needs no more than
+A rank only names an interval of the suffix array, mostly by its least position. Finding repeats needs no more than
 that, and so the sort can be partitioned by hash, and an interval of any size can be spread over all tasks.
 """
 
@@ -17,7 +17,7 @@ from cartorio.llm.steps import shuffle_partitions
 from cartorio.sinks.scratch import Scratch
 
 # To find large intervals, this many pairs are drawn per partition; one drawn this often fills an eighth of a partition.
-# The sample decides where rows are ranked, never which of them tie.
+# So a few per partition are collected at most. The sample decides where rows are ranked, never which of them tie.
 _DRAWS_PER_PARTITION = 160
 _DRAWS_OF_LARGE_INTERVAL = 20
 
@@ -45,14 +45,15 @@ def tied_suffixes(symbols: DataFrame, count: int, scratch: Scratch) -> Iterator[
 
 def _rerank(pairs: DataFrame, count: int) -> DataFrame:
     """Give equal pairs one rank, and drop the pairs that have no equal."""
+    pair = F.xxhash64("left", "right")
     draws = _DRAWS_PER_PARTITION * shuffle_partitions(pairs)
-    sample = pairs.select("left", "right", "position").sample(min(draws / max(count, 1), 1.0), seed=0)
-    large = sample.groupBy("left", "right").agg(F.count("*").alias("draws"), F.min("position").alias("known_rank"))
-    large = large.where(F.col("draws") >= _DRAWS_OF_LARGE_INTERVAL).drop("draws")
-
-    # The members of a large interval have their rank from the sample, so they need not meet.
-    pairs = pairs.join(F.broadcast(large), ["left", "right"], "left")
-    equals = Window.partitionBy(F.when(F.isnull("known_rank"), F.col("left")).otherwise(F.xxhash64("position")), "right")
-    unranked = F.when(F.isnull("known_rank"), F.col("position"))
-    rank = F.coalesce("known_rank", F.when(F.count(unranked).over(equals) > 1, F.min(unranked).over(equals)))
-    return pairs.withColumn("rank", rank).where("rank IS NOT NULL").drop("left", "right", "known_rank")
+    drawn = pairs.select(pair.alias("pair")).sample(min(draws / max(count, 1), 1.0), seed=0).groupBy("pair").count()
+    large = [row.pair for row in drawn.where(F.col("count") >= _DRAWS_OF_LARGE_INTERVAL).collect()]
+    is_large = pair.isin(large)
+
+    # A large interval is known to be tied, so its members need not meet. Its rank is negative, unlike any position.
+    equals = Window.partitionBy(F.when(is_large, F.xxhash64("position")).otherwise(F.col("left")), "right")
+    member = F.when(~is_large, F.col("position"))
+    rank = F.when(is_large, -1 - F.shiftrightunsigned(pair, 1))
+    rank = rank.when(F.count(member).over(equals) > 1, F.min(member).over(equals))
+    return pairs.withColumn("rank", rank).where("rank IS NOT NULL").drop("left", "right")
