@@ -29,7 +29,7 @@ _NORMAL_PIECE, _UNKNOWN_PIECE, _UNUSED_PIECE = 1, 2, 5
 _BPE_MODEL = 2
 
 # A task remembers the ids of this many pre-tokens of up to this length.
-_REMEMBERED_PRE_TOKENS = 250_000
+_REMEMBERED_PRE_TOKENS = 600_000
 _REMEMBERED_LENGTH = 64
 
 
@@ -59,7 +59,9 @@ def decode(rows: DataFrame, ranks: Ranks, ids_column: str = "token_ids") -> Data
     return rows.withColumn("decoded", F.arrow_udf(compute, "binary")(known_ids))
 
 
-def round_trip(documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, text_column: str = "text") -> DataFrame:
+def round_trip(
+    documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, text_column: str = "text"
+) -> DataFrame:
     """:func:`encode` and then :func:`decode` in one visit to Python. Adds ``token_ids`` and ``decoded``."""
     model = serialize_model(ranks)
 
@@ -110,21 +112,25 @@ class Codec:
     """One task's encoder and decoder for a serialised model."""
 
     def __init__(self, model: bytes, pattern: str = SPLIT_PATTERN):
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._pattern = regex.compile(pattern)
         if self._pattern.groups:
             raise ValueError("the split pattern must not have capturing groups")
-        self._packed_ids = _PackedIds(processor)
-        pieces = processor.id_to_piece(list(range(processor.unk_id())))
+        pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
+        self._piece_ids = {piece: number for number, piece in enumerate(pieces)}
         tokens = [b"" if piece.isascii() else piece.translate(_LETTER_TO_BYTE).encode("latin-1") for piece in pieces]
         self._tokens = pa.array(tokens, pa.large_binary())
+        self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each UTF-8 text."""
-        ids_of = self._packed_ids.__getitem__
-        split = self._pattern.findall
-        packed = [b"".join(map(ids_of, split(text.decode(errors="replace")))) for text in texts.to_pylist()]
-        return as_lists(np.frombuffer(b"".join(packed), np.int32), [len(ids) // 4 for ids in packed])
+        decoded = (text.decode(errors="replace") for text in texts.to_pylist())
+        split = [pa.array(self._pattern.findall(text), pa.string()) for text in decoded]
+        pre_tokens = pa.concat_arrays(split).view(pa.binary()).dictionary_encode()
+        packed = pa.array(self._packed_ids(pre_tokens.dictionary.to_pylist()), pa.large_binary())
+        data, offsets = from_binaries(packed.take(pre_tokens.indices))
+        ids = data.view(np.int32)
+        return as_lists(ids, np.diff(offsets[offsets_of(list(map(len, split)))]) // ids.itemsize)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The bytes of each list of ids."""
@@ -132,21 +138,17 @@ class Codec:
         data, token_offsets = from_binaries(self._tokens.take(ids))
         return as_binaries(data, token_offsets[offsets_of(sizes)])
 
-
-class _PackedIds(dict):
-    """Pre-tokens with their ids as packed 32-bit numbers, encoded when first asked for."""
-
-    def __init__(self, processor: sentencepiece.SentencePieceProcessor):
-        self._processor = processor
-        self._unknown = processor.unk_id()
-
-    def __missing__(self, pre_token: str) -> bytes:
-        letters = _as_letters(pre_token.encode())
-        # A pre-token that is in the vocabulary is one token, even if no chain of merges leads to it.
-        whole = self._processor.piece_to_id(letters)
-        packed = array("i", self._processor.encode(letters) if whole == self._unknown else [whole]).tobytes()
-        if len(self) >= _REMEMBERED_PRE_TOKENS:
-            self.clear()
-        if len(pre_token) <= _REMEMBERED_LENGTH:
-            self[pre_token] = packed
+    def _packed_ids(self, pre_tokens: list[bytes]) -> list[bytes]:
+        """The ids of each pre-token as packed 32-bit numbers. Those not remembered are encoded in one call."""
+        packed = list(map(self._remembered.get, pre_tokens))
+        new = [place for place, ids in enumerate(packed) if ids is None]
+        spelled = [_as_letters(pre_tokens[place]) for place in new]
+        if len(self._remembered) >= _REMEMBERED_PRE_TOKENS:
+            self._remembered.clear()
+        for place, letters, ids in zip(new, spelled, self._processor.encode(spelled, num_threads=1)):
+            # A pre-token that is in the vocabulary is one token, even if no chain of merges leads to it.
+            whole = self._piece_ids.get(letters)
+            packed[place] = array("i", ids if whole is None else [whole]).tobytes()
+            if len(letters) <= _REMEMBERED_LENGTH:
+                self._remembered[pre_tokens[place]] = packed[place]
         return packed
