@@ -107,13 +107,19 @@ class Registry:
             rows.createOrReplaceTempView(name)
         return objects
 
-    def sql(self, statement: str, parameters: Mapping[str, Any] | Sequence[Any] | None = None) -> DataFrame:
+    def sql(
+        self,
+        statement: str,
+        parameters: Mapping[str, Any] | Sequence[Any] | None = None,
+        view_columns: Sequence[str] | None = None,
+    ) -> DataFrame:
         """Answer SQL over the registry, including its quarantine and other side tables where they exist.
 
-        Parameters, ``:named`` or ``?``, are bound as values and never become SQL. The wide view is built with only the
-        columns that the statement names, which spares it the other joins, and not at all if it goes unmentioned.
+        Parameters, ``:named`` or ``?``, are bound as values and never become SQL. The session's wide view is rebuilt
+        with only the ``view_columns``, which spares it the other joins. By default they are those that the statement
+        names, and a statement that doesn't mention the view leaves it alone.
         """
-        self.register_views(view_columns_in(statement))
+        self.register_views(view_columns_in(statement) if view_columns is None else view_columns)
         for table in SIDE_TABLES:
             if self._folder.exists(table.name):
                 self.read(table).createOrReplaceTempView(table.name)

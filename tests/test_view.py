@@ -56,6 +56,7 @@ def test_sql_on_named_view_columns_skips_the_other_joins(spark, tables, tmp_path
     narrow = registry.sql(statement, view_columns=["situacao_cadastral_descricao"])
     assert "Join" not in physical_plan(narrow)
     assert rows_of(narrow) == rows_of(registry.sql(statement))
+    assert rows_of(narrow) == rows_of(registry.sql(statement, view_columns=VIEW_COLUMNS))
 
 
 def test_status_of_a_chosen_run_lists_its_files_in_start_order(spark):
