@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cartorio.llm.batches import as_binaries, as_lists, from_binaries, from_lists, offsets_of, per_text
 from cartorio.llm.columns import bytes_of, with_fields
+from cartorio.llm.unicode_gap import UnicodeGap
 from cartorio.llm.vocabulary import SPLIT_PATTERN, Ranks
 
 # Byte b is the character U+0100 + b: 256 letters, none of which sentencepiece takes for white space.
@@ -116,6 +117,7 @@ class Codec:
         self._pattern = regex.compile(pattern)
         if self._pattern.groups:
             raise ValueError("the split pattern must not have capturing groups")
+        self._unicode_gap = UnicodeGap()
         pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
         self._piece_ids = {piece: number for number, piece in enumerate(pieces)}
         tokens = [b"" if piece.isascii() else piece.translate(_LETTER_TO_BYTE).encode("latin-1") for piece in pieces]
@@ -125,7 +127,7 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each UTF-8 text."""
         decoded = (text.decode(errors="replace") for text in texts.to_pylist())
-        split = [pa.array(self._pattern.findall(text), pa.string()) for text in decoded]
+        split = [pa.array(self._unicode_gap.matches(self._pattern, text), pa.string()) for text in decoded]
         pre_tokens = pa.concat_arrays(split).view(pa.binary()).dictionary_encode()
         packed = pa.array(self._packed_ids(pre_tokens.dictionary.to_pylist()), pa.large_binary())
         data, offsets = from_binaries(packed.take(pre_tokens.indices))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cartorio.llm.batches import per_text
 from cartorio.llm.columns import bytes_of, with_fields
+from cartorio.llm.unicode_gap import UnicodeGap
 from cartorio.llm.vocabulary import SPLIT_PATTERN, Ranks
 
 # Places where a pre-token ends whatever lies beyond the two neighbouring characters: before white space, and between
@@ -140,14 +141,16 @@ class SegmentCounter:
             raise ValueError("segment_chars must be positive")
         self._encoding = tiktoken.Encoding("counts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._next_cut = regex.compile(_SAFE_CUT).search
+        self._unicode_gap = UnicodeGap()
         self._segment_chars = segment_chars
 
     def leaves(self, text: str) -> list[Leaf]:
         """Cut a text at safe places and count each segment. A short rest joins the segment before it."""
+        masked = self._unicode_gap.masked(text)
         leaves = []
         start = 0
         while start < len(text):
-            cut = self._next_cut(text, start + self._segment_chars)
+            cut = self._next_cut(masked, start + self._segment_chars)
             end = cut.start() if cut and 2 * (len(text) - cut.start()) > self._segment_chars else len(text)
             leaves.append(Leaf(end - start, len(self._encoding.encode_ordinary(text[start:end]))))
             start = end

@@ -3,9 +3,11 @@
 import base64
 import os
 import random
+import sys
 
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -33,13 +35,22 @@ def counter(ranks) -> SegmentCounter:
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-@given(st.lists(awkward_text | st.text(st.characters(codec="utf-8", exclude_categories=["Cn"])), min_size=1))
+@given(st.lists(awkward_text | st.text(st.characters(codec="utf-8")), min_size=1))
 def test_any_text_is_encoded_as_tiktoken_does_and_decoded_again(codec, tokenize, texts):
     ids = codec.encode(pa.array([text.encode() for text in texts]))
     assert ids.to_pylist() == list(map(tokenize, texts))
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_character_is_classed_as_tiktoken_does(codec, counter, tokenize):
+    # After a letter or digit "'s" is one token; after anything else its apostrophe belongs to the pre-token before.
+    characters = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = ["'s ".join(characters[first : first + 500]) + "'s" for first in range(0, len(characters), 500)]
+    expected = list(map(tokenize, texts))
+    assert codec.encode(pa.array([text.encode() for text in texts])).to_pylist() == expected
+    assert [sum(leaf.tokens for leaf in counter.leaves(text)) for text in texts] == list(map(len, expected))
+
+
 def test_every_token_of_the_vocabulary(codec, ranks, tokenize):
     assert codec.decode(pa.array([[rank] for rank in ranks.values()])).to_pylist() == list(ranks)
     texts = [f"{token.decode(errors='ignore')}ing" for token in ranks]
