@@ -5,11 +5,12 @@ words. For that sample each document gets an inclusion probability p and a unifo
 u divided by the odds of p. The sample is the head of that order, with its size fixed in words.
 
 No source is ever sorted or gathered: the end of its sample is found digit by digit from histograms of the ranking
-keys, and the texts are not shuffled as long as the table of sources is small enough to broadcast. That table,
-with one row per source, is all that a single task sees whole.
+keys, and the texts are not shuffled as long as the table of sources is small enough to broadcast. Sources may be as
+many as web hosts: they are numbered range by range, and the budget is shared through sums.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,8 +30,14 @@ _FRAGMENT_WORDS = 100
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float], source_column: str = "source") -> DataFrame:
     """A ``weight`` for each ``source``: the cycle's values in turn, by code point and with the null source last."""
     sources = documents.select(F.col(source_column).alias("source")).distinct()
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
-    return sources.withColumn("weight", F.lit([float(weight) for weight in cycle])[turn])
+    in_order = F.asc_nulls_last("source")
+    ranges = sources.repartitionByRange(in_order).withColumn("range", F.spark_partition_id())
+    # Written, since ranges are cut at sampled bounds and must be the same when they are counted and numbered.
+    ranges = Scratch(documents.sparkSession).keep(ranges)
+    sizes = dict(ranges.groupBy("range").count().collect())
+    before = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    place = F.lit(before)[F.col("range")] + F.row_number().over(Window.partitionBy("range").orderBy(in_order)) - 1
+    return ranges.select("source", F.lit([float(weight) for weight in cycle])[place % len(cycle)].alias("weight"))
 
 
 def mix_sources(
@@ -68,7 +75,9 @@ def mix_sources(
     result = Scratch(documents.sparkSession)
     with Scratch(documents.sparkSession) as scratch:
         slim = scratch.keep(rows.select(F.col(source).alias("source"), f"{facts}.*"))
-        plans = scratch.keep(_source_plans(slim, weights, budget_share, max_repeats))
+        sources, found = scratch.keep_measured(_weighed_sources(slim, weights), words=F.sum("source_size"))
+        level = _words_per_weight(sources, (found["words"] or 0) * budget_share, max_repeats)
+        plans = _source_plans(sources, level, max_repeats)
         for digit in reversed(range(_KEY_DIGITS)):
             plans = (scratch if digit else result).keep(_with_next_digit(plans, slim, digit))
 
@@ -101,27 +110,38 @@ def _facts(identifier: Column, text: Column, preference: Column | None, seed: in
     return bound(F.size(words_of(text)).cast("long"), of_size)
 
 
-def _source_plans(slim: DataFrame, weights: DataFrame, budget_share: float, max_repeats: float) -> DataFrame:
-    """Per source: its target, the certain copies of each document, and the share and the words left to the sample."""
-    size, weight, target = F.col("source_size"), F.col("weight"), F.col("target")
+def _weighed_sources(slim: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per source: its size, its words weighted by preference, and its ``weight`` if that is a positive number."""
     sources = slim.groupBy("source").agg(
         F.sum("size").alias("source_size"),
         # Summed as decimals, which give the same total in any order.
         F.sum((F.col("size") * F.col("preference")).cast("decimal(28, 6)")).cast("double").alias("preferred"),
     )
-    sources = sources.join(weights, "source", "left").withColumn("weight", F.when(weight > 0, weight))
-
-    # Sources fill up in the order of their limit per weight. Supposing that all before it are full, each source gives a
-    # level of words per weight for the rest; levels rise while sources do fill up and fall afterwards.
-    limit = size * float(max_repeats)
-    by_room = Window.orderBy(limit / weight, "source")
-    everything = by_room.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    full = F.sum(F.when(weight > 0, limit)).over(by_room.rowsBetween(Window.unboundedPreceding, -1))
-    rest = F.sum(size).over(everything) * float(budget_share) - F.coalesce(full, F.lit(0.0))
-    level = rest / F.sum(weight).over(by_room.rowsBetween(0, Window.unboundedFollowing))
-    sources = sources.withColumn("level", level).withColumn("level", F.max("level").over(everything))
-    sources = sources.withColumn("target", F.when(weight > 0, F.least(limit, F.col("level") * weight)).otherwise(0.0))
+    return sources.join(weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf"))), "source", "left")
+
+
+def _words_per_weight(sources: DataFrame, budget: float, max_repeats: float) -> float:
+    """The level at which the targets add up to the budget, or at which all sources are full.
 
+    Each pass shares what the full sources leave among the others, which raises the level until no more fill up.
+    """
+    size, weight = F.col("source_size"), F.col("weight")
+    level = 0.0
+    while True:
+        is_full = size * float(max_repeats) <= weight * level
+        sums = F.sum(F.when(is_full, size)), F.sum(F.when(~is_full, weight.cast("decimal(38, 20)")))
+        full_size, open_weight = sources.agg(*sums).first()
+        raised = (budget - (full_size or 0) * max_repeats) / float(open_weight) if open_weight else level
+        if raised <= level:
+            return level
+        level = raised
+
+
+def _source_plans(sources: DataFrame, level: float, max_repeats: float) -> DataFrame:
+    """Per source: its target, the certain copies of each document, and the share and the words left to the sample."""
+    size, weight, target = F.col("source_size"), F.col("weight"), F.col("target")
+    capped = F.least(size * float(max_repeats), weight * level)
+    sources = sources.withColumn("target", F.when(weight > 0, capped).otherwise(0.0))
     rate = F.when(size > 0, target / size).otherwise(0.0)
     return sources.select(
         "source",

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartorio.llm import queries
-from cartorio.llm.mixing import mix_sources, repeat_copies
+from cartorio.llm.mixing import cyclic_weights, mix_sources, repeat_copies
 from tests.llm.brute_force import mix_targets, words
 from tests.llm.support import documents, in_order, with_odd_rows
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 def assert_production_mix(rows: list, texts: list[str | None], sources: list[str | None]) -> None:
@@ -53,6 +53,16 @@ def test_preference_tilts_the_inclusion_probabilities_and_unweighted_sources_are
     assert taken == pytest.approx({("kept", 0): 1000, ("kept", 1): 3000}, abs=80)
 
 
+def test_very_many_sources_never_meet_in_one_task(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    chance = random.Random(2)
+    texts = ["w " * int(chance.paretovariate(1.2)) for _ in range(3000)]
+    sources = [f"host{chance.randrange(1000)}" if key % 50 else None for key in range(len(texts))]
+    table = documents(spark, list(enumerate(texts)), source=pa.array(sources))
+    assert "SinglePartition" not in physical_plan(cyclic_weights(table, (5, 2, 1)))
+    assert_production_mix(in_order(queries.production_mix(table), "size", "target", "copies"), texts, sources)
+
+
 def test_mix_of_nothing(spark):
     assert queries.production_mix(documents(spark, [], source=pa.array([], pa.string()))).collect() == []
 
