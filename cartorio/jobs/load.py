@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartorio.functions.dates import moment
-from cartorio.functions.names import file_group
 from cartorio.model.layouts import Layout
 from cartorio.model.tables import FILE_RECEIPTS, QUARANTINE, SOURCE_POSITION, table_of
 from cartorio.operators.merging import (
@@ -20,7 +19,6 @@ from cartorio.operators.merging import (
     partners_not_superseded,
     upsert,
 )
-from cartorio.operators.normalizing import as_records
 from cartorio.operators.rows import in_few_files
 from cartorio.operators.sizing import input_bytes
 from cartorio.operators.staging import refused, stage
@@ -57,17 +55,17 @@ def load_records(registry: Registry, records: DataFrame, layout: Layout, *, newe
 
 def load_leftovers(registry: Registry, files: DataFrame, layout: Layout) -> LoadReport:
     """Load one layout's processed files instead of their archives. Those that fail are noted in ``file_receipts``."""
-    origin = {"file_name": F.concat_ws(".", "stem", "file_format"), "grupo": file_group("stem")}
+    file_name = F.concat_ws(".", "stem", "file_format")
     with Scratch(registry.spark) as scratch:
-        rows, found = scratch.keep_measured(read_leftovers(files, layout).withColumns(origin), failed=F.count("reason"))
-        records = as_records(rows.where("reason IS NULL"), layout).select(*SOURCE_POSITION, "grupo", "record_text")
+        contents = read_leftovers(files, [layout], scratch)
+        records = contents.records.withColumn("file_name", file_name).select(*SOURCE_POSITION, "grupo", "record_text")
         report, _ = in_parallel(
             registry.spark,
             lambda: load_records(registry, records, layout),
-            lambda: note_receipts(registry, rows.where("reason IS NOT NULL")),
+            lambda: note_receipts(registry, contents.faults.withColumn("file_name", file_name)),
         )
-    if found["failed"]:
-        log.warning("%d processed files could not be loaded; see the table %s", found["failed"], FILE_RECEIPTS.name)
+    if contents.has_faults:
+        log.warning("some processed files could not be loaded; see the table %s", FILE_RECEIPTS.name)
     return report
 
 

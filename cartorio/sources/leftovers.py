@@ -7,10 +7,11 @@ column with nulls. So each file is opened in a task and judged on its own. A lef
 
 import csv
 import io
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import accumulate, groupby, islice
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -37,6 +38,19 @@ _BATCH_ROWS = 20_000
 _DAMAGE = (pa.ArrowException, csv.Error, OSError, ValueError)
 _SHAPE = pa.schema({"row_count": pa.int64(), "column_names": pa.list_(pa.string())})
 
+# A stored Parquet file is read in pieces of whole row groups with about this many rows, so that tasks can share it.
+_PIECE_ROWS = 250_000
+_PIECE = pa.schema({"row_groups": pa.list_(pa.int32()), "rows_before": pa.int64()})
+
+
+@dataclass(frozen=True)
+class LeftoverContents:
+    """The ``records`` of the sound files, and the ``faults``: one row with a ``reason`` for each of the others."""
+
+    records: DataFrame
+    faults: DataFrame
+    has_faults: bool
+
 
 @dataclass(frozen=True)
 class StandIns:
@@ -69,15 +83,19 @@ def inspect_leftovers(files: DataFrame) -> DataFrame:
     )
 
 
-def read_leftovers(files: DataFrame, layout: Layout) -> DataFrame:
-    """The rows of one layout's files, with their ``line_no`` and the layout's columns matched by name.
+def read_leftovers(files: DataFrame, layouts: Sequence[Layout], scratch: Scratch) -> LeftoverContents:
+    """The files of some layouts as source records with their ``line_no``. Columns are matched by name.
 
-    A file that can't be read to its end, or lacks a column, gives just one row, with a ``reason``.
+    Each file is read once, into ``scratch``. If it lacks a column or any piece is damaged, none of its rows count.
     """
-    schema = pa.schema({"reason": pa.string(), "line_no": pa.int64()} | dict.fromkeys(layout.names, pa.string()))
-    chosen = files.where(file_group("stem").isin(*layout.groups)).select(*LEFTOVER_KEY, holder_of(files))
-    rows = map_files(chosen, partial(_read_rows, names=layout.names), schema)
-    return rows.withColumns({name: F.col(name).try_cast(AMOUNT) for name in layout.names_of(AMOUNT)})
+    rows = union_all(_records_or_faults(files, layout) for layout in layouts)
+    rows, found = scratch.keep_measured(rows, "grupo", faults=F.count("reason"))
+    records = rows.where("reason IS NULL").drop("reason")
+    faults = rows.where("reason IS NOT NULL").groupBy(*LEFTOVER_KEY, "grupo").agg(F.max("reason").alias("reason"))
+    if found["faults"]:
+        faults = scratch.keep(faults)
+        records = lookup(records, LEFTOVER_KEY, faults.select(*LEFTOVER_KEY), spread_by="line_no", how="left_anti")
+    return LeftoverContents(records, faults, has_faults=found["faults"] > 0)
 
 
 def stand_ins(leftovers: DataFrame, archives: DataFrame, scratch: Scratch) -> StandIns:
@@ -86,15 +104,25 @@ def stand_ins(leftovers: DataFrame, archives: DataFrame, scratch: Scratch) -> St
     offered = in_groups(offered, GROUPS)
     offered = lookup(offered, FILE_KEY, archives.select(*FILE_KEY), spread_by="stem", how="left_semi")
 
-    def records_of(layout: Layout) -> DataFrame:
-        rows = as_records(read_leftovers(offered, layout), layout).withColumn("file_name", archive_name("stem"))
-        return rows.select(*SOURCE_POSITION, "record_text", "reason", file_group("stem").alias("grupo"))
-
-    rows = scratch.keep(union_all(map(records_of, LAYOUTS)), "grupo")
-    faults = rows.where("reason IS NOT NULL").select(*FILE_KEY, "reason")
+    contents = read_leftovers(offered, LAYOUTS, scratch)
+    faults = contents.faults.select("snapshot_date", archive_name("stem").alias("file_name"), "reason")
     files = offered.select(*FILE_KEY, "grupo").join(faults, list(FILE_KEY), "left")
     readable = scratch.keep(files.where(~F.col("reason").eqNullSafe(UNREADABLE)))
-    return StandIns(readable, rows.where("reason IS NULL").drop("reason"))
+    records = contents.records.withColumn("file_name", archive_name("stem"))
+    return StandIns(readable, records.select(*SOURCE_POSITION, "record_text", "grupo"))
+
+
+def _records_or_faults(files: DataFrame, layout: Layout) -> DataFrame:
+    """The records of one layout's files. Where reading a piece fails, a row with a ``reason`` follows its last."""
+    schema = pa.schema({"reason": pa.string(), "line_no": pa.int64()} | dict.fromkeys(layout.names, pa.string()))
+    pieces = files.where(file_group("stem").isin(*layout.groups)).select(*LEFTOVER_KEY, holder_of(files))
+    if holder_of(files) == "path":
+        pieces = map_files(pieces.withColumn("location", F.col("path")), _list_pieces, _PIECE)
+        pieces = pieces.withColumnRenamed("location", "path")
+    rows = map_files(pieces, partial(_read_rows, names=layout.names), schema)
+    rows = rows.withColumns({name: F.col(name).try_cast(AMOUNT) for name in layout.names_of(AMOUNT)})
+    rows = as_records(rows, layout).withColumn("grupo", file_group("stem"))
+    return rows.select(*LEFTOVER_KEY, "line_no", "record_text", "reason", "grupo")
 
 
 def _csv_rows(stream: pa.NativeFile) -> Iterator[list[str]]:
@@ -114,18 +142,52 @@ def _shape(file_format: str, open_file: Opener) -> tuple[list[str], int]:
     raise ValueError("the file is empty or of an unknown format")
 
 
-def _batches(file_format: str, open_file: Opener, names: list[str]) -> Iterator[dict]:
-    """Some of a file's columns as text."""
+def _list_pieces(file: dict, open_file: Opener) -> Iterator[dict]:
+    """The pieces of a file. One that isn't Parquet, or whose footer names no row groups, is a single piece."""
+    sizes = []
+    if file["file_format"] == PARQUET:
+        with suppress(*_DAMAGE), open_file() as stream:
+            footer = pq.ParquetFile(stream).metadata
+            sizes = [footer.row_group(number).num_rows for number in range(footer.num_row_groups)]
+    starts = list(accumulate(sizes, initial=0))
+    pieces = [list(numbers) for _, numbers in groupby(range(len(sizes)), lambda number: starts[number] // _PIECE_ROWS)]
+    yield {"row_groups": pieces or [None], "rows_before": [starts[piece[0]] for piece in pieces] or [0]}
+
+
+class _MissingColumnsError(Exception):
+    """A readable file lacks a column of its layout."""
+
+
+def _parquet_batches(stream: pa.NativeFile, names: list[str], row_groups: list[int] | None) -> Iterator[dict]:
+    parquet = pq.ParquetFile(stream)
+    if not set(names) <= set(parquet.schema_arrow.names):
+        raise _MissingColumnsError
+    for batch in parquet.iter_batches(_BATCH_ROWS, row_groups, names, use_threads=False):
+        yield {name: batch[name].cast(pa.string()) for name in names}
+
+
+def _csv_batches(stream: pa.NativeFile, names: list[str]) -> Iterator[dict]:
+    rows = _csv_rows(stream)
+    header = next(rows, [])
+    places = {name: header.index(name) for name in names if name in header}
+    is_complete = len(places) == len(names)
+    # An incomplete file is read to its end too, since being unreadable is the graver fault.
+    while batch := list(islice(rows, _BATCH_ROWS)):
+        if is_complete:
+            yield {name: [row[at] if at < len(row) else None for row in batch] for name, at in places.items()}
+    if not is_complete:
+        raise _MissingColumnsError
+
+
+def _batches(piece: dict, open_file: Opener, names: list[str]) -> Iterator[dict]:
+    """Some columns of a file, or of its ``row_groups``, as text."""
     with open_file() as stream:
-        if file_format == PARQUET:
-            for batch in pq.ParquetFile(stream).iter_batches(_BATCH_ROWS, columns=names, use_threads=False):
-                yield {name: batch[name].cast(pa.string()) for name in names}
+        if piece["file_format"] == PARQUET:
+            yield from _parquet_batches(stream, names, piece.get("row_groups"))
+        elif piece["file_format"] == CSV and stream.size():
+            yield from _csv_batches(stream, names)
         else:
-            rows = _csv_rows(stream)
-            header = next(rows)
-            places = {name: header.index(name) for name in names}
-            while batch := list(islice(rows, _BATCH_ROWS)):
-                yield {name: [row[at] if at < len(row) else None for row in batch] for name, at in places.items()}
+            raise ValueError("the file is empty or of an unknown format")
 
 
 def _inspect(file: dict, open_file: Opener) -> Iterator[dict]:
@@ -137,22 +199,14 @@ def _inspect(file: dict, open_file: Opener) -> Iterator[dict]:
     yield {"row_count": [row_count], "column_names": [names]}
 
 
-def _read_rows(file: dict, open_file: Opener, names: list[str]) -> Iterator[dict]:
-    read = partial(_batches, file["file_format"], open_file, names)
+def _read_rows(piece: dict, open_file: Opener, names: list[str]) -> Iterator[dict]:
+    delivered = piece.get("rows_before", 0)
     try:
-        complete = set(names) <= set(_shape(file["file_format"], open_file)[0])
-        if complete and file["file_format"] == PARQUET:
-            # The footer says nothing about the pages, and half a file must not be loaded.
-            for _ in read():
-                pass
+        for batch in _batches(piece, open_file, names):
+            size = len(batch[names[0]])
+            yield batch | {"line_no": range(delivered + 1, delivered + size + 1)}
+            delivered += size
+    except _MissingColumnsError:
+        yield {"reason": [MISSING_COLUMNS]}
     except _DAMAGE:
         yield {"reason": [UNREADABLE]}
-        return
-    if not complete:
-        yield {"reason": [MISSING_COLUMNS]}
-        return
-    delivered = 0
-    for batch in read():
-        size = len(batch[names[0]])
-        yield batch | {"line_no": range(delivered + 1, delivered + size + 1)}
-        delivered += size

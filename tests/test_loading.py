@@ -24,6 +24,8 @@ from cartorio.model.tables import (
 )
 from cartorio.queries import loading
 from cartorio.queries.equivalents import equivalent_sql
+from cartorio.sinks.scratch import Scratch
+from cartorio.sources import leftovers
 from tests.brute_force import group_and_number, read_leftover
 from tests.support import (
     APRIL,
@@ -157,6 +159,33 @@ def test_bad_leftovers_are_reported_and_stop_no_other(spark, registry):
     assert loaded == [("1", Decimal("1.5e15")), ("2", None), ("C", Decimal("0.01"))]
 
 
+def test_stored_leftovers_are_read_in_pieces_and_one_bad_piece_spoils_only_its_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(leftovers, "_PIECE_ROWS", 20)
+    keys = [str(number) for number in range(1, 101)]
+    table = pa.table(dict.fromkeys(COMPANY_LAYOUT.names, keys))
+    folder = tmp_path / "2026-03"
+    folder.mkdir()
+    for number, content in enumerate([table, table, table.drop_columns("razao_social"), table.slice(0, 0)]):
+        pq.write_table(content, folder / f"Empresas{number}.parquet", row_group_size=7)
+    (folder / "Empresas4.parquet").touch()
+    (folder / "Empresas5.csv").write_text(",".join(COMPANY_LAYOUT.names) + "\n1,ACME")
+    # Damage made up for the test: the first page of the last row group is overwritten.
+    last_page = pq.read_metadata(folder / "Empresas1.parquet").row_group(14).column(0).dictionary_page_offset
+    with open(folder / "Empresas1.parquet", "r+b") as damaged:
+        damaged.seek(last_page)
+        damaged.write(bytes(20))
+
+    with Scratch(spark) as scratch:
+        contents = leftovers.read_leftovers(leftovers.leftover_folder(spark, str(tmp_path)), [COMPANY_LAYOUT], scratch)
+        found = contents.records.selectExpr("stem", "line_no", "regexp_extract(record_text, '[0-9]+', 0) AS key")
+        assert sorted(rows_of(found)) == [*[("Empresas0", int(key), key) for key in keys], ("Empresas5", 1, "1")]
+        assert rows_of(contents.faults, "stem", "reason") == [
+            ("Empresas1", "unreadable"),
+            ("Empresas2", "missing_columns"),
+            ("Empresas4", "unreadable"),
+        ]
+
+
 def test_resumed_load_logs_its_files_and_then_finds_none_left(spark, registry):
     delivery = records(
         spark,
