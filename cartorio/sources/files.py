@@ -92,11 +92,18 @@ def snapshot_files(spark: SparkSession, folder: str, pattern: str = "*", *, stre
     found = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
     if not streaming:
         # A scan would leave out files of zero bytes, which are failed downloads that must be reported.
-        listing = spark.createDataFrame(pa.table({"url": pa.array(found.inputFiles(), pa.string())}))
-        found = listing.withColumn("path", percent_decode(F.col("url")))
+        found = _listed_files(found).withColumn("path", percent_decode(F.col("url")))
     return in_snapshot_folders(found.select("path"))
 
 
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """The ``url`` of each file in the listing that Spark holds for a scan. The names never leave the JVM."""
+    spark = scan.sparkSession
+    urls = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(urls, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("url")
+
+
 def in_snapshot_folders(rows: DataFrame) -> DataFrame:
     """The rows whose ``path`` lies in a snapshot's ``folder``, with that, ``snapshot_date`` and ``file_name``."""
     folder = F.split_part("path", F.lit("/"), F.lit(-2))
