@@ -18,6 +18,10 @@ _RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The library adds no session artifacts. Isolating them makes tasks look classes up remotely whenever they compile.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One sync generates more classes than the default of 100, so each would be compiled anew for every snapshot.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
