@@ -124,10 +124,13 @@ class VersionedTable:
                 return self._scan([])
             last_batches = self.version.last_batches | ({batch.stream: batch.number} if batch else {})
             added, version = self._write(self.version, rows)
-            self._publish(replace(version, appended=[*version.appended, *added], last_batches=last_batches))
-            if len(set(map(_write_of, self.version.appended))) >= _APPENDS_PER_PACK:
-                self._pack_appends()
-            return self._scan(added)
+            return self._publish_appended(replace(version, last_batches=last_batches), added)
+
+    def append_revisions(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`append`, for rows that keep their serial numbers, so that threads can write them side by side."""
+        added, _ = self._write(self.version, rows)
+        with self._writing:
+            return self._publish_appended(self.version, added)
 
     def compact(self) -> None:
         """Fold appended rows in and copy adopted files, so that reading is a plain scan of the table's own files."""
@@ -167,6 +170,12 @@ class VersionedTable:
         written = (part for write in self._folder.children("data") for part in self._parts_of(f"data/{write}"))
         return [f"{self.path}/{folder}" for folder in written if folder not in used]
 
+    def _publish_appended(self, version: Version, added: list[str]) -> DataFrame:
+        self._publish(replace(version, appended=[*version.appended, *added]))
+        if len(set(map(_write_of, self.version.appended))) >= _APPENDS_PER_PACK:
+            self._pack_appends()
+        return self._scan(added)
+
     def _pack_appends(self) -> None:
         self.compact_if_worthwhile()
         if self.version.appended:
