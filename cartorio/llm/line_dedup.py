@@ -18,14 +18,16 @@ _WHITE_SPACE = " \t\x0b\x0c\r"
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_chars: int = 50, min_lines: int = 1, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame, min_chars: int = 1, min_lines: int = 1, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Delete each run of at least ``min_lines`` lines and ``min_chars`` characters that also starts earlier.
 
-    So a long line of boilerplate goes wherever it comes again, while a short one such as ``}`` goes only along with its
-    neighbours. Lines end at line feeds and are compared without outer white space. Blank lines don't count, and go only
-    from inside a deleted run. Earlier means by id, nulls last, then by line; a hash orders texts with equal ids. Rows
-    that are equal in id and text are one document, and get the same result.
+    By default every repeated run counts, however short, so each line stays only where it first occurs. A caller who
+    raises the thresholds, say for source code, has a short line such as ``}`` go only along with its neighbours.
+
+    Lines end at line feeds and are compared without outer white space. Blank lines don't count, and go only from inside
+    a deleted run. Earlier means by id, nulls last, then by line; a hash orders texts with equal ids. Rows that are
+    equal in id and text are one document, and get the same result.
 
     Adds ``n_lines`` (not blank), ``n_removed_lines`` and ``removed_runs``: the maximal runs, as line numbers of the
     input from ``start`` up to ``end``. A text without deletions, null or empty included, comes back as it was.

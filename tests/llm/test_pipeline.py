@@ -8,6 +8,7 @@ import corpus_pipeline
 from cartorio.llm.steps import Steps
 from tests.llm.brute_force import words
 from tests.llm.support import CLASHING_NAMES, chatter, documents, labelled, with_odd_rows
+from tests.support import rows_of
 
 BOILERPLATE = "This line is long enough to count as a repeated run all by itself."
 
@@ -57,5 +58,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(run_stages, tokenize):
     assert all(row.lossless and row.n_tokens == len(row.token_ids) for row in stages[4])
 
 
+def test_short_boilerplate_stays_only_in_its_first_document(spark, tmp_path):
+    # The notice is made up for the test.
+    notice = "Subscribe to our newsletter"
+    rows = [(key, f"opening {key}\n{notice}\nending {key}") for key in range(30)] + [(30, notice)]
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, documents(spark, rows), str(tmp_path))
+    expected = [rows[0]] + [(key, f"opening {key}\nending {key}") for key in range(1, 30)]
+    assert rows_of(cleaned.select("doc_id", "text")) == expected
+
+
 def test_empty_corpus(run_stages):
     assert run_stages([], []) == [[]] * 5

@@ -66,7 +66,7 @@ def test_repeated_bytes(spark, small_pieces):
     assert [(row.n_bytes, row.n_removed, row.removed_spans, row.kept_bytes) for row in result] == expected
 
 
-@pytest.mark.parametrize("min_chars, min_lines", [(9, 1), (4, 3)])
+@pytest.mark.parametrize("min_chars, min_lines", [(1, 1), (9, 1), (50, 1), (4, 3)])
 def test_repeated_lines(spark, no_broadcasts, monkeypatch, min_chars, min_lines):
     lines = ["}", "é", " }\r", "two", "", " ", "a long line", "seven..", "x", "yy"]
     texts = ["\n".join(own) for own in patchwork(lines, 5, 60)]
@@ -91,8 +91,18 @@ def test_empty_table_and_senseless_threshold(spark, remove):
         remove(documents(spark, []), 0)
 
 
+def test_short_lines_between_different_neighbours_stay_only_once(spark, tmp_path):
+    # The notices are made up for the test. One is in every document, the others in two and twice in one.
+    own = [f"opening {key}\nending {key}" for key in range(30)]
+    texts = [text.replace("\n", "\nSubscribe to our newsletter\n") for text in own]
+    texts[:2] = [f"{texts[0]}\nTop", f"Top\n{texts[1]}\n*\n*"]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    result = rows_of(queries.deduplicated_lines(spark, str(tmp_path)))
+    assert [row[-1] for row in result] == [texts[0], f"{own[1]}\n*", *own[2:]]
+
+
 def test_lines_of_the_corpus(spark, tables, corpus):
-    expected = without_later_line_runs([row["text"] for row in corpus], min_chars=50, min_lines=1)
+    expected = without_later_line_runs([row["text"] for row in corpus], min_chars=1, min_lines=1)
     assert [row[-1] for row in rows_of(queries.deduplicated_lines(spark, tables))] == expected
 
 
