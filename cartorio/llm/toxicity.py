@@ -7,11 +7,14 @@ that set the toxic examples apart. Compression then also recognises their varian
 Each window is compressed with both dictionaries. Calibration grades every pair of lengths by how much more often it
 turns up in toxic documents, and a document's score is a logistic function of its windows at or above each grade. Both
 are learned on examples that the dictionaries in question have not seen. Scoring is a narrow step over whole texts.
+
+Calibration and the score count a window as often as it occurs. A dictionary holds each of its windows once, and picks
+them by the number of examples that have them.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -106,14 +109,18 @@ def train_toxicity_model(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            yield {"windows": pa.array([[*_windows(text)] for text in batch["text"].to_pylist()], pa.list_(pa.utf8()))}
+            counted = [Counter(_windows(text)) for text in batch["text"].to_pylist()]
+            yield {
+                "windows": pa.array([[*own] for own in counted], pa.list_(pa.utf8())),
+                "occurrences": pa.array([[*own.values()] for own in counted], pa.list_(pa.int32())),
+            }
 
     # Copies of a text count once: else its ordinary words would seem to be toxic, too.
     examples = texts.select("toxic", "text").distinct()
-    windows = per_text(cut, "windows array<string>", text=bytes_of("text"))["windows"]
-    examples = examples.select("toxic", F.pmod(F.xxhash64("text"), _FOLDS).alias("fold"), windows.alias("windows"))
+    windows = per_text(cut, "windows array<string>, occurrences array<int>", text=bytes_of("text"))
+    examples = examples.select("toxic", F.pmod(F.xxhash64("text"), _FOLDS).alias("fold"), windows.alias("cut"))
     with Scratch(documents.sparkSession) as scratch:
-        examples = scratch.keep(examples)
+        examples = scratch.keep(examples.select("toxic", "fold", "cut.*"))
         counts = _WindowCounts(examples, dictionary_windows, scratch)
         tallies = _unseen_tallies(examples, [counts.dictionaries(without_fold=fold) for fold in range(_FOLDS)])
     is_toxic = tallies["toxic"].to_numpy()
@@ -121,8 +128,8 @@ def train_toxicity_model(
     return ToxicityModel(counts.dictionaries(), grades, _fit_logistic(_features(tallies, grades), is_toxic))
 
 
-def _windows(text: bytes) -> set[str]:
-    return set(_WINDOW.findall(text.decode(errors="replace").lower()))
+def _windows(text: bytes) -> list[str]:
+    return _WINDOW.findall(text.decode(errors="replace").lower())
 
 
 class _WindowCounts:
@@ -131,6 +138,7 @@ class _WindowCounts:
     def __init__(self, examples: DataFrame, limit: int, scratch: Scratch):
         kinds = ~F.col("toxic"), F.col("toxic")
         classes = [(F.col("fold") == fold) & kind for fold in range(_FOLDS) for kind in kinds]
+        # Evidence must come from several examples: else one repetitive text would make its ordinary words seem toxic.
         counts = examples.withColumn("window", F.explode("windows")).groupBy("window")
         counts = counts.agg(
             F.array(*map(F.count_if, classes)).alias("counts"),
@@ -179,7 +187,7 @@ class _Outcomes(dict):
         self[window] = outcome
         return outcome
 
-    def tally(self, windows: set[str] | list[str]) -> Counter:
+    def tally(self, windows: Iterable[str]) -> Counter:
         return Counter(map(self.__getitem__, windows))
 
 
@@ -213,8 +221,9 @@ def _unseen_tallies(examples: DataFrame, dictionaries_by_fold: list[Dictionaries
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         outcomes = [_Outcomes(dictionaries) for dictionaries in dictionaries_by_fold]
         for batch in batches:
-            rows = zip(batch["fold"].to_pylist(), batch["windows"])
-            tallies = [outcomes[fold].tally(windows.as_py()) for fold, windows in rows]
+            rows = zip(batch["windows"], batch["occurrences"])
+            counted = (Counter(dict(zip(windows.as_py(), times.values.to_numpy()))) for windows, times in rows)
+            tallies = [outcomes[fold].tally(own.elements()) for fold, own in zip(batch["fold"].to_pylist(), counted)]
             yield pa.record_batch({"toxic": batch["toxic"], **_tally_columns(tallies)})
 
     return examples.mapInArrow(compute, "toxic boolean, outcomes array<int>, counts array<int>").toArrow()

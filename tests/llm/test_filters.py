@@ -38,6 +38,26 @@ def test_toxicity_of_odd_rows(spark):
     assert rows_of(model.drop_toxic(documents(spark, rows))) == rows_of(documents(spark, rows).where("place <> 2"))
 
 
+def test_every_occurrence_of_an_insult_is_scored(spark):
+    examples = [(key, chatter(key, 20 + key, insults=3 * (key % 4 == 0))) for key in range(200)]
+    labels = [(key, int(key % 4 == 0)) for key in range(200)]
+    model = train_toxicity_model(documents(spark, examples), labelled(spark, labels))
+    # The insult is made up for the test.
+    rows = [(times, chatter(-1, 100) + " grumpfish" * times) for times in (1, 2, 100)]
+    once, twice, often = (row.score for row in in_order(model.score(documents(spark, rows)), "score"))
+    assert once < twice < often
+
+
+def test_toxicity_is_learned_from_how_often_an_insult_occurs(spark):
+    # The insult is made up for the test. Texts that have it once are labelled harmless, like those without it.
+    times = [20, 20, 1, 0, 0, 0, 0, 0]
+    rows = [(key, chatter(key, 100 - times[key % 8]) + " grumpfish" * times[key % 8]) for key in range(208)]
+    labels = [(key, int(times[key % 8] > 1)) for key in range(200)]
+    model = train_toxicity_model(documents(spark, rows), labelled(spark, labels))
+    unseen = in_order(model.score(documents(spark, rows[200:])), "score")
+    assert [row.score >= 0.5 for row in unseen] == [count > 1 for count in times]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = train_toxicity_model(documents(spark, []), labelled(spark, []))
     assert model.score(documents(spark, [])).collect() == []
