@@ -268,6 +268,19 @@ def test_conversion_writes_files_rejects_and_report_and_can_be_restarted(spark,
     assert processed().rejects(COMPANY_LAYOUT).isEmpty()
 
 
+def test_small_archive_costs_one_file_per_output(spark, tmp_path):
+    files = {
+        f"2026-03/Empresas{number}.zip": zipped({"a": f"{company_record(str(number))}\n{company_record(' ')}"})
+        for number in range(20)
+    }
+    processed = ProcessedFiles(spark, str(tmp_path / "out"))
+    convert_archives(archive_folder(spark, write_files(tmp_path / "a", files)), processed)
+    for number in range(20):
+        made = sorted(tmp_path.glob(f"out/**/file_name=Empresas{number}.zip/*"), key=lambda path: path.suffix)
+        assert [path.suffix for path in made] == [".csv", ".parquet"]
+        assert pq.ParquetFile(made[1]).read()["cnpj_basico"].to_pylist() == [str(number)]
+
+
 def test_folder_of_leftovers(spark, tmp_path):
     write_files(tmp_path, {"2026-03/Cnaes.csv": b"codigo,descricao\n1,x\n", "2026-03/notes.txt": b"ignored"})
     pq.write_table(pa.table({"codigo": ["1", "2"]}), tmp_path / "2026-03/Paises.parquet")

@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from cartorio.jobs.publish import export_by_state, publish_run_summaries, read_quarantine, write_quarantine
 from cartorio.model.tables import RUN_FILES, RUNS, Table
 from cartorio.session import fresh_folder, in_parallel, shared_folder
-from cartorio.sinks import versioned
+from cartorio.sinks import partitions, versioned
 from cartorio.sinks.exports import current_edition
 from cartorio.sinks.folder import Folder
 from cartorio.sinks.formats import read_files, resolve_backend, write_files
@@ -160,6 +161,64 @@ def test_any_text_survives_the_trip_through_a_file(spark, backend):
     assert rows_of(read_files(spark, path, backend, dict(rows.dtypes))) == rows_of(rows)
 
 
+@pytest.mark.parametrize("backend", ["csv", "parquet"])
+def test_partitions_are_written_as_spark_writes_them(spark, tmp_path, setting, backend):
+    # The awkward names and texts are made up for the test.
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
+    chance = random.Random(6)
+    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", "\0", "\t", " ", "#", "é", "字", "a"]
+    texts = [None, *("".join(chance.choices(pieces, k=chance.randint(0, 4))) for _ in range(999))]
+    columns = {
+        "first": texts,
+        "day": chance.choices([MARCH, None], k=1000),
+        "name": chance.choices(["a.zip", "a b+c", "../x/y=1%20", "*?[]{}:#'\"\\^\n", "", None], k=1000),
+        "amount": chance.choices(["-0.05", "1234567890123456.70", None], k=1000),
+        "tidy": chance.choices([True, False], k=1000),
+        "last": texts[::-1],
+    }
+    rows = spark.createDataFrame(pa.table(columns)).repartition(2, "first")
+    rows = rows.withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+
+    def written_by(write) -> tuple[list, list, list]:
+        root = tmp_path / f"by {write.__name__}"
+        write(rows, str(root), backend, ["day", "name"])
+        files = list(root.rglob("part-*"))
+        lines = [line for file in files if backend == "csv" for line in file.read_bytes().split(b"\n")]
+        folders = [file.parent.relative_to(root) for file in files]
+        return sorted(folders), sorted(lines), rows_of(read_files(spark, str(root), backend, dict(rows.dtypes)))
+
+    assert written_by(partitions.write_partitions) == written_by(write_files)
+
+
+def test_task_that_fails_between_partitions_repeats_no_rows(spark, tmp_path, setting, monkeypatch):
+    cut = partitions._runs
+
+    def flaky_runs(batches, keys):
+        for number, run in enumerate(cut(batches, keys)):
+            if number == 4 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+            yield run
+
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    monkeypatch.setattr(partitions, "_runs", flaky_runs)
+    monkeypatch.setattr(partitions, "_ROW_GROUP_BYTES", 100)
+    rows = spark.range(0, 180, numPartitions=2).selectExpr("id", "id % 3 AS key")
+    path = str(tmp_path / "out")
+    partitions.write_partitions(rows, path, "parquet", ["key"])
+    assert rows_of(read_files(spark, path, "parquet", dict(rows.dtypes))) == rows_of(rows)
+    assert [pq.ParquetFile(file).num_row_groups for file in tmp_path.rglob("part-*")] == [2] * 6
+    with pytest.raises(FileExistsError):
+        partitions.write_partitions(rows, path, "parquet", ["key"])
+
+
+def test_partitions_reach_a_store_that_only_spark_can_open(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.partitions.link./store", tmp_path.as_uri())
+    rows = session.range(6).selectExpr("id", "id % 2 AS key")
+    partitions.write_partitions(rows, "viewfs://partitions/store/out", "parquet", ["key"])
+    assert rows_of(read_files(spark, str(tmp_path / "out"), "parquet", dict(rows.dtypes))) == rows_of(rows)
+
+
 def test_export_is_replaced_by_the_next_one(spark, tmp_path):
     def export(*states: str):
         rows = {"cnpj_completo": ["001"] * len(states), "cnpj_basico": ["0"] * len(states), "uf": list(states)}
