@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cartorio.model.vocabulary import FOREIGN_PARTNER, PERSON_PARTNER
 from cartorio.operators.graph import connected_components, edges_through
 from cartorio.operators.joins import lookup
+from cartorio.operators.rows import computed_once
 from cartorio.sinks.scratch import Scratch
 
 _ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x180)) if c.isupper() and unicodedata.normalize("NFD", c) != c)
@@ -20,6 +21,9 @@ _UNACCENTED = "".join(unicodedata.normalize("NFD", c)[0] for c in _ACCENTED)
 # Names are only matched within a block: the masked number or, where there is none, the country.
 _SPELLING = ["block", "nome_socio_razao_social"]
 
+# The most spellings under one number that are compared in pairs. It decides how they meet, never which of them match.
+_CROWDED_ABOVE = 256
+
 
 def fold_name(name: Column) -> Column:
     """A name in capitals, without accents, punctuation and spaces."""
@@ -74,15 +78,36 @@ def match_identities(partners: DataFrame) -> DataFrame:
 
 
 def _similar_spellings(spellings: DataFrame, scratch: Scratch) -> DataFrame:
-    """Edges between the spellings of one person, found without comparing spellings in pairs.
+    """Edges between the spellings of one person.
+
+    The few spellings under an ordinary number are compared in pairs, for which each is shuffled once. Those under a
+    crowded number meet through their forms instead: dozens of rows each, but no pairs, and spread over all tasks. Both
+    ways find the same people.
+    """
+    sizes = spellings.where("has_number").groupBy("block").agg((F.count("*") > _CROWDED_ABOVE).alias("is_crowded"))
+    spellings = lookup(spellings, ["block"], scratch.keep(sizes.where("is_crowded")), spread_by="node")
+    paired = _pairs_within_a_slip(spellings.where("has_number AND is_crowded IS NULL"))
+
+    own_forms = F.when(F.col("has_number"), _forms(F.col("folded"))).otherwise(F.array("folded"))
+    forms = spellings.where("is_crowded OR NOT has_number").select("node", "block", F.explode(own_forms).alias("form"))
+    return paired.unionByName(edges_through(scratch.keep(forms), "node", ["block", "form"])).distinct()
+
+
+def _pairs_within_a_slip(spellings: DataFrame) -> DataFrame:
+    """Edges between the spellings of a block that share a form."""
+    left, right = (spellings.selectExpr("block", f"node AS {end}", f"folded AS name_{end}") for end in "ab")
+    # A swap counts as two edits, so no slip is lost here. Forms are built only for the few pairs that are left.
+    near = left.join(right, "block").where((F.col("a") < F.col("b")) & (F.levenshtein("name_a", "name_b", 2) >= 0))
+    shares_form = F.arrays_overlap(_forms(F.col("name_a")), _forms(F.col("name_b")))
+    return computed_once(near, "shares_form", shares_form).where("shares_form").select("a", "b")
+
+
+def _forms(folded: Column) -> Column:
+    """A folded name itself and a form for every slip that it may have.
 
-    Each name is filed under itself, and under a form for every slip that it may have: with a letter masked, with a mask
-    put in, and with two neighbouring letters in either order. Two names share a form exactly if they differ by one slip
-    at most. Where all of a block's names are equal, they need no such forms.
+    Those have a letter masked, a mask put in, or two neighbouring letters in either order. Two names share a form
+    exactly if they differ by one slip at most.
     """
-    folded = F.col("folded")
-    varied = spellings.where("has_number").groupBy("block").agg((F.min(folded) < F.max(folded)).alias("may_slip"))
-    spellings = lookup(spellings, ["block"], varied.where("may_slip"), spread_by="node")
 
     def slips_at(place: Column) -> Column:
         first, second = F.substring(folded, place, 1), F.substring(folded, place + 1, 1)
@@ -91,9 +116,7 @@ def _similar_spellings(spellings: DataFrame, scratch: Scratch) -> DataFrame:
         return F.array(*[F.overlay(folded, mask, place, covered) for mask, covered in masks])
 
     slips = F.flatten(F.transform(F.sequence(F.lit(1), F.length(folded) + 1), slips_at))
-    own_forms = F.array_union(F.array(folded), F.when(F.col("may_slip"), slips).otherwise(F.array()))
-    forms = spellings.select("node", "block", F.explode(own_forms).alias("form"))
-    return edges_through(scratch.keep(forms), "node", ["block", "form"]).distinct()
+    return F.array_union(F.array(folded), slips)
 
 
 def _persons_of(spellings: DataFrame, edges: DataFrame) -> DataFrame:

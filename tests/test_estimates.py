@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from cartorio import Registry
 from cartorio.model.tables import CODES, COLUMN_STATISTICS, COMPANIES, DOWNLOADS, ESTABLISHMENTS, MAIN_TABLES, PARTNERS
-from cartorio.plans import estimates
+from cartorio.plans import estimates, identities
 from cartorio.plans.identities import match_identities
 from cartorio.plans.models import closure_risk
 from cartorio.plans.table_quality import constraint_violations
 from cartorio.queries import analytics, quality
+from cartorio.sinks.scratch import Scratch
 from cartorio.sources.tables import read_tables
 from tests.support import MARCH, NOON, frame, read_rows, rows_of, run_sql
 
@@ -205,3 +206,35 @@ def test_identities_of_many_people_who_share_few_numbers(spark, no_broadcasts):
         people.append([partner(spelling, number) for spelling in (name, with_slip(name), with_slip(name))])
     _, true, found = people_found(spark, people)
     assert found == true and len(true) == 600
+
+
+def test_strangers_under_one_number_do_not_multiply_the_stored_rows(spark, monkeypatch):
+    stored, keep = [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda *arguments: stored.append(keep(*arguments)) or stored[-1])
+    chance = random.Random(7)
+    names = ["".join(chance.choices("ABCDEFGILMNOPRSTUV", k=20)) for _ in range(400)]
+    _, true, found = people_found(spark, [[partner(name, f"***{1 + at // 8:06d}**")] for at, name in enumerate(names)])
+    assert found == true and len(true) == 400
+    assert sum(rows.count() for rows in stored) <= 2 * 400
+
+
+@pytest.mark.parametrize("crowded_above", [0, 12, 1000])
+def test_crowded_and_ordinary_numbers_follow_one_rule(spark, monkeypatch, crowded_above):
+    monkeypatch.setattr(identities, "_CROWDED_ABOVE", crowded_above)
+    chance = random.Random(8)
+    letters = "ABØ字𠀀"
+
+    def slips(name: str) -> set[str]:
+        cuts = [(name[:at], name[at:]) for at in range(len(name) + 1)]
+        edited = {head + new + tail[gone:] for head, tail in cuts for new in ["", *letters] for gone in (0, 1)}
+        return edited | {head + tail[1::-1] + tail[2:] for head, tail in cuts}
+
+    people = []
+    for number in range(1, 151):
+        groups = []
+        for name in ("".join(chance.choices(letters, k=chance.randint(1, 5))) for _ in range(number % 25)):
+            near = [group for group in groups if slips(name).intersection(group)]
+            groups = [group for group in groups if group not in near] + [sum(near, [name])]
+        people += [[partner(name, f"***{number:06d}**") for name in group] for group in groups]
+    _, true, found = people_found(spark, people)
+    assert found == true and len(true) == len(people)
